@@ -7,6 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Stands in for a grouping column on a row that totals over it.
+ALL = "ALL"
+
 
 def first_label(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The name of the first condition that holds."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Holds any sum of 64-bit quantities exactly.
 WIDE_INTEGER = "decimal(38,0)"
+LARGEST_INTEGER = 2**63 - 1
 
 # Spark's casts also accept '12d', 'NaN' and hexadecimal, so text must match one of these first.
 _AMOUNT = r"\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
@@ -47,3 +48,8 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum of ``value`` over the rows that satisfy ``where``, 0 if there are none."""
     value = F.col(value) if isinstance(value, str) else value
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
+
+
+def saturating_sum(value: Column) -> Column:
+    """Aggregate: the sum of non-negative integers, held at the largest 64-bit integer instead of failing."""
+    return F.least(F.sum(value.cast(WIDE_INTEGER)), F.lit(LARGEST_INTEGER)).cast("bigint")

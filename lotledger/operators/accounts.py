@@ -22,19 +22,21 @@ def tax_rows(tax_b2c: DataFrame, tax_b2b: DataFrame) -> DataFrame:
     return union_all([consumer, business]).where(F.col("order_id").isNotNull())
 
 
+def first_state(kind: str) -> Column:
+    """Aggregate over :func:`tax_rows`: the state on the first row of one report."""
+    return F.min_by("state", F.when(F.col("kind") == kind, F.col("seq")))
+
+
 def resolve_state(tax_b2c: DataFrame, tax_b2b: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each order's ``state`` and its ``source``: the consumer report if it names one, else the business one.
 
     Only an order's first row in each report counts, even if that row has no state.
     """
-    first_states = [
-        F.min_by("state", F.when(F.col("kind") == kind, F.col("seq"))).alias(kind) for kind in (CONSUMER, BUSINESS)
-    ]
     source = first_label({kind: F.col(kind).isNotNull() for kind in (CONSUMER, BUSINESS)})
     return (
         tax_rows(tax_b2c, tax_b2b)
         .groupBy("order_id", *scope)
-        .agg(*first_states)
+        .agg(first_state(CONSUMER).alias(CONSUMER), first_state(BUSINESS).alias(BUSINESS))
         .select(*scope, "order_id", F.coalesce(CONSUMER, BUSINESS).alias("state"), source.alias("source"))
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,30 +17,20 @@ from lotledger.storage.scratch import materialize
 
 @dataclass(frozen=True)
 class Allocation:
-    """The outcome of :func:`allocate`."""
-
-    _matches: DataFrame
-    _shares: DataFrame
-    _lots: Lots
-    _demand_columns: list[str]
-
-    @property
-    def lines(self) -> DataFrame:
-        """The demand's columns with ``lot_seq``, ``shortage``, ``scancode``, ``mrp`` and ``allocated``.
+    """The outcome of :func:`allocate`.
+
+    Attributes:
+        lines: the demand's columns with ``lot_seq``, ``shortage``, ``scancode``, ``mrp``, ``allocated`` and
+            the ``opening`` stock of the lot's balance. There is one line per lot that a demand row draws on.
+            Unmet need is a shortage line on the pool's last lot, with a negative ``allocated``. Demand
+            whose pool has no lots at all is one line for its whole quantity, with null lot columns.
+        shares: how the shared balances were divided among pools.
+        lots: the lots that were drawn on.
+    """
 
-        There is one line per lot that a demand row draws on. Unmet need is a shortage line on the
-        pool's last lot, with a negative ``allocated``. Demand whose pool has no lots at all is one
-        line for its whole quantity, with null lot columns.
-        """
-        shortage = F.col("unmet") & F.col("supply").isNotNull()
-        return self._matches.select(
-            *[name if name in self._lots.pool else F.col("claim")[name].alias(name) for name in self._demand_columns],
-            "supply.lot_seq",
-            shortage.alias("shortage"),
-            "supply.scancode",
-            "supply.mrp",
-            F.when(shortage, -F.col("units")).otherwise(F.col("units")).alias("allocated"),
-        )
+    lines: DataFrame
+    shares: DataFrame
+    lots: Lots
 
     @property
     def balances(self) -> DataFrame:
@@ -48,19 +38,29 @@ class Allocation:
 
         A shared balance is listed even if nothing was drawn, since the first visit fixes its stock.
         """
-        site = self._lots.site
-        takes = self._matches.where(~F.col("unmet")).select(
-            *site, "supply.lot_seq", "supply.scancode", "supply.opening", "units"
-        )
+        takes = self.lines.where(F.col("lot_seq").isNotNull() & ~F.col("shortage"))
+        drawn = total("allocated")
         return (
-            union_all([takes, self._shares.drop("share")])
-            .groupBy(balance_id().alias("balance_id"), *site)
-            .agg(total("units").alias("drawn"), (F.max("opening") - total("units")).alias("remaining"))
+            union_all([takes, self.shares])
+            .groupBy(balance_id().alias("balance_id"), *self.lots.site)
+            .agg(drawn.alias("drawn"), (F.max("opening") - drawn).alias("remaining"))
         )
 
-    def materialized(self) -> Allocation:
-        """The same allocation, computed once for callers that use both its lines and its balances."""
-        return Allocation(materialize(self._matches, "allocation"), self._shares, self._lots, self._demand_columns)
+    def closing_stock(self, stock: DataFrame) -> DataFrame:
+        """The stock rows with the units ``drawn`` from their balance, and their ``closing`` stock."""
+        drawn_on = self.balances.where(F.col("drawn") > 0)
+        rows = lookup(stock.withColumn("balance_id", balance_id("seq")), drawn_on, self.lots.balance)
+        closing = F.when(F.col("drawn").isNull(), F.col("stock")).otherwise(F.col("remaining"))
+        return rows.select(*stock.columns, F.coalesce("drawn", F.lit(0)).alias("drawn"), closing.alias("closing"))
+
+    def stored(self) -> Allocation:
+        """The same allocation computed once, for callers that read it repeatedly."""
+        return replace(self, lines=materialize(self.lines, "lines"))
+
+
+def servable(demand: DataFrame, need: str = "qty") -> DataFrame:
+    """The demand rows that allocation serves."""
+    return demand.where(F.col("region").isNotNull() & (F.col(need) > 0))
 
 
 def allocate(demand: DataFrame, lots: Lots, demand_order: Order = ("order_id", "sku"), need: str = "qty") -> Allocation:
@@ -72,9 +72,7 @@ def allocate(demand: DataFrame, lots: Lots, demand_order: Order = ("order_id", "
     ``demand`` has the pool's columns and is read more than once, so it should be a stored table.
     ``demand_order`` must be unique within a region.
     """
-    claims = demand.where(F.col("region").isNotNull() & (F.col(need) > 0)).withColumns(
-        {"turn": sort_key(demand_order), "units": F.col(need).cast("bigint")}
-    )
+    claims = servable(demand, need).withColumns({"turn": sort_key(demand_order), "units": F.col(need).cast("bigint")})
     shares = materialize(divide_shared_lots(claims, lots), "shares")
 
     private = lots.rows.where(~F.col("shared")).withColumns(
@@ -84,4 +82,19 @@ def allocate(demand: DataFrame, lots: Lots, demand_order: Order = ("order_id", "
     supplies = private.unionByName(shared).select(
         *lots.pool, "turn", F.coalesce("share", F.lit(0)).alias("units"), "lot_seq", "scancode", "mrp", "opening"
     )
-    return Allocation(match_in_order(claims, supplies, lots.pool), shares, lots, demand.columns)
+
+    shortage = F.col("unmet") & F.col("supply").isNotNull()
+    lines = (
+        match_in_order(claims, supplies, lots.pool)
+        .where(F.col("units") > 0)
+        .select(
+            *[name if name in lots.pool else F.col("claim")[name].alias(name) for name in demand.columns],
+            "supply.lot_seq",
+            shortage.alias("shortage"),
+            "supply.scancode",
+            "supply.mrp",
+            F.when(shortage, -F.col("units")).otherwise(F.col("units")).alias("allocated"),
+            "supply.opening",
+        )
+    )
+    return Allocation(lines, shares, lots)

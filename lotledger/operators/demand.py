@@ -20,16 +20,16 @@ from lotledger.operators.shipments import ITEM, has_item_key
 from lotledger.rules import DEFAULT_RULES, BillingRules
 
 
-def consolidate(shipments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def consolidate(shipments: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
     """Merge the parcels of each item, separately for each value of ``by``. Also works on a stream.
 
     Stock is drawn at ``fc``, the first warehouse that is known. The account follows ``booking_fc``, the
-    first parcel's warehouse even if that is null.
+    first parcel's warehouse even if that is null. ``also`` are further aggregates to compute.
     """
     return (
         shipments.where(has_item_key())
         .groupBy(*ITEM, *by)
-        .agg(F.try_sum("qty").alias("packs"), first_value("fc"), F.min_by("fc", "seq").alias("booking_fc"))
+        .agg(F.try_sum("qty").alias("packs"), first_value("fc"), F.min_by("fc", "seq").alias("booking_fc"), *also)
     )
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.numbers import nan_to_null
+from lotledger.functions.numbers import WIDE_INTEGER, nan_to_null
 from lotledger.operators.components import connected_components
 from lotledger.operators.matching import UNLIMITED
 from lotledger.operators.relational import Order, lookup, sort_key
@@ -44,10 +44,15 @@ class Lots:
     def balance(self) -> list[str]:
         return ["balance_id", *self.site]
 
-    def after(self, balances: DataFrame | None) -> Lots:
+    def competing_pools(self, rows: DataFrame) -> DataFrame:
+        """The pools of ``rows``, and every pool in the same component as one of them."""
+        pools = rows.select(*self.pool).distinct()
+        component = ["component", *self.site]
+        components = lookup(self.links, pools, self.pool, "left_semi").select(*component).distinct()
+        return pools.unionByName(lookup(self.links, components, component, "left_semi").select(*self.pool)).distinct()
+
+    def after(self, balances: DataFrame) -> Lots:
         """These lots as earlier allocations left them, given one row per balance that they opened."""
-        if balances is None:
-            return self
         carried = balances.select(*self.balance, "remaining", F.lit(True).alias("opened"))
         rows = lookup(self.rows.withColumn("balance_id", balance_id()), carried, self.balance)
         stock = F.when(F.col("opened"), F.col("remaining")).otherwise(F.col("stock"))
@@ -95,7 +100,7 @@ def balance_id(seq: str = "lot_seq") -> Column:
 
 def capacity(stock: Column) -> Column:
     """The units that a balance can give: none if it is negative, and any number if it is unknown."""
-    return F.greatest(F.coalesce(stock, F.lit(UNLIMITED)), F.lit(0))
+    return F.greatest(F.coalesce(stock, F.lit(UNLIMITED)), F.lit(0)).cast(WIDE_INTEGER)
 
 
 def _pool_node() -> Column:

@@ -9,6 +9,7 @@ supply that began last. The work grows with the number of claims plus the number
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from lotledger.functions.numbers import WIDE_INTEGER
 from lotledger.operators.relational import other_columns, union_all
 from lotledger.operators.running import Running, Scan, by_group_size
 
-# A supply of this many units never runs out, since a group's claims must sum to a 64-bit integer.
-UNLIMITED = 2**63 - 1
+# A supply that doesn't run out: ten million times the largest claim, yet a trillion of them can be summed.
+UNLIMITED = Decimal(10**26)
 
 
 def match_in_order(claims: DataFrame, supplies: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,21 +48,18 @@ def _lay_out(entries: DataFrame, keys: Sequence[str], scan: Scan) -> DataFrame:
     ends = Running(
         keys,
         order=[is_claim, "supply.turn", "claim.turn"],
-        sums={"claimed": F.col("claim.units"), "supplied": F.col("supply.units").cast(WIDE_INTEGER)},
+        sums={"claimed": F.col("claim.units").cast(WIDE_INTEGER), "supplied": F.col("supply.units").cast(WIDE_INTEGER)},
         latest={"last_supply": F.col("supply")},
     )
-    supplied = F.coalesce("supplied", F.lit(0))
-    supply_start = F.least(supplied - F.col("supply.units"), F.lit(UNLIMITED)).cast("bigint")
-    supply_end = F.least(supplied, F.lit(UNLIMITED)).cast("bigint")
-    is_short = is_claim & (F.col("claimed") > supply_end)
+    end, excess = F.coalesce("claimed", "supplied"), F.col("claimed") - F.coalesce("supplied", F.lit(0))
     return scan(entries, ends).select(
         *keys,
         "claim",
         "supply",
-        F.when(is_claim, F.col("claimed") - F.col("claim.units")).otherwise(supply_start).alias("start"),
-        F.when(is_claim, F.col("claimed")).otherwise(supply_end).alias("end"),
-        F.when(is_short, F.least("claim.units", F.col("claimed") - supply_end)).alias("shortfall"),
-        F.when(is_short, F.col("last_supply")).alias("last_supply"),
+        (end - F.coalesce("claim.units", "supply.units")).alias("start"),
+        end.alias("end"),
+        F.when(excess > 0, F.least("claim.units", excess).cast("bigint")).alias("shortfall"),
+        F.when(excess > 0, F.col("last_supply")).alias("last_supply"),
     )
 
 
@@ -80,6 +78,7 @@ def _overlaps(intervals: DataFrame, keys: Sequence[str], scan: Scan) -> DataFram
     )
     start, unmet = F.col("start"), F.col("unmet")
     reaches_supply = (F.col("claim_end") > start) & (is_supply | (F.col("supply_end") > start))
+    overlap = (F.least("claim_end", "supply_end") - start).try_cast("bigint")
     return (
         scan(intervals, begun)
         .withColumn("unmet", F.explode(F.lit([False, True])))
@@ -88,7 +87,7 @@ def _overlaps(intervals: DataFrame, keys: Sequence[str], scan: Scan) -> DataFram
             *keys,
             F.col("open_claim").alias("claim"),
             F.when(unmet, F.col("last_supply")).otherwise(F.col("open_supply")).alias("supply"),
-            F.when(unmet, F.col("shortfall")).otherwise(F.least("claim_end", "supply_end") - start).alias("units"),
+            F.when(unmet, F.col("shortfall")).otherwise(overlap).alias("units"),
             "unmet",
         )
     )

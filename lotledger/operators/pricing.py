@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.labels import all_labels
 from lotledger.functions.money import discount, gross_value, prorate
+from lotledger.functions.numbers import total
 
 
 def error_rules() -> dict[str, Column]:
@@ -43,3 +44,13 @@ def split_errors(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The billable lines, and the others with the ``reasons`` why not."""
     errors = lines.where(~F.col("billable")).withColumn("reasons", all_labels(error_rules()))
     return lines.where("billable"), errors
+
+
+def unit_outcomes() -> list[Column]:
+    """Aggregates over priced lines that together account for every unit demanded."""
+    billable, shortage = F.col("billable"), F.col("shortage")
+    return [
+        total("allocated", billable).alias("billed_units"),
+        total("allocated", ~billable & ~shortage).alias("rejected_units"),
+        total(-F.col("allocated"), shortage).alias("short_units"),
+    ]

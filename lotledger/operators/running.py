@@ -62,6 +62,15 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -
     return running_sums(rows, keys, order, **{name: F.lit(1).cast("bigint")})
 
 
+def lower_median(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Each group's exact lower median of the non-null column ``name``, and its number of ``group_rows``."""
+    values = materialize(rows.groupBy(*keys, name).agg(F.count("*").alias("copies")), "value-counts")
+    sizes = values.groupBy(*keys).agg(F.sum("copies").alias("group_rows"))
+    ranked = lookup(running_sums(values, keys, [name], up_to=F.col("copies")), sizes, keys)
+    upper_half = ranked.where(2 * F.col("up_to") >= F.col("group_rows"))
+    return upper_half.groupBy(*keys, "group_rows").agg(F.min(name).alias(name))
+
+
 def by_group_size(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
     """Apply ``work`` to the ordinary and to the hot groups, handing it the scan that suits them.
 

@@ -40,7 +40,7 @@ def divide_shared_lots(claims: DataFrame, lots: Lots) -> DataFrame:
         *lots.pool, F.col("turn").alias("lot_turn"), capacity(F.col("stock")).alias("units"),
         "lot_seq", "scancode", "stock", "shared",
     )
-    entries = union_all([shelves, claims.select(*lots.pool, "turn", "units")])
+    entries = union_all([shelves, claims.select(*lots.pool, "turn", F.col("units").alias("need"))])
     entries = lookup(entries, lots.links, lots.pool, "inner")
     limit = int(claims.sparkSession.conf.get(COMPONENT_SETTING, str(DEFAULT_COMPONENT_ROWS)))
     bounded, oversized = split_by_size(entries, ["component", *lots.site], limit)
@@ -61,7 +61,7 @@ def _play_through(entries: DataFrame, lots: Lots) -> DataFrame:
         group = group.sort_by("step")
         lot_count = group.num_rows - group["shared"].null_count
         demand = group.slice(lot_count)
-        needs = zip(demand["stock_sku"].to_pylist(), demand["units"].to_pylist())
+        needs = zip(demand["stock_sku"].to_pylist(), demand["need"].to_pylist())
         return pa.Table.from_pylist(_shares(group.slice(0, lot_count).to_pylist(), needs), arrow_schema)
 
     lots_first = Window.partitionBy(*component).orderBy(F.col("shared").isNull(), "lot_turn", "turn")
@@ -73,7 +73,7 @@ def _shares(lots: list[dict], needs: zip) -> list[dict]:
     """Serve one component. Each pool works through a queue of its lots and drops those that run dry."""
     queues = defaultdict(deque)
     for lot in lots:
-        queues[lot["stock_sku"]].append(lot)
+        queues[lot["stock_sku"]].append(lot | {"units": int(lot["units"])})
     openers, taken = {}, Counter()
     for stock_sku, need in needs:
         queue = queues[stock_sku]
@@ -94,8 +94,8 @@ def _shares(lots: list[dict], needs: zip) -> list[dict]:
 
 
 def _correct_until_consistent(entries: DataFrame, lots: Lots) -> DataFrame:
-    claims = entries.where(F.col("shared").isNull()).select(*lots.pool, "turn", "units")
-    shelves = entries.where(F.col("shared").isNotNull()).drop("turn", "component")
+    claims = entries.where(F.col("shared").isNull()).select(*lots.pool, "turn", F.col("need").alias("units"))
+    shelves = entries.where(F.col("shared").isNotNull()).drop("turn", "need", "component")
     private, offers = shelves.where(~F.col("shared")), shelves.where("shared")
     while True:
         visits = materialize(_visits(claims, private, offers, lots), "visits")
@@ -131,7 +131,7 @@ def _revise(offers: DataFrame, visits: DataFrame, lots: Lots) -> DataFrame:
     held = capacity(F.col("opening"))
 
     replayed = lookup(running_sums(visits, balance, ["turn", "exit"], so_far=units), balances, balance)
-    left = F.greatest(held - (F.col("so_far") - units), F.lit(0)).cast("bigint")
+    left = F.greatest(held - (F.col("so_far") - units), F.lit(0))
     granted = F.when(F.col("exit"), left).otherwise(F.least("units", left))
     grants = replayed.groupBy(*lot).agg(
         F.sum(granted).alias("granted"),
@@ -139,7 +139,7 @@ def _revise(offers: DataFrame, visits: DataFrame, lots: Lots) -> DataFrame:
         F.bool_or(granted != F.col("units")).alias("wrong"),
     )
 
-    spare = F.greatest(held - F.col("drawn"), F.lit(0)).cast("bigint")
+    spare = F.greatest(held - F.col("drawn"), F.lit(0))
     next_offer = (
         F.when(F.col("drawn").isNull(), capacity(F.col("stock")))
         .when(F.col("exited"), F.col("granted"))

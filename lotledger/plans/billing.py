@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from lotledger.concurrency import concurrently
 from lotledger.operators.accounts import attach_accounts, resolve_state
 from lotledger.operators.allocation import Allocation, allocate
 from lotledger.operators.demand import build_demand, consolidate
@@ -59,9 +60,14 @@ class Billing:
 
     @cached_property
     def allocation(self) -> Allocation:
-        return allocate(self.stored_demand, self.lots)
+        return allocate(*concurrently(self.inputs.spark, lambda: self.stored_demand, lambda: self.lots))
 
-    @cached_property
+    def stored(self) -> Billing:
+        """Allocate now, once, for callers that read the lines repeatedly."""
+        self.allocation = self.allocation.stored()
+        return self
+
+    @property
     def lines(self) -> DataFrame:
         """All allocated lines, priced, with a ``billable`` flag. Rejected lines have used stock too."""
         return price_lines(self.allocation.lines)

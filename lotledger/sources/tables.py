@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotledger.concurrency import concurrently
+
 
 class SchemaError(ValueError):
     """An input lacks a column that billing needs."""
@@ -66,6 +68,7 @@ SCHEMAS = {
     "report_files": Schema({"path": "string", "modified_at": "timestamp_ntz", "content": "string"}),
     "workbooks": Schema({"path": "string", "modified_at": "timestamp_ntz", "content": "binary"}),
 }
+BILLING_TABLES = ("shipments", "billed", "products", "order_lines", "tax_b2c", "tax_b2b", "stock")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -112,5 +115,9 @@ class Inputs:
             self._tables[name] = read_table(self.spark, self._data_dir, name)
         return self._tables[name]
 
+    def tables(self, *names: str) -> dict[str, DataFrame]:
+        """Several tables by name, opened side by side."""
+        return dict(zip(names, concurrently(self.spark, *[partial(self.table, name) for name in names])))
+
     def replacing(self, **tables: DataFrame) -> Inputs:
         return Inputs(self.spark, self._data_dir, **(self._tables | tables))

@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+from uuid import uuid4
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, as Spark reports the paths of files."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, sorted; none if it doesn't exist."""
     system, location = _locate(spark, folder)
@@ -19,18 +33,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. It is an error if the file exists."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file. It is an error if the file exists."""
     system, location = _locate(spark, path)
-    system.create(location, False).close()
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a folder that is removed when the application ends. It must not exist yet."""
-    path = f"{parent.rstrip('/')}/{name}"
+def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+class TemporaryFolder:
+    """A new, uniquely named folder inside ``parent``. It is removed on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent.rstrip('/')}/lotledger-{uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.cancelDeleteOnExit(self._location)
+        self._system.delete(self._location, True)

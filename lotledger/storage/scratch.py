@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import tempfile
-from functools import cache
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.storage.files import create_temporary_folder
+from lotledger.storage.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_step_folder: ContextVar[TemporaryFolder | None] = ContextVar("step_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -24,22 +29,41 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-@cache
-def _session_folder(spark: SparkSession, parent: str) -> str:
-    return create_temporary_folder(spark, parent, f"lotledger-{uuid4().hex}")
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder. It lasts until the application or the current step ends."""
+    folder = _step_folder.get() or _application_folder(spark)
+    return f"{folder.path}/{purpose}-{uuid4().hex}"
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    parent = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, parent)
+    if key not in _application_folders:
+        _application_folders[key] = TemporaryFolder(spark, parent)
+    return _application_folders[key]
+
+
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block at its end, so that long-running jobs don't pile them up."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(token)
+        folder.remove()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table.
+def materialize(
+    rows: DataFrame, purpose: str, partition_by: Sequence[str] = (), reader: SparkSession | None = None
+) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return that table, in the session ``reader`` if given.
 
     This cuts lineage like ``checkpoint()``, but later readers can still prune columns, and the
     planner sees the real size of the result when it decides whether to broadcast it.
     """
-    path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = reader or rows.sparkSession
+    path = scratch_path(spark, purpose)
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    return spark.read.schema(rows.schema).parquet(path)
