@@ -28,10 +28,14 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def parse_amount(text: Column) -> Column:
+    """The finite decimal number in the text, with optional padding, sign and exponent; else null."""
+    return F.when(text.rlike(_AMOUNT), finite_or_null(text.try_cast("double")))
+
+
 def to_amount(text: Column) -> Column:
-    """A money amount. Blank text and anything that is no finite decimal number count as 0."""
-    number = F.when(text.rlike(_AMOUNT), finite_or_null(text.try_cast("double")))
-    return F.coalesce(number, F.lit(0.0))
+    """A money amount as billing reads it: missing, blank and unreadable text count as 0."""
+    return F.coalesce(parse_amount(text), F.lit(0.0))
 
 
 def to_decimal_number(text: Column) -> Column:

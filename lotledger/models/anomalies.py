@@ -1,15 +1,14 @@
-"""Score billable lines by how rare their combination of quantity, price, discount and route is.
+"""Score billable lines by how unusually they combine quantity, price, discount and route.
 
-Each trait is cut into bands; price and discount relative to the listing's own median. The model is the
-frequency of every combination of bands, leaving the line itself out and falling back on the frequencies of
-the single bands. So a line stands out for one extreme trait, and also for common traits that never go together.
+The model is the mean and covariance of four traits, with price and discount taken relative to the listing's
+own median. A line's score is its Mahalanobis distance from that mean. So it stands out for one extreme trait,
+and also for ordinary traits that don't go together, such as a high price with a deep discount.
 """
 
 from __future__ import annotations
 
-from math import prod
-
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.numbers import finite_or_null
@@ -20,19 +19,19 @@ from lotledger.storage.scratch import materialize
 
 TRAITS = ("quantity", "price", "discount", "route")
 
-_BANDS = [f"{trait}_band" for trait in TRAITS]
-# Caps the number of bands per trait, and so the size of the model, whatever the data.
-_OUTERMOST_BAND = 12
-# The part of a line's likelihood that treats its traits as independent.
-_FALLBACK_WEIGHT = 0.05
+# A trait is held within this distance of 0, and one that is undefined, like the log of a negative price, is put there.
+_TRAIT_LIMIT = 10.0
+# The least variance in any direction, so that a trait that never varied can still be scored.
+_VARIANCE_FLOOR = 1e-4
 
 
-def score_lines(lines: DataFrame, unusual_share: float = 0.01) -> DataFrame:
-    """Booked billable lines with their traits, a ``score`` (surprise, in bits) and their ``rarest_trait``.
+def score_lines(lines: DataFrame, unusual_share: float = 0.005) -> DataFrame:
+    """Booked billable lines with a ``score`` in standard deviations, and the ``oddest_trait`` behind it.
 
-    ``unusual`` marks the highest scores, on at most ``unusual_share`` of the lines.
+    ``unusual`` marks about the top ``unusual_share`` of the scores. The model is fitted twice, the second
+    time without the lines that the first fit found unusual, so that outliers don't hide each other.
     """
-    traits = lines.select(
+    facts = lines.select(
         "region",
         *ITEM,
         "lot_seq",
@@ -41,50 +40,43 @@ def score_lines(lines: DataFrame, unusual_share: float = 0.01) -> DataFrame:
         finite_or_null(F.col("net_amt") / F.col("allocated")).alias("unit_price"),
         finite_or_null(F.try_divide("discount", "gross")).alias("discount_rate"),
     )
-    banded = materialize(_with_bands(materialize(traits, "line-traits")), "line-bands")
-    return lookup(banded, _score_combinations(banded, unusual_share), _BANDS).drop(*_BANDS)
-
-
-def _with_bands(lines: DataFrame) -> DataFrame:
-    usual = lines.groupBy("sku").agg(
+    traits = materialize(_with_traits(materialize(facts, "line-facts")), "line-traits")
+    normal = traits
+    for _ in range(2):
+        parts = _fit(normal)
+        scored = traits.withColumn("score", F.sqrt(F.greatest(sum(parts), F.lit(0.0))))
+        cutoff = scored.agg(F.percentile_approx("score", 1 - unusual_share)).first()[0]
+        scored = scored.withColumn("unusual", F.col("score") > F.lit(cutoff))
+        normal = scored.where(~F.col("unusual"))
+    oddest = F.greatest(*[F.struct(part.alias("part"), F.lit(name).alias("name")) for part, name in zip(parts, TRAITS)])
+    return scored.withColumn("oddest_trait", oddest["name"]).drop(*TRAITS)
+
+
+def _with_traits(facts: DataFrame) -> DataFrame:
+    usual = facts.groupBy("sku").agg(
         F.percentile_approx("unit_price", 0.5, 1_000).alias("usual_price"),
         F.percentile_approx("discount_rate", 0.5, 1_000).alias("usual_discount_rate"),
     )
     route = ["buyer_state", "region"]
-    routes = lines.groupBy(*route).agg((F.count("*") / max(lines.count(), 1)).alias("route_share"))
+    routes = facts.groupBy(*route).agg((F.count("*") / max(facts.count(), 1)).alias("route_share"))
     measures = (
-        F.log2("packs"),
-        2 * F.log2(F.try_divide("unit_price", "usual_price")),
-        8 * (F.col("discount_rate") - F.col("usual_discount_rate")),
+        F.log("packs"),
+        F.log(F.try_divide("unit_price", "usual_price")),
+        F.col("discount_rate") - F.col("usual_discount_rate"),
         F.log10("route_share"),
     )
-    banded = lookup(lookup(lines, usual, ["sku"]), routes, route).withColumns(dict(zip(_BANDS, map(_band, measures))))
-    return banded.drop("route_share")
-
-
-def _band(measure: Column) -> Column:
-    """The nearest whole number, within bounds. A measure that is undefined has a band of its own: null."""
-    bounded = F.greatest(F.least(measure, F.lit(_OUTERMOST_BAND)), F.lit(-_OUTERMOST_BAND))
-    return F.when(measure.isNotNull(), F.rint(bounded).cast("int"))
-
-
-def _score_combinations(banded: DataFrame, unusual_share: float) -> DataFrame:
-    """One row per combination of bands that occurs. These are few, so plain windows can total them."""
-    everything = Window.partitionBy(F.lit(0))
-    all_lines = F.sum("lines").over(everything)
-    shares = {trait: F.sum("lines").over(Window.partitionBy(band)) / all_lines for trait, band in zip(TRAITS, _BANDS)}
-    together, apart = (F.col("lines") - 1) / all_lines, prod(F.col(trait) for trait in TRAITS)
-    rarest = F.least(*[F.struct(F.col(trait).alias("share"), F.lit(trait).alias("trait")) for trait in TRAITS])
-    at_least_as_rare = F.sum("lines").over(everything.orderBy(F.desc("score")))
-    return (
-        banded.groupBy(*_BANDS)
-        .agg(F.count("*").alias("lines"))
-        .withColumns(shares)
-        .withColumn("score", -F.log2((1 - _FALLBACK_WEIGHT) * together + _FALLBACK_WEIGHT * apart))
-        .select(
-            *_BANDS,
-            "score",
-            rarest["trait"].alias("rarest_trait"),
-            (at_least_as_rare <= unusual_share * all_lines).alias("unusual"),
-        )
-    )
+    bounded = [F.least(F.greatest(measure, F.lit(-_TRAIT_LIMIT)), F.lit(_TRAIT_LIMIT)) for measure in measures]
+    return lookup(lookup(facts, usual, ["sku"]), routes, route).withColumns(dict(zip(TRAITS, bounded)))
+
+
+def _fit(lines: DataFrame) -> list[Column]:
+    """Learn from ``lines``, and return each trait's part of the squared distance."""
+    means = F.array(*[F.avg(name) for name in TRAITS])
+    covariances = F.array(*[F.array(*[F.covar_pop(a, b) for b in TRAITS]) for a in TRAITS])
+    mean, covariance = (np.nan_to_num(np.array(moment, dtype=float)) for moment in lines.agg(means, covariances).first())
+    precision = np.linalg.inv(covariance + _VARIANCE_FLOOR * np.eye(len(TRAITS)))
+    offsets = [F.col(name) - centre for name, centre in zip(TRAITS, mean.tolist())]
+    return [
+        own * sum(other * weight for other, weight in zip(offsets, weights))
+        for own, weights in zip(offsets, precision.tolist())
+    ]

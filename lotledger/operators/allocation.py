@@ -14,6 +14,19 @@ from lotledger.operators.relational import Order, lookup, sort_key, union_all
 from lotledger.operators.shared_lots import divide_shared_lots
 from lotledger.storage.scratch import materialize
 
+ALLOCATION_COLUMNS = (
+    "order_id",
+    "sku",
+    "region",
+    "stock_sku",
+    "qty",
+    "lot_seq",
+    "shortage",
+    "scancode",
+    "mrp",
+    "allocated",
+)
+
 
 @dataclass(frozen=True)
 class Allocation:

@@ -62,13 +62,13 @@ def post_run(
     run_id: str,
     rules: BillingRules = DEFAULT_RULES,
     postings: Sequence[Posting] = (write_report, post_stock, post_history),
-) -> None:
+) -> Version:
     """Bill ``inputs`` against the books and post the outcome, unless ``run_id`` has been posted before.
 
-    Use the same ``postings`` for all runs on the same books.
+    Returns the version that holds the run. Use the same ``postings`` for all runs on the same books.
     """
-    if books.has_published(run_id):
-        return
+    if posted := books.find(run_id):
+        return posted
     if books.versions():
         readers = {"stock": booked_stock, "billed": booked_history}
         inputs = inputs.replacing(**{table: read(books) for table, read in readers.items() if books.latest().has(table)})
@@ -77,3 +77,4 @@ def post_run(
         run = run.stored()
     with books.publish(run_id) as version:
         concurrently(inputs.spark, *[partial(posting, run, version) for posting in postings])
+    return version

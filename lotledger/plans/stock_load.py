@@ -13,6 +13,7 @@ from lotledger.rules import DEFAULT_RULES, BillingRules
 from lotledger.sources.inbox import Inbox, rejected_rows
 from lotledger.sources.layouts import sheet_region, stock_layout
 from lotledger.sources.tables import Inputs
+from lotledger.storage.scratch import materialize
 from lotledger.storage.store import Store
 
 
@@ -46,4 +47,5 @@ def read_loaded_stock(store: Store, tables: Mapping[str, str]) -> DataFrame:
 
 def as_stock_table(loaded: DataFrame) -> DataFrame:
     """Loaded lots as a billing input: ``seq`` numbers them by region, folder and sheet row."""
-    return number_rows(loaded, [], ["region", "folder", "row_no"], "seq").drop("folder", "row_no")
+    numbered = number_rows(loaded, [], ["region", "folder", "row_no"], "seq")
+    return materialize(numbered.drop("folder", "row_no"), "stock")

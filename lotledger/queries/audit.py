@@ -30,6 +30,11 @@ def stock_lot_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_stock(Inputs(spark, data_dir).stock)
 
 
+def unreadable_amounts(spark: SparkSession, data_dir: str, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
+    """Amounts such as '1,299.00' that billing silently takes as 0, and how many order lines have them."""
+    return quality.amounts_read_as_zero(priced_lines(Inputs(spark, data_dir).order_lines, rules))
+
+
 def price_outliers(spark: SparkSession, data_dir: str, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """Order lines priced at over three times, or under a third of, their listing's usual price per pack."""
     return quality.outlying_prices(priced_lines(Inputs(spark, data_dir).order_lines, rules))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.routing import route_by_prefix
 from lotledger.operators import accounts
+from lotledger.operators.allocation import ALLOCATION_COLUMNS
 from lotledger.operators.orders import priced_lines
 from lotledger.operators.shipments import ITEM, PARCEL
 from lotledger.plans import books, report, variants
@@ -18,7 +19,6 @@ from lotledger.rules import DEFAULT_RULES, BillingRules
 from lotledger.sources.tables import Inputs
 from lotledger.storage.store import Store
 
-_ALLOCATION_COLUMNS = (*ITEM, "region", "stock_sku", "qty", "lot_seq", "shortage", "scancode", "mrp", "allocated")
 _PRICED_COLUMNS = ("qty", "lot_seq", "shortage", "allocated", "net_amt", "discount")
 
 
@@ -74,7 +74,7 @@ def build_demand(spark: SparkSession, data_dir: str, rules: BillingRules = DEFAU
 
 def allocate_stock(spark: SparkSession, data_dir: str, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """Which lots fill each demand row, and what is short."""
-    return Billing(Inputs(spark, data_dir), rules).allocation.lines.select(*_ALLOCATION_COLUMNS)
+    return Billing(Inputs(spark, data_dir), rules).allocation.lines.select(*ALLOCATION_COLUMNS)
 
 
 def bill_lines(spark: SparkSession, data_dir: str, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
@@ -91,7 +91,7 @@ def error_report(spark: SparkSession, data_dir: str, rules: BillingRules = DEFAU
 
 def allocate_by_ship_time(spark: SparkSession, data_dir: str, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """Allocation that serves the earliest shipment first, from the cheapest lot."""
-    return variants.lines_by_ship_time(Billing(Inputs(spark, data_dir), rules)).select(*_ALLOCATION_COLUMNS)
+    return variants.lines_by_ship_time(Billing(Inputs(spark, data_dir), rules)).select(*ALLOCATION_COLUMNS)
 
 
 def strict_billing_run(
@@ -132,6 +132,18 @@ def reallocate_rejected_stock(spark: SparkSession, data_dir: str, rules: Billing
     return outcomes.select(*ITEM, "qty", "withdrawn_round", "billed_units", "rejected_units", "short_units")
 
 
+def daily_close(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: BillingRules = DEFAULT_RULES,
+    run_id: str = "first-run",
+) -> DataFrame:
+    """Bill against the stored stock and history, and post the report and both of them together, once per ``run_id``."""
+    version = books.post_run(Inputs(spark, data_dir), Store(spark, output_dir), run_id, rules)
+    return version.read("report").select(*report.REPORT_COLUMNS)
+
+
 def closing_stock_merge(
     spark: SparkSession,
     data_dir: str,

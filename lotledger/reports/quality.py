@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lotledger.concurrency import concurrently
 from lotledger.functions.labels import all_labels, first_label
-from lotledger.functions.numbers import is_finite, total
+from lotledger.functions.money import AMOUNT_COLUMNS
+from lotledger.functions.numbers import is_finite, parse_amount, total
 from lotledger.functions.text import canonical, is_padded
 from lotledger.operators.relational import lookup, union_all, varies
 from lotledger.operators.running import lower_median
@@ -92,6 +93,17 @@ def _each_issue(issues: Mapping[str, Column]) -> Column:
     return F.explode(all_labels(issues)).alias("issue")
 
 
+def amounts_read_as_zero(priced: DataFrame) -> DataFrame:
+    """The texts in priced order lines that aren't blank, yet are no amount and so count as 0."""
+    text = F.col("raw_text")
+    return (
+        priced.unpivot("seq", list(AMOUNT_COLUMNS), "column_name", "raw_text")
+        .where(text.rlike(r"\S") & parse_amount(text).isNull())
+        .groupBy("column_name", "raw_text")
+        .agg(F.count("*").alias("line_count"), F.min("seq").alias("first_seq"))
+    )
+
+
 def outlying_prices(priced: DataFrame, factor: int = 3, min_lines: int = 5) -> DataFrame:
     """Priced order lines whose price per pack is off their listing's median by more than ``factor``."""
     price, usual = F.col("pack_price"), F.col("usual_price")

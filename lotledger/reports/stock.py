@@ -35,6 +35,19 @@ def valuation(stock: DataFrame) -> DataFrame:
     )
 
 
+def candidate_lots(demand: DataFrame, stock: DataFrame) -> DataFrame:
+    """Demand rows with a summary of their pool's lots. Listing the lots would square a best seller's size."""
+    price = finite_or_null(F.col("mrp"))
+    pools = stock.groupBy(*POOL).agg(
+        F.count("*").alias("lot_count"),
+        F.min("seq").alias("first_lot_seq"),
+        F.max("seq").alias("last_lot_seq"),
+        F.min(price).alias("lowest_mrp"),
+        F.max(price).alias("highest_mrp"),
+    )
+    return lookup(demand, pools, POOL).fillna(0, ["lot_count"])
+
+
 def fill_rates(lines: DataFrame) -> DataFrame:
     """Per pool, the units that were filled from lots, allocated without any lot, and short."""
     shortage, has_lot = F.col("shortage"), F.col("lot_seq").isNotNull()

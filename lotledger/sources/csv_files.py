@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotledger.operators.relational import lookup, union_all
+from lotledger.operators.relational import lookup
 from lotledger.sources.layouts import Layout
 from lotledger.sources.tables import SchemaError
 from lotledger.storage.files import list_names
@@ -64,24 +64,25 @@ def number_in_file_order(scan: DataFrame, name: str, per: Sequence[str] = ()) ->
     return lookup(placed, shifts, block).select(*scan.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
-def scan_report(spark: SparkSession, path: str, layout: Layout, multi_line: bool = True) -> DataFrame:
-    """Read one comma- or tab-separated report by header, with each record's ``row_no``.
+def scan_reports(spark: SparkSession, paths: Sequence[str], layout: Layout, multi_line: bool = True) -> DataFrame:
+    """Read comma- or tab-separated reports with the same header. ``row_no`` numbers the records of all of them.
 
-    Quoted line breaks force Spark to read a file in one task. Pass ``multi_line=False`` for a very large
-    file that is known to have none, and it is split over many.
+    Quoted line breaks force Spark to read each file in one task. Pass ``multi_line=False`` for very large
+    files that are known to have none, and each is split over many.
     """
-    literal_path = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
     options = {"sep": layout.separator, "escape": '"', "multiLine": multi_line}
-    header = list(spark.read.options(**options).csv(literal_path).first() or ())
+    header = list(spark.read.options(**options).csv(literal_paths[0]).first() or ())
     missing = [name for name in layout.headers if name not in header]
     if missing:
-        raise SchemaError(f"{path} lacks the headers {missing}")
+        raise SchemaError(f"{paths[0]} lacks the headers {missing}")
 
-    by_place = ", ".join(f"field{place} string" for place in range(len(header)))
+    # Columns are taken by their place in the first file, so Spark is told to refuse a file with another header.
+    scan = spark.read.options(**options, header=True, enforceSchema=len(paths) == 1).csv(literal_paths)
+    scan = scan.toDF(*[f"field{place}" for place in range(len(scan.columns))])
     wanted = [F.col(f"field{header.index(name)}").alias(column) for name, column in layout.headers.items()]
-    scan = spark.read.schema(by_place).options(**options).csv(literal_path).select(*wanted)
-    records = number_in_file_order(scan, "row_no").withColumn("row_no", F.col("row_no") - 1).where(F.col("row_no") > 0)
-    return layout.parse_numbers(records.withColumn("path", F.lit(path)))
+    records = scan.select(*wanted, F.col("_metadata.file_path").alias("path"))
+    return layout.parse_numbers(number_in_file_order(records, "row_no"))
 
 
 def scan_matching(
@@ -93,8 +94,8 @@ def scan_matching(
     """
     names = [name for name in list_names(spark, folder) if re.fullmatch(layout.name_regex, name)]
     if names:
-        chosen = names[:1] if first_only else names
-        return union_all(scan_report(spark, f"{folder}/{name}", layout, multi_line) for name in chosen)
+        paths = [f"{folder}/{name}" for name in (names[:1] if first_only else names)]
+        return scan_reports(spark, paths, layout, multi_line)
     if not layout.optional:
         raise FileNotFoundError(f"{folder} has no {layout.file_pattern}")
     log.warning("%s has no %s", folder, layout.file_pattern)

@@ -18,6 +18,7 @@ from lotledger.rules import DEFAULT_RULES
 from lotledger.sources.tables import SCHEMAS
 
 SETTING_PREFIX = "spark.lotledger.jdbc."
+URL_SETTING = f"{SETTING_PREFIX}url"
 
 _STOCK_TYPES = SCHEMAS["stock"].required
 _STORED_TYPES = {name: kind for name, kind in _STOCK_TYPES.items() if name != "region"}
@@ -39,18 +40,20 @@ class StockDatabase:
 
     @classmethod
     def from_session(cls, spark: SparkSession, tables: Mapping[str, str]) -> StockDatabase:
-        """The database given by the ``spark.lotledger.jdbc.*`` settings.
+        """The database given by the ``spark.lotledger.jdbc.*`` settings."""
+        settings = {key: value for key, value in spark.conf.getAll.items() if key.startswith(SETTING_PREFIX)}
+        if URL_SETTING not in settings:
+            raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+        return cls({key.removeprefix(SETTING_PREFIX): value for key, value in settings.items()}, tables)
 
-        A local session without them gets an in-memory database that only its own process can see.
-        """
-        settings = spark.conf.getAll
-        options = {key.removeprefix(SETTING_PREFIX): settings[key] for key in settings if key.startswith(SETTING_PREFIX)}
-        if "url" not in options:
-            if spark.sparkContext.master.partition("[")[0] != "local":
-                raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
-            spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-            options["url"] = "jdbc:derby:memory:lotledger;create=true"
-        return cls(options, tables)
+    @classmethod
+    def configured_or_embedded(cls, spark: SparkSession, tables: Mapping[str, str]) -> StockDatabase:
+        """As :meth:`from_session`, but a local session may fall back on a database in its own memory."""
+        if spark.conf.get(URL_SETTING, None) or spark.sparkContext.master.partition("[")[0] != "local":
+            return cls.from_session(spark, tables)
+        # Derby would otherwise leave a log file in the working directory.
+        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        return cls({"url": "jdbc:derby:memory:lotledger;create=true"}, tables)
 
     def replace(self, stock: DataFrame) -> None:
         """Replace every region's table. Rows of other regions are not written.

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +31,14 @@ _ORIGIN = ("table", "path", "modified_at")
 
 def read_inbox(spark: SparkSession, directory: str, recursive: bool = True) -> Inputs:
     """The files in a directory as the two inbox tables, with paths relative to it."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", recursive)
-    relative = F.substr("path", F.lit(len(qualified(spark, directory)) + 2))
-    found = reader.load(directory).select(
-        relative.alias("path"), F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "content"
-    )
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(directory)
+    # Spark lists empty files but gives no rows for them, and an empty report must not pass for a missing one.
+    listed = spark.createDataFrame([(unquote(uri),) for uri in scan.inputFiles()], "path string")
+    relative = F.substr(_without_scheme(F.col("path")), F.length(_without_scheme(F.lit(qualified(spark, directory)))) + 2)
+    filled = scan.select(relative.alias("path"), F.col("modificationTime").alias("modified_at"), "content")
+    empty = listed.select(relative.alias("path"), F.now().alias("modified_at"), F.lit(b"").alias("content"))
+    found = filled.unionByName(empty.join(filled, "path", "left_anti"))
+    found = found.withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz"))
     is_workbook = F.col("path").endswith(".xlsx")
     text = F.make_valid_utf8(F.col("content").cast("string"))
     return Inputs(
@@ -42,6 +46,10 @@ def read_inbox(spark: SparkSession, directory: str, recursive: bool = True) -> I
     )
 
 
+def _without_scheme(path: Column) -> Column:
+    return F.regexp_replace(path, r"\A[^/]*/+", "")
+
+
 class Inbox:
     """The files of the given layouts. Of several files that match one layout, a folder's first by path counts."""
 

@@ -58,6 +58,9 @@ class Version:
     def has(self, table: str) -> bool:
         return files.exists(self.store.spark, self.path(table))
 
+    def table_paths(self) -> list[str]:
+        return [self.path(table) for table in files.list_names(self.store.spark, self.store.root) if self.has(table)]
+
     def schema(self, table: str) -> StructType:
         return StructType.fromJson(json.loads(files.read_text(self.store.spark, f"{self.path(table)}/_schema.json")))
 
@@ -90,8 +93,9 @@ class Store:
         """The published versions, oldest first."""
         return [Version(self, name) for name in files.list_names(self.spark, f"{self.root}/_published")]
 
-    def has_published(self, label: str) -> bool:
-        return any(version.label == label for version in self.versions())
+    def find(self, label: str) -> Version | None:
+        """The published version with this label, if there is one."""
+        return next((version for version in self.versions() if version.label == label), None)
 
     @contextmanager
     def publish(self, label: str = "run") -> Iterator[Version]:

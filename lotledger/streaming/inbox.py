@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.numbers import total
 from lotledger.functions.text import file_name
-from lotledger.operators.relational import lookup
+from lotledger.operators.relational import keep_first, lookup
 from lotledger.sources.inbox import Inbox, rejected_rows
 from lotledger.sources.layouts import SHIPMENTS
 from lotledger.sources.tables import Inputs
@@ -18,12 +18,13 @@ from lotledger.streaming.runner import Sink
 def ingest_shipment_reports(report_files: DataFrame, sink: Sink) -> DataFrame:
     """Append each new shipment file to ``shipments``, ``quarantine`` and ``load_log``, and return the log.
 
-    A path that is in the log already is not loaded again, even if it is delivered a second time.
+    Each path is loaded once, even if it is delivered a second time.
     """
 
     def write(files: DataFrame, version: Version) -> None:
         if version.number:
             files = lookup(files, sink.store.read_appended("load_log").select("path"), ["path"], "left_anti")
+        files = sink.stage(keep_first(files, ["path"], ["modified_at"]))
         inbox = Inbox(Inputs(files.sparkSession, report_files=files), [SHIPMENTS]).stored()
         records, rejected = inbox.records(SHIPMENTS), F.col("rejected")
         counts = records.groupBy("path").agg(

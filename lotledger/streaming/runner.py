@@ -50,7 +50,7 @@ class Sink:
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             label = f"batch-{batch_id}"
-            if self.store.has_published(label):
+            if self.store.find(label):
                 # Stateful operators only commit their state for a batch that is read to its end.
                 batch.write.format("noop").mode("append").save()
                 return
