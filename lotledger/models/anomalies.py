@@ -23,13 +23,14 @@ TRAITS = ("quantity", "price", "discount", "route")
 _TRAIT_LIMIT = 10.0
 # The least variance in any direction, so that a trait that never varied can still be scored.
 _VARIANCE_FLOOR = 1e-4
+_CUTOFF_ACCURACY = 10_000
 
 
-def score_lines(lines: DataFrame, unusual_share: float = 0.005) -> DataFrame:
+def score_lines(lines: DataFrame, unusual_share: float = 0.01) -> DataFrame:
     """Booked billable lines with a ``score`` in standard deviations, and the ``oddest_trait`` behind it.
 
-    ``unusual`` marks about the top ``unusual_share`` of the scores. The model is fitted twice, the second
-    time without the lines that the first fit found unusual, so that outliers don't hide each other.
+    ``unusual`` marks the highest scores, on at most ``unusual_share`` of the lines. The model is fitted twice,
+    the second time without the lines that the first fit found unusual, so outliers can't hide each other.
     """
     facts = lines.select(
         "region",
@@ -45,7 +46,8 @@ def score_lines(lines: DataFrame, unusual_share: float = 0.005) -> DataFrame:
     for _ in range(2):
         parts = _fit(normal)
         scored = traits.withColumn("score", F.sqrt(F.greatest(sum(parts), F.lit(0.0))))
-        cutoff = scored.agg(F.percentile_approx("score", 1 - unusual_share)).first()[0]
+        rank = min(1.0, 1 - unusual_share + 1 / _CUTOFF_ACCURACY)
+        cutoff = scored.agg(F.percentile_approx("score", rank, _CUTOFF_ACCURACY)).first()[0]
         scored = scored.withColumn("unusual", F.col("score") > F.lit(cutoff))
         normal = scored.where(~F.col("unusual"))
     oddest = F.greatest(*[F.struct(part.alias("part"), F.lit(name).alias("name")) for part, name in zip(parts, TRAITS)])

@@ -7,10 +7,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.concurrency import concurrently
 from lotledger.functions.numbers import total
 from lotledger.operators.lots import Lots, balance_id, capacity
 from lotledger.operators.matching import match_in_order
 from lotledger.operators.relational import Order, lookup, sort_key, union_all
+from lotledger.operators.running import Groups
 from lotledger.operators.shared_lots import divide_shared_lots
 from lotledger.storage.scratch import materialize
 
@@ -86,7 +88,11 @@ def allocate(demand: DataFrame, lots: Lots, demand_order: Order = ("order_id", "
     ``demand_order`` must be unique within a region.
     """
     claims = servable(demand, need).withColumns({"turn": sort_key(demand_order), "units": F.col(need).cast("bigint")})
-    shares = materialize(divide_shared_lots(claims, lots), "shares")
+    shares, pools = concurrently(
+        demand.sparkSession,
+        lambda: materialize(divide_shared_lots(claims, lots), "shares"),
+        lambda: Groups.measure(claims.select(*lots.pool).union(lots.rows.select(*lots.pool)), lots.pool),
+    )
 
     private = lots.rows.where(~F.col("shared")).withColumns(
         {"share": F.when(~F.col("repeat"), capacity(F.col("stock"))), "opening": F.col("stock")}
@@ -98,7 +104,7 @@ def allocate(demand: DataFrame, lots: Lots, demand_order: Order = ("order_id", "
 
     shortage = F.col("unmet") & F.col("supply").isNotNull()
     lines = (
-        match_in_order(claims, supplies, lots.pool)
+        match_in_order(claims, supplies, pools)
         .where(F.col("units") > 0)
         .select(
             *[name if name in lots.pool else F.col("claim")[name].alias(name) for name in demand.columns],

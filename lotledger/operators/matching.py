@@ -16,30 +16,31 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.numbers import WIDE_INTEGER
 from lotledger.operators.relational import other_columns, union_all
-from lotledger.operators.running import Running, Scan, by_group_size
+from lotledger.operators.running import Groups, Running, Scan
 
 # A supply that doesn't run out: ten million times the largest claim, yet a trillion of them can be summed.
 UNLIMITED = Decimal(10**26)
 
 
-def match_in_order(claims: DataFrame, supplies: DataFrame, keys: Sequence[str]) -> DataFrame:
+def match_in_order(claims: DataFrame, supplies: DataFrame, groups: Groups) -> DataFrame:
     """Serve each group's claims in turn from its supplies in turn.
 
-    Both inputs have the ``keys``, a sortable ``turn`` that is unique within a group, and ``units``:
-    positive for claims and not negative for supplies. They are read more than once.
+    Both inputs have the groups' keys, a sortable ``turn`` that is unique within a group, and ``units``:
+    positive for claims and not negative for supplies.
 
     Returns the keys, the other input columns as the structs ``claim`` and ``supply``, ``units`` and
     ``unmet``. There is one row for each supply that a claim reaches, with the units it takes there
     (0 if the supply had none to begin with). What a claim can't get is one more row, with ``unmet``
     true and the group's last supply, which is null if the group has none.
     """
+    keys = groups.keys
     entries = union_all(
         [
             claims.select(*keys, other_columns(claims, keys).alias("claim")),
             supplies.select(*keys, other_columns(supplies, keys).alias("supply")),
         ]
     )
-    return by_group_size(entries, keys, lambda part, scan: _overlaps(_lay_out(part, keys, scan), keys, scan))
+    return groups.apply(entries, lambda part, scan: _overlaps(_lay_out(part, keys, scan), keys, scan))
 
 
 def _lay_out(entries: DataFrame, keys: Sequence[str], scan: Scan) -> DataFrame:

@@ -61,6 +61,13 @@ def top_k(rows: DataFrame, keys: Sequence[str], ranking: Sequence[Column | str],
     return rows.withColumn("rank_no", place).where(F.col("rank_no") <= k)
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows to all cores by key, ahead of work that costs more than their size in bytes suggests."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate by column name, keeping repeats. Columns that a frame lacks are null."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)

@@ -1,7 +1,7 @@
 """Running totals over ordered groups of any size.
 
 A window sends each group to one task, which is right for the millions of small groups and wrong
-for a best seller. So groups are counted first. Ordinary groups get a plain window. Hot groups are
+for a best seller. So groups are measured first. Ordinary groups get a plain window. Hot groups are
 cut into slices of consecutive rows; each slice is summed, the sums are accumulated, and every
 slice then runs its own window, starting from what the slices before it add up to.
 """
@@ -24,6 +24,8 @@ DEFAULT_HOT_GROUP_ROWS = 100_000
 MAX_SLICES = 1 << 17
 # Cut points are random, so slices vary in size. Small slices let tasks even that out.
 _SLICES_PER_LIMIT = 8
+# Sizes are measured on this many rows of a group at the limit. That is accurate to about 3%.
+_PROBES_PER_LIMIT = 1_000
 
 
 @dataclass(frozen=True)
@@ -52,9 +54,46 @@ class Running:
 Scan = Callable[[DataFrame, Running], DataFrame]
 
 
+@dataclass(frozen=True)
+class Groups:
+    """The groups that ``keys`` form, and a table of the ``large`` ones if there are any.
+
+    Which groups count as large only decides how the work is spread. It never changes a result.
+    """
+
+    keys: Sequence[str]
+    large: DataFrame | None = None
+
+    @classmethod
+    def measure(cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Groups:
+        """Find the groups with more than about ``limit`` rows; by default, the hot ones."""
+        limit = limit or hot_group_rows(rows.sparkSession)
+        probe_share = min(1.0, _PROBES_PER_LIMIT / limit)
+        sizes = rows.select(*keys).sample(probe_share, seed=0).groupBy(*keys).agg(F.count("*").alias("_probes"))
+        large = sizes.where(F.col("_probes") > limit * probe_share)
+        return cls(keys, None if large.isEmpty() else materialize(large, "large-groups"))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the ordinary groups, and those of the large groups if there are any."""
+        if self.large is None:
+            return rows, None
+        if not self.keys:
+            return rows.where(F.lit(False)), rows
+        return lookup(rows, self.large, self.keys, "left_anti"), lookup(rows, self.large, self.keys, "left_semi")
+
+    def apply(self, rows: DataFrame, work: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
+        """Apply ``work`` to the ordinary and to the large groups, handing it the scan that suits them.
+
+        However many scans ``work`` chains on these keys, the ordinary groups are shuffled only once.
+        """
+        ordinary, large = self.split(rows)
+        result = work(ordinary, window_scan)
+        return result if large is None else result.unionByName(work(large, sliced_scan))
+
+
 def running_sums(rows: DataFrame, keys: Sequence[str], order: Order, **sums: Column) -> DataFrame:
     """Add running sums per group. ``rows`` is read more than once, so it should be a stored table."""
-    return by_group_size(rows, keys, lambda part, scan: scan(part, Running(keys, order, sums)))
+    return Groups.measure(rows, keys).apply(rows, lambda part, scan: scan(part, Running(keys, order, sums)))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -71,31 +110,10 @@ def lower_median(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return upper_half.groupBy(*keys, "group_rows").agg(F.min(name).alias(name))
 
 
-def by_group_size(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
-    """Apply ``work`` to the ordinary and to the hot groups, handing it the scan that suits them.
-
-    However many scans ``work`` chains on these keys, the ordinary groups are shuffled only once.
-    """
-    ordinary, hot = split_by_size(rows, keys, hot_group_rows(rows.sparkSession))
-    result = work(ordinary, window_scan)
-    return result if hot is None else result.unionByName(work(hot, sliced_scan))
-
-
 def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
 
 
-def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups with at most ``limit`` rows, and those of larger groups if there are any."""
-    large = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
-    if large.isEmpty():
-        return rows, None
-    if not keys:
-        return rows.where(F.lit(False)), rows
-    large = materialize(large, "large-groups")
-    return lookup(rows, large, keys, "left_anti"), lookup(rows, large, keys, "left_semi")
-
-
 def window_scan(rows: DataFrame, running: Running) -> DataFrame:
     """Scan each group in one task. For groups that are known to be small."""
     window = Window.partitionBy(*running.keys).orderBy(*running.order)

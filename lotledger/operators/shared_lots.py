@@ -11,23 +11,28 @@ can be served like any others. Those shares depend on how the pools' demand inte
   onto one another, not the number of rows.
 """
 
-from collections import Counter, defaultdict, deque
+from collections import defaultdict, deque
+from collections.abc import Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lotledger.functions.numbers import WIDE_INTEGER
 from lotledger.operators.lots import Lots, capacity
 from lotledger.operators.matching import match_in_order
-from lotledger.operators.relational import lookup, union_all
-from lotledger.operators.running import running_sums, split_by_size
+from lotledger.operators.relational import lookup, spread, union_all
+from lotledger.operators.running import Groups, running_sums
 from lotledger.storage.scratch import materialize
 
 COMPONENT_SETTING = "spark.lotledger.componentRows"
 DEFAULT_COMPONENT_ROWS = 1_000_000
 
+_BATCH_ROWS = 10_000
+
 
 def divide_shared_lots(claims: DataFrame, lots: Lots) -> DataFrame:
     """What each pool gets from each shared balance that it reaches.
@@ -43,7 +48,7 @@ def divide_shared_lots(claims: DataFrame, lots: Lots) -> DataFrame:
     entries = union_all([shelves, claims.select(*lots.pool, "turn", F.col("units").alias("need"))])
     entries = lookup(entries, lots.links, lots.pool, "inner")
     limit = int(claims.sparkSession.conf.get(COMPONENT_SETTING, str(DEFAULT_COMPONENT_ROWS)))
-    bounded, oversized = split_by_size(entries, ["component", *lots.site], limit)
+    bounded, oversized = Groups.measure(entries, ["component", *lots.site], limit).split(entries)
     shares = _play_through(bounded, lots)
     if oversized is None:
         return shares
@@ -57,48 +62,44 @@ def _play_through(entries: DataFrame, lots: Lots) -> DataFrame:
     ).schema
     arrow_schema = to_arrow_schema(schema)
 
-    def play(group: pa.Table) -> pa.Table:
-        group = group.sort_by("step")
-        lot_count = group.num_rows - group["shared"].null_count
-        demand = group.slice(lot_count)
-        needs = zip(demand["stock_sku"].to_pylist(), demand["need"].to_pylist())
-        return pa.Table.from_pylist(_shares(group.slice(0, lot_count).to_pylist(), needs), arrow_schema)
-
-    lots_first = Window.partitionBy(*component).orderBy(F.col("shared").isNull(), "lot_turn", "turn")
-    steps = entries.withColumn("step", F.row_number().over(lots_first)).drop("lot_turn", "turn")
-    return steps.groupBy(*component).applyInArrow(play, schema)
-
-
-def _shares(lots: list[dict], needs: zip) -> list[dict]:
-    """Serve one component. Each pool works through a queue of its lots and drops those that run dry."""
-    queues = defaultdict(deque)
-    for lot in lots:
-        queues[lot["stock_sku"]].append(lot | {"units": int(lot["units"])})
-    openers, taken = {}, Counter()
-    for stock_sku, need in needs:
-        queue = queues[stock_sku]
+    def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        shares = chain.from_iterable(_shares(group) for _, group in groupby(rows, itemgetter(*component)))
+        while chunk := list(islice(shares, _BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+
+    lots_first = spread(entries, component).sortWithinPartitions(*component, F.isnull("shared"), "lot_turn", "turn")
+    return lots_first.drop("lot_turn", "turn").mapInArrow(play, schema)
+
+
+def _shares(component: Iterator[dict]) -> list[dict]:
+    """Serve a component's demand, which follows its lots. Each pool works through a queue of lots that still hold stock."""
+    queues, openers, reached = defaultdict(deque), {}, {}
+    for entry in component:
+        queue, need = queues[entry["stock_sku"]], entry["need"]
+        if need is None:
+            queue.append(entry | {"units": int(entry["units"]), "share": 0})
         while need and queue:
-            lot = queue[0]
-            holder = openers.setdefault(lot["scancode"], lot) if lot["shared"] else lot
+            lot = holder = queue[0]
+            if lot["shared"]:
+                holder = openers.setdefault(lot["scancode"], lot)
+                reached[lot["lot_seq"]] = lot
             take = min(need, holder["units"])
             holder["units"] -= take
-            taken[lot["step"]] += take
+            lot["share"] += take
             need -= take
             if not holder["units"]:
                 queue.popleft()
-    return [
-        {**lot, "share": taken[lot["step"]], "opening": openers[lot["scancode"]]["stock"]}
-        for lot in lots
-        if lot["shared"] and lot["step"] in taken
-    ]
+    return [lot | {"opening": openers[lot["scancode"]]["stock"]} for lot in reached.values()]
 
 
 def _correct_until_consistent(entries: DataFrame, lots: Lots) -> DataFrame:
     claims = entries.where(F.col("shared").isNull()).select(*lots.pool, "turn", F.col("need").alias("units"))
     shelves = entries.where(F.col("shared").isNotNull()).drop("turn", "need", "component")
     private, offers = shelves.where(~F.col("shared")), shelves.where("shared")
+    pools = Groups.measure(entries, lots.pool)
     while True:
-        visits = materialize(_visits(claims, private, offers, lots), "visits")
+        visits = materialize(_visits(claims, private, offers, pools), "visits")
         revised = materialize(_revise(offers, visits, lots), "shares")
         if revised.where("wrong").isEmpty():
             reached = revised.where(F.col("granted").isNotNull())
@@ -106,7 +107,7 @@ def _correct_until_consistent(entries: DataFrame, lots: Lots) -> DataFrame:
         offers = revised.select(*offers.columns)
 
 
-def _visits(claims: DataFrame, private: DataFrame, offers: DataFrame, lots: Lots) -> DataFrame:
+def _visits(claims: DataFrame, private: DataFrame, offers: DataFrame, pools: Groups) -> DataFrame:
     """Serve each pool alone, and list its takes from shared lots and the moments it gives up on them.
 
     An empty ``exit`` supply behind each shared lot catches the claim that moves on past that lot.
@@ -114,9 +115,9 @@ def _visits(claims: DataFrame, private: DataFrame, offers: DataFrame, lots: Lots
     stops = private.unionByName(offers).withColumn("exit", F.lit(False))
     exits = offers.withColumns({"exit": F.lit(True), "units": F.lit(0)})
     supplies = stops.unionByName(exits).withColumn("turn", F.struct("lot_turn", "exit")).drop("lot_turn")
-    matches = match_in_order(claims, supplies, lots.pool)
+    matches = match_in_order(claims, supplies, pools)
     return matches.where(F.col("supply.shared") & ~F.col("unmet")).select(
-        *lots.site, "supply.lot_seq", "supply.scancode", "supply.stock", "supply.exit", "claim.turn", "units"
+        *pools.keys, "supply.lot_seq", "supply.scancode", "supply.stock", "supply.exit", "claim.turn", "units"
     )
 
 

@@ -14,7 +14,8 @@ def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     an equi-join on those keys meets true pairs only.
     """
     (left_name,), (right_name,) = left.columns, right.columns
-    pairs = _spots(left, right).join(_spots(right, left), "spot").select(left_name, right_name).distinct()
+    # The planner doesn't see how much keying inflates a side, and might broadcast it.
+    pairs = _spots(left, right).hint("merge").join(_spots(right, left), "spot").select(left_name, right_name).distinct()
     # Keys are hashes, so the distance is confirmed. Beyond the threshold it is reported as -1.
     return pairs.withColumn("distance", F.levenshtein(left_name, right_name, 1)).where(F.col("distance") >= 0)
 

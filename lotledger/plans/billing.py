@@ -36,12 +36,13 @@ class Billing:
     @cached_property
     def unbilled(self) -> DataFrame:
         """The shipments that this run bills."""
-        return drop_already_billed(self.inputs.shipments, self.inputs.billed, self.rules, self.scope)
+        shipments, billed = self.inputs.tables("shipments", "billed").values()
+        return drop_already_billed(shipments, billed, self.rules, self.scope)
 
     def demand_for(self, items: DataFrame) -> DataFrame:
         """Consolidated items as demand, by this run's products and prices."""
-        listings = listing_totals(self.inputs.products, self.scope)
-        prices = item_prices(self.inputs.order_lines, self.rules, self.scope)
+        products, order_lines = self.inputs.tables("products", "order_lines").values()
+        listings, prices = listing_totals(products, self.scope), item_prices(order_lines, self.rules, self.scope)
         return build_demand(items, listings, prices, self.rules, self.scope)
 
     @cached_property
@@ -85,5 +86,5 @@ class Billing:
 
         Allocation depends on neither, so only the results that show them read the tax reports.
         """
-        states = resolve_state(self.inputs.tax_b2c, self.inputs.tax_b2b, self.scope)
+        states = resolve_state(*self.inputs.tables("tax_b2c", "tax_b2b").values(), self.scope)
         return attach_accounts(rows, states, self.rules, self.scope, fc="booking_fc")

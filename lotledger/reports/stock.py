@@ -11,6 +11,7 @@ from lotledger.operators.allocation import Allocation
 from lotledger.operators.lots import linked_pools
 from lotledger.operators.matching import match_in_order
 from lotledger.operators.relational import keep_first, keep_last, lookup, union_all
+from lotledger.operators.running import Groups
 from lotledger.operators.shipments import ITEM
 from lotledger.storage.scratch import materialize
 
@@ -107,7 +108,8 @@ def transfer_plan(allocation: Allocation, stock: DataFrame) -> DataFrame:
         return rows.where(F.col(units) > 0).select(*POOL, turn.alias("turn"), F.col(units).alias("units"))
 
     spare = largest_first(pools.where(F.col("short_units").isNull()), "on_hand")
-    moves = match_in_order(largest_first(pools, "short_units"), spare, ["stock_sku"]).where(~F.col("unmet"))
+    # An item has one row per region, so no group is large.
+    moves = match_in_order(largest_first(pools, "short_units"), spare, Groups(["stock_sku"])).where(~F.col("unmet"))
     return moves.select(
         "stock_sku", F.col("supply.region").alias("from_region"), F.col("claim.region").alias("to_region"), "units"
     )

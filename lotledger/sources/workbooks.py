@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from lotledger.operators.relational import spread
+
 _SHEET_ROWS = pa.schema(
     {
         "path": pa.string(),
@@ -39,11 +41,8 @@ def sheet_rows(workbooks: DataFrame) -> DataFrame:
     Row 1 is present for every sheet, even an empty one. A file that can't be read gives a single row
     with an ``error`` instead, so one bad file neither stops the job nor loads in part.
     """
-    spark = workbooks.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # Decoding costs far more than moving the compressed bytes, so the files are spread evenly first.
-    spread = workbooks.select("path", "modified_at", "content").repartition(tasks, "path")
-    return spread.mapInArrow(_decode_batches, from_arrow_schema(_SHEET_ROWS, prefer_timestamp_ntz=True))
+    files = spread(workbooks.select("path", "modified_at", "content"), ["path"])
+    return files.mapInArrow(_decode_batches, from_arrow_schema(_SHEET_ROWS, prefer_timestamp_ntz=True))
 
 
 def sheet_cells(rows: DataFrame) -> DataFrame:
