@@ -17,9 +17,10 @@ from lotledger.queries import all_queries
 from lotledger.rules import DEFAULT_RULES, BillingRules
 from lotledger.session import build_session
 from lotledger.sources.database import URL_SETTING, StockDatabase
-from lotledger.sources.inbox import read_inbox
+from lotledger.sources.directory import read_inbox, read_workbooks
 from lotledger.sources.tables import table_path
 from lotledger.storage.store import Store
+from lotledger.streaming.runner import Pace
 
 
 def bill_folder(
@@ -41,7 +42,7 @@ def bill_folder(
 def load_stock_database(spark: SparkSession, folder: str, output_dir: str, rules: BillingRules = DEFAULT_RULES) -> None:
     """Replace the regional stock tables in the SQL database with the stock workbook in a folder."""
     database, store = StockDatabase.from_session(spark, rules.stock_tables), Store(spark, output_dir)
-    stock_load.load_stock(read_inbox(spark, folder, recursive=False), store, database.tables, rules)
+    stock_load.load_stock(read_workbooks(spark, folder), store, database.tables, rules)
     loaded = stock_load.read_loaded_stock(store, database.tables)
     if loaded.isEmpty():
         raise ValueError(f"{folder} holds no usable stock, so the database was left as it is; see {store.root}")
@@ -69,7 +70,6 @@ _OPTIONS = {
     "rules": {"type": _read_rules, "default": DEFAULT_RULES, "help": "JSON file that overrides billing rules"},
     "run_id": {"required": True, "help": "names the run, such as its date; a run is posted only once"},
     "as_of": {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
-    "interval": {"help": "keep running, with this time between batches, such as '1 minute'"},
     "stock_from_database": {"action": "store_true", "help": f"read stock from the database at {URL_SETTING}"},
     "split_files": {"action": "store_true", "help": "read each report in parallel; fields must hold no line breaks"},
 }
@@ -83,6 +83,9 @@ def _add_command(commands: argparse._SubParsersAction, function: Callable) -> No
     for name, option in _OPTIONS.items():
         if name in parameters:
             command.add_argument(f"--{name.replace('_', '-')}", **option)
+    if "pace" in parameters:
+        command.add_argument("--interval", help="keep running, with this time between batches, such as '1 minute'")
+        command.add_argument("--files-per-batch", type=int, help="the most files to read in one batch")
     if "output_dir" not in parameters and "folder" not in parameters:
         command.add_argument("--output-dir", help="publish the result here instead of showing its first rows")
     command.set_defaults(function=function)
@@ -96,6 +99,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     function = options.pop("function")
     parameters = inspect.signature(function).parameters
+    if "pace" in parameters:
+        options["pace"] = Pace(options["interval"], options["files_per_batch"])
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = build_session()

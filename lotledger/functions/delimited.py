@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_BYTE_ORDER_MARK = r"﻿"
+_BYTE_ORDER_MARK = r"\x{FEFF}"
 
 
 def _field(separator: str) -> str:

@@ -75,7 +75,8 @@ def _fit(lines: DataFrame) -> list[Column]:
     """Learn from ``lines``, and return each trait's part of the squared distance."""
     means = F.array(*[F.avg(name) for name in TRAITS])
     covariances = F.array(*[F.array(*[F.covar_pop(a, b) for b in TRAITS]) for a in TRAITS])
-    mean, covariance = (np.nan_to_num(np.array(moment, dtype=float)) for moment in lines.agg(means, covariances).first())
+    moments = lines.agg(means, covariances).first()
+    mean, covariance = (np.nan_to_num(np.array(moment, dtype=float)) for moment in moments)
     precision = np.linalg.inv(covariance + _VARIANCE_FLOOR * np.eye(len(TRAITS)))
     offsets = [F.col(name) - centre for name, centre in zip(TRAITS, mean.tolist())]
     return [

@@ -24,7 +24,8 @@ def predict_states(rows: DataFrame, is_training: Column) -> DataFrame:
     votes = materialize(rows.groupBy("postal_code", state).agg(F.count("*").alias("votes")), "state-votes")
 
     code = F.replace("postal_code", F.lit(" "))
-    areas = F.posexplode(F.array(*[F.left(code, F.lit(digits)) for digits in _AREA_DIGITS], code)).alias("level", "area")
+    prefixes = [F.left(code, F.lit(digits)) for digits in _AREA_DIGITS]
+    areas = F.posexplode(F.array(*prefixes, code)).alias("level", "area")
     is_convincing = (F.col("votes") >= _MIN_VOTES_FOR_CODE) & (2 * F.col("votes") > F.col("turnout"))
     winners = (
         votes.where(F.col("state").isNotNull())

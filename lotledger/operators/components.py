@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.relational import lookup
+from lotledger.operators.relational import lookup, spread
 from lotledger.operators.running import hot_group_rows
 from lotledger.storage.scratch import materialize
 
@@ -71,4 +71,4 @@ def _merge_within_buckets(edges: DataFrame, scope: Sequence[str], buckets: int,
         }
     )
     schema = edges.select(*scope, F.col("a").alias("node"), F.col("a").alias("component")).schema
-    return dealt.groupBy(*scope, "bucket").applyInPandas(merge, schema)
+    return spread(dealt, [*scope, "bucket"]).groupBy(*scope, "bucket").applyInPandas(merge, schema)

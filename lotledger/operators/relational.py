@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotledger.session import is_single_process
+
 # Columns or column names that order rows: ascending, nulls first, earlier entries deciding first.
 Order = Sequence[Column | str]
 
@@ -64,7 +66,10 @@ def top_k(rows: DataFrame, keys: Sequence[str], ranking: Sequence[Column | str],
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal rows to all cores by key, ahead of work that costs more than their size in bytes suggests."""
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = spark.sparkContext.defaultParallelism
+    if not is_single_process(spark):
+        # A cluster may still gain executors, and its shuffle setting reflects the size of the data.
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(tasks, *keys)
 
 

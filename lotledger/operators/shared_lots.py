@@ -42,17 +42,22 @@ def divide_shared_lots(claims: DataFrame, lots: Lots) -> DataFrame:
     which any pool reached the balance.
     """
     shelves = lots.rows.where(~F.col("repeat")).select(
-        *lots.pool, F.col("turn").alias("lot_turn"), capacity(F.col("stock")).alias("units"),
-        "lot_seq", "scancode", "stock", "shared",
+        *lots.pool,
+        F.col("turn").alias("lot_turn"),
+        capacity(F.col("stock")).alias("units"),
+        "lot_seq",
+        "scancode",
+        "stock",
+        "shared",
     )
     entries = union_all([shelves, claims.select(*lots.pool, "turn", F.col("units").alias("need"))])
-    entries = lookup(entries, lots.links, lots.pool, "inner")
+    entries = materialize(lookup(entries, lots.links, lots.pool, "inner"), "linked-pools")
     limit = int(claims.sparkSession.conf.get(COMPONENT_SETTING, str(DEFAULT_COMPONENT_ROWS)))
     bounded, oversized = Groups.measure(entries, ["component", *lots.site], limit).split(entries)
     shares = _play_through(bounded, lots)
     if oversized is None:
         return shares
-    return shares.unionByName(_correct_until_consistent(materialize(oversized, "large-components"), lots))
+    return shares.unionByName(_correct_until_consistent(oversized, lots))
 
 
 def _play_through(entries: DataFrame, lots: Lots) -> DataFrame:
@@ -73,7 +78,7 @@ def _play_through(entries: DataFrame, lots: Lots) -> DataFrame:
 
 
 def _shares(component: Iterator[dict]) -> list[dict]:
-    """Serve a component's demand, which follows its lots. Each pool works through a queue of lots that still hold stock."""
+    """Serve a component's demand, which follows its lots. Each pool keeps a queue of the lots it hasn't used up."""
     queues, openers, reached = defaultdict(deque), {}, {}
     for entry in component:
         queue, need = queues[entry["stock_sku"]], entry["need"]

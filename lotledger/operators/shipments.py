@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.functions.text import composite_key
 from lotledger.operators.relational import keep_first, lookup
 from lotledger.rules import DEFAULT_RULES, BillingRules
 
@@ -32,8 +33,21 @@ def drop_already_billed(
     shipments: DataFrame, billed: DataFrame, rules: BillingRules = DEFAULT_RULES, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Drop the excluded warehouses, and every shipment that equals a row of the billing history."""
+    return _join_history(exclude_fc(shipments, rules), billed, rules, scope, "left_anti")
+
+
+def mark_already_billed(shipments: DataFrame, billed: DataFrame, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
+    """All shipments, with ``in_history`` for those that equal a row of the billing history."""
+    return _join_history(shipments, billed, rules, (), "left").fillna(False, ["in_history"])
+
+
+def _join_history(rows: DataFrame, billed: DataFrame, rules: BillingRules, scope: Sequence[str], how: str) -> DataFrame:
     keys = [*PARCEL, *scope]
-    return lookup(exclude_fc(shipments, rules), billed.select(*keys).distinct(), keys, "left_anti")
+    if rules.match_by_composite_key:
+        keys = ["_match_key", *scope]
+        rows, billed = (table.withColumn("_match_key", composite_key(*PARCEL)) for table in (rows, billed))
+    history = billed.select(*keys).distinct().withColumn("in_history", F.lit(True))
+    return lookup(rows, history, keys, how).drop("_match_key")
 
 
 def drop_resends(shipments: DataFrame) -> DataFrame:

@@ -71,7 +71,8 @@ def post_run(
         return posted
     if books.versions():
         readers = {"stock": booked_stock, "billed": booked_history}
-        inputs = inputs.replacing(**{table: read(books) for table, read in readers.items() if books.latest().has(table)})
+        latest = books.latest()
+        inputs = inputs.replacing(**{table: read(books) for table, read in readers.items() if latest.has(table)})
     run = Billing(inputs, rules)
     if len(postings) > 1:
         run = run.stored()

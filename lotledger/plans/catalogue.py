@@ -37,7 +37,10 @@ def upsert_catalogue(entries: DataFrame, products: DataFrame, store: Store) -> N
     order in which sheets are applied doesn't matter.
     """
     with store.publish() as version:
-        stored = store.read("catalogue") if version.number else first_listings(products).withColumn("initial", _mapping())
+        if version.number:
+            stored = store.read("catalogue")
+        else:
+            stored = first_listings(products).withColumn("initial", _mapping())
         newest = F.max_by(F.struct("moq", "stock_sku", *_RECENCY), F.struct(*_RECENCY))
         merged = (
             union_all([stored, entries]).groupBy("sku").agg(newest.alias("newest"), F.max("initial").alias("initial"))

@@ -15,7 +15,8 @@ from lotledger.plans.billing import Billing
 from lotledger.plans.report import write_report
 from lotledger.rules import DEFAULT_RULES, BillingRules
 from lotledger.sources.csv_files import scan_matching
-from lotledger.sources.inbox import Inbox, read_inbox, rejected_rows
+from lotledger.sources.directory import read_workbooks
+from lotledger.sources.inbox import Inbox, rejected_rows
 from lotledger.sources.layouts import Layout, all_layouts, sheet_region
 from lotledger.sources.tables import Inputs, SchemaError
 from lotledger.storage.scratch import materialize
@@ -111,7 +112,7 @@ def read_data_folder(
     say from a database, the folder needs no stock workbook.
     """
     layouts = [layout for layout in all_layouts(rules) if stock is None or layout.table != "stock"]
-    inbox = Inbox(read_inbox(spark, folder, recursive=False), [layout for layout in layouts if not layout.separator])
+    inbox = Inbox(read_workbooks(spark, folder), [layout for layout in layouts if not layout.separator])
     problems = {row.table: row.problem for row in inbox.files.collect()}
     for layout in inbox.layouts:
         if layout.table not in problems:
@@ -120,7 +121,9 @@ def read_data_folder(
             raise SchemaError(f"{folder}/{layout.file_pattern} {problems[layout.table]}")
 
     def read(layout: Layout) -> DataFrame:
-        return scan_matching(spark, folder, layout, multi_line=multi_line) if layout.separator else inbox.records(layout)
+        if layout.separator:
+            return scan_matching(spark, folder, layout, multi_line=multi_line)
+        return inbox.records(layout)
 
     records = concurrently(spark, *[partial(read, layout) for layout in layouts])
     tables = {"stock": stock} | {layout.table: _as_input(rows, layout, rules) for layout, rows in zip(layouts, records)}

@@ -41,5 +41,6 @@ def sample_invoices(lines: DataFrame, one_in: int = 50, salt: str = "audit:") ->
     return (
         lookup(number_rows(invoices, stratum, ["digest", "order_id"], "place"), sizes, stratum)
         .where(F.col("place") <= drawn)
-        .select(*stratum, "order_id", "units", "net_amt", "stratum_size", (F.col("stratum_size") / drawn).alias("weight"))
+        .withColumn("weight", F.col("stratum_size") / drawn)
+        .select(*stratum, "order_id", "units", "net_amt", "stratum_size", "weight")
     )

@@ -88,7 +88,8 @@ def missed_in_state_accounts(spark: SparkSession, data_dir: str, rules: BillingR
 
 def unreported_demand(spark: SparkSession, data_dir: str, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """The demand that reaches neither the billable lines nor the errors, with the cause."""
-    return unserved_demand(Billing(Inputs(spark, data_dir), rules).demand).select(*ITEM, "qty", "fc", "net_amt", "cause")
+    unserved = unserved_demand(Billing(Inputs(spark, data_dir), rules).demand)
+    return unserved.select(*ITEM, "qty", "fc", "net_amt", "cause")
 
 
 def inflated_demand(spark: SparkSession, data_dir: str, rules: BillingRules = DEFAULT_RULES) -> DataFrame:

@@ -99,11 +99,12 @@ def strict_billing_run(
 ) -> DataFrame:
     """Billing that holds back doubtful demand and counts unknown stock as none.
 
-    The table ``lines`` has one folder per status: 'billable' is to be invoiced, and the others are the quarantine.
+    The table ``lines`` has a folder for invoicing and one for the quarantine, which is divided by status.
     """
-    store = Store(spark, output_dir)
+    store, lines = Store(spark, output_dir), variants.strict_lines(Billing(Inputs(spark, data_dir), rules))
+    destination = F.when(F.col("status") == "billable", "invoicing").otherwise("quarantine")
     with store.publish() as version:
-        version.write("lines", variants.strict_lines(Billing(Inputs(spark, data_dir), rules)), partition_by=["status"])
+        version.write("lines", lines.withColumn("destination", destination), partition_by=["destination", "status"])
     return store.read("lines").select(*ITEM, *_PRICED_COLUMNS, "status")
 
 

@@ -75,7 +75,8 @@ def estimate_missing_amounts(spark: SparkSession, data_dir: str, rules: BillingR
     roles = {"missing": amount.isNull() | (amount <= 0), "test": order_id.endswith("0") | order_id.endswith("1")}
     demand = Billing(Inputs(spark, data_dir), rules).stored_demand.where(F.col("qty") > 0)
     demand = demand.withColumn("data_role", first_label(roles, otherwise="train"))
-    return estimate_amounts(demand, F.col("data_role") == "train").select(*ITEM, "qty", "net_amt", "data_role", "estimate")
+    estimated = estimate_amounts(demand, F.col("data_role") == "train")
+    return estimated.select(*ITEM, "qty", "net_amt", "data_role", "estimate")
 
 
 def infer_buyer_state(spark: SparkSession, data_dir: str, as_of: date = date(2025, 6, 1)) -> DataFrame:

@@ -1,4 +1,6 @@
-WITH items AS (SELECT order_id, sku, count(*) AS lines, count(*) FILTER (billable) AS good FROM ${run_lines} GROUP BY ALL)
+WITH items AS (
+    SELECT order_id, sku, count(*) AS lines, count(*) FILTER (billable) AS good FROM ${run_lines} GROUP BY ALL
+)
 SELECT s.fc,
        CASE WHEN s.fc = 'XHJW' THEN 'excluded'
             WHEN u.seq IS NULL THEN 'already_billed'

@@ -3,7 +3,8 @@ WITH sales AS (
          FROM ${daily_pool_units} WHERE ship_day <= DATE '2025-06-30' GROUP BY ALL
      ),
      pools AS (
-         SELECT region, stock_sku, coalesce(v.on_hand, 0) AS on_hand, coalesce(sold, 0)::BIGINT AS recent_units, last_day
+         SELECT region, stock_sku, last_day,
+                coalesce(v.on_hand, 0) AS on_hand, coalesce(sold, 0)::BIGINT AS recent_units
          FROM ${stock_valuation} v FULL JOIN sales USING (region, stock_sku)
          WHERE v.on_hand IS NOT NULL OR sold > 0
      )

@@ -5,13 +5,16 @@ WITH judged AS (
                         WHEN coalesce(net_amt, 0) = 0 THEN 'no_amount' END AS doubt
          FROM ${match_counts}
      ),
-     queue AS MATERIALIZED (SELECT *, row_number() OVER (ORDER BY order_id, sku) AS turn FROM judged WHERE doubt IS NULL),
+     queue AS MATERIALIZED (
+         SELECT *, row_number() OVER (ORDER BY order_id, sku) AS turn FROM judged WHERE doubt IS NULL
+     ),
      shelf AS (SELECT * REPLACE (coalesce(stock, 0) AS stock), seq AS place FROM stock),
      allocation AS (
          SELECT * REPLACE (shortage OR lot_seq IS NULL AS shortage, if(lot_seq IS NULL, -qty, allocated) AS allocated)
          FROM ${greedy_allocation}
      )
-SELECT order_id, sku, qty, lot_seq, shortage, allocated, net_amt, discount, if(billable, 'billable', 'rejected') AS status
+SELECT order_id, sku, qty, lot_seq, shortage, allocated, net_amt, discount,
+       if(billable, 'billable', 'rejected') AS status
 FROM ${line_prices}
 UNION ALL
 SELECT order_id, sku, qty, NULL, false, NULL, net_amt, NULL, doubt FROM judged WHERE doubt IS NOT NULL

@@ -1,7 +1,7 @@
 """Streaming jobs.
 
 Each processes the files that have arrived since its last run on ``output_dir`` and returns its table.
-With an ``interval`` it keeps running instead.
+``pace`` can limit the size of its batches, or keep it running.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from lotledger.sources.tables import Inputs
 from lotledger.storage.store import Store
 from lotledger.streaming.inbox import ingest_shipment_reports
 from lotledger.streaming.orders import maintain_order_items, price_shipments
-from lotledger.streaming.runner import Sink, stream_table
+from lotledger.streaming.runner import CATCH_UP, Pace, Sink, stream_table
 from lotledger.streaming.shipments import feed_unbilled, maintain_demand, maintain_throughput
 from lotledger.streaming.stock import alert_on_stockouts, allocate_on_arrival
 
@@ -23,11 +23,11 @@ def stream_unbilled_shipments(
     data_dir: str,
     output_dir: str | None = None,
     rules: BillingRules = DEFAULT_RULES,
-    interval: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Feed billing with new shipments, dropping resent lines, excluded warehouses and what is already billed."""
-    sink = Sink(Store(spark, output_dir), interval)
-    return feed_unbilled(stream_table(spark, data_dir, "shipments"), Inputs(spark, data_dir).billed, sink, rules)
+    sink = Sink(Store(spark, output_dir), pace)
+    return feed_unbilled(stream_table(spark, data_dir, "shipments", pace), Inputs(spark, data_dir).billed, sink, rules)
 
 
 def stream_demand_upsert(
@@ -35,11 +35,11 @@ def stream_demand_upsert(
     data_dir: str,
     output_dir: str | None = None,
     rules: BillingRules = DEFAULT_RULES,
-    interval: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the demand table current, merging later parcels into their order and SKU."""
-    sink = Sink(Store(spark, output_dir), interval)
-    return maintain_demand(stream_table(spark, data_dir, "shipments"), Inputs(spark, data_dir), sink, rules)
+    sink = Sink(Store(spark, output_dir), pace)
+    return maintain_demand(stream_table(spark, data_dir, "shipments", pace), Inputs(spark, data_dir), sink, rules)
 
 
 def stream_stock_allocation(
@@ -47,11 +47,11 @@ def stream_stock_allocation(
     data_dir: str,
     output_dir: str | None = None,
     rules: BillingRules = DEFAULT_RULES,
-    interval: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Allocate lots to each shipment as it arrives, keeping balances across batches and restarts."""
-    sink = Sink(Store(spark, output_dir), interval)
-    return allocate_on_arrival(stream_table(spark, data_dir, "shipments"), Inputs(spark, data_dir), sink, rules)
+    sink = Sink(Store(spark, output_dir), pace)
+    return allocate_on_arrival(stream_table(spark, data_dir, "shipments", pace), Inputs(spark, data_dir), sink, rules)
 
 
 def stream_stockout_alerts(
@@ -59,25 +59,27 @@ def stream_stockout_alerts(
     data_dir: str,
     output_dir: str | None = None,
     rules: BillingRules = DEFAULT_RULES,
-    interval: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Raise one alert when shipments reach 80% of a pool's stock, and one when they exceed it."""
-    sink = Sink(Store(spark, output_dir), interval)
-    return alert_on_stockouts(stream_table(spark, data_dir, "shipments"), Inputs(spark, data_dir), sink, rules)
+    sink = Sink(Store(spark, output_dir), pace)
+    return alert_on_stockouts(stream_table(spark, data_dir, "shipments", pace), Inputs(spark, data_dir), sink, rules)
 
 
 def stream_warehouse_throughput(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep daily shipment totals per warehouse current, with the lines that were reported late."""
-    return maintain_throughput(stream_table(spark, data_dir, "shipments"), Sink(Store(spark, output_dir), interval))
+    sink = Sink(Store(spark, output_dir), pace)
+    return maintain_throughput(stream_table(spark, data_dir, "shipments", pace), sink)
 
 
 def stream_order_status_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep one current row per order item, ignoring stale versions that arrive late."""
-    return maintain_order_items(stream_table(spark, data_dir, "order_lines"), Sink(Store(spark, output_dir), interval))
+    sink = Sink(Store(spark, output_dir), pace)
+    return maintain_order_items(stream_table(spark, data_dir, "order_lines", pace), sink)
 
 
 def stream_shipment_pricing(
@@ -85,16 +87,16 @@ def stream_shipment_pricing(
     data_dir: str,
     output_dir: str | None = None,
     rules: BillingRules = DEFAULT_RULES,
-    interval: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Price each shipment from the order stream, whichever side arrives first."""
-    shipments, order_lines = (stream_table(spark, data_dir, name) for name in ("shipments", "order_lines"))
-    return price_shipments(shipments, order_lines, Sink(Store(spark, output_dir), interval), rules)
+    shipments, order_lines = (stream_table(spark, data_dir, name, pace) for name in ("shipments", "order_lines"))
+    return price_shipments(shipments, order_lines, Sink(Store(spark, output_dir), pace), rules)
 
 
 def stream_report_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Load each shipment file that arrives in the inbox exactly once, and return the load log."""
-    sink = Sink(Store(spark, output_dir), interval)
-    return ingest_shipment_reports(stream_table(spark, data_dir, "report_files"), sink).drop("problem")
+    sink = Sink(Store(spark, output_dir), pace)
+    return ingest_shipment_reports(stream_table(spark, data_dir, "report_files", pace), sink).drop("problem")

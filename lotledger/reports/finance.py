@@ -42,7 +42,9 @@ def ledger(lines: DataFrame) -> DataFrame:
 def supply_matrix(lines: DataFrame, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """Booked amounts by buyer state, with one column per supplying region and the interstate part."""
     buyer_state = F.coalesce(canonical_state("ship_state"), F.lit("UNKNOWN"))
-    supplied = [total("net_amt", F.col("region") == region.name).alias(f"from_{region.slug}") for region in rules.regions]
+    supplied = [
+        total("net_amt", F.col("region") == region.name).alias(f"from_{region.slug}") for region in rules.regions
+    ]
     return (
         lines.withColumn("buyer_state", buyer_state)
         .groupBy("buyer_state")

@@ -11,7 +11,7 @@ from lotledger.functions.numbers import total
 from lotledger.operators.demand import is_multiplied, unserved_demand
 from lotledger.operators.pricing import unit_outcomes
 from lotledger.operators.relational import lookup, top_k, union_all
-from lotledger.operators.shipments import ITEM, PARCEL, has_item_key, is_excluded
+from lotledger.operators.shipments import ITEM, has_item_key, is_excluded, mark_already_billed
 from lotledger.plans.billing import Billing
 from lotledger.storage.scratch import materialize
 
@@ -33,12 +33,11 @@ def shipment_fates(run: Billing) -> DataFrame:
     """Lines and packs per warehouse and ``fate``. Every shipment is counted exactly once."""
     outcome = first_label({"billable": F.bool_and("billable"), "partly_billable": F.bool_or("billable")}, "rejected")
     outcomes = run.lines.groupBy(*ITEM).agg(outcome.alias("outcome"))
-    history = run.inputs.billed.select(*PARCEL).distinct().withColumn("in_history", F.lit(True))
     dropped = first_label(
         {"excluded": is_excluded(run.rules), "already_billed": F.col("in_history"), "no_key": ~has_item_key()}
     )
     return (
-        lookup(lookup(run.inputs.shipments, history, PARCEL), outcomes, ITEM)
+        lookup(mark_already_billed(run.inputs.shipments, run.inputs.billed, run.rules), outcomes, ITEM)
         .groupBy("fc", F.coalesce(dropped, "outcome", F.lit("unreported")).alias("fate"))
         .agg(F.count("*").alias("line_count"), total("qty").alias("packs"))
     )

@@ -31,7 +31,8 @@ def daily_units(shipments: DataFrame, products: DataFrame, rules: BillingRules =
 def with_trailing_units(daily: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
     """Add ``units_<n>d`` over the last n calendar days. A pool has one row per day, so its window is small."""
     by_day = Window.partitionBy(*POOL).orderBy(F.unix_date("ship_day"))
-    return daily.withColumns({f"units_{days}d": F.sum("units").over(by_day.rangeBetween(1 - days, 0)) for days in spans})
+    trailing = {f"units_{days}d": F.sum("units").over(by_day.rangeBetween(1 - days, 0)) for days in spans}
+    return daily.withColumns(trailing)
 
 
 def cover(daily: DataFrame, stock: DataFrame, as_of: date, days: int = 28) -> DataFrame:

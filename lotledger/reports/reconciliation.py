@@ -49,7 +49,8 @@ def split_items(unbilled: DataFrame, rules: BillingRules = DEFAULT_RULES) -> Dat
     )
     # By now an item has at most one row per configured region.
     item = Window.partitionBy(*ITEM)
-    marked = parts.withColumns({"drawn_here": F.col("seq") == F.min("seq").over(item), "regions": F.count("*").over(item)})
+    is_first = F.col("seq") == F.min("seq").over(item)
+    marked = parts.withColumns({"drawn_here": is_first, "regions": F.count("*").over(item)})
     return marked.where(F.col("regions") > 1).drop("seq", "regions")
 
 

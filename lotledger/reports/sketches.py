@@ -116,7 +116,8 @@ def screen_shipments(shipments: DataFrame, store: Store) -> DataFrame:
     version = store.latest()
     probes = _with_filter_bits(shipments, version.read("filter_size").first().words)
     all_set = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
-    return lookup(probes, version.read("filter_words"), ["word"]).select(*shipments.columns, all_set.alias("maybe_billed"))
+    probed = lookup(probes, version.read("filter_words"), ["word"])
+    return probed.select(*shipments.columns, all_set.alias("maybe_billed"))
 
 
 def _with_filter_bits(parcels: DataFrame, words: int) -> DataFrame:
@@ -125,4 +126,5 @@ def _with_filter_bits(parcels: DataFrame, words: int) -> DataFrame:
     # A shift uses the low six bits of its distance.
     one = F.lit(1).cast("bigint")
     bits = [F.call_function("shiftleft", one, F.hash("hash", F.lit(number))) for number in range(_BITS_PER_PARCEL)]
-    return parcels.withColumns({"word": F.pmod("hash", F.lit(words)), "mask": reduce(lambda a, b: a.bitwiseOR(b), bits)})
+    mask = reduce(lambda a, b: a.bitwiseOR(b), bits)
+    return parcels.withColumns({"word": F.pmod("hash", F.lit(words)), "mask": mask})

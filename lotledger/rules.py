@@ -42,13 +42,24 @@ DEFAULT_ACCOUNT = Account("AMAZON(OMS)", "1234567891")
 
 @dataclass(frozen=True)
 class BillingRules:
-    """Everything about billing that is a business decision rather than an algorithm."""
+    """Everything about billing that is a business decision rather than an algorithm.
+
+    Attributes:
+        regions: the regions that hold stock, in report order.
+        default_account: takes the sales that cross a state border or whose state is unknown.
+        excluded_fcs: warehouses whose shipments are never billed.
+        sku_marker: what the SKU of an order line must contain for the line to price a shipment.
+        shipped_statuses: the statuses with which an order line prices a shipment.
+        match_by_composite_key: match shipments with the billing history by their values written one after
+            another, as spreadsheets do. That can drop shipments that were never billed.
+    """
 
     regions: tuple[Region, ...] = REGIONS
     default_account: Account = DEFAULT_ACCOUNT
     excluded_fcs: tuple[str, ...] = ("XHJW",)
     sku_marker: str = "FBA"
     shipped_statuses: tuple[str, ...] = ("Shipping", "Shipped")
+    match_by_composite_key: bool = False
 
     def __post_init__(self) -> None:
         names = self.region_names

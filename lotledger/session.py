@@ -33,3 +33,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     for key in DEFAULT_SETTINGS.keys() - spark.conf.getAll.keys():
         spark.conf.set(key, DEFAULT_SETTINGS[key])
     return spark
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process, sharing its memory and its disk."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -55,7 +55,7 @@ def number_in_file_order(scan: DataFrame, name: str, per: Sequence[str] = ()) ->
         }
     )
     placed = materialize(placed, "file-rows")
-    earlier = Window.partitionBy(*per or [F.lit(0)]).orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*per).orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
     shifts = (
         placed.groupBy(*per, *block)
         .agg(F.count("*").alias("rows"), F.min("_place").alias("first_place"))

@@ -15,6 +15,7 @@ from lotledger.concurrency import concurrently
 from lotledger.functions.numbers import finite_or_null
 from lotledger.operators.relational import union_all
 from lotledger.rules import DEFAULT_RULES
+from lotledger.session import is_single_process
 from lotledger.sources.tables import SCHEMAS
 
 SETTING_PREFIX = "spark.lotledger.jdbc."
@@ -49,7 +50,7 @@ class StockDatabase:
     @classmethod
     def configured_or_embedded(cls, spark: SparkSession, tables: Mapping[str, str]) -> StockDatabase:
         """As :meth:`from_session`, but a local session may fall back on a database in its own memory."""
-        if spark.conf.get(URL_SETTING, None) or spark.sparkContext.master.partition("[")[0] != "local":
+        if spark.conf.get(URL_SETTING, None) or not is_single_process(spark):
             return cls.from_session(spark, tables)
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")

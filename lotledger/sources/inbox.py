@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import cached_property
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.delimited import field_value, first_record, split_fields, split_records
@@ -20,7 +19,6 @@ from lotledger.operators.relational import keep_first, lookup, union_all
 from lotledger.sources.layouts import Layout
 from lotledger.sources.tables import Inputs
 from lotledger.sources.workbooks import sheet_rows
-from lotledger.storage.files import qualified
 from lotledger.storage.scratch import materialize
 
 # A text file's records are dealt out to tasks in chunks of this size, so a large file doesn't hold one up.
@@ -29,27 +27,6 @@ CHUNK_RECORDS = 5_000
 _ORIGIN = ("table", "path", "modified_at")
 
 
-def read_inbox(spark: SparkSession, directory: str, recursive: bool = True) -> Inputs:
-    """The files in a directory as the two inbox tables, with paths relative to it."""
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(directory)
-    # Spark lists empty files but gives no rows for them, and an empty report must not pass for a missing one.
-    listed = spark.createDataFrame([(unquote(uri),) for uri in scan.inputFiles()], "path string")
-    relative = F.substr(_without_scheme(F.col("path")), F.length(_without_scheme(F.lit(qualified(spark, directory)))) + 2)
-    filled = scan.select(relative.alias("path"), F.col("modificationTime").alias("modified_at"), "content")
-    empty = listed.select(relative.alias("path"), F.now().alias("modified_at"), F.lit(b"").alias("content"))
-    found = filled.unionByName(empty.join(filled, "path", "left_anti"))
-    found = found.withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz"))
-    is_workbook = F.col("path").endswith(".xlsx")
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    return Inputs(
-        spark, report_files=found.where(~is_workbook).withColumn("content", text), workbooks=found.where(is_workbook)
-    )
-
-
-def _without_scheme(path: Column) -> Column:
-    return F.regexp_replace(path, r"\A[^/]*/+", "")
-
-
 class Inbox:
     """The files of the given layouts. Of several files that match one layout, a folder's first by path counts."""
 
@@ -135,7 +112,8 @@ class Inbox:
             .select(*_ORIGIN, "places", F.posexplode_outer(chunks).alias("chunk_no", "chunk"))
             .repartition("path", "chunk_no")
             .select(*_ORIGIN, "places", "chunk_no", F.posexplode_outer("chunk").alias("offset", "record"))
-            .withColumns({"row_no": F.col("chunk_no").cast("bigint") * CHUNK_RECORDS + F.col("offset"), "fields": fields})
+            .withColumn("row_no", F.col("chunk_no").cast("bigint") * CHUNK_RECORDS + F.col("offset"))
+            .withColumn("fields", fields)
             .where(F.col("row_no") > 0)
             .select(*_ORIGIN, F.lit(None).cast("string").alias("sheet"), "row_no", F.array(*values).alias("values"))
         )
@@ -202,7 +180,8 @@ def _headers(layouts: Sequence[Layout]) -> Column:
 
 def _places(layouts: Sequence[Layout]) -> Column:
     """The index of the leftmost column with each required header."""
-    return F.transform(_headers(layouts), lambda name: (F.array_position("header", name) - 1).cast("int")).alias("places")
+    places = F.transform(_headers(layouts), lambda name: (F.array_position("header", name) - 1).cast("int"))
+    return places.alias("places")
 
 
 def _lacks(kind: str, required: Column, present: str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.money import net_amount
 from lotledger.operators.orders import VERSION_ORDER, priced_lines
+from lotledger.operators.relational import union_all
 from lotledger.operators.shipments import ITEM, has_item_key
 from lotledger.rules import DEFAULT_RULES, BillingRules
 from lotledger.storage.store import Version
@@ -61,7 +62,7 @@ def price_shipments(
         F.col("seq").alias("line_seq"), *ITEM, updated_at, "net_amt", period(updated_at).alias("period")
     )
     matches = waiting.join(offers, [*ITEM, "period"]).where(updated_at.between(shipped_at - reach, shipped_at + reach))
-    entries = matches.unionByName(arrivals, allowMissingColumns=True).select("shipment_seq", "line_seq", *ITEM, "net_amt")
+    entries = union_all([matches, arrivals]).select("shipment_seq", "line_seq", *ITEM, "net_amt")
     sink.run(entries, lambda batch, version: version.write("prices", batch))
 
     logged = sink.store.read_appended("prices")

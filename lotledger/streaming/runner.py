@@ -13,8 +13,25 @@ from lotledger.storage.scratch import materialize, scratch_step
 from lotledger.storage.store import Store, Version
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Watch ``<data_dir>/<name>.parquet`` for files, oldest first, and read them with the declared schema."""
+@dataclass(frozen=True)
+class Pace:
+    """How a stream is cut into micro-batches.
+
+    Attributes:
+        interval: the time between batches, such as '1 minute', for a job that keeps running. Without one,
+            the job processes what has arrived and ends.
+        files_per_batch: the most files in one batch, oldest first. Without it, a batch takes all new files.
+    """
+
+    interval: str | None = None
+    files_per_batch: int | None = None
+
+
+CATCH_UP = Pace()
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace = CATCH_UP) -> DataFrame:
+    """Watch ``<data_dir>/<name>.parquet`` for files, and read them with the declared schema."""
     try:
         schema = read_table(spark, data_dir, name).schema
     except AnalysisException as error:
@@ -23,24 +40,18 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         # No file has arrived yet whose columns could be checked.
         schema = SCHEMAS[name].ddl()
     reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if pace.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # Given as a pattern, the table may be a single file as well as a folder.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 @dataclass(frozen=True)
 class Sink:
-    """Where a streaming job publishes, and how often.
-
-    Attributes:
-        store: holds the job's tables and its checkpoint. Running the job again on it resumes the stream.
-        interval: the time between micro-batches, such as '1 minute', for a job that keeps running.
-            Without one, the job processes what has arrived and ends.
-    """
+    """Where a streaming job keeps its tables and its checkpoint. Running the job again there resumes the stream."""
 
     store: Store
-    interval: str | None = None
+    pace: Pace = CATCH_UP
 
     def run(self, stream: DataFrame, write: Callable[[DataFrame, Version], None], mode: str = "append") -> None:
         """Hand each micro-batch to ``write``, with a version that is published if it succeeds.
@@ -57,7 +68,7 @@ class Sink:
             with scratch_step(self.store.spark), self.store.publish(label) as version:
                 write(batch, version)
 
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(publish).trigger(**trigger)
         query = writer.option("checkpointLocation", f"{self.store.root}/_checkpoint").start()
         try:

@@ -6,8 +6,6 @@ keys, so run them with the RocksDB state store.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from lotledger.operators.accounts import attach_accounts, resolve_state
 from lotledger.operators.demand import build_demand, consolidate
 from lotledger.operators.orders import item_prices
 from lotledger.operators.products import listing_totals
+from lotledger.operators.relational import lookup
 from lotledger.operators.shipments import ITEM, PARCEL, drop_already_billed
 from lotledger.plans.report import DEMAND_COLUMNS
 from lotledger.rules import DEFAULT_RULES, BillingRules
@@ -26,7 +25,9 @@ from lotledger.storage.store import Version
 from lotledger.streaming.runner import Sink
 
 
-def feed_unbilled(shipments: DataFrame, billed: DataFrame, sink: Sink, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
+def feed_unbilled(
+    shipments: DataFrame, billed: DataFrame, sink: Sink, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """Append the first report of each shipment to ``unbilled``, unless it is excluded or already billed."""
     # dropDuplicates would keep an arbitrary row of a batch. An aggregation keeps the lowest seq, and a
     # shipment is new if all its rows carry the same batch time. Spark restores that time on a replay.
@@ -50,20 +51,39 @@ def feed_unbilled(shipments: DataFrame, billed: DataFrame, sink: Sink, rules: Bi
 
 
 def maintain_demand(shipments: DataFrame, fixed: Inputs, sink: Sink, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
-    """Keep ``demand`` equal to the batch result for the shipments so far. A batch upserts only its own items."""
+    """Keep ``demand`` equal to the batch result for the shipments so far. A batch upserts only its own items.
+
+    The table is the job's only state: each row remembers enough of its parcels to merge later ones into it.
+    """
     summaries = (
-        listing_totals(fixed.products),
-        item_prices(fixed.order_lines, rules),
-        resolve_state(fixed.tax_b2c, fixed.tax_b2b),
+        lambda: listing_totals(fixed.products),
+        lambda: item_prices(fixed.order_lines, rules),
+        lambda: resolve_state(fixed.tax_b2c, fixed.tax_b2b),
+    )
+    listings, prices, states = concurrently(
+        fixed.spark, *[lambda summary=summary: materialize(summary(), "fixed") for summary in summaries]
     )
-    listings, prices, states = concurrently(fixed.spark, *[partial(materialize, rows, "fixed") for rows in summaries])
+    seq = F.col("seq")
+    origins = [F.min(seq).alias("booking_seq"), F.min(F.when(F.col("fc").isNotNull(), seq)).alias("fc_seq")]
+
+    def write(batch: DataFrame, version: Version) -> None:
+        parcels = drop_already_billed(batch.select("seq", *PARCEL), fixed.billed, rules)
+        if version.number:
+            parcels = sink.stage(parcels)
+            stored = sink.store.read_upserted("demand", ITEM)
+            parcels = parcels.unionByName(_as_parcels(lookup(stored, parcels.select(*ITEM).distinct(), ITEM, "semi")))
+        demand = build_demand(consolidate(parcels, also=origins), listings, prices, rules)
+        version.upsert("demand", attach_accounts(demand, states, rules, fc="booking_fc"), ITEM)
+
+    sink.run(shipments, write)
+    return sink.store.read_upserted("demand", ITEM).select(*DEMAND_COLUMNS)
 
-    def write(items: DataFrame, version: Version) -> None:
-        demand = build_demand(sink.stage(items), listings, prices, rules)
-        version.upsert("demand", attach_accounts(demand, states, rules, fc="booking_fc").select(*DEMAND_COLUMNS), ITEM)
 
-    sink.run(consolidate(drop_already_billed(shipments, fixed.billed, rules)), write, mode="update")
-    return sink.store.read_upserted("demand", ITEM)
+def _as_parcels(demand: DataFrame) -> DataFrame:
+    """Each stored row as two parcels that consolidate to it: its first, and its first from a known warehouse."""
+    first = F.struct(F.col("booking_seq").alias("seq"), F.col("packs").alias("qty"), F.col("booking_fc").alias("fc"))
+    first_known = F.struct(F.col("fc_seq").alias("seq"), F.lit(None).alias("qty"), "fc")
+    return demand.select(*ITEM, F.inline(F.array(first, first_known))).where(F.col("seq").isNotNull())
 
 
 def maintain_throughput(shipments: DataFrame, sink: Sink, late_after_hours: int = 24) -> DataFrame:

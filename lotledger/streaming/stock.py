@@ -27,7 +27,9 @@ from lotledger.storage.store import Version
 from lotledger.streaming.runner import Sink
 
 
-def allocate_on_arrival(shipments: DataFrame, fixed: Inputs, sink: Sink, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
+def allocate_on_arrival(
+    shipments: DataFrame, fixed: Inputs, sink: Sink, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """Serve each unbilled shipment as a demand of its own, and append its lines to ``lines``."""
     lots = prepare_lots(fixed.stock)
 
@@ -42,11 +44,14 @@ def allocate_on_arrival(shipments: DataFrame, fixed: Inputs, sink: Sink, rules:
 def alert_on_stockouts(
     shipments: DataFrame, fixed: Inputs, sink: Sink, rules: BillingRules = DEFAULT_RULES, low_percent: int = 80
 ) -> DataFrame:
-    """Append to ``alerts`` the shipment that takes a pool to ``low_percent`` of its stock, and the one past all of it."""
+    """Append to ``alerts`` the shipment that takes a pool to ``low_percent`` of its stock, and the one that exceeds it.
+
+    A pool that has no stock at all raises both with its first shipment.
+    """
     stocked = materialize(valuation(fixed.stock).select(*POOL, "on_hand"), "on-hand")
     on_hand, after = F.col("on_hand").cast(WIDE_INTEGER), F.col("demanded").cast(WIDE_INTEGER)
     before, low_mark = after - F.col("units"), on_hand * low_percent
-    # Totals only grow, so exactly one shipment crosses each mark. An empty pool is low at its first.
+    # Totals only grow, so exactly one shipment crosses each mark.
     alerts = {
         "low": (after * 100 >= low_mark) & ((before * 100 < low_mark) | (before == 0)),
         "out": (after > on_hand) & (before <= on_hand),

@@ -11,9 +11,11 @@ ODD_SKUS = ["fba-k1", " FBA-K2 ", "FBA-K", "FBA-KK3", "FBA-é1", "MFN-1", "FBA-"
 STOCK_SKUS = ["M1", "M2", "M3", "M4", "M5", "M6", "=M1", "", None]
 WAREHOUSES = ["BOM5", "PNQ3", "BLR7", "AMD2", "DEL4"] * 4 + ["XHJW", "MAA4", "bom5", " BLR7", "", None]
 REGIONS = ["MAHARASHTRA", "KARNATAKA", "GUJARAT", "HARYANA"]
-STATES = [region.title() for region in REGIONS] * 3 + ["Goa", " Gujarat", "HARYANA ", "Karnatka", "Mahārāshtra"]
+STATES = [region.title() for region in REGIONS] * 3 + ["Goa", " Gujarat", "HARYANA\xa0", "Karnatka", "Mahārāshtra"]
 ODD_AMOUNTS = [None, "", " ", "free", "NaN", "Infinity", "12d", "1,299.00", "0x10", "1e999", "٣", "1_0", "0", "-0"]
 AMOUNTS = ["100", "99.90", " 250.5\t", "1e2", ".5", "7.", "+30", "-20", "4000", "12\n"]
+MINOR_AMOUNTS = ["ship_price", "wrap_price", "item_promo", "ship_promo"]
+OTHER_STATUSES = [None, "shipped", "Shipped ", "Cancelled", "Pending"]
 
 
 def awkward_tables(seed: int, orders: int = 220) -> dict[str, list[dict]]:
@@ -59,9 +61,9 @@ def awkward_tables(seed: int, orders: int = 220) -> dict[str, list[dict]]:
     order_lines = [
         item
         | {
-            "status": sometimes([None, "shipped", "Shipped ", "Cancelled", "Pending"], pick(["Shipped", "Shipping"]), 0.2),
+            "status": sometimes(OTHER_STATUSES, pick(["Shipped", "Shipping"]), 0.2),
             "item_price": sometimes(ODD_AMOUNTS, pick(AMOUNTS)),
-            **{name: sometimes(ODD_AMOUNTS + AMOUNTS, None) for name in ("ship_price", "wrap_price", "item_promo", "ship_promo")},
+            **{name: sometimes(ODD_AMOUNTS + AMOUNTS, None) for name in MINOR_AMOUNTS},
             "qty": sometimes([None, 0, -1], rng.randint(1, 4)),
             "purchased_at": sometimes([None], item["at"]),
             "updated_at": sometimes([None], near(item["at"], 72)),

@@ -33,7 +33,8 @@ def test_worked_example(spark, example_dir):
 
 def test_a_new_report_replaces_the_earlier_one(spark, example_dir, awkward_dir, tmp_path):
     billing.billing_run(spark, awkward_dir, f"{tmp_path}/out")
-    assert_same_rows(billing.billing_run(spark, example_dir, f"{tmp_path}/out"), defined_rows("billing_run", example_dir))
+    replaced = billing.billing_run(spark, example_dir, f"{tmp_path}/out")
+    assert_same_rows(replaced, defined_rows("billing_run", example_dir))
 
 
 def test_a_missing_column_is_an_error_but_a_missing_extra_is_not(spark, example_dir):
@@ -58,6 +59,13 @@ def test_rules_come_from_configuration(spark, example_dir):
     assert billing.drop_already_billed(spark, example_dir, BillingRules(excluded_fcs=())).count() == 13
 
 
+def test_the_composite_key_also_drops_its_collisions(spark, awkward_dir):
+    kept = billing.drop_already_billed(spark, awkward_dir, BillingRules(match_by_composite_key=True))
+    collisions = [row[:5] for row in defined_rows("composite_key_collisions", awkward_dir)]
+    assert collisions
+    assert_same_rows(kept.collect() + collisions, defined_rows("drop_already_billed", awkward_dir))
+
+
 @pytest.mark.parametrize("text", ['{"regions": []}', '{"excluded_fcs": "XHJW"}', '{"unknown": 1}'])
 def test_malformed_rules_are_refused(text):
     with pytest.raises((ValueError, TypeError)):
@@ -79,7 +87,8 @@ def test_books_carry_stock_and_history_and_post_each_run_once(spark, example_dir
     output = Store(spark, tmp_path / "books")
 
     def state() -> tuple[dict, int]:
-        stock = {row.scancode: (row.opening, row.drawn_to_date, row.stock) for row in books.booked_stock(output).collect()}
+        lots = books.booked_stock(output).collect()
+        stock = {lot.scancode: (lot.opening, lot.drawn_to_date, lot.stock) for lot in lots}
         return stock, books.booked_history(output).count()
 
     monday = billing.daily_close(spark, example_dir, output.root, run_id="monday").collect()
@@ -89,7 +98,8 @@ def test_books_carry_stock_and_history_and_post_each_run_once(spark, example_dir
     late = {"seq": 99, "order_id": "O14", "sku": "FBA-C", "qty": 13, "fc": "BLR7"}
     already_billed = example.TABLES["shipments"][:3]
     prices = numbered("order_id sku status item_price", [("O14", "FBA-C", "Shipped", "130")])
-    next_day = write_tables(tmp_path / "next", **example.TABLES | {"shipments": [*already_billed, late], "order_lines": prices})
+    changes = {"shipments": [*already_billed, late], "order_lines": prices}
+    next_day = write_tables(tmp_path / "next", **example.TABLES | changes)
     tuesday = billing.daily_close(spark, next_day, output.root, run_id="tuesday")
     assert_same_rows(tuesday.select("section", "allocated"), [("DEMAND", None), ("KARNATAKA", 12), ("ERRORS", -1)])
     assert state() == (stock | {"L5": (20, 20, 0)}, 8)

@@ -66,7 +66,9 @@ def test_a_file_of_many_chunks_keeps_its_order(spark):
 
 
 def test_every_kind_of_cell(spark):
-    strings = '<si><t xml:space="preserve"> a </t></si><si><r><t>b</t></r><r><t>c</t></r><rPh><t>hint</t></rPh></si><si/>'
+    strings = (
+        '<si><t xml:space="preserve"> a </t></si><si><r><t>b</t></r><r><t>c</t></r><rPh><t>hint</t></rPh></si><si/>'
+    )
     rows = """
         <row r="1"><c r="B1" t="s"><v>0</v></c></row>
         <row r="3">
@@ -96,17 +98,20 @@ def test_a_damaged_workbook_gives_one_error_and_no_cells(spark):
 
 def test_flipped_bytes_never_stop_the_job(spark):
     content = workbook({"Data": [["a", "b"], [1, "x"]]})
-    mutants = [content[:at] + bytes([content[at] ^ flip]) + content[at + 1 :] for at in range(len(content)) for flip in (1, 6, 255)]
+    flips = [(at, bits) for at in range(len(content)) for bits in (1, 6, 255)]
+    mutants = [content[:at] + bytes([content[at] ^ bits]) + content[at + 1 :] for at, bits in flips]
     assert decode(spark, *mutants).select("path").distinct().count() == len(mutants)
 
 
 def test_exported_text_and_doubles_survive(spark, tmp_path):
-    texts = [None, "", " ", "a,b", '"', '""', "a\nb", "a\r\nb", "\r", " a ", '\\"', "#x", "007", "नी", "\ufeff", "\x00", "null"]
+    texts = [None, "", " ", "a,b", '"', '""', "a\nb", "a\r\nb", "\r", " a ", '\\"', "#x", "007", "null"]
+    texts += ["नी", "\N{BYTE ORDER MARK}", "\x00"]
     doubles = [5e-324, float("inf"), float("-inf"), 0.1 + 0.2, None]
     rows = [(text, doubles[place % len(doubles)], text) for place, text in enumerate(texts)]
     schema = "first string, amount double, last string"
     write_lossless_csv(spark.createDataFrame(rows, schema), f"{tmp_path}/out")
-    assert sorted(map(repr, map(tuple, read_lossless_csv(spark, f"{tmp_path}/out", schema).collect()))) == sorted(map(repr, rows))
+    read_back = read_lossless_csv(spark, f"{tmp_path}/out", schema).collect()
+    assert sorted(repr(tuple(row)) for row in read_back) == sorted(map(repr, rows))
 
 
 def test_a_report_split_over_tasks_keeps_its_order(spark, tmp_path):
@@ -120,7 +125,8 @@ def test_a_report_split_over_tasks_keeps_its_order(spark, tmp_path):
 
 def test_matching_reports_on_a_file_system(spark, tmp_path, caplog):
     def states(**options) -> list[str]:
-        return [row.ship_state for row in scan_matching(spark, str(tmp_path), TAX_B2C, **options).sort("row_no").collect()]
+        records = scan_matching(spark, str(tmp_path), TAX_B2C, **options)
+        return [row.ship_state for row in records.sort("row_no").collect()]
 
     assert states() == [] and "has no GST_MTR_B2C*.csv" in caplog.text
     with pytest.raises(FileNotFoundError):

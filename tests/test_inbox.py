@@ -76,7 +76,8 @@ def test_shipment_reports(spark, data_dir, folders, tmp_path):
     assert_same_rows(quarantine, pick([row for row in expected if row["rejected"]], "path", "seq"))
     with_text_files = {file["path"].rpartition("/")[0] for file in read_rows(data_dir, "report_files")}
     problems = [(folder, statuses(folders[folder])["shipments"]) for folder in with_text_files]
-    assert_same_rows(store.read("file_problems").select("folder", "status"), [row for row in problems if row[1] != "ok"])
+    listed = store.read("file_problems").select("folder", "status")
+    assert_same_rows(listed, [row for row in problems if row[1] != "ok"])
 
 
 def test_order_reports(spark, data_dir, folders):
@@ -169,7 +170,8 @@ def test_count_variances(spark, data_dir, folders):
     def by_lot(rows: list[dict]) -> dict[tuple, int]:
         return {(row["region"], row["stock_sku"], row["scancode"]): row["stock"] for row in rows}
 
-    counts = [row for row in accepted(folders, "stock") if None not in (row["stock_sku"], row["scancode"], row["stock"])]
+    counts = accepted(folders, "stock")
+    counts = [row for row in counts if None not in (row["stock_sku"], row["scancode"], row["stock"])]
     counts = by_lot(sorted(counts, key=lambda row: (row["modified_at"], row["path"], -row["seq"])))
     books = by_lot(sorted(read_rows(data_dir, "stock"), key=lambda row: -row["seq"]))
     expected = []

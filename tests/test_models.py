@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lotledger.models.anomalies import score_lines
 from lotledger.queries import estimates
 from lotledger.queries.billing import bill_lines
+from lotledger.sources.tables import BILLING_TABLES
 from tests.support import assert_same_rows, defined_rows, read_rows, write_tables
 
 PREDICTIONS = {
@@ -89,16 +90,41 @@ def test_planted_lines_are_found_unusual(spark, sample_dir):
 @pytest.mark.parametrize(
     "name, table, is_held_out, change, prediction",
     [
-        ("forecast_pool_demand", "shipments", lambda row: (row["shipped_at"] or datetime.min) >= datetime(2025, 6, 3), {"qty": 99}, "forecast_units"),
-        ("estimate_missing_amounts", "order_lines", lambda row: (row["order_id"] or "").endswith(("0", "1")), {"item_price": "9e6"}, "estimate"),
-        ("infer_buyer_state", "tax_b2c", lambda row: (row["invoiced_on"] or date.max) >= date(2025, 6, 1), {"ship_state": "Nowhere"}, "predicted_state"),
-        ("cancellation_risk", "order_lines", lambda row: (row["purchased_at"] or datetime.min) >= datetime(2025, 5, 15), {"status": "Cancelled"}, "risk"),
+        (
+            "forecast_pool_demand",
+            "shipments",
+            lambda row: (row["shipped_at"] or datetime.min) >= datetime(2025, 6, 3),
+            {"qty": 99},
+            "forecast_units",
+        ),
+        (
+            "estimate_missing_amounts",
+            "order_lines",
+            lambda row: (row["order_id"] or "").endswith(("0", "1")),
+            {"item_price": "9e6"},
+            "estimate",
+        ),
+        (
+            "infer_buyer_state",
+            "tax_b2c",
+            lambda row: (row["invoiced_on"] or date.max) >= date(2025, 6, 1),
+            {"ship_state": "Nowhere"},
+            "predicted_state",
+        ),
+        (
+            "cancellation_risk",
+            "order_lines",
+            lambda row: (row["purchased_at"] or datetime.min) >= datetime(2025, 5, 15),
+            {"status": "Cancelled"},
+            "risk",
+        ),
     ],
 )
 def test_held_out_rows_change_no_prediction(spark, small_dir, tmp_path, name, table, is_held_out, change, prediction):
-    tables = {other: read_rows(small_dir, other) for other in ("shipments", "billed", "products", "order_lines", "tax_b2c")}
+    tables = {other: read_rows(small_dir, other) for other in BILLING_TABLES}
     tables[table] = [row | change if is_held_out(row) else row for row in tables[table]]
-    given, altered = (getattr(estimates, name)(spark, folder) for folder in (small_dir, write_tables(tmp_path, **tables)))
+    query = getattr(estimates, name)
+    given, altered = query(spark, small_dir), query(spark, write_tables(tmp_path, **tables))
     columns = [*given.columns[:2], prediction]
     assert_same_rows(altered.select(columns), given.select(columns))
 

@@ -23,7 +23,7 @@ def test_amounts_and_whole_numbers(spark):
         ("4\n", 4.0, None),
         ("-9223372036854775808", -(2.0**63), -(2**63)),
         ("9223372036854775808", 2.0**63, None),
-        *[(text, 0.0, None) for text in (None, "", "NaN", "inf", "1e999", "12d", "0x1p3", "1,299", " 5", "٣")],
+        *[(text, 0.0, None) for text in (None, "", "NaN", "inf", "1e999", "12d", "0x1p3", "1,299", "\xa05", "٣")],
     ]
     text = F.col("value")
     rows = spark.createDataFrame([case[:1] for case in cases], "value string")

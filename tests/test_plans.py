@@ -41,7 +41,8 @@ def test_rankings_are_cut_before_the_shuffle(spark, small_dir, plan_of):
 
 
 def test_a_hot_key_is_split_in_a_join_to_an_aggregate(spark, plan_of):
-    rows = spark.range(300_000, numPartitions=16).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(300_000, numPartitions=16).withColumn("key", key)
     small_scale = {
         "spark.sql.shuffle.partitions": 32,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",

@@ -68,7 +68,8 @@ def test_hot_skus(spark, data_dir):
 
 def test_discount_quantiles(spark, data_dir):
     rates = defaultdict(list)
-    for region, rate in sorted(bill_lines(spark, data_dir).where("gross > 0").selectExpr("region", "discount / gross").collect()):
+    lines = bill_lines(spark, data_dir).where("gross > 0")
+    for region, rate in sorted(lines.selectExpr("region", "discount / gross").collect()):
         rates[region].append(rate)
     result = estimates.approx_discount_quantiles(spark, data_dir).collect()
     expected = [(region, percentile, len(rates[region])) for region in rates for percentile in (1, 10, 50, 90, 99)]

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from lotledger.queries import streams
 from lotledger.storage import files, store
-from lotledger.streaming.runner import Sink, stream_table
+from lotledger.streaming.runner import Pace, Sink, stream_table
 from lotledger.streaming.shipments import feed_unbilled
 from tests.awkward import awkward_tables
 from tests.raw_files import awkward_inbox
@@ -89,7 +89,7 @@ def test_one_run_can_take_several_batches(spark, tmp_path):
     feed = Feed(tmp_path / "feed", ["shipments"], ordered=True)
     for part in range(3):
         feed.deliver(part)
-    shipments = stream_table(spark, str(feed.folder), "shipments", files_per_batch=1)
+    shipments = stream_table(spark, str(feed.folder), "shipments", Pace(files_per_batch=1))
     sink = Sink(store.Store(spark, tmp_path / "out"))
     result = feed_unbilled(shipments, spark.read.parquet(f"{feed.folder}/billed.parquet"), sink)
     assert len(sink.store.versions()) == 3
