@@ -146,13 +146,19 @@ def _with_slice(rows: DataFrame, position: Column) -> DataFrame:
     row_count = max(rows.count(), 1)
     slices = min(MAX_SLICES, 1 + _SLICES_PER_LIMIT * row_count // hot_group_rows(rows.sparkSession))
     sample = rows.select(position.alias("cut")).sample(min(1.0, slices / row_count), seed=0)
-    cut_points = materialize(sample.agg(F.sort_array(F.collect_list("cut")).alias("cuts")), "cut-points")
-    cut_count = cut_points.select(F.size("cuts")).first()[0]
-
-    # A binary search, unrolled into one projection per bit of the answer.
-    rows = rows.withColumn("_slice", F.lit(0))
-    for bit in reversed(range(cut_count.bit_length())):
-        further = F.col("_slice") + (1 << bit)
-        reached = F.get(cut_points.scalar(), further - 1) <= position
-        rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+    # The sorted cut points form a binary search tree. A level of it holds every other multiple of its stride.
+    strides = F.explode(F.lit([1 << bit for bit in range(MAX_SLICES.bit_length() + 1)])).alias("stride")
+    stride = F.col("stride")
+    tree = (
+        sample.agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
+        .select(strides, "cuts")
+        .where(stride <= F.size("cuts"))
+        .withColumn("cuts", F.filter("cuts", lambda _, index: (index + 1) % (2 * stride) == stride))
+    )
+    tree = materialize(tree, "cut-points")
+
+    rows, node = rows.withColumn("_slice", F.lit(0)), F.col("_slice")
+    for bit in reversed(range(tree.count())):
+        level = tree.where(stride == 1 << bit).select("cuts").scalar()
+        rows = rows.withColumn("_slice", 2 * node + F.when(F.get(level, node) <= position, 1).otherwise(0))
     return rows
