@@ -103,6 +103,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["pace"] = Pace(options["interval"], options["files_per_batch"])
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("lotledger").setLevel(logging.INFO)
     spark = build_session()
     result = function(spark, **{name: value for name, value in options.items() if name in parameters})
     if options.get("output_dir"):

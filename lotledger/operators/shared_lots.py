@@ -11,9 +11,10 @@ can be served like any others. Those shares depend on how the pools' demand inte
   onto one another, not the number of rows.
 """
 
+import logging
 from collections import defaultdict, deque
-from collections.abc import Iterator
-from itertools import chain, groupby, islice
+from collections.abc import Iterator, Sequence
+from itertools import chain, count, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -28,6 +29,8 @@ from lotledger.operators.relational import lookup, spread, union_all
 from lotledger.operators.running import Groups, running_sums
 from lotledger.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 COMPONENT_SETTING = "spark.lotledger.componentRows"
 DEFAULT_COMPONENT_ROWS = 1_000_000
 
@@ -68,8 +71,8 @@ def _play_through(entries: DataFrame, lots: Lots) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-        shares = chain.from_iterable(_shares(group) for _, group in groupby(rows, itemgetter(*component)))
+        steps = chain.from_iterable(_steps(batch, component) for batch in batches)
+        shares = chain.from_iterable(_shares(group) for _, group in groupby(steps, itemgetter(0)))
         while chunk := list(islice(shares, _BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
@@ -77,13 +80,21 @@ def _play_through(entries: DataFrame, lots: Lots) -> DataFrame:
     return lots_first.drop("lot_turn", "turn").mapInArrow(play, schema)
 
 
-def _shares(component: Iterator[dict]) -> list[dict]:
+def _steps(batch: pa.RecordBatch, component: Sequence[str]) -> Iterator[tuple]:
+    """Each row's component and stock SKU, and its need or else its lot. Only the few lots become whole objects."""
+    lots = iter(batch.filter(batch["need"].is_null()).to_pylist())
+    keys = batch.select([*component, "stock_sku"]).to_pandas(integer_object_nulls=True).itertuples(False, None)
+    for key, need in zip(keys, batch["need"].fill_null(0).to_numpy().tolist()):
+        yield key[:-1], key[-1], need, None if need else next(lots)
+
+
+def _shares(steps: Iterator[tuple]) -> list[dict]:
     """Serve a component's demand, which follows its lots. Each pool keeps a queue of the lots it hasn't used up."""
     queues, openers, reached = defaultdict(deque), {}, {}
-    for entry in component:
-        queue, need = queues[entry["stock_sku"]], entry["need"]
-        if need is None:
-            queue.append(entry | {"units": int(entry["units"]), "share": 0})
+    for _, stock_sku, need, listed in steps:
+        queue = queues[stock_sku]
+        if listed:
+            queue.append(listed | {"units": int(listed["units"]), "share": 0})
         while need and queue:
             lot = holder = queue[0]
             if lot["shared"]:
@@ -103,10 +114,12 @@ def _correct_until_consistent(entries: DataFrame, lots: Lots) -> DataFrame:
     shelves = entries.where(F.col("shared").isNotNull()).drop("turn", "need", "component")
     private, offers = shelves.where(~F.col("shared")), shelves.where("shared")
     pools = Groups.measure(entries, lots.pool)
-    while True:
+    for number in count(1):
         visits = materialize(_visits(claims, private, offers, pools), "visits")
         revised = materialize(_revise(offers, visits, lots), "shares")
-        if revised.where("wrong").isEmpty():
+        wrong = revised.where("wrong").count()
+        log.info("pass %d over the large components left %d shares to correct", number, wrong)
+        if not wrong:
             reached = revised.where(F.col("granted").isNotNull())
             return reached.select(*lots.site, "lot_seq", "scancode", F.col("granted").alias("share"), "opening")
         offers = revised.select(*offers.columns)

@@ -36,9 +36,11 @@ def drop_already_billed(
     return _join_history(exclude_fc(shipments, rules), billed, rules, scope, "left_anti")
 
 
-def mark_already_billed(shipments: DataFrame, billed: DataFrame, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
+def mark_already_billed(
+    shipments: DataFrame, billed: DataFrame, rules: BillingRules = DEFAULT_RULES, scope: Sequence[str] = ()
+) -> DataFrame:
     """All shipments, with ``in_history`` for those that equal a row of the billing history."""
-    return _join_history(shipments, billed, rules, (), "left").fillna(False, ["in_history"])
+    return _join_history(shipments, billed, rules, scope, "left").fillna(False, ["in_history"])
 
 
 def _join_history(rows: DataFrame, billed: DataFrame, rules: BillingRules, scope: Sequence[str], how: str) -> DataFrame:
@@ -50,7 +52,7 @@ def _join_history(rows: DataFrame, billed: DataFrame, rules: BillingRules, scope
     return lookup(rows, history, keys, how).drop("_match_key")
 
 
-def drop_resends(shipments: DataFrame) -> DataFrame:
+def drop_resends(shipments: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Keep the first report of each ``shipment_id``. Shipments without an id all stay."""
     identified = F.col("shipment_id").isNotNull()
-    return keep_first(shipments.where(identified), ["shipment_id"]).unionByName(shipments.where(~identified))
+    return keep_first(shipments.where(identified), ["shipment_id", *scope]).unionByName(shipments.where(~identified))

@@ -6,6 +6,7 @@ by day first. So a whole stretch of days is a single allocation, not a Spark job
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -35,11 +36,12 @@ def backfill(run: Billing, store: Store, until: date | None = None, days_per_ste
         pending &= F.col("run_day") > date.fromisoformat(store.latest().label)
     if until:
         pending &= F.col("run_day") <= until
-    items = consolidate(first_reports(run.unbilled).where(pending), by=["run_day"])
+    items = consolidate(first_reports(run.unbilled, run.scope).where(pending), by=["run_day", *run.scope])
     demand, lots = concurrently(store.spark, lambda: materialize(run.demand_for(items), "demand"), lambda: run.lots)
 
     days = sorted(row.run_day for row in demand.select("run_day").distinct().collect())
     if not days and not store.versions():
+        # Publish empty tables, so that readers can tell this from a job that never finished.
         days = [date.min]
     for start in range(0, len(days), days_per_step):
         step = days[start : start + days_per_step]
@@ -49,15 +51,16 @@ def backfill(run: Billing, store: Store, until: date | None = None, days_per_ste
             version.write("lines", lines.hint("rebalance", "run_day"), partition_by=["run_day"])
 
 
-def first_reports(shipments: DataFrame) -> DataFrame:
+def first_reports(shipments: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each distinct parcel on the first day it was reported, its copies of that day folded into ``qty``.
 
     A copy on a later day would have met its original in the billing history.
     """
-    daily = shipments.groupBy(*PARCEL, F.col("reported_at").cast("date").alias("run_day")).agg(
+    parcel = [*PARCEL, *scope]
+    daily = shipments.groupBy(*parcel, F.col("reported_at").cast("date").alias("run_day")).agg(
         F.min("seq").alias("seq"), F.try_sum("qty").alias("packs")
     )
-    return keep_first(daily, PARCEL, ["run_day"]).drop("qty").withColumnRenamed("packs", "qty")
+    return keep_first(daily, parcel, ["run_day"]).drop("qty").withColumnRenamed("packs", "qty")
 
 
 def allocate_and_carry(demand: DataFrame, lots: Lots, version: Version, order: Order, need: str = "qty") -> DataFrame:

@@ -24,8 +24,8 @@ from lotledger.storage.scratch import materialize
 class Billing:
     """The stages of a billing run. Each is worked out on first use, and the inputs are never changed.
 
-    ``scope`` names columns that every input has and that separate independent runs, such as the data
-    folder or the seller. All those runs are then done together, in the same Spark jobs.
+    ``scope`` names non-null columns that every input has and that separate independent runs, such as the
+    data folder or the seller. All those runs are then done together, in the same Spark jobs.
     """
 
     def __init__(self, inputs: Inputs, rules: BillingRules = DEFAULT_RULES, scope: Sequence[str] = ()) -> None:

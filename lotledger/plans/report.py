@@ -72,6 +72,8 @@ def report_order(rules: BillingRules) -> list[Column | str]:
 
 def export_report(run: Billing, version: Version) -> None:
     """Write ``export``: one CSV folder per section, whose files, taken by name, hold the rows in report order."""
+    if run.scope:
+        raise ValueError("an export holds a single run; use write_report for runs with a scope")
     spark, path = run.inputs.spark, version.path("export")
     # A sort samples its input before it reads it, and the allocation should run only once.
     rows = materialize(report_rows(run).drop("reasons"), "report").withColumn("sheet", F.col("section"))

@@ -32,13 +32,14 @@ def multiplied_demand(demand: DataFrame) -> DataFrame:
 def shipment_fates(run: Billing) -> DataFrame:
     """Lines and packs per warehouse and ``fate``. Every shipment is counted exactly once."""
     outcome = first_label({"billable": F.bool_and("billable"), "partly_billable": F.bool_or("billable")}, "rejected")
-    outcomes = run.lines.groupBy(*ITEM).agg(outcome.alias("outcome"))
+    outcomes = run.lines.groupBy(*ITEM, *run.scope).agg(outcome.alias("outcome"))
+    shipments = mark_already_billed(run.inputs.shipments, run.inputs.billed, run.rules, run.scope)
     dropped = first_label(
         {"excluded": is_excluded(run.rules), "already_billed": F.col("in_history"), "no_key": ~has_item_key()}
     )
     return (
-        lookup(mark_already_billed(run.inputs.shipments, run.inputs.billed, run.rules), outcomes, ITEM)
-        .groupBy("fc", F.coalesce(dropped, "outcome", F.lit("unreported")).alias("fate"))
+        lookup(shipments, outcomes, [*ITEM, *run.scope])
+        .groupBy(*run.scope, "fc", F.coalesce(dropped, "outcome", F.lit("unreported")).alias("fate"))
         .agg(F.count("*").alias("line_count"), total("qty").alias("packs"))
     )
 
@@ -62,11 +63,11 @@ def hotspots(errors: DataFrame, k: int = 10) -> DataFrame:
 
 def incomplete_orders(run: Billing) -> DataFrame:
     """Orders with some billable lines, and also errors or items that were never served."""
-    lines = run.lines.select("order_id", "billable", "shortage", "allocated", "net_amt")
-    unserved = unserved_demand(run.stored_demand).select("order_id", "cause")
+    lines = run.lines.select(*run.scope, "order_id", "billable", "shortage", "allocated", "net_amt")
+    unserved = unserved_demand(run.stored_demand).select(*run.scope, "order_id", "cause")
     orders = (
         union_all([lines, unserved])
-        .groupBy("order_id")
+        .groupBy(*run.scope, "order_id")
         .agg(
             *unit_outcomes(),
             total("net_amt", F.col("billable")).alias("billed_amt"),
@@ -75,4 +76,4 @@ def incomplete_orders(run: Billing) -> DataFrame:
     )
     gaps = ["rejected_units", "short_units", "unreported_items"]
     incomplete = orders.where((F.col("billed_units") > 0) & (F.greatest(*gaps) > 0))
-    return incomplete.select("order_id", "billed_units", "billed_amt", *gaps)
+    return incomplete.select(*run.scope, "order_id", "billed_units", "billed_amt", *gaps)

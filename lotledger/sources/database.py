@@ -60,7 +60,8 @@ class StockDatabase:
         """Replace every region's table. Rows of other regions are not written.
 
         The rows are loaded into side tables, which then take the place of the old ones in a single
-        transaction. A load that fails halfway therefore leaves the old stock in force.
+        transaction. A load that fails halfway therefore leaves the old stock in force. A database that
+        commits each schema change at once, as MySQL does, swaps the tables one after another instead.
         """
         storable = stock.withColumn("mrp", finite_or_null(F.col("mrp")))
         concurrently(stock.sparkSession, *[partial(self._load, storable, region) for region in self.tables])

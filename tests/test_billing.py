@@ -6,16 +6,20 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from lotledger.plans import books, catalogue
+from lotledger.operators.relational import union_all
+from lotledger.plans import books, catalogue, variants
 from lotledger.plans.backfill import backfill
 from lotledger.plans.billing import Billing
-from lotledger.plans.report import REPORT_COLUMNS
+from lotledger.plans.report import REPORT_COLUMNS, report_rows
 from lotledger.queries import billing
+from lotledger.reports import outcomes
 from lotledger.rules import BillingRules
-from lotledger.sources.tables import Inputs, SchemaError
+from lotledger.sources.tables import BILLING_TABLES, Inputs, SchemaError, read_table
 from lotledger.storage.store import Store, Version
 from tests import worked_example as example
+from tests.awkward import awkward_tables
 from tests.raw_files import awkward_inbox
 from tests.support import arrow_table, assert_same_rows, defined_rows, numbered, write_tables
 
@@ -72,6 +76,25 @@ def test_malformed_rules_are_refused(text):
         BillingRules.from_json(text)
 
 
+@pytest.mark.parametrize(
+    "name, job",
+    [
+        ("billing_run", lambda run: report_rows(run).drop("region", "reasons")),
+        ("rebill_corrections", lambda run: variants.billing_changes(run, variants.without_duplicates(run))),
+        ("shipment_control_totals", outcomes.shipment_fates),
+        ("partly_billed_orders", outcomes.incomplete_orders),
+    ],
+)
+def test_a_scope_keeps_sellers_with_the_same_keys_apart(spark, awkward_dir, tmp_path, name, job):
+    sellers = {1: awkward_dir, 2: write_tables(tmp_path, **awkward_tables(seed=5))}
+    tables = {
+        table: union_all(read_table(spark, sellers[key], table).withColumn("seller", F.lit(key)) for key in sellers)
+        for table in BILLING_TABLES
+    }
+    expected = [(key, *row) for key in sellers for row in defined_rows(name, sellers[key])]
+    assert_same_rows(job(Billing(Inputs(spark, **tables), scope=["seller"])), expected)
+
+
 def test_export_has_six_sections_with_headers_in_report_order(spark, example_dir, tmp_path):
     billing.export_ordered_report(spark, example_dir, f"{tmp_path}/out")
     sections = {}
