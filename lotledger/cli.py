@@ -70,6 +70,7 @@ _OPTIONS = {
     "rules": {"type": _read_rules, "default": DEFAULT_RULES, "help": "JSON file that overrides billing rules"},
     "run_id": {"required": True, "help": "names the run, such as its date; a run is posted only once"},
     "as_of": {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    "until": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the last day to bill"},
     "stock_from_database": {"action": "store_true", "help": f"read stock from the database at {URL_SETTING}"},
     "split_files": {"action": "store_true", "help": "read each report in parallel; fields must hold no line breaks"},
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -9,25 +10,15 @@ from pyspark.sql import functions as F
 
 from lotledger.concurrency import concurrently
 from lotledger.functions.numbers import total
-from lotledger.operators.lots import Lots, balance_id, capacity
+from lotledger.operators.lots import Lots, balance_id, capacity, prepare_lots
 from lotledger.operators.matching import match_in_order
 from lotledger.operators.relational import Order, lookup, sort_key, union_all
 from lotledger.operators.running import Groups
 from lotledger.operators.shared_lots import divide_shared_lots
+from lotledger.operators.shipments import ITEM
 from lotledger.storage.scratch import materialize
 
-ALLOCATION_COLUMNS = (
-    "order_id",
-    "sku",
-    "region",
-    "stock_sku",
-    "qty",
-    "lot_seq",
-    "shortage",
-    "scancode",
-    "mrp",
-    "allocated",
-)
+ALLOCATION_COLUMNS = (*ITEM, "region", "stock_sku", "qty", "lot_seq", "shortage", "scancode", "mrp", "allocated")
 
 
 @dataclass(frozen=True)
@@ -78,7 +69,25 @@ def servable(demand: DataFrame, need: str = "qty") -> DataFrame:
     return demand.where(F.col("region").isNotNull() & (F.col(need) > 0))
 
 
-def allocate(demand: DataFrame, lots: Lots, demand_order: Order = ("order_id", "sku"), need: str = "qty") -> Allocation:
+def allocate_stock(
+    demand: DataFrame,
+    stock: DataFrame,
+    demand_order: Order = ITEM,
+    lot_order: Order = (),
+    scope: Sequence[str] = (),
+    need: str = "qty",
+    available: str = "stock",
+    scancode: str = "scancode",
+) -> Allocation:
+    """:func:`allocate` in one call, for any demand and stock rows. The last three arguments name their columns."""
+    stock = stock.withColumns({"stock": F.col(available), "scancode": F.col(scancode)})
+    stored_demand, lots = concurrently(
+        demand.sparkSession, lambda: materialize(demand, "demand"), lambda: prepare_lots(stock, lot_order, scope)
+    )
+    return allocate(stored_demand, lots, demand_order, need)
+
+
+def allocate(demand: DataFrame, lots: Lots, demand_order: Order = ITEM, need: str = "qty") -> Allocation:
     """Serve the demand rows that have a region and a positive ``need``, in ``demand_order``.
 
     Each row visits the lots of its pool in turn and takes what it still needs, as far as the lot's

@@ -24,12 +24,12 @@ from lotledger.storage.scratch import materialize, scratch_step
 from lotledger.storage.store import Store, Version
 
 
-def backfill(run: Billing, store: Store, until: date | None = None, days_per_step: int = 366) -> None:
+def backfill(run: Billing, store: Store, until: date | None = None, rows_per_step: int = 50_000_000) -> None:
     """Bill every day after the last finished one, up to ``until``, and append ``lines`` by ``run_day``.
 
-    Each step publishes the lines of ``days_per_step`` days together with the balances after them, so a
-    restart continues from there. A finished day is final: use ``until`` to leave out a day that is still
-    receiving shipments.
+    Each step takes as many whole days as fit in ``rows_per_step`` demand rows, and at least one. It publishes
+    their lines together with the balances after them, so a restart continues from there. A finished day is
+    final: use ``until`` to leave out a day that is still receiving shipments.
     """
     pending = F.lit(True)
     if store.versions():
@@ -39,18 +39,30 @@ def backfill(run: Billing, store: Store, until: date | None = None, days_per_ste
     items = consolidate(first_reports(run.unbilled, run.scope).where(pending), by=["run_day", *run.scope])
     demand, lots = concurrently(store.spark, lambda: materialize(run.demand_for(items), "demand"), lambda: run.lots)
 
-    days = sorted(row.run_day for row in demand.select("run_day").distinct().collect())
-    if not days and not store.versions():
+    steps = _steps(sorted(demand.groupBy("run_day").count().collect()), rows_per_step)
+    if len(steps) > 1:
+        demand = materialize(demand.hint("rebalance", "run_day"), "daily-demand", partition_by=["run_day"])
+    if not steps and not store.versions():
         # Publish empty tables, so that readers can tell this from a job that never finished.
-        days = [date.min]
-    for start in range(0, len(days), days_per_step):
-        step = days[start : start + days_per_step]
-        with scratch_step(store.spark), store.publish(step[-1].isoformat()) as version:
-            due = demand.where(F.col("run_day").between(*[F.lit(str(day)).cast("date") for day in (step[0], step[-1])]))
+        steps = [[date.min]]
+    for days in steps:
+        with scratch_step(store.spark), store.publish(days[-1].isoformat()) as version:
+            due = demand.where(F.col("run_day").between(days[0].isoformat(), days[-1].isoformat()))
             lines = price_lines(allocate_and_carry(due, lots, version, ["run_day", *ITEM]))
             version.write("lines", lines.hint("rebalance", "run_day"), partition_by=["run_day"])
 
 
+def _steps(day_sizes: Sequence[tuple[date, int]], rows_per_step: int) -> list[list[date]]:
+    steps, room = [], 0
+    for day, rows in day_sizes:
+        if rows > room:
+            steps.append([])
+            room = rows_per_step
+        steps[-1].append(day)
+        room -= rows
+    return steps
+
+
 def first_reports(shipments: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each distinct parcel on the first day it was reported, its copies of that day folded into ``qty``.
 

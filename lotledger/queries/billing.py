@@ -113,11 +113,11 @@ def daily_billing_backfill(
     data_dir: str,
     output_dir: str | None = None,
     rules: BillingRules = DEFAULT_RULES,
-    as_of: date | None = None,
+    until: date | None = None,
 ) -> DataFrame:
-    """Replay the daily runs up to ``as_of``, carrying stock from day to day and resuming after a stop."""
+    """Replay the daily runs up to ``until``, carrying stock from day to day and resuming after a stop."""
     store = Store(spark, output_dir)
-    backfill(Billing(Inputs(spark, data_dir), rules), store, until=as_of)
+    backfill(Billing(Inputs(spark, data_dir), rules), store, until)
     return store.read_appended("lines").select("run_day", *ITEM, "region", *_PRICED_COLUMNS, "billable")
 
 

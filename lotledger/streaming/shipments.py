@@ -70,8 +70,8 @@ def maintain_demand(shipments: DataFrame, fixed: Inputs, sink: Sink, rules: Bill
         parcels = drop_already_billed(batch.select("seq", *PARCEL), fixed.billed, rules)
         if version.number:
             parcels = sink.stage(parcels)
-            stored = sink.store.read_upserted("demand", ITEM)
-            parcels = parcels.unionByName(_as_parcels(lookup(stored, parcels.select(*ITEM).distinct(), ITEM, "semi")))
+            stored, touched = sink.store.read_upserted("demand", ITEM), parcels.select(*ITEM).distinct()
+            parcels = parcels.unionByName(_as_parcels(lookup(stored, touched, ITEM, "left_semi")))
         demand = build_demand(consolidate(parcels, also=origins), listings, prices, rules)
         version.upsert("demand", attach_accounts(demand, states, rules, fc="booking_fc"), ITEM)
 

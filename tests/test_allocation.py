@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from lotledger.operators.allocation import allocate
+from lotledger.operators.allocation import allocate, allocate_stock
 from lotledger.operators.lots import prepare_lots
 from lotledger.operators.running import HOT_GROUP_SETTING
 from lotledger.operators.shared_lots import COMPONENT_SETTING
@@ -60,9 +60,9 @@ def frames(spark, demand, stock):
     return spark.createDataFrame(demand, DEMAND), spark.createDataFrame(stock, STOCK).withColumn("mrp", F.lit(1.0))
 
 
-def lines_for(spark, demand, stock, **options):
+def lines_for(spark, demand, stock):
     demand, stock = frames(spark, demand, stock)
-    return allocate(demand, prepare_lots(stock), **options).lines.select(*LINE)
+    return allocate(demand, prepare_lots(stock)).lines.select(*LINE)
 
 
 @pytest.mark.parametrize("strategy", STRATEGIES)
@@ -105,11 +105,18 @@ def test_allocating_in_two_parts_equals_allocating_at_once(spark):
     assert_same_rows(first.lines.unionByName(second.lines).select(*LINE), unit_by_unit(demand_rows, stock_rows))
 
 
-def test_orders_and_the_quantity_column_are_parameters(spark):
+def test_orders_and_column_names_are_parameters(spark):
     demand, stock = frames(
         spark, [("R", "O1", "K", "A", 2), ("R", "O2", "K", "A", 2)], [("R", 1, "A", "L1", 1), ("R", 2, "A", "L2", 2)]
     )
-    lots = prepare_lots(stock, lot_order=[-F.col("stock")])
-    allocation = allocate(demand.withColumnRenamed("qty", "wanted"), lots, [F.col("order_id") != "O2"], need="wanted")
+    allocation = allocate_stock(
+        demand.withColumnRenamed("qty", "wanted"),
+        stock.withColumnsRenamed({"stock": "held", "scancode": "barcode"}),
+        demand_order=[F.col("order_id") != "O2"],
+        lot_order=[-F.col("held")],
+        need="wanted",
+        available="held",
+        scancode="barcode",
+    )
     expected = [("R", "O2", 2, False, 2), ("R", "O1", 1, False, 1), ("R", "O1", 1, True, -1)]
     assert_same_rows(allocation.lines.select(*LINE), expected)

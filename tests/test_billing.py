@@ -141,9 +141,9 @@ def test_backfill_resumes_after_its_last_finished_day(spark, awkward_dir, tmp_pa
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Version, "write", fail_in_second_step)
-        backfill(Billing(Inputs(spark, awkward_dir)), output, days_per_step=6)
+        backfill(Billing(Inputs(spark, awkward_dir)), output, rows_per_step=30)
     assert output.read_appended("lines").count() > 0
-    billing.daily_billing_backfill(spark, awkward_dir, output.root, as_of=date(2025, 5, 10))
+    billing.daily_billing_backfill(spark, awkward_dir, output.root, until=date(2025, 5, 10))
     for _ in range(2):
         result = billing.daily_billing_backfill(spark, awkward_dir, output.root)
         assert_same_rows(result, defined_rows("daily_billing_backfill", awkward_dir))
