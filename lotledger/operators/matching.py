@@ -4,6 +4,9 @@ Lay a group's claims end to end on a number line, and its supplies on another. A
 a supply exactly where their intervals overlap, and every overlap begins where a claim or a supply
 begins. So it is enough to sort all beginnings together and to look, at each, at the claim and the
 supply that began last. The work grows with the number of claims plus the number of supplies.
+
+A hot group is served in two steps. Its claims are cut into slices, and each slice is served as one big claim.
+Every slice then shares out the portions it got, independently of the others.
 """
 
 from __future__ import annotations
@@ -11,12 +14,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.numbers import WIDE_INTEGER
 from lotledger.operators.relational import other_columns, union_all
-from lotledger.operators.running import Groups, Running, Scan
+from lotledger.operators.running import Groups, Running, Scan, with_slice
+from lotledger.storage.scratch import materialize
 
 # A supply that doesn't run out: ten million times the largest claim, yet a trillion of them can be summed.
 UNLIMITED = Decimal(10**26)
@@ -26,13 +30,38 @@ def match_in_order(claims: DataFrame, supplies: DataFrame, groups: Groups) -> Da
     """Serve each group's claims in turn from its supplies in turn.
 
     Both inputs have the groups' keys, a sortable ``turn`` that is unique within a group, and ``units``:
-    positive for claims and not negative for supplies.
+    positive for claims and not negative for supplies. The rows of large groups are read more than once.
 
     Returns the keys, the other input columns as the structs ``claim`` and ``supply``, ``units`` and
     ``unmet``. There is one row for each supply that a claim reaches, with the units it takes there
     (0 if the supply had none to begin with). What a claim can't get is one more row, with ``unmet``
     true and the group's last supply, which is null if the group has none.
     """
+    (claims, hot_claims), (supplies, hot_supplies) = groups.split(claims), groups.split(supplies)
+    matches = _match(claims, supplies, Groups(groups.keys))
+    if hot_claims is not None:
+        matches = matches.unionByName(_match_by_slices(hot_claims, hot_supplies, groups.keys))
+    return matches.withColumn("units", F.col("units").cast("bigint"))
+
+
+def _match_by_slices(claims: DataFrame, supplies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Slicing bounds the claims of a group. Its supplies can be many too, so both steps measure those."""
+    claims = with_slice(claims, [*keys, "turn"], "slice")
+    slices = claims.groupBy(*keys, F.col("slice").alias("turn")).agg(F.sum(_wide("units")).alias("units"))
+    portions = _match(materialize(slices, "slices"), supplies, Groups.measure(supplies, keys)).select(
+        *keys,
+        F.col("claim.turn").alias("slice"),
+        F.struct("unmet", "supply.turn").alias("turn"),
+        "units",
+        "supply",
+        "unmet",
+    )
+    portions = materialize(portions, "portions")
+    shared_out = _match(claims, portions, Groups.measure(portions, ["slice", *keys]))
+    return shared_out.select(*keys, "claim", "supply.supply", "units", "supply.unmet")
+
+
+def _match(claims: DataFrame, supplies: DataFrame, groups: Groups) -> DataFrame:
     keys = groups.keys
     entries = union_all(
         [
@@ -49,7 +78,7 @@ def _lay_out(entries: DataFrame, keys: Sequence[str], scan: Scan) -> DataFrame:
     ends = Running(
         keys,
         order=[is_claim, "supply.turn", "claim.turn"],
-        sums={"claimed": F.col("claim.units").cast(WIDE_INTEGER), "supplied": F.col("supply.units").cast(WIDE_INTEGER)},
+        sums={"claimed": _wide("claim.units"), "supplied": _wide("supply.units")},
         latest={"last_supply": F.col("supply")},
     )
     end, excess = F.coalesce("claimed", "supplied"), F.col("claimed") - F.coalesce("supplied", F.lit(0))
@@ -59,7 +88,7 @@ def _lay_out(entries: DataFrame, keys: Sequence[str], scan: Scan) -> DataFrame:
         "supply",
         (end - F.coalesce("claim.units", "supply.units")).alias("start"),
         end.alias("end"),
-        F.when(excess > 0, F.least("claim.units", excess).cast("bigint")).alias("shortfall"),
+        F.when(excess > 0, F.least("claim.units", excess)).alias("shortfall"),
         F.when(excess > 0, F.col("last_supply")).alias("last_supply"),
     )
 
@@ -79,7 +108,7 @@ def _overlaps(intervals: DataFrame, keys: Sequence[str], scan: Scan) -> DataFram
     )
     start, unmet = F.col("start"), F.col("unmet")
     reaches_supply = (F.col("claim_end") > start) & (is_supply | (F.col("supply_end") > start))
-    overlap = (F.least("claim_end", "supply_end") - start).try_cast("bigint")
+    overlap = F.least("claim_end", "supply_end") - start
     return (
         scan(intervals, begun)
         .withColumn("unmet", F.explode(F.lit([False, True])))
@@ -92,3 +121,7 @@ def _overlaps(intervals: DataFrame, keys: Sequence[str], scan: Scan) -> DataFram
             "unmet",
         )
     )
+
+
+def _wide(units: str) -> Column:
+    return F.col(units).cast(WIDE_INTEGER)

@@ -124,7 +124,7 @@ def sliced_scan(rows: DataFrame, running: Running) -> DataFrame:
     """Scan groups of any size, with one shuffle of the rows."""
     keys, turn = running.keys, sort_key(running.order)
     rows = materialize(rows, "hot-groups")
-    sliced = _with_slice(rows, sort_key([*keys, *running.order])).withColumns(running.inputs)
+    sliced = with_slice(rows, [*keys, *running.order], "_slice").withColumns(running.inputs)
 
     slice_totals = sliced.groupBy("_slice", *keys).agg(
         *[F.sum(name).alias(name) for name in running.sums],
@@ -138,12 +138,13 @@ def sliced_scan(rows: DataFrame, running: Running) -> DataFrame:
     return pages.withColumns(running.over(window)).where("_real").drop("_slice", "_real")
 
 
-def _with_slice(rows: DataFrame, position: Column) -> DataFrame:
-    """Add ``_slice``: how many of some sampled cut points lie at or before the row's position.
+def with_slice(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Cut rows into slices that are consecutive in ``order``, without sorting them, and add the slice's number.
 
-    The cut points are stored, so a row lands in the same slice whenever a task is run again.
+    That is how many of some sampled cut points lie at or before the row. The cut points are stored, so a row
+    lands in the same slice whenever a task is run again. ``rows`` is read more than once.
     """
-    row_count = max(rows.count(), 1)
+    position, row_count = sort_key(order), max(rows.count(), 1)
     slices = min(MAX_SLICES, 1 + _SLICES_PER_LIMIT * row_count // hot_group_rows(rows.sparkSession))
     sample = rows.select(position.alias("cut")).sample(min(1.0, slices / row_count), seed=0)
     # The sorted cut points form a binary search tree. A level of it holds every other multiple of its stride.
@@ -157,8 +158,8 @@ def _with_slice(rows: DataFrame, position: Column) -> DataFrame:
     )
     tree = materialize(tree, "cut-points")
 
-    rows, node = rows.withColumn("_slice", F.lit(0)), F.col("_slice")
+    rows, node = rows.withColumns({name: F.lit(0), "_position": position}), F.col(name)
     for bit in reversed(range(tree.count())):
         level = tree.where(stride == 1 << bit).select("cuts").scalar()
-        rows = rows.withColumn("_slice", 2 * node + F.when(F.get(level, node) <= position, 1).otherwise(0))
-    return rows
+        rows = rows.withColumn(name, 2 * node + F.when(F.get(level, node) <= F.col("_position"), 1).otherwise(0))
+    return rows.drop("_position")
