@@ -29,11 +29,10 @@ def bill_folder(
     output_dir: str,
     rules: BillingRules = DEFAULT_RULES,
     stock_from_database: bool = False,
-    split_files: bool = False,
 ) -> None:
     """Bill one folder of raw files, of any size, and export the report as CSV."""
     stock = StockDatabase.from_session(spark, rules.stock_tables).read(spark) if stock_from_database else None
-    inputs, rejected = folders.read_data_folder(spark, folder, rules, stock, multi_line=not split_files)
+    inputs, rejected = folders.read_data_folder(spark, folder, rules, stock)
     with Store(spark, output_dir).publish() as version:
         report.export_report(Billing(inputs, rules), version)
         version.write("quarantine", rejected)
@@ -72,7 +71,6 @@ _OPTIONS = {
     "as_of": {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "until": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the last day to bill"},
     "stock_from_database": {"action": "store_true", "help": f"read stock from the database at {URL_SETTING}"},
-    "split_files": {"action": "store_true", "help": "read each report in parallel; fields must hold no line breaks"},
 }
 
 

@@ -33,6 +33,12 @@ def split_records(content: Column, separator: str) -> Column:
     return F.array_remove(F.regexp_extract_all(content, F.lit(pattern), 1), "")
 
 
+def ends_inside_quotes(line: Column, separator: str) -> Column:
+    """Whether a line that starts a record leaves a quoted field open, so that the record goes on."""
+    closed_field = f'(?:"{_QUOTED_TEXT}"|(?!"))[^{separator}]*+'
+    return line.contains('"') & line.rlike(rf'\A(?:{closed_field}[{separator}])*+"{_QUOTED_TEXT}\z')
+
+
 def split_fields(record: Column, separator: str) -> Column:
     """A record's fields, still with their quotes."""
     pattern = f"({_field(separator)})[{separator}]"

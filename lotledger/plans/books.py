@@ -1,7 +1,8 @@
 """Carry stock and billing history from one run to the next.
 
-The books start as a copy of the input tables. Each run is posted under an id, together with its
-report and in one step, so a run that is repeated or restarted takes effect exactly once.
+Lots and history rows enter the books when they first appear in the input tables. From then on the books
+decide what a lot holds. Each run is posted under an id, together with its report and in one step, so a run
+that is repeated or restarted takes effect exactly once.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.concurrency import concurrently
-from lotledger.operators.relational import lookup
+from lotledger.operators.relational import lookup, union_all
 from lotledger.operators.shipments import ITEM, PARCEL
 from lotledger.plans.billing import Billing
 from lotledger.plans.report import write_report
@@ -32,28 +33,23 @@ def booked_stock(books: Store) -> DataFrame:
 
 
 def booked_history(books: Store) -> DataFrame:
-    """Each billed parcel once, with the ``run_id`` that billed it; null for the opening history."""
+    """Each billed parcel once, with the ``run_id`` that billed it; null if it came from the input history."""
     return books.read_appended("billed")
 
 
 def post_stock(run: Billing, version: Version) -> None:
-    """Set every lot that the run drew on to what is left of its balance."""
+    """Enter the new lots, and set every lot that the run drew on to what is left of its balance."""
     stock = run.inputs.stock
-    is_opening = version.number == 0
-    if is_opening:
-        stock = stock.withColumns({"opening": F.col("stock"), "drawn_to_date": F.lit(0).cast("bigint")})
-    lots = run.allocation.closing_stock(stock).where(F.lit(is_opening) | (F.col("drawn") > 0))
+    lots = run.allocation.closing_stock(stock).where(F.col("is_new") | (F.col("drawn") > 0))
     posted = lots.withColumns({"stock": F.col("closing"), "drawn_to_date": F.col("drawn_to_date") + F.col("drawn")})
-    version.upsert("stock", posted.select(*stock.columns), _LOT)
+    version.upsert("stock", posted.select(*stock.columns).drop("is_new"), _LOT)
 
 
 def post_history(run: Billing, version: Version) -> None:
-    """Add the parcels of every item that got a billable line. Being unbilled, none is in the history yet."""
+    """Enter the new history rows, and the parcels of every item that got a billable line."""
     parcels = lookup(run.unbilled, run.billable.select(*ITEM).distinct(), ITEM, "left_semi")
     added = parcels.select(*PARCEL, F.lit(version.label).alias("run_id"))
-    if version.number == 0:
-        added = added.unionByName(run.inputs.billed.select(*PARCEL), allowMissingColumns=True)
-    version.write("billed", added.distinct())
+    version.write("billed", union_all([added, run.inputs.billed.where("is_new").select(*PARCEL)]).distinct())
 
 
 def post_run(
@@ -69,13 +65,26 @@ def post_run(
     """
     if posted := books.find(run_id):
         return posted
-    if books.versions():
-        readers = {"stock": booked_stock, "billed": booked_history}
-        latest = books.latest()
-        inputs = inputs.replacing(**{table: read(books) for table, read in readers.items() if latest.has(table)})
-    run = Billing(inputs, rules)
+    run = Billing(_as_booked(inputs, books), rules)
     if len(postings) > 1:
         run = run.stored()
     with books.publish(run_id) as version:
         concurrently(inputs.spark, *[partial(posting, run, version) for posting in postings])
     return version
+
+
+def _as_booked(inputs: Inputs, books: Store) -> Inputs:
+    """The inputs with the books' stock and history, plus the rows that the books lack, marked ``is_new``."""
+    opening = {"opening": F.col("stock"), "drawn_to_date": F.lit(0).cast("bigint")}
+    stock = inputs.stock.withColumns(opening).withColumn("is_new", F.lit(True))
+    billed = inputs.billed.withColumn("is_new", F.lit(True))
+    if books.versions():
+        if books.latest().has("stock"):
+            stock = _completed(booked_stock(books), stock, _LOT)
+        if books.latest().has("billed"):
+            billed = _completed(booked_history(books), billed, PARCEL)
+    return inputs.replacing(stock=stock, billed=billed)
+
+
+def _completed(booked: DataFrame, given: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return union_all([booked, lookup(given, booked.select(*keys), keys, "left_anti")])

@@ -100,11 +100,7 @@ def bill_folders(files: Inputs, store: Store, rules: BillingRules = DEFAULT_RULE
 
 
 def read_data_folder(
-    spark: SparkSession,
-    folder: str,
-    rules: BillingRules = DEFAULT_RULES,
-    stock: DataFrame | None = None,
-    multi_line: bool = True,
+    spark: SparkSession, folder: str, rules: BillingRules = DEFAULT_RULES, stock: DataFrame | None = None
 ) -> tuple[Inputs, DataFrame]:
     """The inputs in one folder on a file system, and its rejected rows. An unusable file is an error.
 
@@ -121,9 +117,7 @@ def read_data_folder(
             raise SchemaError(f"{folder}/{layout.file_pattern} {problems[layout.table]}")
 
     def read(layout: Layout) -> DataFrame:
-        if layout.separator:
-            return scan_matching(spark, folder, layout, multi_line=multi_line)
-        return inbox.records(layout)
+        return scan_matching(spark, folder, layout) if layout.separator else inbox.records(layout)
 
     records = concurrently(spark, *[partial(read, layout) for layout in layouts])
     tables = {"stock": stock} | {layout.table: _as_input(rows, layout, rules) for layout, rows in zip(layouts, records)}

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH screened AS (
          SELECT *, CASE WHEN product_rows > 1 OR price_rows > 1 THEN 'duplicate_match'
                         WHEN qty <= 0 THEN 'no_quantity'
                         WHEN region IS NULL THEN 'unrouted'
@@ -6,7 +6,7 @@ WITH judged AS (
          FROM ${match_counts}
      ),
      queue AS MATERIALIZED (
-         SELECT *, row_number() OVER (ORDER BY order_id, sku) AS turn FROM judged WHERE doubt IS NULL
+         SELECT *, row_number() OVER (ORDER BY order_id, sku) AS turn FROM screened WHERE doubt IS NULL
      ),
      shelf AS (SELECT * REPLACE (coalesce(stock, 0) AS stock), seq AS place FROM stock),
      allocation AS (
@@ -17,4 +17,4 @@ SELECT order_id, sku, qty, lot_seq, shortage, allocated, net_amt, discount,
        if(billable, 'billable', 'rejected') AS status
 FROM ${line_prices}
 UNION ALL
-SELECT order_id, sku, qty, NULL, false, NULL, net_amt, NULL, doubt FROM judged WHERE doubt IS NOT NULL
+SELECT order_id, sku, qty, NULL, false, NULL, net_amt, NULL, doubt FROM screened WHERE doubt IS NOT NULL

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lotledger.functions.delimited import ends_inside_quotes
 from lotledger.operators.relational import lookup
 from lotledger.sources.layouts import Layout
 from lotledger.sources.tables import SchemaError
@@ -64,14 +65,15 @@ def number_in_file_order(scan: DataFrame, name: str, per: Sequence[str] = ()) ->
     return lookup(placed, shifts, block).select(*scan.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
-def scan_reports(spark: SparkSession, paths: Sequence[str], layout: Layout, multi_line: bool = True) -> DataFrame:
+def scan_reports(spark: SparkSession, paths: Sequence[str], layout: Layout) -> DataFrame:
     """Read comma- or tab-separated reports with the same header. ``row_no`` numbers the records of all of them.
 
-    Quoted line breaks force Spark to read each file in one task. Pass ``multi_line=False`` for very large
-    files that are known to have none, and each is split over many.
+    Files are split over many tasks, unless a first pass finds a quoted line break. Spark then has to read each
+    file in one task, and where a quoted field holds the file's own line ending, it returns that as LF.
     """
     literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
-    options = {"sep": layout.separator, "escape": '"', "multiLine": multi_line}
+    continued = spark.read.text(literal_paths).where(ends_inside_quotes(F.col("value"), layout.separator))
+    options = {"sep": layout.separator, "escape": '"', "multiLine": not continued.isEmpty()}
     header = list(spark.read.options(**options).csv(literal_paths[0]).first() or ())
     missing = [name for name in layout.headers if name not in header]
     if missing:
@@ -85,9 +87,7 @@ def scan_reports(spark: SparkSession, paths: Sequence[str], layout: Layout, mult
     return layout.parse_numbers(number_in_file_order(records, "row_no"))
 
 
-def scan_matching(
-    spark: SparkSession, folder: str, layout: Layout, first_only: bool = True, multi_line: bool = True
-) -> DataFrame:
+def scan_matching(spark: SparkSession, folder: str, layout: Layout, first_only: bool = True) -> DataFrame:
     """Read the report in a folder whose name matches the layout: the first by name, or all of them.
 
     If there is none, an optional report is an empty table and a warning, and any other is an error.
@@ -95,7 +95,7 @@ def scan_matching(
     names = [name for name in list_names(spark, folder) if re.fullmatch(layout.name_regex, name)]
     if names:
         paths = [f"{folder}/{name}" for name in (names[:1] if first_only else names)]
-        return scan_reports(spark, paths, layout, multi_line)
+        return scan_reports(spark, paths, layout)
     if not layout.optional:
         raise FileNotFoundError(f"{folder} has no {layout.file_pattern}")
     log.warning("%s has no %s", folder, layout.file_pattern)

@@ -64,7 +64,14 @@ class StockDatabase:
         commits each schema change at once, as MySQL does, swaps the tables one after another instead.
         """
         storable = stock.withColumn("mrp", finite_or_null(F.col("mrp")))
-        concurrently(stock.sparkSession, *[partial(self._load, storable, region) for region in self.tables])
+        loads = [
+            partial(self._write, storable.where(F.col("region") == region), f"{table}_incoming", "overwrite")
+            for region, table in self.tables.items()
+        ]
+        concurrently(stock.sparkSession, *loads)
+        for table in self.tables.values():
+            # On a first load, this creates a table to swap out.
+            self._write(storable.limit(0), table, "ignore")
         self._swap_in(stock.sparkSession)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -73,13 +80,9 @@ class StockDatabase:
         # A task that is run again after its executor was lost may have inserted its rows twice.
         return union_all(regions).select(*_STOCK_TYPES).distinct()
 
-    def _load(self, stock: DataFrame, region: str) -> None:
-        rows = stock.where(F.col("region") == region).select(*_STORED_TYPES)
+    def _write(self, stock: DataFrame, table: str, mode: str) -> None:
         options = {"batchsize": 10_000, "numPartitions": self.connections, **self.options}
-        table = self.tables[region]
-        # Create the table if this is the first load, so that there is always one to swap out.
-        rows.limit(0).write.format("jdbc").options(**options, dbtable=table).mode("ignore").save()
-        rows.write.format("jdbc").options(**options, dbtable=f"{table}_incoming").mode("overwrite").save()
+        stock.select(*_STORED_TYPES).write.format("jdbc").options(**options, dbtable=table).mode(mode).save()
 
     def _swap_in(self, spark: SparkSession) -> None:
         properties = spark._jvm.java.util.Properties()

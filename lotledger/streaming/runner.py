@@ -59,7 +59,7 @@ class Sink:
         Spark replays the last batch after a stop. If that batch was already published, it isn't again.
         """
 
-        def publish(batch: DataFrame, batch_id: int) -> None:
+        def publish(batch: DataFrame, batch_id: int | str) -> None:
             label = f"batch-{batch_id}"
             if self.store.find(label):
                 # Stateful operators only commit their state for a batch that is read to its end.
@@ -75,6 +75,9 @@ class Sink:
             query.awaitTermination()
         finally:
             query.stop()
+        if not self.store.versions():
+            # No file has arrived yet. The job's tables exist all the same.
+            publish(self.store.spark.createDataFrame([], stream.schema), "none")
 
     def stage(self, batch: DataFrame) -> DataFrame:
         """A micro-batch as a stored table, which can be read repeatedly and joined with adaptive execution."""

@@ -131,6 +131,18 @@ def test_books_carry_stock_and_history_and_post_each_run_once(spark, example_dir
     assert state() == (stock | {"L5": (20, 20, 0)}, 8)
 
 
+def test_new_lots_and_history_rows_enter_the_books(spark, tmp_path):
+    output, lots, history = Store(spark, tmp_path / "books"), example.TABLES["stock"], example.TABLES["billed"]
+    quiet_day = write_tables(tmp_path / "quiet", stock=lots[:2], billed=history[1:])
+    billing.daily_close(spark, quiet_day, output.root, run_id="monday")
+    busy_day = write_tables(tmp_path / "busy", **example.TABLES)
+    report = billing.daily_close(spark, busy_day, output.root, run_id="tuesday")
+    assert_same_rows(report, defined_rows("billing_run", busy_day))
+    for name in ("closing_stock_merge", "billed_history_merge"):
+        posted = getattr(billing, name)(spark, busy_day, output.root, run_id="tuesday")
+        assert_same_rows(posted, defined_rows(name, busy_day))
+
+
 def test_backfill_resumes_after_its_last_finished_day(spark, awkward_dir, tmp_path, monkeypatch):
     output, write = Store(spark, tmp_path), Version.write
 

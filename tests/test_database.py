@@ -44,6 +44,13 @@ def test_a_failed_load_leaves_the_old_stock(spark, database, stock):
     assert_same_rows(database.read(spark), LOTS)
 
 
+def test_a_failed_first_load_leaves_no_empty_stock(spark, database, stock):
+    with pytest.raises(Exception, match="stopped for the test"):
+        database.replace(stock.withColumn("stock", F.raise_error("stopped for the test").cast("bigint")))
+    with pytest.raises(Exception, match="does not exist|FAILED_JDBC"):
+        database.read(spark)
+
+
 def test_rows_inserted_twice_by_a_repeated_task_count_once(spark, database, stock):
     database.replace(stock.union(stock))
     assert_same_rows(database.read(spark), LOTS)

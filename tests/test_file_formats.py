@@ -6,13 +6,14 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from lotledger.functions.delimited import field_value, split_fields, split_records
+from lotledger.functions.delimited import ends_inside_quotes, field_value, split_fields, split_records
 from lotledger.sources.csv_files import read_lossless_csv, scan_matching, scan_reports, write_lossless_csv
 from lotledger.sources.inbox import CHUNK_RECORDS, Inbox
-from lotledger.sources.layouts import SHIPMENTS, TAX_B2C
+from lotledger.sources.layouts import ORDER_LINES, SHIPMENTS, TAX_B2C
 from lotledger.sources.tables import SCHEMAS, Inputs, SchemaError
 from lotledger.sources.workbooks import sheet_cells, sheet_rows
-from tests.raw_files import delimited, package, workbook
+from tests.awkward import awkward_tables
+from tests.raw_files import delimited, folder_files, package, read_records, workbook
 from tests.support import assert_same_rows, settings
 
 NOON = datetime(2025, 1, 1, 12)
@@ -53,6 +54,13 @@ def test_text_that_no_careful_writer_produces(spark):
     assert parse(spark, list(cases)) == list(cases.values())
 
 
+def test_lines_that_continue_their_record(spark):
+    cases = {'a,"b': True, '"a""': True, '12" pan,"b': True, '"a,""b",",': True}
+    cases |= {"": False, '"a","b"': False, 'a,12" pan': False, '"a,""",b': False, '"",""': False}
+    lines = spark.createDataFrame(list(cases), "string")
+    assert_same_rows(lines.select("value", ends_inside_quotes(F.col("value"), ",")), cases.items())
+
+
 def test_very_long_fields_and_records_need_no_stack(spark):
     grid = [['"x\n' * 200_000, "y"], ['"'] * 100_000]
     assert parse(spark, [delimited(grid)]) == [grid]
@@ -119,10 +127,26 @@ def test_a_report_split_over_tasks_keeps_its_order(spark, tmp_path):
     rows = [[number, "x", f"O{number}", "K", "BOM5"] for number in range(1, 20_001)]
     path.write_text("\ufeff" + delimited([["Shipped Quantity", "a.b", "Amazon Order Id", "Merchant SKU", "FC"], *rows]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 30_000}):
-        records = scan_reports(spark, [str(path)], SHIPMENTS, multi_line=False)
+        records = scan_reports(spark, [str(path)], SHIPMENTS)
     assert_same_rows(records.select("row_no", "qty"), [(row[0], row[0]) for row in rows])
 
 
+@pytest.mark.parametrize("seed", range(3))
+@pytest.mark.parametrize("line_breaks", [True, False])
+@pytest.mark.parametrize("layout", [SHIPMENTS, ORDER_LINES], ids=["commas", "tabs"])
+def test_dirty_reports_on_a_file_system(spark, tmp_path, layout, line_breaks, seed):
+    content = folder_files(awkward_tables(seed), random.Random(seed), dirt=0.1)[layout.file_pattern]
+    if not line_breaks:
+        content = content.replace("two\nlines", "one line").replace("cr\r\nlf", "no ending")
+    (tmp_path / layout.file_pattern).write_bytes(content.encode())
+    records = scan_matching(spark, str(tmp_path), layout).select("row_no", *layout.columns, "rejected")
+    if content.split("\n")[0].endswith("\r"):
+        # Spark's reader turns the file's line ending into LF, inside quoted fields too.
+        content = content.replace("\r\n", "\n")
+    names = ["seq", *layout.columns, "rejected"]
+    assert_same_rows(records, [[record[name] for name in names] for record in read_records(content, layout)])
+
+
 def test_matching_reports_on_a_file_system(spark, tmp_path, caplog):
     def states(**options) -> list[str]:
         records = scan_matching(spark, str(tmp_path), TAX_B2C, **options)

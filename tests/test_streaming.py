@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -96,6 +98,33 @@ def test_one_run_can_take_several_batches(spark, tmp_path):
     assert_same_rows(result, defined_rows("stream_unbilled_shipments", write_tables(tmp_path / "whole", **TABLES)))
 
 
+@pytest.mark.parametrize("name", ["stream_warehouse_throughput", "stream_stock_allocation"])
+def test_a_job_can_start_before_any_file_has_arrived(spark, tmp_path, name):
+    feed, job = Feed(tmp_path / "feed", *JOBS[name]), getattr(streams, name)
+    assert job(spark, str(feed.folder), str(tmp_path / "out")).isEmpty()
+    for part in range(3):
+        feed.deliver(part)
+    result = job(spark, str(feed.folder), str(tmp_path / "out"))
+    assert_same_rows(result, defined_rows(name, write_tables(tmp_path / "whole", **TABLES)))
+
+
+def test_a_job_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
+    feed, output = Feed(tmp_path / "feed", ["shipments"], ordered=False), store.Store(spark, tmp_path / "out")
+    for part in range(3):
+        feed.deliver(part)
+    pace = Pace("100 milliseconds", files_per_batch=1)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streams.stream_warehouse_throughput, spark, str(feed.folder), output.root, pace)
+        deadline = time.monotonic() + 120
+        while len(output.versions()) < 3 and not job.done() and time.monotonic() < deadline:
+            time.sleep(0.2)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        query.stop()
+    expected = defined_rows("stream_warehouse_throughput", write_tables(tmp_path / "whole", **TABLES))
+    assert_same_rows(job.result(), expected)
+
+
 def test_order_lines_without_a_key_are_quarantined(spark, tmp_path):
     streams.stream_order_status_upsert(spark, write_tables(tmp_path / "whole", **TABLES), str(tmp_path / "out"))
     keyless = [(row["seq"],) for row in TABLES["order_lines"] if None in (row["order_id"], row["sku"])]
