@@ -1,8 +1,8 @@
 """Carry stock and billing history from one run to the next.
 
-Lots and history rows enter the books when they first appear in the input tables. From then on the books
-decide what a lot holds. Each run is posted under an id, together with its report and in one step, so a run
-that is repeated or restarted takes effect exactly once.
+Lots and history rows enter the books when they first appear in the input tables. A lot is known by its region
+and ``seq``, and from then on the books decide what it holds. Each run is posted under an id, together with its
+report and in one step, so a run that is repeated or restarted takes effect exactly once.
 """
 
 from __future__ import annotations

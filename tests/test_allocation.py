@@ -96,6 +96,18 @@ def test_cases_traced_by_hand(spark):
     assert_same_rows(lines_for(spark, demand, stock), expected)
 
 
+@pytest.mark.parametrize("orders, lots", [(30_000, 3), (3, 30_000)])
+def test_one_huge_pool_is_spread_over_tasks(spark, orders, lots):
+    units = 60_000
+    demand = [("R", f"O{order:05d}", "K", "A", units // orders) for order in range(orders)]
+    stock = [("R", seq, "A", f"L{seq}", units // lots) for seq in range(lots)]
+    with settings(spark, {HOT_GROUP_SETTING: 1_000, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        lines = lines_for(spark, demand, stock).withColumn("task", F.spark_partition_id()).collect()
+    takes = Counter((f"O{unit * orders // units:05d}", unit * lots // units) for unit in range(units))
+    assert_same_rows([line[:-1] for line in lines], [("R", *take, False, count) for take, count in takes.items()])
+    assert max(Counter(line.task for line in lines).values()) < len(lines) / 4
+
+
 def test_allocating_in_two_parts_equals_allocating_at_once(spark):
     demand_rows, stock_rows = random_regions(seed=11, regions=250)
     demand, stock = frames(spark, demand_rows, stock_rows)
