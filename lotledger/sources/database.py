@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
 from functools import partial
@@ -21,6 +21,7 @@ from lotledger.sources.tables import SCHEMAS
 SETTING_PREFIX = "spark.lotledger.jdbc."
 URL_SETTING = f"{SETTING_PREFIX}url"
 
+_LOAD_ATTEMPTS = 3
 _STOCK_TYPES = SCHEMAS["stock"].required
 _STORED_TYPES = {name: kind for name, kind in _STOCK_TYPES.items() if name != "region"}
 
@@ -59,53 +60,67 @@ class StockDatabase:
     def replace(self, stock: DataFrame) -> None:
         """Replace every region's table. Rows of other regions are not written.
 
-        The rows are loaded into side tables, which then take the place of the old ones in a single
-        transaction. A load that fails halfway therefore leaves the old stock in force. A database that
-        commits each schema change at once, as MySQL does, swaps the tables one after another instead.
+        The rows are loaded into side tables and counted. The side tables then take the place of the old ones
+        in a single step, so a load that fails halfway leaves the old stock in force.
         """
         storable = stock.withColumn("mrp", finite_or_null(F.col("mrp")))
         loads = [
-            partial(self._write, storable.where(F.col("region") == region), f"{table}_incoming", "overwrite")
+            partial(self._load, storable.where(F.col("region") == region), f"{table}_incoming")
             for region, table in self.tables.items()
         ]
         concurrently(stock.sparkSession, *loads)
         for table in self.tables.values():
             # On a first load, this creates a table to swap out.
             self._write(storable.limit(0), table, "ignore")
-        self._swap_in(stock.sparkSession)
+        with closing(self._connect(stock.sparkSession)) as connection:
+            self._swap_in(connection)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All regions as one stock table. A missing table is an error."""
         regions = concurrently(spark, *[partial(self._read_region, spark, region) for region in self.tables])
-        # A task that is run again after its executor was lost may have inserted its rows twice.
-        return union_all(regions).select(*_STOCK_TYPES).distinct()
+        return union_all(regions).select(*_STOCK_TYPES)
+
+    def _load(self, stock: DataFrame, table: str) -> None:
+        """A task that is run again after its executor was lost may insert its rows twice; the load is then repeated."""
+        expected = stock.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            self._write(stock, table, "overwrite")
+            counting = self._reader(stock.sparkSession).option("query", f"SELECT COUNT(*) AS loaded FROM {table}")
+            if (loaded := counting.load().first()[0]) == expected:
+                return
+        raise RuntimeError(f"{table} holds {loaded} rows instead of {expected}, so the old stock was left in force")
 
     def _write(self, stock: DataFrame, table: str, mode: str) -> None:
         options = {"batchsize": 10_000, "numPartitions": self.connections, **self.options}
         stock.select(*_STORED_TYPES).write.format("jdbc").options(**options, dbtable=table).mode(mode).save()
 
-    def _swap_in(self, spark: SparkSession) -> None:
+    def _connect(self, spark: SparkSession) -> JavaObject:
         properties = spark._jvm.java.util.Properties()
         properties.update({key: str(value) for key, value in self.options.items() if key != "url"})
-        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.options["url"], properties)) as connection:
-            connection.setAutoCommit(False)
-            try:
-                with closing(connection.createStatement()) as statement:
-                    for table in self.tables.values():
-                        statement.executeUpdate(f"DROP TABLE {table}")
-                        statement.executeUpdate(self._rename(f"{table}_incoming", table))
-                connection.commit()
-            except Exception:
-                connection.rollback()
-                raise
-
-    def _rename(self, old: str, new: str) -> str:
-        product, unqualified = self.options["url"].split(":")[1], new.rpartition(".")[2]
+        return spark._jvm.java.sql.DriverManager.getConnection(self.options["url"], properties)
+
+    def _swap_in(self, connection: JavaObject) -> None:
+        connection.setAutoCommit(False)
+        try:
+            with closing(connection.createStatement()) as statement:
+                for text in self._swap_statements():
+                    statement.executeUpdate(text)
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
+
+    def _swap_statements(self) -> Iterator[str]:
+        product, tables = self.options["url"].split(":")[1], self.tables.values()
         if product in ("mysql", "mariadb"):
-            return f"RENAME TABLE {old} TO {new}"
-        if product in ("derby", "db2"):
-            return f"RENAME TABLE {old} TO {unqualified}"
-        return f"ALTER TABLE {old} RENAME TO {unqualified}"
+            # These commit each schema change at once, but can rename many tables in one.
+            clean_up = "DROP TABLE IF EXISTS " + ", ".join(f"{table}_replaced" for table in tables)
+            swaps = ", ".join(f"{table} TO {table}_replaced, {table}_incoming TO {table}" for table in tables)
+            yield from (clean_up, f"RENAME TABLE {swaps}", clean_up)
+            return
+        rename = "RENAME TABLE {} TO {}" if product in ("derby", "db2") else "ALTER TABLE {} RENAME TO {}"
+        for table in tables:
+            yield from (f"DROP TABLE {table}", rename.format(f"{table}_incoming", table.rpartition(".")[2]))
 
     def _read_region(self, spark: SparkSession, region: str) -> DataFrame:
         table, seq = self.tables[region], self._dialect(spark).quoteIdentifier("seq")

@@ -1,6 +1,8 @@
 """The stock tables in an in-memory database inside the test's own process."""
 
+from collections import Counter
 from dataclasses import replace
+from unittest.mock import Mock
 from uuid import uuid4
 
 import pytest
@@ -51,11 +53,34 @@ def test_a_failed_first_load_leaves_no_empty_stock(spark, database, stock):
         database.read(spark)
 
 
-def test_rows_inserted_twice_by_a_repeated_task_count_once(spark, database, stock):
-    database.replace(stock.union(stock))
+def test_rows_inserted_twice_by_a_repeated_task_never_reach_the_stock_tables(spark, database, stock, monkeypatch):
+    write, mishaps = StockDatabase._write, Counter()
+
+    def write_twice(self, rows, table, mode):
+        write(self, rows, table, mode)
+        if mishaps[table] > 0:
+            mishaps[table] -= 1
+            write(self, rows, table, "append")
+
+    monkeypatch.setattr(StockDatabase, "_write", write_twice)
+    mishaps[f"{database.tables['HARYANA']}_incoming"] = 1
+    database.replace(stock)
+    mishaps[f"{database.tables['HARYANA']}_incoming"] = 99
+    with pytest.raises(RuntimeError, match="2 rows instead of 1"):
+        database.replace(stock.where("seq = 3"))
     assert_same_rows(database.read(spark), LOTS)
 
 
+def test_mysql_swaps_all_tables_in_one_statement():
+    connection = Mock()
+    StockDatabase({"url": "jdbc:mysql://host/db"}, {"A": "a", "B": "db.b"})._swap_in(connection)
+    assert [call.args[0] for call in connection.createStatement().executeUpdate.call_args_list] == [
+        "DROP TABLE IF EXISTS a_replaced, db.b_replaced",
+        "RENAME TABLE a TO a_replaced, a_incoming TO a, db.b TO db.b_replaced, db.b_incoming TO db.b",
+        "DROP TABLE IF EXISTS a_replaced, db.b_replaced",
+    ]
+
+
 def test_a_missing_table_or_database_is_an_error(spark, database):
     with pytest.raises(Exception, match="does not exist|FAILED_JDBC"):
         database.read(spark)
