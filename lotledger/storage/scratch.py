@@ -44,15 +44,24 @@ def _application_folder(spark: SparkSession) -> TemporaryFolder:
 
 
 @contextmanager
-def scratch_step(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made inside the block at its end, so that long-running jobs don't pile them up."""
+def scratch_folder(spark: SparkSession) -> Iterator[TemporaryFolder]:
+    """Put the scratch tables made inside the block into a folder of their own, which the caller can remove later."""
     folder = TemporaryFolder(spark, shared_folder(spark))
     token = _step_folder.set(folder)
     try:
-        yield
+        yield folder
     finally:
         _step_folder.reset(token)
-        folder.remove()
+
+
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block at its end, so that long-running jobs don't pile them up."""
+    with scratch_folder(spark) as folder:
+        try:
+            yield
+        finally:
+            folder.remove()
 
 
 def materialize(

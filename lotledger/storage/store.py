@@ -2,33 +2,37 @@
 
 A job writes its tables into folders that no reader knows yet, then creates one empty marker file::
 
-    <root>/<table>/version=<id>/...
-    <root>/_published/<id>
+    <root>/_versions/<id>/<table>/...
+    <root>/_published/<number>/<id>
 
-Readers go by the markers, so a job that stops halfway leaves the earlier result in force. Nothing
-is overwritten or deleted, and no atomic rename is needed. Only one job may write to a store at a time.
+Readers go by the markers, so a job that stops halfway leaves the earlier result in force, and no table's
+folder ever holds two runs. Nothing is overwritten or deleted, and no atomic rename is needed. Only one job
+may write to a store at a time.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotledger.concurrency import concurrently
 from lotledger.operators.relational import keep_last
 from lotledger.storage import files
+from lotledger.storage.buckets import BUCKET, clustered
 from lotledger.storage.scratch import scratch_path
 
-# An upserted table is written in full in every so many versions, and only its changes in between.
-SNAPSHOT_INTERVAL = 16
+# A version holds only the changes to an upserted table. Every 16th merges the changes of the last 16 versions,
+# every 256th those of the last 256, and so on, so readers open few folders and no batch rewrites the table.
+MERGE_INTERVAL = 16
 
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
 
@@ -53,19 +57,19 @@ class Version:
         return self.id.split(".")[1]
 
     def path(self, table: str) -> str:
-        return f"{self.store.root}/{table}/version={self.id}"
+        return f"{self.store.root}/_versions/{self.id}/{table}"
 
     def has(self, table: str) -> bool:
         return files.exists(self.store.spark, self.path(table))
 
     def table_paths(self) -> list[str]:
-        return [self.path(table) for table in files.list_names(self.store.spark, self.store.root) if self.has(table)]
+        return [self.path(table) for table in files.list_names(self.store.spark, self.path(""))]
 
     def schema(self, table: str) -> StructType:
         return StructType.fromJson(json.loads(files.read_text(self.store.spark, f"{self.path(table)}/_schema.json")))
 
     def read(self, table: str) -> DataFrame:
-        return _read_versions([self], table).drop("version")
+        return _read_versions([self], table)
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         rows.write.parquet(self.path(table), partitionBy=list(partition_by))
@@ -75,11 +79,12 @@ class Version:
         concurrently(self.store.spark, *[lambda name=name: self.write(name, tables[name]) for name in tables])
 
     def upsert(self, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace one row per key. Read the table with :meth:`Store.read_upserted`."""
-        if self.number and self.number % SNAPSHOT_INTERVAL == 0:
-            earlier = self.store.read_upserted(table, keys).withColumn("_new", F.lit(False))
-            changes = keep_last(earlier.unionByName(changes.withColumn("_new", F.lit(True))), keys, ["_new"])
-        self.write(table, changes.drop("_new"))
+        """Insert or replace one row per key, clustered by the first key. Read with :meth:`Store.read_upserted`."""
+        if merged := _covering(self.number - 1, after=self.number - _span(self.number)):
+            earlier = self.store._read_changes(merged, table).withColumn("_new", F.lit(False))
+            changes = changes.withColumns({"_file": F.lit(""), "_new": F.lit(True)})
+            changes = keep_last(earlier.unionByName(changes), keys, ["_new", "_file"])
+        self.write(table, clustered(changes.drop("_new", "_file"), keys[0]))
 
 
 class Store:
@@ -91,26 +96,37 @@ class Store:
 
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
-        return [Version(self, name) for name in files.list_names(self.spark, f"{self.root}/_published")]
+        return [self._version(number) for number in range(self.count())]
+
+    def count(self) -> int:
+        """How many versions are published. Their numbers have no gaps, so a few probes tell."""
+        beyond = 1
+        while self._version(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda number: not self._version(number))
 
     def find(self, label: str) -> Version | None:
-        """The published version with this label, if there is one."""
-        return next((version for version in self.versions() if version.label == label), None)
+        """The last published version with this label, if there is one."""
+        _check_label(label)
+        names = files.list_names(self.spark, f"{self.root}/_versions", f"*.{label}.*")
+        attempts = [Version(self, name) for name in names]
+        return next((attempt for attempt in reversed(attempts) if self._version(attempt.number) == attempt), None)
 
     @contextmanager
     def publish(self, label: str = "run") -> Iterator[Version]:
         """Yield the next version to write to. It becomes visible if the block ends without an error."""
-        if not _LABEL.fullmatch(label):
-            raise ValueError(f"a label may hold letters, digits, '_' and '-', got {label!r}")
-        number = self._next_number()
+        _check_label(label)
+        number = self.count()
         version = Version(self, f"{number:010d}.{label}.{uuid4().hex[:12]}")
         yield version
-        if self._next_number() != number:
+        if self._version(number):
             raise RuntimeError(f"another job published to {self.root} in the meantime")
-        files.write_text(self.spark, f"{self.root}/_published/{version.id}", "")
+        files.write_text(self.spark, f"{self.root}/_published/{number:010d}/{version.id}", "")
 
     def latest(self) -> Version:
-        return self._published()[-1]
+        if not (count := self.count()):
+            raise NothingPublished(self.root)
+        return self._version(count - 1)
 
     def read(self, table: str) -> DataFrame:
         """A table that each version replaces."""
@@ -118,28 +134,42 @@ class Store:
 
     def read_appended(self, table: str) -> DataFrame:
         """A table that each version adds rows to."""
-        return _read_versions(self._published(), table).drop("version")
-
-    def read_upserted(self, table: str, keys: Sequence[str]) -> DataFrame:
-        """A table that each version upserts into: its last full copy, with the changes since then."""
-        versions = self._published()
-        recent = versions[-1 - versions[-1].number % SNAPSHOT_INTERVAL :]
-        rows = _read_versions(recent, table)
-        return (keep_last(rows, keys, ["version"]) if len(recent) > 1 else rows).drop("version")
-
-    def _published(self) -> list[Version]:
-        versions = self.versions()
-        if not versions:
-            raise NothingPublished(self.root)
-        return versions
+        return _read_versions(self.versions() or [self.latest()], table)
+
+    def read_upserted(self, table: str, keys: Sequence[str], buckets: Column | None = None) -> DataFrame:
+        """A table that each version upserts into, or the ``buckets`` of it that ``touched_by`` selects."""
+        numbers = [0, *_covering(self.latest().number, after=0)]
+        rows = self._read_changes(numbers, table, buckets)
+        return (keep_last(rows, keys, ["_file"]) if len(numbers) > 1 else rows).drop("_file")
+
+    def _read_changes(self, numbers: Sequence[int], table: str, buckets: Column | None = None) -> DataFrame:
+        """What these versions upserted, with the ``_file`` of each row, which sorts by version."""
+        rows = _read_versions([self._version(number) for number in numbers], table)
+        rows = rows if buckets is None else rows.where(buckets)
+        return rows.withColumn("_file", F.col("_metadata.file_path")).drop(BUCKET)
+
+    def _version(self, number: int) -> Version | None:
+        markers = files.list_names(self.spark, f"{self.root}/_published/{number:010d}")
+        return Version(self, markers[0]) if markers else None
+
+
+def _check_label(label: str) -> None:
+    if not _LABEL.fullmatch(label):
+        raise ValueError(f"a label may hold letters, digits, '_' and '-', got {label!r}")
+
+
+def _span(number: int) -> int:
+    """How many versions' changes this version holds."""
+    return MERGE_INTERVAL * _span(number // MERGE_INTERVAL) if number and number % MERGE_INTERVAL == 0 else 1
+
 
-    def _next_number(self) -> int:
-        versions = self.versions()
-        return versions[-1].number + 1 if versions else 0
+def _covering(last: int, after: int) -> list[int]:
+    """The fewest versions that hold all changes after one version, up to another."""
+    return [*_covering(last - _span(last), after), last] if last > after else []
 
 
 def _read_versions(versions: Sequence[Version], table: str) -> DataFrame:
-    store = versions[-1].store
-    schema = versions[-1].schema(table).add("version", "string")
-    reader = store.spark.read.schema(schema).option("basePath", f"{store.root}/{table}")
+    schema = versions[-1].schema(table)
+    # Each version is a root of its own, which Spark would otherwise refuse for a partitioned table.
+    reader = versions[-1].store.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
     return reader.parquet(*[version.path(table) for version in versions]).select(*schema.names)

@@ -1,9 +1,12 @@
+from contextlib import suppress
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotledger.concurrency import concurrently
+from lotledger.storage import files
 from lotledger.storage import store as store_module
 from lotledger.storage.scratch import materialize, scratch_path, scratch_step, shared_folder
 from lotledger.storage.store import NothingPublished, Store
@@ -25,10 +28,10 @@ def test_an_unfinished_version_is_never_seen(spark, tmp_path):
     assert_same_rows(store.read_appended("numbers"), [(0,), (1,), (0,)])
 
 
-def test_upserts_hold_across_full_copies(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "SNAPSHOT_INTERVAL", 3)
+def test_upserts_hold_across_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_INTERVAL", 2)
     store, expected = Store(spark, tmp_path), {}
-    for number in range(8):
+    for number in range(10):
         changes = {f"key{number}": number, None: -number} if number != 4 else {}
         with store.publish() as version:
             version.upsert("table", spark.createDataFrame(changes.items(), "key string, value int"), ["key"])
@@ -36,6 +39,28 @@ def test_upserts_hold_across_full_copies(spark, tmp_path, monkeypatch):
         assert_same_rows(store.read_upserted("table", ["key"]), expected.items())
 
 
+def test_no_folder_yields_rows_of_two_runs(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    for run in range(3):
+        with suppress(OSError), store.publish() as version:
+            version.write("report", spark.range(2).withColumn("run", F.lit(run)), partition_by=["id"])
+            if run == 2:
+                raise OSError("stopped for the test")
+    assert {row.run for row in store.read("report").collect()} == {1}
+    for folder in tmp_path.rglob("report"):
+        assert spark.read.parquet(str(folder)).select("run").distinct().count() == 1
+
+
+def test_the_latest_of_many_versions_takes_few_probes(spark, tmp_path, monkeypatch):
+    for number in range(1_000):
+        (tmp_path / f"_published/{number:010d}").mkdir(parents=True)
+        (tmp_path / f"_published/{number:010d}/{number:010d}.batch.0").touch()
+    probes, list_names = [], files.list_names
+    monkeypatch.setattr(files, "list_names", lambda *place: probes.append(list_names(*place)) or probes[-1])
+    assert Store(spark, tmp_path).latest().number == 999
+    assert len(probes) < 25 and max(map(len, probes)) == 1
+
+
 def test_a_second_writer_is_noticed(spark, tmp_path):
     with pytest.raises(RuntimeError, match="another job"), Store(spark, tmp_path).publish("slow"):
         with Store(spark, tmp_path).publish("fast"):
