@@ -14,12 +14,12 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _BYTE_ORDER_MARK = r"\x{FEFF}"
 
 
-def _field(separator: str) -> str:
-    return rf'(?:"{_QUOTED_TEXT}")?+(?:[^{separator}\r\n]++|\r(?!\n))*+'
+def _field(separator: str, closing: str = '"') -> str:
+    return rf'(?:"{_QUOTED_TEXT}{closing})?+(?:[^{separator}\r\n]++|\r(?!\n))*+'
 
 
-def _record(separator: str) -> str:
-    return f"{_field(separator)}(?:[{separator}]{_field(separator)})*+"
+def _record(separator: str, closing: str = '"') -> str:
+    return f"{_field(separator, closing)}(?:[{separator}]{_field(separator, closing)})*+"
 
 
 def first_record(content: Column, separator: str) -> Column:
@@ -33,6 +33,18 @@ def split_records(content: Column, separator: str) -> Column:
     return F.array_remove(F.regexp_extract_all(content, F.lit(pattern), 1), "")
 
 
+def split_strictly(content: Column, separator: str) -> Column:
+    """All records and empty lines as a strict reader sees them: a quote that never closes takes the rest."""
+    record = _record(separator, closing=r'(?:"|\z)')
+    return F.regexp_extract_all(content, F.lit(rf"(?:\A{_BYTE_ORDER_MARK})?+({record})(?:\r?\n|\z)"), 1)
+
+
+def is_soundly_quoted(record: Column, separator: str) -> Column:
+    """Whether every quoted field of a record closes, and does so at the field's end."""
+    field = f'(?:"{_QUOTED_TEXT}"|(?!")[^{separator}]*+)'
+    return ~record.contains('"') | record.rlike(rf"\A{field}(?:[{separator}]{field})*+\z")
+
+
 def ends_inside_quotes(line: Column, separator: str) -> Column:
     """Whether a line that starts a record leaves a quoted field open, so that the record goes on."""
     closed_field = f'(?:"{_QUOTED_TEXT}"|(?!"))[^{separator}]*+'

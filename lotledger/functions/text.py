@@ -39,3 +39,8 @@ def file_name(path: Column) -> Column:
 def folder_name(path: Column) -> Column:
     """The text before the last slash, empty if there is none."""
     return F.left(path, F.length(path) - F.length(file_name(path)) - 1)
+
+
+def decoded_uri(uri: Column) -> Column:
+    """A URI without percent escapes, and without the empty host that Spark writes in some places and not in others."""
+    return F.url_decode(F.replace(F.regexp_replace(uri, r"\A([^/]*)///", "$1/"), F.lit("+"), F.lit("%2B")))

@@ -1,4 +1,4 @@
-"""Delimited files of any size, through Spark's own reader and writer, keeping the order of their rows."""
+"""Delimited files of any size, read in parallel and keeping the order of their rows."""
 
 from __future__ import annotations
 
@@ -7,15 +7,16 @@ import re
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotledger.functions.delimited import ends_inside_quotes
+from lotledger.functions.delimited import ends_inside_quotes, field_value, is_soundly_quoted, split_fields
+from lotledger.functions.text import decoded_uri
 from lotledger.operators.relational import lookup
 from lotledger.sources.layouts import Layout
 from lotledger.sources.tables import SchemaError
-from lotledger.storage.files import list_names
+from lotledger.storage.files import input_files, list_names, literal
 from lotledger.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,10 @@ _LOSSLESS = {
 }
 
 
+class BrokenQuoting(ValueError):
+    """A stray quote would make a report's later rows part of one field."""
+
+
 def write_lossless_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     rows.write.options(**_LOSSLESS).partitionBy(*partition_by).csv(path)
 
@@ -66,25 +71,108 @@ def number_in_file_order(scan: DataFrame, name: str, per: Sequence[str] = ()) ->
 
 
 def scan_reports(spark: SparkSession, paths: Sequence[str], layout: Layout) -> DataFrame:
-    """Read comma- or tab-separated reports with the same header. ``row_no`` numbers the records of all of them.
+    """Read comma- or tab-separated files, or directories of them, each by its own header.
+
+    ``row_no`` numbers the records of all files in name order. Every file is split over tasks, also if it has
+    quoted line breaks. A file that lacks a header is an error, and so is quoting that would swallow rows.
+    """
+    scan, separator = spark.read.text([literal(path) for path in paths], lineSep="\n"), layout.separator
+    records = _records(scan, separator)
+    header = F.transform(split_fields(F.col("record"), separator), field_value).alias("header")
+    files = input_files(scan).select(decoded_uri(F.col("uri")).alias("path"))
+    headers = materialize(lookup(files, records.where("is_header").select("path", header), ["path"]), "headers")
+
+    wanted = F.lit(list(layout.headers))
+    missing = F.coalesce(F.array_except(wanted, "header"), wanted).alias("missing")
+    if unusable := headers.select("path", missing).where(F.size("missing") > 0).orderBy("path").first():
+        raise SchemaError(f"{unusable.path} lacks the headers {unusable.missing}")
+
+    places = [F.array_position("header", name).cast("int").alias(column) for name, column in layout.headers.items()]
+    rows = lookup(records.where(~F.col("is_header")), headers.select("path", *places), ["path"])
+    rows = rows.withColumn("fields", split_fields(F.col("record"), separator))
+    values = [field_value(F.try_element_at("fields", column)).alias(column) for column in layout.columns]
+    return layout.parse_numbers(rows.select(*values, "path", "row_no"))
+
+
+def _records(scan: DataFrame, separator: str) -> DataFrame:
+    """Join the lines of a text scan into records: ``path``, ``row_no``, ``is_header`` and ``record``.
+
+    A task can't know whether its block of a file begins inside quotes, so it works out both cases. One row
+    per block is then enough to tell which case holds.
+    """
+    lines = materialize(_in_both_cases(scan, separator), "lines")
+    state = ["open_from_outside", "open_from_inside", "begun_from_outside", "begun_from_inside"]
+    blocks = lines.groupBy("path", "block").agg(*[F.max_by(name, "place").alias(name) for name in state])
+    in_file, in_all = Window.partitionBy("path").orderBy("block"), Window.orderBy("path", "block")
+    blocks = _chain_quote_states(blocks, in_file)
+    blocks = blocks.withColumn("inside", F.lag("open_from_outside", 1, False).over(in_file))
+    blocks = blocks.withColumn("before_in_file", F.sum(_case("begun")).over(in_file) - _case("begun"))
+    headers_so_far = F.dense_rank().over(Window.orderBy("path"))
+    blocks = blocks.withColumn("before", F.sum(_case("begun")).over(in_all) - _case("begun") - headers_so_far)
+    blocks = materialize(blocks.select("path", "block", "inside", "before_in_file", "before", state[0]), "blocks")
+    ends = blocks.groupBy("path").agg(F.max_by("open_from_outside", "block").alias("open"))
+    if unclosed := ends.where("open").orderBy("path").first():
+        raise BrokenQuoting(f"{unclosed.path} has a quote that never closes")
+
+    lines = lookup(lines, blocks.drop("open_from_outside"), ["path", "block"]).withColumns(
+        {"row_no": F.col("before") + _case("begun"), "is_header": F.col("before_in_file") + _case("begun") == 1}
+    )
+    record = ["path", "row_no", "is_header"]
+    in_order = F.sort_array(F.collect_list(F.struct("block", "place", "line")))
+    joined = lines.where(_case("open") | _case("continues")).groupBy(*record)
+    joined = materialize(joined.agg(_without_cr(F.array_join(in_order["line"], "\n"))), "long-records")
+    if stray := joined.where(~is_soundly_quoted(F.col("record"), separator)).select(*record).orderBy(*record).first():
+        raise BrokenQuoting(f"{stray.path} has a quote in record {stray.row_no} that runs on into later rows")
+    whole = lines.where(~_case("open") & ~_case("continues") & ~_is_blank())
+    return whole.select(*record, _without_cr(F.col("line"))).unionByName(joined)
+
+
+def _in_both_cases(scan: DataFrame, separator: str) -> DataFrame:
+    """For a block that begins outside quotes, and one that begins inside: whether each line leaves a quote ``open``,
+    whether it ``continues`` a record, and how many records have ``begun`` up to it.
+    """
+    line, in_block = F.make_valid_utf8("value"), Window.partitionBy("path", "block").orderBy("place")
+    lines = scan.select(
+        decoded_uri(F.col("_metadata.file_path")).alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        line.alias("line"),
+        ends_inside_quotes(line, separator).alias("open_from_outside"),
+        (~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line), separator)).alias("open_from_inside"),
+    )
+    cases = {"outside": False, "inside": True}
+    lines = _chain_quote_states(lines, in_block).withColumns(
+        {f"continues_from_{case}": F.lag(f"open_from_{case}", 1, cases[case]).over(in_block) for case in cases}
+    )
+    begins = {case: ~F.col(f"continues_from_{case}") & ~_is_blank() for case in cases}
+    return lines.withColumns({f"begun_from_{case}": F.count_if(begins[case]).over(in_block) for case in cases})
 
-    Files are split over many tasks, unless a first pass finds a quoted line break. Spark then has to read each
-    file in one task, and where a quoted field holds the file's own line ending, it returns that as LF.
+
+def _chain_quote_states(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """Turn what each row does to the quote state into what all rows up to it do together.
+
+    A row keeps the state, flips it, or sets it. So the state is the last one set, flipped as often as since then.
     """
-    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
-    continued = spark.read.text(literal_paths).where(ends_inside_quotes(F.col("value"), layout.separator))
-    options = {"sep": layout.separator, "escape": '"', "multiLine": not continued.isEmpty()}
-    header = list(spark.read.options(**options).csv(literal_paths[0]).first() or ())
-    missing = [name for name in layout.headers if name not in header]
-    if missing:
-        raise SchemaError(f"{paths[0]} lacks the headers {missing}")
-
-    # Columns are taken by their place in the first file, so Spark is told to refuse a file with another header.
-    scan = spark.read.options(**options, header=True, enforceSchema=len(paths) == 1).csv(literal_paths)
-    scan = scan.toDF(*[f"field{place}" for place in range(len(scan.columns))])
-    wanted = [F.col(f"field{header.index(name)}").alias(column) for name, column in layout.headers.items()]
-    records = scan.select(*wanted, F.col("_metadata.file_path").alias("path"))
-    return layout.parse_numbers(number_in_file_order(records, "row_no"))
+    outside, inside = F.col("open_from_outside"), F.col("open_from_inside")
+    rows = rows.withColumn("flipped", F.count_if(outside & ~inside).over(window) % 2 == 1)
+    unflipped = F.last(F.when(outside == inside, outside != F.col("flipped")), ignorenulls=True).over(window)
+    chained = {
+        name: F.coalesce("unflipped", F.lit(start)) != F.col("flipped")
+        for name, start in (("open_from_outside", False), ("open_from_inside", True))
+    }
+    return rows.withColumn("unflipped", unflipped).withColumns(chained).drop("flipped", "unflipped")
+
+
+def _case(name: str) -> Column:
+    return F.when(F.col("inside"), F.col(f"{name}_from_inside")).otherwise(F.col(f"{name}_from_outside"))
+
+
+def _is_blank() -> Column:
+    return F.col("line").isin("", "\r")
+
+
+def _without_cr(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("record")
 
 
 def scan_matching(spark: SparkSession, folder: str, layout: Layout, first_only: bool = True) -> DataFrame:

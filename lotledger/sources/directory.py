@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.functions.text import decoded_uri
 from lotledger.sources.tables import Inputs
-from lotledger.storage.files import qualified
+from lotledger.storage.files import input_files, literal, qualified
 
 
-def read_inbox(spark: SparkSession, directory: str, recursive: bool = True, pattern: str = "*") -> Inputs:
-    """The files in a directory as ``report_files`` and ``workbooks``, with paths relative to it."""
-    scan = spark.read.format("binaryFile").load(directory, recursiveFileLookup=recursive, pathGlobFilter=pattern)
-    root = _without_scheme(F.lit(qualified(spark, directory)))
-    path = F.substr(_without_scheme(F.col("path")), F.length(root) + 2).alias("path")
-    filled = scan.select(path, F.col("modificationTime").alias("modified_at"), "content")
+def read_files(spark: SparkSession, path: str, recursive: bool = True, pattern: str = "*") -> DataFrame:
+    """The ``path``, ``modified_at`` and binary ``content`` of a file, or of the files in a directory."""
+    scan = spark.read.format("binaryFile").load(literal(path), recursiveFileLookup=recursive, pathGlobFilter=pattern)
+    filled = scan.select(_without_scheme(F.col("path")), F.col("modificationTime").alias("modified_at"), "content")
 
     # Spark lists empty files but gives no rows for them, and an empty report must not pass for a missing one.
-    listed = spark.createDataFrame([(unquote(uri),) for uri in scan.inputFiles()], "path string")
-    empty = listed.select(path, F.now().alias("modified_at"), F.lit(b"").alias("content"))
-    found = filled.unionByName(empty.join(filled, "path", "left_anti"))
-    found = found.withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz"))
+    listed = input_files(scan).select(_without_scheme(decoded_uri(F.col("uri"))))
+    empty = listed.join(filled, "path", "left_anti").withColumns({"modified_at": F.now(), "content": F.lit(b"")})
+    return filled.unionByName(empty).withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz"))
 
+
+def read_inbox(spark: SparkSession, directory: str, recursive: bool = True, pattern: str = "*") -> Inputs:
+    """The files in a directory as ``report_files`` and ``workbooks``, with paths relative to it."""
+    root = _without_scheme(F.lit(qualified(spark, directory)))
+    found = read_files(spark, directory, recursive, pattern).withColumn("path", F.substr("path", F.length(root) + 2))
     is_workbook = F.col("path").endswith(".xlsx")
     report_files = found.where(~is_workbook).withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
     return Inputs(spark, report_files=report_files, workbooks=found.where(is_workbook))
@@ -35,4 +36,4 @@ def read_workbooks(spark: SparkSession, folder: str) -> Inputs:
 
 
 def _without_scheme(path: Column) -> Column:
-    return F.regexp_replace(path, r"\A[^/]*/+", "")
+    return F.regexp_replace(path, r"\A[^/]*/+", "/").alias("path")
