@@ -33,9 +33,7 @@ def bill_folder(
     """Bill one folder of raw files, of any size, and export the report as CSV."""
     stock = StockDatabase.from_session(spark, rules.stock_tables).read(spark) if stock_from_database else None
     inputs, rejected = folders.read_data_folder(spark, folder, rules, stock)
-    with Store(spark, output_dir).publish() as version:
-        report.export_report(Billing(inputs, rules), version)
-        version.write("quarantine", rejected)
+    report.publish_report(Billing(inputs, rules), Store(spark, output_dir), report.export_report, quarantine=rejected)
 
 
 def load_stock_database(spark: SparkSession, folder: str, output_dir: str, rules: BillingRules = DEFAULT_RULES) -> None:

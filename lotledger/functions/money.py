@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotledger.functions.numbers import nan_to_null, to_amount
+from lotledger.functions.numbers import WIDE_INTEGER, nan_to_null, to_amount
 
 AMOUNT_COLUMNS = ("item_price", "ship_price", "wrap_price", "item_promo", "ship_promo")
 
@@ -17,8 +17,8 @@ def net_amount() -> Column:
 
 
 def pack_to_units(packs: Column, units_per_pack: Column) -> Column:
-    """Packs as stock units. A product beyond 64 bits is as unusable as a missing quantity: null."""
-    return F.try_multiply(packs, units_per_pack)
+    """Packs as stock units. The result is a wide integer, which holds any product of two 64-bit numbers."""
+    return F.try_multiply(packs.cast(WIDE_INTEGER), units_per_pack)
 
 
 def prorate(amount: Column, part: Column, whole: Column) -> Column:

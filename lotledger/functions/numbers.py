@@ -54,6 +54,6 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
 
 
-def saturating_sum(value: Column) -> Column:
-    """Aggregate: the sum of non-negative integers, held at the largest 64-bit integer instead of failing."""
-    return F.least(F.sum(value.cast(WIDE_INTEGER)), F.lit(LARGEST_INTEGER)).cast("bigint")
+def wide_sum(name: str) -> Column:
+    """Aggregate: the exact sum of integers, also beyond 64 bits."""
+    return F.sum(F.col(name).cast(WIDE_INTEGER))

@@ -18,7 +18,7 @@ def estimate_amounts(demand: DataFrame, is_training: Column) -> DataFrame:
     since a repeated product row or order line inflates ``qty`` but not what the buyer paid.
     ``demand`` has a positive ``qty`` and is read more than once.
     """
-    single = pack_to_units(F.col("packs"), F.col("moq"))
+    single = pack_to_units(F.col("packs"), F.col("moq")).cast("double")
     rows = demand.withColumn("paid_units", F.when(single > 0, single).otherwise(F.col("qty")))
     training = rows.where(is_training & (F.col("net_amt") > 0) & is_finite(F.col("net_amt")))
     median = F.percentile_approx(F.col("net_amt") / F.col("paid_units"), 0.5, 1_000)

@@ -13,14 +13,37 @@ from lotledger.functions.numbers import total
 from lotledger.operators.lots import Lots, balance_id, capacity, prepare_lots
 from lotledger.operators.matching import match_in_order
 from lotledger.operators.relational import Order, lookup, sort_key, union_all
-from lotledger.operators.running import Groups
-from lotledger.operators.shared_lots import divide_shared_lots
+from lotledger.operators.running import Groups, estimated_sizes, hot_group_rows
+from lotledger.operators.shared_lots import component_rows, divide_shared_lots
 from lotledger.operators.shipments import ITEM
 from lotledger.storage.scratch import materialize
 
 ALLOCATION_COLUMNS = (*ITEM, "region", "stock_sku", "qty", "lot_seq", "shortage", "scancode", "mrp", "allocated")
 
 
+@dataclass(frozen=True)
+class Sizes:
+    """Which pools and components are too large for one task. It also holds for any part of the same demand."""
+
+    pools: Groups
+    components: Groups
+
+    @classmethod
+    def measure(cls, claims: DataFrame, lots: Lots) -> Sizes:
+        """Estimate both from one sample."""
+        component, size = ["component", *lots.site], F.col("_rows")
+        pool_limit, component_limit = hot_group_rows(claims.sparkSession), component_rows(claims.sparkSession)
+        rows = claims.select(*lots.pool).union(lots.rows.select(*lots.pool))
+        pools = estimated_sizes(rows, lots.pool, min(pool_limit, component_limit))
+        hot_pools, all_rows = pools.agg(F.count_if(size > pool_limit), total(size)).first()
+        hot = materialize(pools.where(size > pool_limit), "large-groups") if hot_pools else None
+        components = lookup(pools, lots.links, lots.pool, "inner").groupBy(*component).agg(total(size).alias("_rows"))
+        oversized = components.where(size > component_limit)
+        all_fit = all_rows <= component_limit or oversized.isEmpty()
+        oversized = None if all_fit else materialize(oversized, "large-groups")
+        return cls(Groups(lots.pool, hot), Groups(component, oversized))
+
+
 @dataclass(frozen=True)
 class Allocation:
     """The outcome of :func:`allocate`.
@@ -32,11 +55,13 @@ class Allocation:
             whose pool has no lots at all is one line for its whole quantity, with null lot columns.
         shares: how the shared balances were divided among pools.
         lots: the lots that were drawn on.
+        sizes: how the work was spread.
     """
 
     lines: DataFrame
     shares: DataFrame
     lots: Lots
+    sizes: Sizes
 
     @property
     def balances(self) -> DataFrame:
@@ -87,21 +112,20 @@ def allocate_stock(
     return allocate(stored_demand, lots, demand_order, need)
 
 
-def allocate(demand: DataFrame, lots: Lots, demand_order: Order = ITEM, need: str = "qty") -> Allocation:
+def allocate(
+    demand: DataFrame, lots: Lots, demand_order: Order = ITEM, need: str = "qty", sizes: Sizes | None = None
+) -> Allocation:
     """Serve the demand rows that have a region and a positive ``need``, in ``demand_order``.
 
     Each row visits the lots of its pool in turn and takes what it still needs, as far as the lot's
     balance allows. A balance opens with the stock of the first lot through which it is visited.
 
     ``demand`` has the pool's columns and is read more than once, so it should be a stored table.
-    ``demand_order`` must be unique within a region.
+    ``demand_order`` must be unique within a region. ``sizes`` are measured unless they are given.
     """
     claims = servable(demand, need).withColumns({"turn": sort_key(demand_order), "units": F.col(need).cast("bigint")})
-    shares, pools = concurrently(
-        demand.sparkSession,
-        lambda: materialize(divide_shared_lots(claims, lots), "shares"),
-        lambda: Groups.measure(claims.select(*lots.pool).union(lots.rows.select(*lots.pool)), lots.pool),
-    )
+    sizes = sizes or Sizes.measure(claims, lots)
+    shares = materialize(divide_shared_lots(claims, lots, sizes.pools, sizes.components), "shares")
 
     private = lots.rows.where(~F.col("shared")).withColumns(
         {"share": F.when(~F.col("repeat"), capacity(F.col("stock"))), "opening": F.col("stock")}
@@ -111,9 +135,9 @@ def allocate(demand: DataFrame, lots: Lots, demand_order: Order = ITEM, need: st
         *lots.pool, "turn", F.coalesce("share", F.lit(0)).alias("units"), "lot_seq", "scancode", "mrp", "opening"
     )
 
-    shortage = F.col("unmet") & F.col("supply").isNotNull()
+    shortage = F.col("unmet") & (F.col("supply").isNotNull() | F.lit(lots.unknown_is_empty))
     lines = (
-        match_in_order(claims, supplies, pools)
+        match_in_order(claims, supplies, sizes.pools)
         .where(F.col("units") > 0)
         .select(
             *[name if name in lots.pool else F.col("claim")[name].alias(name) for name in demand.columns],
@@ -125,4 +149,4 @@ def allocate(demand: DataFrame, lots: Lots, demand_order: Order = ITEM, need: st
             "supply.opening",
         )
     )
-    return Allocation(lines, shares, lots)
+    return Allocation(lines, shares, lots, sizes)

@@ -18,14 +18,19 @@ from lotledger.operators.running import hot_group_rows
 from lotledger.storage.scratch import materialize
 
 
-def connected_components(edges: DataFrame, scope: Sequence[str], level: int = 0) -> DataFrame:
+def connected_components(
+    edges: DataFrame, scope: Sequence[str], level: int = 0, max_edges: int | None = None
+) -> DataFrame:
     """Label every node that has an edge with one node of its component.
 
     ``edges`` has the ``scope`` columns, which separate independent graphs, and the non-null ends
     ``a`` and ``b``. It is read more than once. Returns the scope, ``node`` and ``component``.
+    A caller who knows a bound on their number can save counting them by giving it as ``max_edges``.
     """
-    largest = edges.groupBy(*scope).count().agg(F.max("count")).first()[0] or 0
-    buckets = 1 + largest // hot_group_rows(edges.sparkSession)
+    bucket_edges = hot_group_rows(edges.sparkSession)
+    if max_edges is None or max_edges >= bucket_edges:
+        max_edges = edges.groupBy(*scope).count().agg(F.max("count")).first()[0] or 0
+    buckets = 1 + max_edges // bucket_edges
     offers = _merge_within_buckets(edges, scope, buckets, level)
     if buckets == 1:
         return offers

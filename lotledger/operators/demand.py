@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.labels import first_label
 from lotledger.functions.money import pack_to_units
+from lotledger.functions.numbers import wide_sum
 from lotledger.functions.routing import route_by_prefix
 from lotledger.operators.relational import first_value, lookup
 from lotledger.operators.shipments import ITEM, has_item_key
@@ -29,7 +30,7 @@ def consolidate(shipments: DataFrame, by: Sequence[str] = (), also: Sequence[Col
     return (
         shipments.where(has_item_key())
         .groupBy(*ITEM, *by)
-        .agg(F.try_sum("qty").alias("packs"), first_value("fc"), F.min_by("fc", "seq").alias("booking_fc"), *also)
+        .agg(wide_sum("qty").alias("packs"), first_value("fc"), F.min_by("fc", "seq").alias("booking_fc"), *also)
     )
 
 
@@ -53,13 +54,17 @@ def build_demand(
     """Give consolidated items their product, their amount, a ``region`` and a ``qty`` in units.
 
     ``listings`` comes from ``products.listing_totals`` and ``prices`` from ``orders.item_prices``. An item
-    without a usable quantity or pack size gets a ``qty`` of 0.
+    without a usable quantity or pack size gets a ``qty`` of 0. So does one whose units exceed 64 bits, which
+    is marked as ``overflow`` and reported as an error.
     """
     demand = attach_product(attach_net_amount(items, prices, scope), listings, scope)
     units = F.try_multiply(pack_to_units(F.col("packs"), F.col("moq_total")), F.greatest("price_rows", F.lit(1)))
-    return demand.withColumns(
-        {"qty": F.coalesce(units, F.lit(0)), "region": route_by_prefix(F.col("fc"), rules)}
-    ).drop("moq_total")
+    overflow = F.isnull("qty") & F.isnotnull("packs") & F.isnotnull("moq_total")
+    return (
+        demand.withColumns({"qty": units.try_cast("bigint"), "region": route_by_prefix(F.col("fc"), rules)})
+        .withColumns({"qty": F.coalesce("qty", F.lit(0)), "overflow": overflow})
+        .drop("moq_total")
+    )
 
 
 def is_multiplied() -> Column:
@@ -71,6 +76,7 @@ def unserved_demand(demand: DataFrame) -> DataFrame:
     """The demand that allocation passes over, so that it is neither billed nor an error, with the ``cause``."""
     cause = first_label(
         {
+            "quantity_overflow": F.col("overflow"),
             "unknown_product": F.col("product_rows") == 0,
             "no_pack_size": F.col("moq").isNull(),
             "no_quantity": F.col("qty") <= 0,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lotledger.functions.numbers import WIDE_INTEGER, nan_to_null
@@ -30,11 +30,13 @@ class Lots:
             no repeat, and another pool lists its scancode).
         links: the ``component`` of each pool that shares a balance with another.
         site: the columns within which stock can be shared: the region and any scope.
+        unknown_is_empty: whether a lot with null stock, and a pool without lots, hold nothing instead of any number.
     """
 
     rows: DataFrame
     links: DataFrame
     site: tuple[str, ...]
+    unknown_is_empty: bool = False
 
     @property
     def pool(self) -> list[str]:
@@ -51,6 +53,9 @@ class Lots:
         components = lookup(self.links, pools, self.pool, "left_semi").select(*component).distinct()
         return pools.unionByName(lookup(self.links, components, component, "left_semi").select(*self.pool)).distinct()
 
+    def without_unknown_stock(self) -> Lots:
+        return replace(self, rows=self.rows.fillna(0, ["stock"]), unknown_is_empty=True)
+
     def after(self, balances: DataFrame) -> Lots:
         """These lots as earlier allocations left them, given one row per balance that they opened."""
         carried = balances.select(*self.balance, "remaining", F.lit(True).alias("opened"))
@@ -59,7 +64,9 @@ class Lots:
         return replace(self, rows=materialize(rows.withColumn("stock", stock).select(*self.rows.columns), "lots"))
 
 
-def prepare_lots(stock: DataFrame, lot_order: Order = (), scope: Sequence[str] = ()) -> Lots:
+def prepare_lots(
+    stock: DataFrame, lot_order: Order = (), scope: Sequence[str] = (), unknown_is_empty: bool = False
+) -> Lots:
     """Order each pool's lots by ``lot_order``, then ``seq``, and find repeated and shared scancodes."""
     site = ("region", *scope)
     rows = stock.select(
@@ -82,8 +89,13 @@ def prepare_lots(stock: DataFrame, lot_order: Order = (), scope: Sequence[str] =
     repeat = F.coalesce(F.col("turn") > F.col("first_turn"), F.lit(False))
     rows = _with_hub(lookup(rows, repeated, listing), site)
     rows = rows.withColumns({"repeat": repeat, "shared": ~repeat & F.col("hub").isNotNull()}).drop("first_turn")
-    rows = materialize(rows, "lots")
-    return Lots(rows.drop("hub"), materialize(_link_pools(rows.where("shared"), site), "links"), site)
+    counted = Observation()
+    rows = materialize(rows.observe(counted, F.count_if("shared").alias("shared")), "lots")
+    # Without shared lots, Spark can see that there are no links, and drops all later work on them from its plans.
+    shared = counted.get["shared"]
+    links = _link_pools(rows.where("shared"), site, shared)
+    lots = Lots(rows.drop("hub"), materialize(links, "links") if shared else links.limit(0), site)
+    return lots.without_unknown_stock() if unknown_is_empty else lots
 
 
 def linked_pools(stock: DataFrame) -> DataFrame:
@@ -120,8 +132,8 @@ def _with_hub(rows: DataFrame, site: Sequence[str]) -> DataFrame:
     return lookup(rows, hubs, ["scancode", *site])
 
 
-def _link_pools(shared: DataFrame, site: Sequence[str]) -> DataFrame:
+def _link_pools(shared: DataFrame, site: Sequence[str], listings: int | None = None) -> DataFrame:
     """Linking each pool to the hub alone takes one edge per listing instead of one per pair of pools."""
     edges = shared.select(*site, _pool_node().alias("a"), F.col("hub").alias("b")).where(F.col("a") != F.col("b"))
     stock_sku = F.when(F.col("node") != "", F.substr("node", F.lit(2)))
-    return connected_components(edges, site).select(*site, stock_sku.alias("stock_sku"), "component")
+    return connected_components(edges, site, max_edges=listings).select(*site, stock_sku.alias("stock_sku"), "component")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.money import pack_to_units
+from lotledger.functions.numbers import LARGEST_INTEGER, wide_sum
 from lotledger.functions.routing import route_by_prefix
 from lotledger.operators.relational import first_value, keep_first, lookup
 from lotledger.rules import DEFAULT_RULES, BillingRules
@@ -25,7 +26,7 @@ def listing_totals(products: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         .agg(
             first_value("moq"),
             first_value("stock_sku"),
-            F.try_sum("moq").alias("moq_total"),
+            wide_sum("moq").alias("moq_total"),
             F.count("*").alias("product_rows"),
         )
     )
@@ -38,11 +39,14 @@ def first_listings(products: DataFrame) -> DataFrame:
 
 
 def shipped_units(shipments: DataFrame, listings: DataFrame, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
-    """The shipments that take a positive number of ``units`` out of a ``region``, with their stock item."""
+    """The shipments that take a positive number of ``units`` out of a ``region``, with their stock item.
+
+    ``overflow`` marks a number beyond 64 bits. Using the ``units`` of such a row is an error.
+    """
+    units = pack_to_units(F.col("qty"), F.col("moq"))
     return (
         lookup(shipments, listings, ["sku"], "inner")
-        .withColumns(
-            {"region": route_by_prefix(F.col("fc"), rules), "units": pack_to_units(F.col("qty"), F.col("moq"))}
-        )
-        .where(F.col("region").isNotNull() & (F.col("units") > 0))
+        .withColumn("region", route_by_prefix(F.col("fc"), rules))
+        .where(F.col("region").isNotNull() & (units > 0))
+        .withColumns({"overflow": units > LARGEST_INTEGER, "units": units.cast("bigint")})
     )

@@ -68,9 +68,7 @@ class Groups:
     def measure(cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Groups:
         """Find the groups with more than about ``limit`` rows; by default, the hot ones."""
         limit = limit or hot_group_rows(rows.sparkSession)
-        probe_share = min(1.0, _PROBES_PER_LIMIT / limit)
-        sizes = rows.select(*keys).sample(probe_share, seed=0).groupBy(*keys).agg(F.count("*").alias("_probes"))
-        large = sizes.where(F.col("_probes") > limit * probe_share)
+        large = estimated_sizes(rows, keys, limit).where(F.col("_rows") > limit)
         return cls(keys, None if large.isEmpty() else materialize(large, "large-groups"))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -91,6 +89,12 @@ class Groups:
         return result if large is None else result.unionByName(work(large, sliced_scan))
 
 
+def estimated_sizes(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """Each group's number of ``_rows``, from a sample that is accurate for groups of about ``limit`` rows or more."""
+    share = min(1.0, _PROBES_PER_LIMIT / limit)
+    return rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("_rows"))
+
+
 def running_sums(rows: DataFrame, keys: Sequence[str], order: Order, **sums: Column) -> DataFrame:
     """Add running sums per group. ``rows`` is read more than once, so it should be a stored table."""
     return Groups.measure(rows, keys).apply(rows, lambda part, scan: scan(part, Running(keys, order, sums)))

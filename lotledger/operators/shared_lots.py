@@ -8,7 +8,8 @@ can be served like any others. Those shares depend on how the pools' demand inte
   the visits to each balance are checked against what it really held, and the shares are corrected.
   Everything before the earliest wrong visit stays right and that visit is repaired, so the passes
   end, at the exact answer. Their number follows the longest chain of balances that push demand
-  onto one another, not the number of rows.
+  onto one another, not the number of rows. A run of balances that pools list alike is one link of
+  such a chain, however long it is, and a component leaves the passes as soon as it is right.
 """
 
 import logging
@@ -18,16 +19,16 @@ from itertools import chain, count, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lotledger.functions.numbers import WIDE_INTEGER
 from lotledger.operators.lots import Lots, capacity
 from lotledger.operators.matching import match_in_order
-from lotledger.operators.relational import lookup, spread, union_all
-from lotledger.operators.running import Groups, running_sums
-from lotledger.storage.scratch import materialize
+from lotledger.operators.relational import lookup, spread, union_all, varies
+from lotledger.operators.running import Groups, number_rows, running_sums
+from lotledger.storage.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +38,11 @@ DEFAULT_COMPONENT_ROWS = 1_000_000
 _BATCH_ROWS = 10_000
 
 
-def divide_shared_lots(claims: DataFrame, lots: Lots) -> DataFrame:
+def component_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(COMPONENT_SETTING, str(DEFAULT_COMPONENT_ROWS)))
+
+
+def divide_shared_lots(claims: DataFrame, lots: Lots, pools: Groups, components: Groups) -> DataFrame:
     """What each pool gets from each shared balance that it reaches.
 
     ``claims`` has the pool, ``units`` and a ``turn`` that is unique within the region. Returns the site,
@@ -54,13 +59,11 @@ def divide_shared_lots(claims: DataFrame, lots: Lots) -> DataFrame:
         "shared",
     )
     entries = union_all([shelves, claims.select(*lots.pool, "turn", F.col("units").alias("need"))])
-    entries = materialize(lookup(entries, lots.links, lots.pool, "inner"), "linked-pools")
-    limit = int(claims.sparkSession.conf.get(COMPONENT_SETTING, str(DEFAULT_COMPONENT_ROWS)))
-    bounded, oversized = Groups.measure(entries, ["component", *lots.site], limit).split(entries)
+    bounded, oversized = components.split(lookup(entries, lots.links, lots.pool, "inner"))
     shares = _play_through(bounded, lots)
     if oversized is None:
         return shares
-    return shares.unionByName(_correct_until_consistent(oversized, lots))
+    return shares.unionByName(_solve_in_passes(materialize(oversized, "large-components"), lots, pools))
 
 
 def _play_through(entries: DataFrame, lots: Lots) -> DataFrame:
@@ -109,20 +112,77 @@ def _shares(steps: Iterator[tuple]) -> list[dict]:
     return [lot | {"opening": openers[lot["scancode"]]["stock"]} for lot in reached.values()]
 
 
-def _correct_until_consistent(entries: DataFrame, lots: Lots) -> DataFrame:
-    claims = entries.where(F.col("shared").isNull()).select(*lots.pool, "turn", F.col("need").alias("units"))
-    shelves = entries.where(F.col("shared").isNotNull()).drop("turn", "need", "component")
-    private, offers = shelves.where(~F.col("shared")), shelves.where("shared")
-    pools = Groups.measure(entries, lots.pool)
+def _solve_in_passes(entries: DataFrame, lots: Lots, pools: Groups) -> DataFrame:
+    """Merge each run of balances into one, correct the shares, and deal what was taken from a run out to its lots."""
+    claims = entries.where(F.isnull("shared")).select(*lots.pool, "component", "turn", F.col("need").alias("units"))
+    shelves = entries.where(F.col("shared").isNotNull()).drop("turn", "need")
+    balance, run = ["scancode", *lots.site], ["run", *lots.site]
+    runs = _runs(shelves, lots)
+    listings = lookup(shelves.where("shared"), runs.select(*balance, "run"), balance)
+    merged = listings.dropna(subset="run").groupBy(*lots.pool, "component", "shared", F.col("run").alias("scancode"))
+    merged = merged.agg(*[F.min(name).alias(name) for name in ("lot_turn", "lot_seq")], F.sum("units").alias("units"))
+    offers = union_all([listings.where(F.isnull("run")).drop("run"), merged.withColumn("stock", F.col("units"))])
+    private = shelves.where(~F.col("shared"))
+    visits = _correct_until_consistent(claims, private, materialize(offers, "offers"), lots, pools)
+
+    first_balances = runs.where(F.col("scancode") == F.col("run")).select(*balance, "run")
+    visits = lookup(visits, first_balances, balance)
+    takes = visits.where(F.isnotnull("run") & (F.col("units") > 0)).select(*run, "stock_sku", "turn", "units")
+    dealt = match_in_order(takes, runs, Groups.measure(takes.select(*run).union(runs.select(*run)), run))
+    dealt = dealt.select(*lots.site, "claim.stock_sku", "claim.turn", "supply.scancode", "supply.stock", "units")
+    visits = union_all([dealt, visits.where(F.isnull("run")).select(*dealt.columns)])
+    shares = visits.groupBy(*lots.pool, "scancode").agg(F.sum(F.col("units").cast(WIDE_INTEGER)).alias("share"))
+    openings = visits.groupBy(*balance).agg(F.min_by("stock", "turn").cast("bigint").alias("opening"))
+    shares = lookup(lookup(shares, openings, balance), shelves.where("shared"), [*lots.pool, "scancode"])
+    return shares.select(*lots.site, "lot_seq", "scancode", "share", "opening")
+
+
+def _runs(shelves: DataFrame, lots: Lots) -> DataFrame:
+    """The shared balances whose stock doesn't depend on who opens them, each with its ``run`` and its ``turn`` there.
+
+    A run is a stretch of such balances that the same pools list one after another in the same order, and is
+    named by one of their scancodes. Its balances are used up in turn, whoever draws on them.
+    """
+    balance = ["scancode", *lots.site]
+    listings = materialize(number_rows(shelves, lots.pool, ["lot_turn"], "place").where("shared"), "listings")
+    listings = lookup(listings, listings.groupBy(*balance).agg(F.min("place").alias("turn")), balance)
+    # Along a run, each pool's place keeps its distance from the others'. The pattern is a digest of those distances.
+    distance = ("stock_sku", F.isnull("stock_sku"), F.col("place") - F.col("turn"))
+    balances = listings.groupBy(*balance, "turn").agg(
+        F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), *distance)) for seed in range(2)]).alias("pattern"),
+        F.min("stock").alias("stock"),
+        varies("stock").alias("disputed"),
+    )
+    balances = materialize(balances.where(~F.col("disputed")), "balances")
+    stretch = ["pattern", "start", *lots.site]
+    balances = number_rows(balances, ["pattern", *lots.site], ["turn"], "number")
+    balances = balances.withColumn("start", F.col("turn") - F.col("number"))
+    named = lookup(balances, balances.groupBy(*stretch).agg(F.min("scancode").alias("run")), stretch)
+    return materialize(named.select(*balance, "run", "turn", "stock", capacity(F.col("stock")).alias("units")), "runs")
+
+
+def _correct_until_consistent(
+    claims: DataFrame, private: DataFrame, offers: DataFrame, lots: Lots, pools: Groups
+) -> DataFrame:
+    """The true visits to the shared balances. Each pass keeps those of the components it finishes, and no more."""
+    component, finished, previous = ["component", *lots.site], [], None
+    open_claims, open_private = claims, private
     for number in count(1):
-        visits = materialize(_visits(claims, private, offers, pools), "visits")
-        revised = materialize(_revise(offers, visits, lots), "shares")
+        with scratch_folder(claims.sparkSession) as folder:
+            visits = materialize(_visits(open_claims, open_private, offers, pools), "visits")
+            revised = materialize(_revise(offers, visits, lots), "shares")
+        if previous:
+            previous.remove()
+        unsettled = revised.where("wrong").select(*component).distinct()
+        finished.append(materialize(lookup(visits, unsettled, component, "left_anti"), "finished-visits"))
         wrong = revised.where("wrong").count()
         log.info("pass %d over the large components left %d shares to correct", number, wrong)
         if not wrong:
-            reached = revised.where(F.col("granted").isNotNull())
-            return reached.select(*lots.site, "lot_seq", "scancode", F.col("granted").alias("share"), "opening")
-        offers = revised.select(*offers.columns)
+            folder.remove()
+            return union_all(finished)
+        remaining = claims, private, revised.select(*offers.columns)
+        open_claims, open_private, offers = (lookup(rows, unsettled, component, "left_semi") for rows in remaining)
+        previous = folder
 
 
 def _visits(claims: DataFrame, private: DataFrame, offers: DataFrame, pools: Groups) -> DataFrame:
@@ -134,9 +194,8 @@ def _visits(claims: DataFrame, private: DataFrame, offers: DataFrame, pools: Gro
     exits = offers.withColumns({"exit": F.lit(True), "units": F.lit(0)})
     supplies = stops.unionByName(exits).withColumn("turn", F.struct("lot_turn", "exit")).drop("lot_turn")
     matches = match_in_order(claims, supplies, pools)
-    return matches.where(F.col("supply.shared") & ~F.col("unmet")).select(
-        *pools.keys, "supply.lot_seq", "supply.scancode", "supply.stock", "supply.exit", "claim.turn", "units"
-    )
+    lot = [f"supply.{name}" for name in ("component", "lot_seq", "scancode", "stock", "exit")]
+    return matches.where(F.col("supply.shared") & ~F.col("unmet")).select(*pools.keys, *lot, "claim.turn", "units")
 
 
 def _revise(offers: DataFrame, visits: DataFrame, lots: Lots) -> DataFrame:

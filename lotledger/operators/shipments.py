@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lotledger.functions.text import composite_key
 from lotledger.operators.relational import keep_first, lookup
 from lotledger.rules import DEFAULT_RULES, BillingRules
+from lotledger.storage.buckets import IndexedTable
 
 # An item is what one order bought of one listing. A parcel is one shipped line of an item.
 ITEM = ("order_id", "sku")
@@ -43,11 +44,28 @@ def mark_already_billed(
     return _join_history(shipments, billed, rules, scope, "left").fillna(False, ["in_history"])
 
 
-def _join_history(rows: DataFrame, billed: DataFrame, rules: BillingRules, scope: Sequence[str], how: str) -> DataFrame:
-    keys = [*PARCEL, *scope]
+class History:
+    """The billing history, prepared once for a job that checks many small batches against it."""
+
+    def __init__(self, billed: DataFrame, rules: BillingRules = DEFAULT_RULES) -> None:
+        self._rules = rules
+        parcels, self._keys = _with_match_keys(billed, rules, ())
+        self._parcels = IndexedTable(parcels.select(*self._keys).distinct(), self._keys[0])
+
+    def drop_from(self, shipments: DataFrame) -> DataFrame:
+        """As :func:`drop_already_billed`. ``shipments`` is read more than once."""
+        rows, _ = _with_match_keys(exclude_fc(shipments, self._rules), self._rules, ())
+        return lookup(rows, self._parcels.near(rows), self._keys, "left_anti").drop("_match_key")
+
+
+def _with_match_keys(parcels: DataFrame, rules: BillingRules, scope: Sequence[str]) -> tuple[DataFrame, list[str]]:
     if rules.match_by_composite_key:
-        keys = ["_match_key", *scope]
-        rows, billed = (table.withColumn("_match_key", composite_key(*PARCEL)) for table in (rows, billed))
+        return parcels.withColumn("_match_key", composite_key(*PARCEL)), ["_match_key", *scope]
+    return parcels, [*PARCEL, *scope]
+
+
+def _join_history(rows: DataFrame, billed: DataFrame, rules: BillingRules, scope: Sequence[str], how: str) -> DataFrame:
+    (rows, keys), (billed, _) = (_with_match_keys(parcels, rules, scope) for parcels in (rows, billed))
     history = billed.select(*keys).distinct().withColumn("in_history", F.lit(True))
     return lookup(rows, history, keys, how).drop("_match_key")
 

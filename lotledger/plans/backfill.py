@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.concurrency import concurrently
+from lotledger.functions.numbers import wide_sum
 from lotledger.operators.allocation import allocate
 from lotledger.operators.demand import consolidate
-from lotledger.operators.lots import Lots
+from lotledger.operators.lots import Lots, balance_id
 from lotledger.operators.pricing import price_lines
 from lotledger.operators.relational import Order, keep_first
 from lotledger.operators.shipments import ITEM, PARCEL
 from lotledger.plans.billing import Billing
+from lotledger.storage.buckets import touched_by
 from lotledger.storage.scratch import materialize, scratch_step
 from lotledger.storage.store import Store, Version
 
@@ -32,7 +34,7 @@ def backfill(run: Billing, store: Store, until: date | None = None, rows_per_ste
     final: use ``until`` to leave out a day that is still receiving shipments.
     """
     pending = F.lit(True)
-    if store.versions():
+    if store.count():
         pending &= F.col("run_day") > date.fromisoformat(store.latest().label)
     if until:
         pending &= F.col("run_day") <= until
@@ -42,7 +44,7 @@ def backfill(run: Billing, store: Store, until: date | None = None, rows_per_ste
     steps = _steps(sorted(demand.groupBy("run_day").count().collect()), rows_per_step)
     if len(steps) > 1:
         demand = materialize(demand.hint("rebalance", "run_day"), "daily-demand", partition_by=["run_day"])
-    if not steps and not store.versions():
+    if not steps and not store.count():
         # Publish empty tables, so that readers can tell this from a job that never finished.
         steps = [[date.min]]
     for days in steps:
@@ -70,7 +72,7 @@ def first_reports(shipments: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """
     parcel = [*PARCEL, *scope]
     daily = shipments.groupBy(*parcel, F.col("reported_at").cast("date").alias("run_day")).agg(
-        F.min("seq").alias("seq"), F.try_sum("qty").alias("packs")
+        F.min("seq").alias("seq"), wide_sum("qty").alias("packs")
     )
     return keep_first(daily, parcel, ["run_day"]).drop("qty").withColumnRenamed("packs", "qty")
 
@@ -78,7 +80,7 @@ def first_reports(shipments: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def allocate_and_carry(demand: DataFrame, lots: Lots, version: Version, order: Order, need: str = "qty") -> DataFrame:
     """Allocate from what earlier versions left of ``lots``, record the new ``balances`` and return the lines."""
     if version.number:
-        lots = lots.after(version.store.read_upserted("balances", lots.balance))
+        lots = lots.after(version.store.read_upserted("balances", lots.balance, touched_by(lots.rows, balance_id())))
     allocation = allocate(demand, lots, order, need).stored()
     version.upsert("balances", allocation.balances.drop("drawn"), lots.balance)
     return allocation.lines

@@ -6,21 +6,27 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotledger.concurrency import concurrently
 from lotledger.operators.accounts import attach_accounts, resolve_state
 from lotledger.operators.allocation import Allocation, allocate
-from lotledger.operators.demand import build_demand, consolidate
+from lotledger.operators.demand import build_demand, consolidate, unserved_demand
 from lotledger.operators.lots import Lots, prepare_lots
 from lotledger.operators.orders import item_prices
 from lotledger.operators.pricing import price_lines, split_errors
 from lotledger.operators.products import listing_totals
-from lotledger.operators.shipments import drop_already_billed
+from lotledger.operators.relational import union_all
+from lotledger.operators.shipments import ITEM, drop_already_billed
 from lotledger.rules import DEFAULT_RULES, BillingRules
 from lotledger.sources.tables import Inputs
 from lotledger.storage.scratch import materialize
 
 
+class DuplicateKeys(ValueError):
+    """The run was refused under ``fail_on_duplicates``. ``Billing.duplicate_keys`` lists the reasons."""
+
+
 class Billing:
     """The stages of a billing run. Each is worked out on first use, and the inputs are never changed.
 
@@ -39,11 +45,26 @@ class Billing:
         shipments, billed = self.inputs.tables("shipments", "billed").values()
         return drop_already_billed(shipments, billed, self.rules, self.scope)
 
+    @cached_property
+    def _listings_and_prices(self) -> tuple[DataFrame, DataFrame]:
+        products, order_lines = self.inputs.tables("products", "order_lines").values()
+        return listing_totals(products, self.scope), item_prices(order_lines, self.rules, self.scope)
+
+    @property
+    def duplicate_keys(self) -> DataFrame:
+        """Each listing with several ``product_rows`` and each item with several ``price_rows``, shipped or not."""
+        listings, prices = self._listings_and_prices
+        found = union_all([listings.where("product_rows > 1"), prices.where("price_rows > 1")])
+        return found.select(*self.scope, *ITEM, "product_rows", "price_rows")
+
+    def refuse_duplicates(self) -> None:
+        if self.rules.fail_on_duplicates and (count := self.duplicate_keys.count()):
+            raise DuplicateKeys(f"{count} keys stand on several product rows or priced order lines")
+
     def demand_for(self, items: DataFrame) -> DataFrame:
         """Consolidated items as demand, by this run's products and prices."""
-        products, order_lines = self.inputs.tables("products", "order_lines").values()
-        listings, prices = listing_totals(products, self.scope), item_prices(order_lines, self.rules, self.scope)
-        return build_demand(items, listings, prices, self.rules, self.scope)
+        self.refuse_duplicates()
+        return build_demand(items, *self._listings_and_prices, self.rules, self.scope)
 
     @cached_property
     def demand(self) -> DataFrame:
@@ -57,7 +78,7 @@ class Billing:
 
     @cached_property
     def lots(self) -> Lots:
-        return prepare_lots(self.inputs.stock, scope=self.scope)
+        return prepare_lots(self.inputs.stock, scope=self.scope, unknown_is_empty=self.rules.null_stock_as_zero)
 
     @cached_property
     def allocation(self) -> Allocation:
@@ -79,7 +100,14 @@ class Billing:
 
     @property
     def errors(self) -> DataFrame:
-        return split_errors(self.lines)[1]
+        return union_all([split_errors(self.lines)[1], self.unserved_errors])
+
+    @property
+    def unserved_errors(self) -> DataFrame:
+        """The demand without lines that counts as an error, with its cause as ``reasons``."""
+        unserved = unserved_demand(self.stored_demand).where(F.col("overflow") | F.lit(self.rules.report_unserved))
+        marks = {"reasons": F.array("cause"), "billable": F.lit(False), "shortage": F.lit(False)}
+        return unserved.withColumns(marks).drop("cause")
 
     def booked(self, rows: DataFrame) -> DataFrame:
         """Demand or lines with the buyer's state and the account.

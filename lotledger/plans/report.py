@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from lotledger.functions.labels import all_labels
 from lotledger.functions.routing import region_rank
 from lotledger.operators.pricing import error_rules
 from lotledger.operators.relational import union_all
-from lotledger.plans.billing import Billing
+from lotledger.plans.billing import Billing, DuplicateKeys
 from lotledger.rules import BillingRules
 from lotledger.sources.csv_files import number_in_file_order, read_lossless_csv, write_lossless_csv
 from lotledger.storage.files import exists, write_text
@@ -30,7 +32,7 @@ _DEMAND_TYPES = {
     "account_name": "string",
     "account_code": "string",
 }
-_LINE_TYPES = _DEMAND_TYPES | {
+LINE_TYPES = _DEMAND_TYPES | {
     "lot_seq": "bigint",
     "shortage": "boolean",
     "scancode": "string",
@@ -39,15 +41,20 @@ _LINE_TYPES = _DEMAND_TYPES | {
     "gross": "double",
     "discount": "double",
 }
-_REPORT_TYPES = {"section": "string"} | _LINE_TYPES
+_REPORT_TYPES = {"section": "string"} | LINE_TYPES
 
 DEMAND_COLUMNS = tuple(_DEMAND_TYPES)
-LINE_COLUMNS = tuple(_LINE_TYPES)
+LINE_COLUMNS = tuple(LINE_TYPES)
 REPORT_COLUMNS = tuple(_REPORT_TYPES)
 
 
 def report_rows(run: Billing) -> DataFrame:
     """All sections as one table: the report's columns, and the ``region`` and ``reasons`` of each line."""
+    return run.booked(section_rows(run)).select(*run.scope, *REPORT_COLUMNS, "region", "reasons")
+
+
+def section_rows(run: Billing) -> DataFrame:
+    """The demand, the lines and the errors with their ``section``, before states and accounts are added."""
     lines = run.lines.withColumns(
         {
             "section": F.when(F.col("billable"), F.col("region")).otherwise(ERROR_SECTION),
@@ -55,7 +62,8 @@ def report_rows(run: Billing) -> DataFrame:
         }
     )
     demand = run.stored_demand.withColumn("section", F.lit(DEMAND_SECTION))
-    return run.booked(union_all([lines, demand])).select(*run.scope, *REPORT_COLUMNS, "region", "reasons")
+    unserved = run.unserved_errors.withColumn("section", F.lit(ERROR_SECTION))
+    return union_all([lines, demand, unserved])
 
 
 def write_report(run: Billing, version: Version) -> None:
@@ -63,6 +71,28 @@ def write_report(run: Billing, version: Version) -> None:
     version.write("report", report_rows(run), partition_by=["section"])
 
 
+def publish_report(
+    run: Billing, store: Store, write: Callable[[Billing, Version], None] = write_report, **tables: DataFrame
+) -> None:
+    """Replace the store's report, along with any further ``tables``.
+
+    A run that is refused leaves the earlier report, and publishes ``duplicate_keys`` in the folder ``refused``.
+    """
+    try:
+        with store.publish() as version:
+            write(run, version)
+            for name, rows in tables.items():
+                version.write(name, rows)
+    except DuplicateKeys as refusal:
+        with Store(store.spark, f"{store.root}/refused").publish() as version:
+            version.write("duplicate_keys", run.duplicate_keys)
+        raise DuplicateKeys(f"{refusal}; see {version.path('duplicate_keys')}") from None
+
+
+def sections(rules: BillingRules) -> list[str]:
+    return [DEMAND_SECTION, *rules.region_names, ERROR_SECTION]
+
+
 def report_order(rules: BillingRules) -> list[Column | str]:
     """The order within a section: by item and lot, but errors first by region and with shortages last."""
     in_errors = F.col("section") == ERROR_SECTION
@@ -79,7 +109,7 @@ def export_report(run: Billing, version: Version) -> None:
     rows = materialize(report_rows(run).drop("reasons"), "report").withColumn("sheet", F.col("section"))
     ordered = rows.orderBy("sheet", *report_order(run.rules)).select("sheet", *REPORT_COLUMNS)
     write_lossless_csv(ordered, path, partition_by=["sheet"])
-    for section in (DEMAND_SECTION, *run.rules.region_names, ERROR_SECTION):
+    for section in sections(run.rules):
         if not exists(spark, f"{path}/sheet={section}"):
             write_text(spark, f"{path}/sheet={section}/part-00000.csv", ",".join(REPORT_COLUMNS) + "\n")
 

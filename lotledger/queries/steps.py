@@ -21,21 +21,22 @@ from lotledger.sources.tables import Inputs
 def attach_product(spark: SparkSession, data_dir: str, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """Each unbilled shipment with its pack size, its stock item and the units it adds to demand."""
     run = Billing(Inputs(spark, data_dir), rules)
-    units = pack_to_units(F.col("qty"), F.col("moq_total")).alias("units")
+    units = pack_to_units(F.col("qty"), F.col("moq_total")).cast("bigint").alias("units")
     parcels = demand.attach_product(run.unbilled, listing_totals(run.inputs.products))
     return parcels.select("seq", *PARCEL, "moq", "stock_sku", "product_rows", units)
 
 
 def consolidate(spark: SparkSession, data_dir: str, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """Each unbilled item with its packs, the warehouse it draws stock at, and the one that decides its account."""
-    return demand.consolidate(Billing(Inputs(spark, data_dir), rules).unbilled)
+    items = demand.consolidate(Billing(Inputs(spark, data_dir), rules).unbilled)
+    return items.withColumn("packs", F.col("packs").cast("bigint"))
 
 
 def attach_net_amount(spark: SparkSession, data_dir: str, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """Each unbilled item with its net amount and the number of order lines that could have priced it."""
     run = Billing(Inputs(spark, data_dir), rules)
     items = demand.attach_net_amount(demand.consolidate(run.unbilled), item_prices(run.inputs.order_lines, rules))
-    return items.select(*ITEM, "packs", "net_amt", "price_rows")
+    return items.select(*ITEM, F.col("packs").cast("bigint"), "net_amt", "price_rows")
 
 
 def stock_candidates(spark: SparkSession, data_dir: str, rules: BillingRules = DEFAULT_RULES) -> DataFrame:

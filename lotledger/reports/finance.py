@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.labels import ALL, first_label
-from lotledger.functions.numbers import saturating_sum, total
+from lotledger.functions.numbers import WIDE_INTEGER, total
 from lotledger.functions.text import canonical_state
 from lotledger.operators.relational import top_k, union_all
 from lotledger.plans.invoices import INVOICE_SUMS, invoice_totals
@@ -53,11 +53,19 @@ def supply_matrix(lines: DataFrame, rules: BillingRules = DEFAULT_RULES) -> Data
 
 
 def top_discounts(lines: DataFrame, k: int = 20) -> DataFrame:
-    """Each region's ``k`` listings with the most discount. Whole cents make the ranking independent of row order."""
+    """Each region's ``k`` listings with the most discount. Whole cents make the ranking independent of row order.
+
+    A sum beyond 64 bits is ranked by its full size, and shows as a null ``discount_cents``.
+    """
+    rounded_up = F.col("discount") * 100 + 0.5
+    cents = (rounded_up - F.pmod(rounded_up, F.lit(1))).try_cast(WIDE_INTEGER)
     listings = lines.groupBy("region", "sku").agg(
         F.sum("allocated").alias("units"),
         F.sum("gross").alias("gross"),
-        saturating_sum(F.floor(F.col("discount") * 100 + 0.5)).alias("discount_cents"),
+        F.when(F.count(cents) == F.count("*"), F.try_sum(cents)).alias("cents"),
+        F.sum("discount").alias("discount"),
     )
-    ranked = top_k(listings, ["region"], [F.desc("discount_cents"), "sku"], k)
-    return ranked.select("region", "rank_no", "sku", "units", "gross", "discount_cents")
+    beyond_any_integer = F.when(F.isnull("cents"), F.col("discount"))
+    ranked = top_k(listings, ["region"], [beyond_any_integer.desc(), F.desc("cents"), "sku"], k)
+    discount_cents = F.col("cents").try_cast("bigint").alias("discount_cents")
+    return ranked.select("region", "rank_no", "sku", "units", "gross", discount_cents)

@@ -17,8 +17,11 @@ from lotledger.storage.scratch import materialize
 
 
 def multiplied_demand(demand: DataFrame) -> DataFrame:
-    """Demand that matched several product rows or order lines, with what a single match would have given."""
-    single = F.coalesce(pack_to_units(F.col("packs"), F.col("moq")), F.lit(0))
+    """Demand that matched several product rows or order lines, with what a single match would have given.
+
+    A figure beyond 64 bits is null.
+    """
+    single = F.coalesce(pack_to_units(F.col("packs"), F.col("moq")), F.lit(0)).try_cast("bigint")
     return demand.where(is_multiplied()).select(
         *ITEM,
         "product_rows",

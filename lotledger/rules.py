@@ -52,6 +52,10 @@ class BillingRules:
         shipped_statuses: the statuses with which an order line prices a shipment.
         match_by_composite_key: match shipments with the billing history by their values written one after
             another, as spreadsheets do. That can drop shipments that were never billed.
+        fail_on_duplicates: refuse a run in which a listing has several product rows or an item several priced
+            order lines, instead of multiplying its quantity.
+        report_unserved: list demand that has no positive quantity or no region among the errors.
+        null_stock_as_zero: take unknown stock as none, and demand without any lot as a shortage.
     """
 
     regions: tuple[Region, ...] = REGIONS
@@ -60,6 +64,9 @@ class BillingRules:
     sku_marker: str = "FBA"
     shipped_statuses: tuple[str, ...] = ("Shipping", "Shipped")
     match_by_composite_key: bool = False
+    fail_on_duplicates: bool = False
+    report_unserved: bool = False
+    null_stock_as_zero: bool = False
 
     def __post_init__(self) -> None:
         names = self.region_names

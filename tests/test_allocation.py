@@ -72,6 +72,17 @@ def test_random_cases_equal_the_brute_force(spark, strategy):
         assert_same_rows(lines_for(spark, demand, stock), unit_by_unit(demand, stock))
 
 
+def test_a_long_run_of_shared_lots_takes_few_passes(spark, caplog):
+    rng = random.Random(1)
+    lots = [(f"L{number}", rng.randint(0, 2)) for number in range(1_000)]
+    stock = [("R", 10_000 * pool + seq, "AB"[pool], *lot) for pool in range(2) for seq, lot in enumerate(lots)]
+    stock += [("R", -1, "A", "own", 9), ("R", 20_000, "B", "spare", 30)]
+    demand = [("R", f"O{order:03d}", "K", rng.choice("AB"), rng.randint(1, 9)) for order in range(230)]
+    with settings(spark, {COMPONENT_SETTING: 12}), caplog.at_level("INFO", "lotledger"):
+        assert_same_rows(lines_for(spark, demand, stock), unit_by_unit(demand, stock))
+    assert 1 <= caplog.text.count("over the large components") <= 4
+
+
 def test_cases_traced_by_hand(spark):
     cases = {
         "exact fit": ([("A", 4)], [("A", "L1", 4), ("A", "L2", 5)], [(0, 0, 4)]),
