@@ -1,35 +1,43 @@
 """Carry stock and billing history from one run to the next.
 
-Lots and history rows enter the books when they first appear in the input tables. A lot is known by its region
-and ``seq``, and from then on the books decide what it holds. Each run is posted under an id, together with its
-report and in one step, so a run that is repeated or restarted takes effect exactly once.
+Lots and history rows enter the books when they first appear in the input tables, and from then on the books
+decide what a lot holds. A lot is known by its region, stock SKU and scancode and by how many such rows stand
+before it, so the stock table may be renumbered. Each run is posted under an id, stock and history in one
+step, so a run that is repeated or restarted takes effect exactly once.
+
+An item without a billable line uses stock but stays out of the history, so that it can be billed later. Its
+takes are kept as *holds*, and are given back whenever the item is allocated again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.concurrency import concurrently
+from lotledger.functions.numbers import total
 from lotledger.operators.relational import lookup, union_all
+from lotledger.operators.running import number_rows
 from lotledger.operators.shipments import ITEM, PARCEL
 from lotledger.plans.billing import Billing
+from lotledger.plans.refunds import credit_refunds
 from lotledger.plans.report import write_report
 from lotledger.rules import DEFAULT_RULES, BillingRules
 from lotledger.sources.tables import Inputs
+from lotledger.storage.scratch import materialize
 from lotledger.storage.store import Store, Version
 
-Posting = Callable[[Billing, Version], None]
-
-_LOT = ("seq", "region")
+_LOT = ("scancode", "stock_sku", "region", "occurrence")
+_BALANCE = ("balance", "region")
+_HOLD = (*ITEM, *_BALANCE)
+_MOVEMENTS = ("stock", "drawn_to_date", "returned_to_date")
 
 
 def booked_stock(books: Store) -> DataFrame:
-    """The current ``stock`` of each lot, with its ``opening`` stock and the units ``drawn_to_date``."""
-    return books.read_upserted("stock", _LOT)
+    """Each lot's current ``stock``, its ``opening`` stock, and the units ``drawn_to_date`` and ``returned_to_date``."""
+    return _with_balances(books.read_upserted("lots", _LOT), books.read_upserted("balances", _BALANCE))
 
 
 def booked_history(books: Store) -> DataFrame:
@@ -37,54 +45,126 @@ def booked_history(books: Store) -> DataFrame:
     return books.read_appended("billed")
 
 
-def post_stock(run: Billing, version: Version) -> None:
-    """Enter the new lots, and set every lot that the run drew on to what is left of its balance."""
-    stock = run.inputs.stock
-    lots = run.allocation.closing_stock(stock).where(F.col("is_new") | (F.col("drawn") > 0))
-    posted = lots.withColumns({"stock": F.col("closing"), "drawn_to_date": F.col("drawn_to_date") + F.col("drawn")})
-    version.upsert("stock", posted.select(*stock.columns).drop("is_new"), _LOT)
-
-
-def post_history(run: Billing, version: Version) -> None:
-    """Enter the new history rows, and the parcels of every item that got a billable line."""
-    parcels = lookup(run.unbilled, run.billable.select(*ITEM).distinct(), ITEM, "left_semi")
-    added = parcels.select(*PARCEL, F.lit(version.label).alias("run_id"))
-    version.write("billed", union_all([added, run.inputs.billed.where("is_new").select(*PARCEL)]).distinct())
+def name_run(run_id: str | None, output_dir: str | None) -> str:
+    """The id to post under. Books that last need one, or a new day's data would pass for the first run again."""
+    if output_dir and not run_id:
+        raise ValueError("a run_id is needed to post to an output_dir")
+    return run_id or "trial"
 
 
 def post_run(
-    inputs: Inputs,
-    books: Store,
-    run_id: str,
-    rules: BillingRules = DEFAULT_RULES,
-    postings: Sequence[Posting] = (write_report, post_stock, post_history),
+    inputs: Inputs, books: Store, run_id: str, rules: BillingRules = DEFAULT_RULES, with_report: bool = False
 ) -> Version:
     """Bill ``inputs`` against the books and post the outcome, unless ``run_id`` has been posted before.
 
-    Returns the version that holds the run. Use the same ``postings`` for all runs on the same books.
+    Returns the version that holds the run.
     """
     if posted := books.find(run_id):
+        if with_report and not posted.has("report"):
+            raise ValueError(f"run {run_id} has already been posted, without a report")
         return posted
-    run = Billing(_as_booked(inputs, books), rules)
-    if len(postings) > 1:
-        run = run.stored()
+
+    billed = inputs.billed.withColumn("is_new", F.lit(True))
+    listed = inputs.stock.withColumnRenamed("stock", "opening")
+    lots = number_rows(listed, _LOT[:-1], ["seq"], "occurrence").withColumn("is_changed", F.lit(True))
+    if not books.count():
+        unopened = {"stock": F.col("opening"), **dict.fromkeys(_MOVEMENTS[1:], F.lit(0).cast("bigint"))}
+        stock, released = lots.withColumns({"balance": _balance(), "is_released": F.lit(False), **unopened}), []
+    else:
+        history = booked_history(books)
+        billed = union_all([history, lookup(billed, history.select(*PARCEL), PARCEL, "left_anti")])
+        items = Billing(inputs.replacing(billed=billed), rules).unbilled.select(*ITEM).distinct()
+        holds = materialize(lookup(books.read_upserted("holds", _HOLD), items, ITEM, "left_semi"), "holds")
+        stock = _with_balances(_completed(books.read_upserted("lots", _LOT), lots), _given_back(books, holds))
+        released = [holds.drop("units")]
+
+    run = Billing(inputs.replacing(stock=materialize(stock, "booked-stock"), billed=billed), rules).stored()
     with books.publish(run_id) as version:
+        postings = [_post_stock, _post_history, partial(_post_lines, released=released)] + [write_report] * with_report
         concurrently(inputs.spark, *[partial(posting, run, version) for posting in postings])
     return version
 
 
-def _as_booked(inputs: Inputs, books: Store) -> Inputs:
-    """The inputs with the books' stock and history, plus the rows that the books lack, marked ``is_new``."""
-    opening = {"opening": F.col("stock"), "drawn_to_date": F.lit(0).cast("bigint")}
-    stock = inputs.stock.withColumns(opening).withColumn("is_new", F.lit(True))
-    billed = inputs.billed.withColumn("is_new", F.lit(True))
-    if books.versions():
-        if books.latest().has("stock"):
-            stock = _completed(booked_stock(books), stock, _LOT)
-        if books.latest().has("billed"):
-            billed = _completed(booked_history(books), billed, PARCEL)
-    return inputs.replacing(stock=stock, billed=billed)
+def post_returns(run: Version, tax_items: DataFrame) -> None:
+    """Put the units that refunds reverse on a posted run's lines back into stock, each refund only once.
+
+    ``tax_items`` holds all refunds so far; later ones never change what earlier ones were credited.
+    """
+    books, label, credit = run.store, f"{run.label}--returns", ["refund_seq", "lot_seq"]
+    credits = credit_refunds(tax_items, run.read("billable_lines")).select(*credit, *_BALANCE, "units")
+    earlier = [version.read("returns") for version in [books.find(label)] if version]
+    if earlier:
+        credits = materialize(lookup(credits, earlier[0].select(*credit), credit, "left_anti"), "new-credits")
+    if credits.isEmpty():
+        return
+    returned = credits.groupBy(*_BALANCE).agg(total("units").alias("units"))
+    balances = lookup(books.read_upserted("balances", _BALANCE), returned, _BALANCE, "inner")
+    balances = balances.withColumns({name: F.col(name) + F.col("units") for name in ("stock", "returned_to_date")})
+    with books.publish(label) as version:
+        concurrently(
+            books.spark,
+            partial(version.upsert, "balances", balances.drop("units"), _BALANCE),
+            partial(version.write_all, returns=union_all([credits, *earlier]), billed=run.read("billed").limit(0)),
+            partial(version.upsert, "lots", books.read_upserted("lots", _LOT).limit(0), _LOT),
+            partial(version.upsert, "holds", books.read_upserted("holds", _HOLD).limit(0), _HOLD),
+        )
+
+
+def _post_stock(run: Billing, version: Version) -> None:
+    """Enter the new and renumbered lots, and what is left of each balance that changed."""
+    stock = run.inputs.stock
+    version.upsert("lots", stock.where("is_changed").select(*_LOT, "seq", "mrp", "opening"), _LOT)
+    moved = run.allocation.closing_stock(stock).where(F.col("is_released") | (F.col("drawn") > 0))
+    moved = moved.withColumns({"stock": F.col("closing"), "drawn_to_date": F.col("drawn_to_date") + F.col("drawn")})
+    version.upsert("balances", moved.select(*_BALANCE, *_MOVEMENTS).distinct(), _BALANCE)
+
+
+def _post_history(run: Billing, version: Version) -> None:
+    """Enter the new history rows, and the parcels of every item that got a billable line."""
+    parcels = lookup(run.unbilled, run.billable.select(*ITEM).distinct(), ITEM, "left_semi")
+    added = parcels.select(*PARCEL, F.lit(version.label).alias("run_id"))
+    version.write("billed", union_all([added, run.inputs.billed.where("is_new").select(*PARCEL)]).distinct())
+
+
+def _post_lines(run: Billing, version: Version, released: list[DataFrame]) -> None:
+    """Keep the billable lines for refunds to reverse, and the takes of the other items as holds."""
+    balances = run.inputs.stock.select(F.col("seq").alias("lot_seq"), *_BALANCE)
+    takes = lookup(run.lines.where(~F.col("shortage")), balances, ["lot_seq", "region"], "inner")
+    billable = takes.where("billable")
+    version.write("billable_lines", billable.select(*_HOLD, "lot_seq", "moq", "allocated"))
+    held = lookup(takes, billable.select(*ITEM).distinct(), ITEM, "left_anti").select(*_HOLD, "allocated")
+    version.upsert("holds", union_all([held, *released]).groupBy(*_HOLD).agg(total("allocated").alias("units")), _HOLD)
+
+
+def _balance() -> Column:
+    """Names a lot's balance within its region, by what stays the same from run to run."""
+    own = F.concat_ws(":", F.lit("lot"), "occurrence", "stock_sku")
+    return F.coalesce(F.concat(F.lit("code:"), "scancode"), own)
+
+
+def _with_balances(lots: DataFrame, balances: DataFrame) -> DataFrame:
+    """A lot holds what its balance does, or its opening stock if that has never been drawn on."""
+    rows = lookup(lots.withColumn("balance", _balance()), balances, _BALANCE)
+    stock = F.when(F.isnull("drawn_to_date"), F.col("opening")).otherwise(F.col("stock"))
+    return rows.withColumn("stock", stock).fillna(0, list(_MOVEMENTS[1:]))
+
+
+def _given_back(books: Store, holds: DataFrame) -> DataFrame:
+    held = holds.groupBy(*_BALANCE).agg(total("units").alias("units"))
+    balances, units = lookup(books.read_upserted("balances", _BALANCE), held, _BALANCE), F.zeroifnull("units")
+    changes = {"stock": F.col("stock") + units, "drawn_to_date": F.col("drawn_to_date") - units}
+    return balances.withColumns(changes | {"is_released": units > 0}).drop("units")
+
 
+def _completed(booked: DataFrame, listed: DataFrame) -> DataFrame:
+    """Today's lots in today's order, with what the books know of them, and then those that only the books have."""
+    entry = F.struct("seq", "mrp", "opening").alias("entry")
+    is_new, today = F.isnull("entry"), lookup(listed, booked.select(*_LOT, entry), _LOT)
+    kept = {name: F.when(is_new, F.col(name)).otherwise(F.col("entry")[name]) for name in ("mrp", "opening")}
+    today = today.withColumns(kept | {"is_changed": is_new | (F.col("seq") != F.col("entry.seq"))}).drop("entry")
 
-def _completed(booked: DataFrame, given: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return union_all([booked, lookup(given, booked.select(*keys), keys, "left_anti")])
+    absent = materialize(lookup(booked, listed.select(*_LOT), _LOT, "left_anti"), "absent-lots")
+    absent = number_rows(absent, ["region"], ["seq", *_LOT], "place")
+    last = F.zeroifnull(listed.agg(F.max("seq")).scalar())
+    absent = absent.withColumns({"seq": last + F.col("place"), "is_changed": F.col("seq") != last + F.col("place")})
+    return today.unionByName(absent.drop("place"))

@@ -24,10 +24,28 @@ def assemble_invoices(lines: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("sku", "lot_seq", "scancode", "allocated")))
     invoice_lines = F.transform(in_order, lambda line: line.dropFields("lot_seq")).alias("invoice_lines")
     invoices = materialize(invoice_totals(lines, invoice_lines), "invoices")
-    numbered = number_rows(invoices, ["region"], ["order_id", "account_code"], "invoice_no")
+    numbered = _numbered(invoices)
     return numbered.select("region", "invoice_no", "order_id", "account_code", "invoice_lines", *INVOICE_SUMS)
 
 
+def with_invoice_numbers(lines: DataFrame) -> DataFrame:
+    """The lines, stored, with the ``invoice_no`` and ``line_count`` of their invoice."""
+    lines = materialize(lines, "invoice-lines")
+    invoices = materialize(lines.groupBy(*INVOICE).agg(F.count("*").alias("line_count")), "invoices")
+    return materialize(lookup(lines, _numbered(invoices), INVOICE), "numbered-lines")
+
+
+def number_invoice_lines(lines: DataFrame) -> DataFrame:
+    """The invoices as one row per line, with a ``line_no``. No invoice has to fit in one value or one task."""
+    numbered = number_rows(with_invoice_numbers(lines), INVOICE, ["sku", "lot_seq"], "line_no")
+    line = ("sku", "lot_seq", "scancode", "mrp", "allocated", "gross", "discount", "net_amt")
+    return numbered.select("region", "invoice_no", "line_no", "line_count", "order_id", "account_code", *line)
+
+
+def _numbered(invoices: DataFrame) -> DataFrame:
+    return number_rows(invoices, ["region"], ["order_id", "account_code"], "invoice_no")
+
+
 def sample_invoices(lines: DataFrame, one_in: int = 50, salt: str = "audit:") -> DataFrame:
     """From each region and account, one in ``one_in`` invoices (at least one), chosen by a salted digest.
 

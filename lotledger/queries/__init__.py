@@ -11,9 +11,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from lotledger.queries import audit, billing, estimates, files, finance, steps, stock, streams
+from lotledger.queries import audit, billing, estimates, files, finance, refunds, steps, stock, streams
 
-TOPICS = (billing, steps, files, finance, audit, stock, streams, estimates)
+TOPICS = (billing, steps, files, finance, refunds, audit, stock, streams, estimates)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

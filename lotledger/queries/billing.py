@@ -27,8 +27,7 @@ def billing_run(
 ) -> DataFrame:
     """The daily job: publish a report of the demand, each region's billable lines and the errors."""
     store = Store(spark, output_dir)
-    with store.publish() as version:
-        report.write_report(Billing(Inputs(spark, data_dir), rules), version)
+    report.publish_report(Billing(Inputs(spark, data_dir), rules), store)
     return store.read("report").select(*report.REPORT_COLUMNS)
 
 
@@ -37,8 +36,7 @@ def export_ordered_report(
 ) -> DataFrame:
     """Publish the report's sections as CSV files in report order, for accounting."""
     store = Store(spark, output_dir)
-    with store.publish() as version:
-        report.export_report(Billing(Inputs(spark, data_dir), rules), version)
+    report.publish_report(Billing(Inputs(spark, data_dir), rules), store, report.export_report)
     details = ("ship_state", "account_code", "lot_seq", "scancode", "allocated", "net_amt", "discount")
     return report.read_export(store).select("section", "sort_no", *ITEM, *details)
 
@@ -108,6 +106,11 @@ def strict_billing_run(
     return store.read("lines").select(*ITEM, *_PRICED_COLUMNS, "status")
 
 
+def compare_billing_options(spark: SparkSession, data_dir: str, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
+    """What each safety option, switched on by itself, does to the totals of the report's sections."""
+    return variants.option_totals(Inputs(spark, data_dir), rules)
+
+
 def daily_billing_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -138,10 +141,11 @@ def daily_close(
     data_dir: str,
     output_dir: str | None = None,
     rules: BillingRules = DEFAULT_RULES,
-    run_id: str = "first-run",
+    run_id: str | None = None,
 ) -> DataFrame:
     """Bill against the stored stock and history, and post the report and both of them together, once per ``run_id``."""
-    version = books.post_run(Inputs(spark, data_dir), Store(spark, output_dir), run_id, rules)
+    store, run_id = Store(spark, output_dir), books.name_run(run_id, output_dir)
+    version = books.post_run(Inputs(spark, data_dir), store, run_id, rules, with_report=True)
     return version.read("report").select(*report.REPORT_COLUMNS)
 
 
@@ -150,11 +154,11 @@ def closing_stock_merge(
     data_dir: str,
     output_dir: str | None = None,
     rules: BillingRules = DEFAULT_RULES,
-    run_id: str = "first-run",
+    run_id: str | None = None,
 ) -> DataFrame:
     """Post a run's allocations to the stored stock, once per ``run_id``, so the next run starts from what is left."""
-    store = Store(spark, output_dir)
-    books.post_run(Inputs(spark, data_dir), store, run_id, rules, postings=[books.post_stock])
+    store, run_id = Store(spark, output_dir), books.name_run(run_id, output_dir)
+    books.post_run(Inputs(spark, data_dir), store, run_id, rules)
     stock = books.booked_stock(store).withColumnsRenamed({"drawn_to_date": "drawn", "stock": "closing"})
     return stock.select("seq", "region", "stock_sku", "scancode", "opening", "drawn", "closing")
 
@@ -164,9 +168,9 @@ def billed_history_merge(
     data_dir: str,
     output_dir: str | None = None,
     rules: BillingRules = DEFAULT_RULES,
-    run_id: str = "first-run",
+    run_id: str | None = None,
 ) -> DataFrame:
     """Add a run's billed shipments to the stored history, once per ``run_id``, so no later run bills them again."""
-    store = Store(spark, output_dir)
-    books.post_run(Inputs(spark, data_dir), store, run_id, rules, postings=[books.post_history])
+    store, run_id = Store(spark, output_dir), books.name_run(run_id, output_dir)
+    books.post_run(Inputs(spark, data_dir), store, run_id, rules)
     return books.booked_history(store).select(*PARCEL, F.col("run_id").eqNullSafe(run_id).alias("added"))

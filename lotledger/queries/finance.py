@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.plans.billing import Billing
-from lotledger.plans.invoices import assemble_invoices, sample_invoices
+from lotledger.plans.invoices import assemble_invoices, number_invoice_lines, sample_invoices
 from lotledger.queries.billing import bill_lines
 from lotledger.reports import finance
 from lotledger.rules import DEFAULT_RULES, BillingRules
@@ -23,6 +23,16 @@ def order_invoices(
     return store.read("invoices")
 
 
+def invoice_line_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
+    """Publish the invoices' lines as numbered rows, so that an invoice of any size can be stored and printed."""
+    store, lines = Store(spark, output_dir), number_invoice_lines(bill_lines(spark, data_dir, rules))
+    with store.publish() as version:
+        version.write("invoice_lines", lines, partition_by=["region"])
+    return store.read("invoice_lines")
+
+
 def audit_sample(spark: SparkSession, data_dir: str, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """A repeatable 2% sample of the invoices of every region and account."""
     return sample_invoices(bill_lines(spark, data_dir, rules))

@@ -55,6 +55,17 @@ SCHEMAS = {
     ),
     "tax_b2c": Schema({"seq": "bigint", "order_id": "string", "ship_state": "string"}, _TAX_DETAILS),
     "tax_b2b": Schema({"seq": "bigint", "order_id": "string", "bill_state": "string"}, _TAX_DETAILS),
+    "tax_items": Schema(
+        {
+            "seq": "bigint",
+            "report": "string",
+            "order_id": "string",
+            "sku": "string",
+            "txn_type": "string",
+            "qty": "bigint",
+            "invoiced_on": "date",
+        }
+    ),
     "stock": Schema(
         {
             "seq": "bigint",
@@ -101,6 +112,7 @@ class Inputs:
     order_lines = _table("order_lines")
     tax_b2c = _table("tax_b2c")
     tax_b2b = _table("tax_b2b")
+    tax_items = _table("tax_items")
     stock = _table("stock")
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, **tables: DataFrame) -> None:

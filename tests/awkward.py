@@ -103,8 +103,22 @@ def awkward_tables(seed: int, orders: int = 220) -> dict[str, list[dict]]:
         "tax_b2b": tax_report("bill_state", orders // 2),
         "stock": stock,
     }
+    tables["tax_items"] = _tax_items(random.Random(seed), items + [{"order_id": "unshipped", "sku": SKUS[0]}] * 9)
     # Rows are stored in another order than their seq, which has gaps and starts below zero.
     return {
         name: [row | {"seq": seq} for row, seq in zip(rows, rng.sample(range(-50, 10 * len(rows)), len(rows)))]
         for name, rows in tables.items()
     }
+
+
+def _tax_items(rng: random.Random, items: list[dict]) -> list[dict]:
+    return [
+        item
+        | {
+            "report": rng.choice(["B2C", "B2B"]),
+            "txn_type": rng.choice(["Shipment", "Refund"] * 4 + ["Cancel", "refund", None]),
+            "qty": rng.choice([1, 1, 1, 2, 3, 40, 0, -1, None]),
+            "invoiced_on": rng.choice([None, date(2025, 4, 30), date(2025, 5, 1), date(2025, 8, 9)]),
+        }
+        for item in rng.choices(items, k=3 * len(items))
+    ]

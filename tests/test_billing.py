@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from lotledger.operators.relational import union_all
 from lotledger.plans import books, catalogue, variants
 from lotledger.plans.backfill import backfill
-from lotledger.plans.billing import Billing
+from lotledger.plans.billing import Billing, DuplicateKeys
 from lotledger.plans.report import REPORT_COLUMNS, report_rows
-from lotledger.queries import billing
-from lotledger.reports import outcomes
+from lotledger.queries import billing, refunds
+from lotledger.reports import finance, outcomes
 from lotledger.rules import BillingRules
 from lotledger.sources.tables import BILLING_TABLES, Inputs, SchemaError, read_table
 from lotledger.storage.store import Store, Version
@@ -143,6 +143,87 @@ def test_new_lots_and_history_rows_enter_the_books(spark, tmp_path):
         assert_same_rows(posted, defined_rows(name, busy_day))
 
 
+def lots_on_the_books(store: Store) -> list[tuple]:
+    return [tuple(lot) for lot in books.booked_stock(store).sort("seq").select("scancode", "stock").collect()]
+
+
+def test_a_rejected_item_draws_its_stock_once_however_often_it_is_tried(spark, example_dir, tmp_path):
+    output = Store(spark, tmp_path / "books")
+    for day in ("monday", "tuesday"):
+        billing.daily_close(spark, example_dir, output.root, run_id=day)
+        assert ("L5", 12) in lots_on_the_books(output)
+    price = {"seq": 99, "order_id": "O08", "sku": "FBA-C", "status": "Shipped", "item_price": "40"}
+    changes = {"order_lines": [*example.TABLES["order_lines"], price]}
+    priced = write_tables(tmp_path / "next", **example.TABLES | changes)
+    report = billing.daily_close(spark, priced, output.root, run_id="wednesday")
+    assert_same_rows(report.where("section = 'KARNATAKA'").select("order_id", "allocated"), [("O08", 1)])
+    assert ("L5", 12) in lots_on_the_books(output)
+
+
+def test_a_renumbered_stock_table_loses_and_doubles_no_lot(spark, tmp_path):
+    output = Store(spark, tmp_path / "books")
+    days = {"monday": [("A", 5), ("B", 7), (None, 2), ("C", 1)], "tuesday": [("N", 99), ("A", 5), ("B", 7), (None, 2)]}
+    for day, lots in days.items():
+        stock = numbered("region stock_sku scancode stock", [("GUJARAT", "M", *lot) for lot in lots])
+        billing.closing_stock_merge(spark, write_tables(tmp_path / day, stock=stock), output.root, run_id=day)
+    assert lots_on_the_books(output) == [*days["tuesday"], ("C", 1)]
+
+
+def test_merges_and_returns_work_one_after_the_other_on_the_same_books(spark, awkward_dir, tmp_path):
+    output, tables = f"{tmp_path}/books", awkward_tables(seed=1)
+    for merge in (billing.closing_stock_merge, billing.billed_history_merge):
+        assert_same_rows(merge(spark, awkward_dir, output, run_id="june"), defined_rows(merge.__name__, awkward_dir))
+    early = tables | {"tax_items": [row for row in tables["tax_items"] if row["seq"] < 5_000]}
+    for data_dir in (write_tables(tmp_path / "early", **early), awkward_dir, awkward_dir):
+        restocked = refunds.restock_returns(spark, data_dir, output, run_id="june")
+        assert_same_rows(restocked, defined_rows("restock_returns", data_dir))
+    with pytest.raises(ValueError, match="without a report"):
+        billing.daily_close(spark, awkward_dir, output, run_id="june")
+    with pytest.raises(ValueError, match="run_id"):
+        billing.daily_close(spark, awkward_dir, output)
+
+
+def test_each_safety_option_changes_only_its_own_lines(spark, example_dir):
+    def errors(**option) -> set[tuple]:
+        lines = billing.error_report(spark, example_dir, BillingRules(**option))
+        return set(lines.select("order_id", "allocated", F.array_join("reasons", " ")).collect())
+
+    usual = errors()
+    assert errors(report_unserved=True) ^ usual == {("O11", None, "unknown_product"), ("O12", None, "unrouted")}
+    assert errors(null_stock_as_zero=True) ^ usual == {
+        ("O09", 3, "null_discount"),
+        ("O09", -3, "shortage null_discount"),
+        ("O10", -7, "negative_discount shortage"),
+    }
+
+
+def test_a_refused_run_lists_its_duplicates_and_leaves_the_earlier_report(spark, example_dir, tmp_path):
+    output, rules = f"{tmp_path}/out", BillingRules(fail_on_duplicates=True)
+    unique = [line for line in example.TABLES["order_lines"] if line["item_price"] != "70"]
+    sound = write_tables(tmp_path / "sound", **example.TABLES | {"order_lines": unique})
+    billing.billing_run(spark, sound, output, rules)
+    with pytest.raises(DuplicateKeys, match="duplicate_keys"):
+        billing.billing_run(spark, example_dir, output, rules)
+    assert_same_rows(Store(spark, f"{output}/refused").read("duplicate_keys"), [("O05", "FBA-C", None, 2)])
+    assert Store(spark, output).count() == 1
+
+
+def test_a_quantity_beyond_64_bits_is_an_error_but_a_sum_that_fits_is_exact(spark, tmp_path):
+    most = 2**63 - 1
+    parcels = [("O01", "FBA-A", most), *(("O02", "FBA-B", qty) for qty in (most, 5, -most))]
+    shipments = numbered("order_id sku qty fc", [(*parcel, "BOM5") for parcel in parcels])
+    run = Billing(Inputs(spark, write_tables(tmp_path, **example.TABLES | {"shipments": shipments})))
+    assert_same_rows(run.errors.select("order_id", "reasons"), [("O01", ["quantity_overflow"])])
+    assert_same_rows(run.billable.select("order_id", "allocated"), [("O02", 4), ("O02", 1)])
+
+
+def test_discounts_beyond_64_bits_are_ranked_by_their_full_size(spark):
+    lines = [("R", sku, 1, 1.0, discount) for sku, discount in zip("ABCDE", [0.125, 1e18, 3e18, 1e60, float("inf")])]
+    lines = spark.createDataFrame(lines, "region string, sku string, allocated long, gross double, discount double")
+    expected = [(1, "E", None), (2, "D", None), (3, "C", None), (4, "B", None), (5, "A", 13)]
+    assert_same_rows(finance.top_discounts(lines).select("rank_no", "sku", "discount_cents"), expected)
+
+
 def test_backfill_resumes_after_its_last_finished_day(spark, awkward_dir, tmp_path, monkeypatch):
     output, write = Store(spark, tmp_path), Version.write
 
