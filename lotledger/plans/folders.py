@@ -6,26 +6,29 @@ import logging
 from functools import partial, reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.concurrency import concurrently
 from lotledger.operators.relational import lookup, union_all
+from lotledger.operators.running import number_rows
 from lotledger.plans.billing import Billing
-from lotledger.plans.report import write_report
+from lotledger.plans.report import publish_report, write_report
+from lotledger.plans.report_workbooks import write_report_workbooks
 from lotledger.rules import DEFAULT_RULES, BillingRules
 from lotledger.sources.csv_files import scan_matching
-from lotledger.sources.directory import read_workbooks
+from lotledger.sources.directory import read_files
 from lotledger.sources.inbox import Inbox, rejected_rows
 from lotledger.sources.layouts import Layout, all_layouts, sheet_region
 from lotledger.sources.tables import Inputs, SchemaError
+from lotledger.storage.files import exists
 from lotledger.storage.scratch import materialize
 from lotledger.storage.store import Store, Version
 
 log = logging.getLogger(__name__)
 
-# The log names this many files; the table ``file_problems`` has them all.
-_LOGGED_PROBLEMS = 10
+# Row numbers in a workbook have at most nine digits.
+_ROWS_PER_PART = 10**9
 
 
 def file_checks(inbox: Inbox) -> DataFrame:
@@ -63,13 +66,17 @@ def folder_readiness(inbox: Inbox) -> DataFrame:
 
 
 def write_file_problems(inbox: Inbox, version: Version) -> None:
-    """Write ``file_problems``, which lists every missing or unusable file, and warn about them."""
+    """Write ``file_problems``, which lists every missing or unusable file. Tasks warn of each, the job of how many."""
     version.write("file_problems", file_checks(inbox).where(F.col("status") != "ok"))
-    first = version.read("file_problems").orderBy("folder", "table").head(_LOGGED_PROBLEMS + 1)
-    for row in first[:_LOGGED_PROBLEMS]:
-        log.warning("%s: %s %s", row.folder, row.file_pattern, row.problem)
-    if len(first) > _LOGGED_PROBLEMS:
-        log.warning("more missing or unusable files are listed in %s", version.path("file_problems"))
+    problems = version.read("file_problems")
+    counts = problems.groupBy("file_pattern", "status").count()
+    _, counts = concurrently(problems.sparkSession, partial(problems.foreach, _warn), counts.collect)
+    for file_pattern, status, folders in sorted(counts):
+        log.warning("%s is %s in %d folders; see %s", file_pattern, status, folders, version.path("file_problems"))
+
+
+def _warn(problem: Row) -> None:
+    log.warning("%s: %s %s", problem.folder, problem.file_pattern, problem.problem)
 
 
 def load_reports(inbox: Inbox, store: Store) -> None:
@@ -80,10 +87,11 @@ def load_reports(inbox: Inbox, store: Store) -> None:
         version.write("quarantine", union_all(rejected_rows(version.read(table)) for table in tables))
 
 
-def bill_folders(files: Inputs, store: Store, rules: BillingRules = DEFAULT_RULES) -> None:
+def bill_folders(files: Inputs, store: Store, rules: BillingRules = DEFAULT_RULES, as_workbooks: bool = False) -> None:
     """Bill every ready folder on its own files, and publish ``report``, ``file_problems`` and ``quarantine``.
 
     The folder is one more key column, so all folders share the same Spark jobs and are published together.
+    With ``as_workbooks``, each folder's report is also written as a spreadsheet.
     """
     inbox = Inbox(files, all_layouts(rules)).stored()
     ready = materialize(folder_readiness(inbox).where("ready").select("folder"), "ready-folders")
@@ -97,6 +105,14 @@ def bill_folders(files: Inputs, store: Store, rules: BillingRules = DEFAULT_RULE
             partial(write_file_problems, inbox, version),
             partial(version.write, "quarantine", union_all(map(rejected_rows, records.values()))),
         )
+        if as_workbooks:
+            write_report_workbooks(version, ready, rules)
+
+
+def bill_folder(folder: str, stock: DataFrame | None, store: Store, rules: BillingRules = DEFAULT_RULES) -> None:
+    """Bill one folder on a file system, and publish its ``report`` and the rejected rows' ``quarantine``."""
+    inputs, rejected = read_data_folder(store.spark, folder, rules, stock)
+    publish_report(Billing(inputs, rules), store, quarantine=rejected)
 
 
 def read_data_folder(
@@ -104,27 +120,36 @@ def read_data_folder(
 ) -> tuple[Inputs, DataFrame]:
     """The inputs in one folder on a file system, and its rejected rows. An unusable file is an error.
 
-    The text reports go through Spark's file reader, so they can be of any size. If ``stock`` is given,
-    say from a database, the folder needs no stock workbook.
+    An input is a file, or a directory of parts that count in name order. Text reports can be of any size.
+    If ``stock`` is given, say from a database, the folder needs no stock workbook.
     """
     layouts = [layout for layout in all_layouts(rules) if stock is None or layout.table != "stock"]
-    inbox = Inbox(read_workbooks(spark, folder), [layout for layout in layouts if not layout.separator])
-    problems = {row.table: row.problem for row in inbox.files.collect()}
-    for layout in inbox.layouts:
-        if layout.table not in problems:
-            raise FileNotFoundError(f"{folder} has no {layout.file_pattern}")
-        if problems[layout.table]:
-            raise SchemaError(f"{folder}/{layout.file_pattern} {problems[layout.table]}")
 
     def read(layout: Layout) -> DataFrame:
-        return scan_matching(spark, folder, layout) if layout.separator else inbox.records(layout)
+        return scan_matching(spark, folder, layout) if layout.separator else _scan_sheets(spark, folder, layout)
 
     records = concurrently(spark, *[partial(read, layout) for layout in layouts])
     tables = {"stock": stock} | {layout.table: _as_input(rows, layout, rules) for layout, rows in zip(layouts, records)}
     return Inputs(spark, **tables), rejected_rows(union_all(records)).drop("folder")
 
 
+def _scan_sheets(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+    """The records of a workbook, or of its parts, each of which is read like a data folder of its own."""
+    if not exists(spark, f"{folder}/{layout.file_pattern}"):
+        raise FileNotFoundError(f"{folder} has no {layout.file_pattern}")
+    parts = read_files(spark, f"{folder}/{layout.file_pattern}")
+    parts = parts.withColumn("path", F.concat("path", F.lit(f"/{layout.file_pattern}")))
+    inbox = Inbox(Inputs(spark, workbooks=parts), [layout])
+    found, problem = inbox.files.agg(F.count("*"), F.min(F.concat("folder", F.lit(" "), "problem"))).first()
+    if problem or not found:
+        raise SchemaError(problem or f"{folder}/{layout.file_pattern} has no parts")
+    numbers = number_rows(inbox.files.select("table", "folder"), ["table"], ["folder"], "part_no").drop("table")
+    records = lookup(inbox.records(layout), numbers, ["folder"]).withColumn("path", F.col("folder"))
+    return records.withColumn("seq", (F.col("part_no") - 1) * _ROWS_PER_PART + F.col("row_no"))
+
+
 def _as_input(records: DataFrame, layout: Layout, rules: BillingRules, *scope: str) -> DataFrame:
-    """Accepted records in the shape of an input table. Row numbers stand for ``seq``."""
+    """Accepted records in the shape of an input table. Row numbers stand for ``seq`` unless they have one."""
+    seq = "seq" if "seq" in records.columns else F.col("row_no").alias("seq")
     region = [sheet_region(rules).alias("region")] if layout.table == "stock" else []
-    return records.where(~F.col("rejected")).select(*scope, F.col("row_no").alias("seq"), *region, *layout.columns)
+    return records.where(~F.col("rejected")).select(*scope, seq, *region, *layout.columns)

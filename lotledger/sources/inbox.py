@@ -6,8 +6,9 @@ content. All folders are read by the same few Spark jobs, however many there are
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +29,14 @@ _ORIGIN = ("table", "path", "modified_at")
 
 
 class Inbox:
-    """The files of the given layouts. Of several files that match one layout, a folder's first by path counts."""
+    """The files of the given layouts. Of several files that match one layout, a folder's first by path counts.
 
-    def __init__(self, inputs: Inputs, layouts: Sequence[Layout]) -> None:
+    With ``headers_only``, workbooks are checked but give no records.
+    """
+
+    def __init__(self, inputs: Inputs, layouts: Sequence[Layout], headers_only: bool = False) -> None:
         self._inputs = inputs
+        self._headers_only = headers_only
         self.layouts = list(layouts)
         self._text_layouts = [layout for layout in layouts if layout.separator]
         self._workbook_layouts = [layout for layout in layouts if not layout.separator]
@@ -120,18 +125,19 @@ class Inbox:
 
     @cached_property
     def _sheet_rows(self) -> DataFrame:
-        """The rows of the sheets that the layouts ask for, and row 1 of every other sheet."""
+        """Row 1 of every sheet, and the values that the layouts ask for from the rows below."""
         layouts = self._workbook_layouts
         workbooks = _labelled(self._inputs.table("workbooks"), layouts).where(F.col("table").isNotNull())
         wanted = _per_layout(
             layouts, lambda layout: F.col("sheet").isin(*layout.sheets) if layout.sheets else F.col("sheet_no") == 1
         )
-        rows = _labelled(sheet_rows(workbooks), layouts).withColumn("wanted", wanted)
-        return materialize(rows.where(F.col("wanted") | (F.coalesce("row_no", F.lit(1)) == 1)), "sheet-rows")
+        requests = [(layout.name_regex, layout.sheets, list(layout.headers)) for layout in layouts]
+        rows = sheet_rows(workbooks, partial(_wanted_headers, [] if self._headers_only else requests))
+        return materialize(_labelled(rows, layouts).withColumn("wanted", wanted), "sheet-rows")
 
     def _workbook_problems(self) -> DataFrame:
         layouts = self._workbook_layouts
-        header_problem = F.concat(F.lit("sheet "), "sheet", F.lit(" "), _lacks("headers", _headers(layouts), "header"))
+        header_problem = F.concat(F.lit("sheet "), "sheet", F.lit(" "), _lacks("headers", _headers(layouts), "cells"))
         sheets = _per_layout(layouts, lambda layout: F.lit(list(layout.sheets)).cast("array<string>"))
         problem = F.coalesce(
             F.concat(F.lit("is unreadable: "), "error"), _lacks("sheets", sheets, "sheets"), "header_problem"
@@ -148,9 +154,8 @@ class Inbox:
         )
 
     def _sheet_values(self, rows: DataFrame) -> DataFrame:
-        values = F.transform(_places(self._workbook_layouts), lambda place: F.get("cells", place))
         data = rows.where(F.col("wanted") & (F.col("row_no") > 1))
-        return data.select(*_ORIGIN, "sheet", "row_no", values.alias("values"))
+        return data.select(*_ORIGIN, "sheet", "row_no", F.col("cells").alias("values"))
 
 
 def rejected_rows(records: DataFrame) -> DataFrame:
@@ -158,6 +163,13 @@ def rejected_rows(records: DataFrame) -> DataFrame:
     return records.where("rejected").select("folder", "path", "sheet", "row_no", "raw_numbers")
 
 
+def _wanted_headers(requests: Sequence[tuple], path: str, sheet_no: int, sheet: str) -> list[str]:
+    for name_regex, sheets, headers in requests:
+        if re.fullmatch(name_regex, path.rpartition("/")[2]):
+            return headers if (sheet in sheets if sheets else sheet_no == 1) else []
+    return []
+
+
 def _labelled(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     name = file_name(F.col("path"))
     return files.withColumn("table", first_label({layout.table: layout.matches(name) for layout in layouts}))

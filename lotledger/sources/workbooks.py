@@ -1,80 +1,102 @@
-"""Turn a table of .xlsx files into a table of sheet rows, decoding the files in parallel."""
+"""Turn a table of .xlsx files into a table of sheet rows or cells, decoding the files in parallel.
+
+A file that can't be read gives a single row with an ``error``, so it neither stops the job nor loads in part.
+"""
 
 import io
 import posixpath
 import re
 import zipfile
-import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lotledger.operators.relational import spread
 
-_SHEET_ROWS = pa.schema(
-    {
-        "path": pa.string(),
-        "modified_at": pa.timestamp("us"),
-        "error": pa.string(),
-        "sheet_no": pa.int32(),
-        "sheet": pa.string(),
-        "row_no": pa.int64(),
-        "header": pa.list_(pa.string()),
-        "cells": pa.list_(pa.string()),
-    }
-)
+# A sheet's values by row number and then by column. Row 1 is always there.
+Grid = dict[int, list[str | None]]
+
+_ORIGIN = {
+    "path": pa.string(),
+    "modified_at": pa.timestamp("us"),
+    "error": pa.string(),
+    "sheet_no": pa.int32(),
+    "sheet": pa.string(),
+    "row_no": pa.int64(),
+}
 _BATCH_ROWS = 10_000
-# What the zip, deflate and XML decoders raise on damaged, encrypted or foreign content.
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, EOFError, OSError, RuntimeError)
 _CELL_ADDRESS = re.compile(r"([A-Z]{1,3})([0-9]{1,9})")
 # How the format writes characters that XML can't hold, such as _x000D_. Surrogates are left alone.
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 
-def sheet_rows(workbooks: DataFrame) -> DataFrame:
-    """One row per non-empty sheet row, with its ``cells`` and the sheet's ``header`` as arrays by column.
+def sheet_rows(workbooks: DataFrame, wanted: Callable[[str, int, str], Sequence[str]]) -> DataFrame:
+    """Row 1 of every sheet with all its ``cells``, and the non-empty rows below it with only the wanted ones.
 
-    Row 1 is present for every sheet, even an empty one. A file that can't be read gives a single row
-    with an ``error`` instead, so one bad file neither stops the job nor loads in part.
+    ``wanted`` gives the headers to read for a path, sheet number and sheet name; the leftmost column with each
+    counts. A sheet of which nothing is wanted, or that lacks one of those headers, gives row 1 alone.
     """
+
+    def rows_of(path: str, sheet_no: int, sheet: str, grid: Grid) -> Iterator[dict]:
+        header, names = grid.pop(1), wanted(path, sheet_no, sheet)
+        yield {"row_no": 1, "cells": header}
+        if names and set(names) <= set(header):
+            places = [header.index(name) for name in names]
+            for row_no, cells in grid.items():
+                yield {"row_no": row_no, "cells": [cells[place] if place < len(cells) else None for place in places]}
+
+    return _decode_all(workbooks, rows_of, {"cells": pa.list_(pa.string())})
+
+
+def sheet_cells(workbooks: DataFrame) -> DataFrame:
+    """The non-empty cells below row 1 of every sheet, each with the header above it."""
+
+    def cells_of(path: str, sheet_no: int, sheet: str, grid: Grid) -> Iterator[dict]:
+        headers = dict(enumerate(grid.pop(1), 1))
+        for row_no, cells in grid.items():
+            for col_no, value in enumerate(cells, 1):
+                if value:
+                    yield {"row_no": row_no, "col_no": col_no, "header": headers.get(col_no), "cell_value": value}
+
+    return _decode_all(workbooks, cells_of, {"col_no": pa.int32(), "header": pa.string(), "cell_value": pa.string()})
+
+
+def _decode_all(
+    workbooks: DataFrame, emit: Callable[[str, int, str, Grid], Iterator[dict]], columns: dict[str, pa.DataType]
+) -> DataFrame:
+    schema = pa.schema(_ORIGIN | columns)
+
+    def rows_of(origin: dict, content: bytes) -> list[dict]:
+        try:
+            return [
+                {**origin, "sheet_no": sheet_no, "sheet": sheet, **row}
+                for sheet_no, (sheet, grid) in enumerate(_sheets(content), 1)
+                for row in emit(origin["path"], sheet_no, sheet, grid)
+            ]
+        except MemoryError:
+            raise
+        except Exception as error:
+            # Each of the zip format's compression methods and the XML parser fails in ways of its own.
+            return [origin | {"error": f"{type(error).__name__}: {error}"}]
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = []
+        for batch in batches:
+            for path, modified_at, content in zip(*batch.columns):
+                pending += rows_of({"path": path.as_py(), "modified_at": modified_at.value}, content.as_py())
+                if len(pending) >= _BATCH_ROWS:
+                    yield from pa.Table.from_pylist(pending, schema).to_batches(_BATCH_ROWS)
+                    pending = []
+        yield pa.RecordBatch.from_pylist(pending, schema)
+
     files = spread(workbooks.select("path", "modified_at", "content"), ["path"])
-    return files.mapInArrow(_decode_batches, from_arrow_schema(_SHEET_ROWS, prefer_timestamp_ntz=True))
-
-
-def sheet_cells(rows: DataFrame) -> DataFrame:
-    """The non-empty cells below row 1 of :func:`sheet_rows`, each with the header above it."""
-    cells = rows.where(F.col("row_no") > 1).select("*", F.posexplode("cells").alias("place", "cell_value"))
-    return cells.where(F.col("cell_value").isNotNull()).select(
-        "path",
-        "sheet_no",
-        "row_no",
-        (F.col("place") + 1).alias("col_no"),
-        "sheet",
-        F.get("header", "place").alias("header"),
-        "cell_value",
-    )
-
-
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending = []
-    for batch in batches:
-        for path, modified_at, content in zip(*batch.columns):
-            origin = {"path": path.as_py(), "modified_at": modified_at.value}
-            try:
-                pending += [origin | row for row in _decode(content.as_py())]
-            except _UNREADABLE as error:
-                pending.append(origin | {"error": f"{type(error).__name__}: {error}"})
-            if len(pending) >= _BATCH_ROWS:
-                yield from pa.Table.from_pylist(pending, _SHEET_ROWS).to_batches(_BATCH_ROWS)
-                pending = []
-    yield pa.RecordBatch.from_pylist(pending, _SHEET_ROWS)
-
-
-def _decode(content: bytes) -> Iterator[dict]:
+    return files.mapInArrow(decode, from_arrow_schema(schema, prefer_timestamp_ntz=True))
+
+
+def _sheets(content: bytes) -> Iterator[tuple[str, Grid]]:
     archive = zipfile.ZipFile(io.BytesIO(content))
     book = _related_parts(archive, "").get("officeDocument", "xl/workbook.xml")
     parts = _related_parts(archive, book)
@@ -84,14 +106,12 @@ def _decode(content: bytes) -> Iterator[dict]:
     tabs = [{_local(key): value for key, value in tab.items()} for tab in _elements(archive, book, "sheet")]
     if not tabs:
         raise ValueError("the workbook has no sheets")
-    for sheet_no, tab in enumerate(tabs, 1):
-        rows = _rows(archive, parts[tab["id"]], strings)
-        for row_no, cells in rows.items():
-            yield {"sheet_no": sheet_no, "sheet": tab["name"], "row_no": row_no, "header": rows[1], "cells": cells}
+    for tab in tabs:
+        yield tab["name"], _grid(archive, parts[tab["id"]], strings)
 
 
-def _rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> dict[int, list[str | None]]:
-    """A sheet's values by row number. A row or cell without an address follows the one before it."""
+def _grid(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Grid:
+    """A row or cell without an address follows the one before it."""
     rows, row_no = {1: []}, 0
     for row in _elements(archive, part, "row"):
         row_no, col_no = _coordinates(f"A{row.get('r', row_no + 1)}")[0], 0

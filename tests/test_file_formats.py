@@ -1,17 +1,27 @@
 """Delimited text and workbooks in their odd forms. The damaged content is made up for the tests."""
 
+import io
 import random
+import zipfile
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from lotledger.functions.delimited import ends_inside_quotes, field_value, split_fields, split_records
-from lotledger.sources.csv_files import read_lossless_csv, scan_matching, scan_reports, write_lossless_csv
+from lotledger.reports.text_files import malformed_records
+from lotledger.sources.csv_files import (
+    BrokenQuoting,
+    read_lossless_csv,
+    scan_matching,
+    scan_reports,
+    write_lossless_csv,
+)
 from lotledger.sources.inbox import CHUNK_RECORDS, Inbox
 from lotledger.sources.layouts import ORDER_LINES, SHIPMENTS, TAX_B2C
 from lotledger.sources.tables import SCHEMAS, Inputs, SchemaError
 from lotledger.sources.workbooks import sheet_cells, sheet_rows
+from lotledger.storage import spreadsheets
 from tests.awkward import awkward_tables
 from tests.raw_files import delimited, folder_files, package, read_records, workbook
 from tests.support import assert_same_rows, settings
@@ -27,7 +37,7 @@ def parse(spark, texts: list[str], separator: str = ",") -> list[list[list]]:
 
 def decode(spark, *contents: bytes):
     rows = [(str(number), NOON, content) for number, content in enumerate(contents)]
-    return sheet_rows(spark.createDataFrame(rows, SCHEMAS["workbooks"].ddl()))
+    return sheet_cells(spark.createDataFrame(rows, SCHEMAS["workbooks"].ddl()))
 
 
 @pytest.mark.parametrize("separator", [",", "\t", "|"])
@@ -85,7 +95,8 @@ def test_every_kind_of_cell(spark):
         </row>
         <row><c t="inlineStr"><is><t>one_x000D_two_x005F_x000D_</t></is></c><c><f>1/0</f></c></row>
     """
-    cells = sheet_cells(decode(spark, package({"Empty": "", "R&D": rows}, strings)))
+    cells = decode(spark, package({"Empty": "", "R&D": rows}, strings))
+    cells = cells.select("path", "sheet_no", "row_no", "col_no", "sheet", "header", "cell_value")
     expected = [(3, 2, " a ", "bc"), (3, 3, None, "516.0"), (3, 28, None, "x"), (4, 1, None, "one\rtwo_x000D_")]
     assert_same_rows(cells, [("0", 2, row, column, "R&D", header, value) for row, column, header, value in expected])
 
@@ -104,8 +115,13 @@ def test_a_damaged_workbook_gives_one_error_and_no_cells(spark):
     assert len(rows) == len(damaged) and all(row.error for row in rows)
 
 
-def test_flipped_bytes_never_stop_the_job(spark):
-    content = workbook({"Data": [["a", "b"], [1, "x"]]})
+@pytest.mark.parametrize("packing", [zipfile.ZIP_DEFLATED, zipfile.ZIP_LZMA, zipfile.ZIP_BZIP2])
+def test_flipped_bytes_never_stop_the_job(spark, packing):
+    original, repacked = zipfile.ZipFile(io.BytesIO(workbook({"Data": [["a", "b"], [1, "x"]]}))), io.BytesIO()
+    with zipfile.ZipFile(repacked, "w", packing) as archive:
+        for name in original.namelist():
+            archive.writestr(name, original.read(name))
+    content = repacked.getvalue()
     flips = [(at, bits) for at in range(len(content)) for bits in (1, 6, 255)]
     mutants = [content[:at] + bytes([content[at] ^ bits]) + content[at + 1 :] for at, bits in flips]
     assert decode(spark, *mutants).select("path").distinct().count() == len(mutants)
@@ -140,9 +156,6 @@ def test_dirty_reports_on_a_file_system(spark, tmp_path, layout, line_breaks, se
         content = content.replace("two\nlines", "one line").replace("cr\r\nlf", "no ending")
     (tmp_path / layout.file_pattern).write_bytes(content.encode())
     records = scan_matching(spark, str(tmp_path), layout).select("row_no", *layout.columns, "rejected")
-    if content.split("\n")[0].endswith("\r"):
-        # Spark's reader turns the file's line ending into LF, inside quoted fields too.
-        content = content.replace("\r\n", "\n")
     names = ["seq", *layout.columns, "rejected"]
     assert_same_rows(records, [[record[name] for name in names] for record in read_records(content, layout)])
 
@@ -162,8 +175,92 @@ def test_matching_reports_on_a_file_system(spark, tmp_path, caplog):
     assert states(first_only=False) == ["Assam,\nIndia", "Goa"]
 
     (tmp_path / "GST_MTR_B2C-99.csv").write_text("Ship To State,Order Id\nGoa,O1\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        states(first_only=False)
+    assert states(first_only=False) == ["Assam,\nIndia", "Goa", "Goa"]
     (tmp_path / "GST_MTR_B2C-1.csv").write_text("Order Id,State\nO1,Goa\n")
     with pytest.raises(SchemaError, match="Ship To State"):
         states()
+    (tmp_path / "GST_MTR_B2C-0.csv").touch()
+    with pytest.raises(SchemaError, match="B2C-0.csv lacks"):
+        states()
+
+
+def test_quoted_line_breaks_survive_any_split_of_the_file(spark, tmp_path):
+    rng = random.Random(9)
+    rows = [["".join(rng.choices('a,"\r\n\n', k=rng.choice([1, 8, 900]))), "K", n, "F\r\n"] for n in range(1, 90)]
+    path = tmp_path / "a+b 100%.csv"
+    path.write_bytes(delimited([list(SHIPMENTS.headers), *rows]).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 400, "spark.sql.files.openCostInBytes": 0}):
+        records = scan_reports(spark, [str(path)], SHIPMENTS)
+    assert_same_rows(records.select("row_no", *SHIPMENTS.columns), [(row[2], *row) for row in rows])
+
+
+@pytest.mark.parametrize("layout", [SHIPMENTS, ORDER_LINES], ids=["commas", "tabs"])
+@pytest.mark.parametrize("later_title, complaint", [("pot", "never closes"), ('"a pot"', "in record 10")])
+def test_a_stray_quote_is_reported_instead_of_swallowing_rows(spark, tmp_path, layout, later_title, complaint):
+    titles = {0: "Title", 10: '"12 inch pan', 500: later_title}
+    rows = [[titles.get(number, "pan"), *layout.headers] for number in range(1_001)]
+    (tmp_path / layout.file_pattern).write_text("\n".join(map(layout.separator.join, rows)))
+    with pytest.raises(BrokenQuoting, match=f"{layout.file_pattern} .*{complaint}"):
+        scan_matching(spark, str(tmp_path), layout)
+
+
+def issues_by_hand(text: str, separator: str) -> list[tuple]:
+    """The issues of a file, from a reader that takes one character at a time."""
+    text, at, records = text.removeprefix("\ufeff"), 0, []
+    while at < len(text):
+        start, fields, state, stray = at, 1, "start", False
+        while at < len(text) and (state == "quoted" or not text.startswith(("\n", "\r\n"), at)):
+            if state == "quoted":
+                state = "closed" if text[at] == '"' else state
+            elif text[at] == separator:
+                fields, state = fields + 1, "start"
+            elif text[at] == '"' and state != "plain":
+                state = "quoted"
+            else:
+                stray, state = stray or state == "closed", "plain"
+            at += 1
+        if at > start:
+            records.append((1 + text.count("\n", 0, start), None if state == "quoted" else fields, stray))
+        at += 1 + text.startswith("\r", at)
+    found = []
+    for row_no, (line_no, fields, stray) in enumerate(records):
+        header = records[0][1]
+        issues = {"unclosed_quote": True}
+        if fields:
+            issues = {"text_after_quote": stray, "short_record": fields < header, "long_record": fields > header}
+        found += [(row_no, issue, line_no, fields, header) for issue in issues if issues[issue]]
+    return found
+
+
+def test_malformed_records_equal_a_plain_reader(spark):
+    rng, parts = random.Random(4), ["a", "a", ",", ",", "\t", '"', '""', "\n", "\n", "\r\n", "\r", "\ufeff"]
+    separators = {"csv": ",", "txt": "\t", "CSV": None}
+    files = [(f"{n}.{kind}", "".join(rng.choices(parts, k=n % 30))) for n in range(900) for kind in separators]
+    expected = [
+        (path, *issue)
+        for path, text in files
+        if (separator := separators[path[-3:]])
+        for issue in issues_by_hand(text, separator)
+    ]
+    assert_same_rows(malformed_records(spark.createDataFrame(files, "path string, content string")), expected)
+
+
+def test_only_the_wanted_sheets_and_columns_leave_the_decoder(spark):
+    content = workbook({"Data": [["a", "b", "c", "a"], [1, 2, 3, 4], [5]], "Other": [["a", "c"], [6, 7]]})
+    files = spark.createDataFrame([("book", NOON, content)], SCHEMAS["workbooks"].ddl())
+    rows = sheet_rows(files, lambda path, sheet_no, sheet: ["c", "a"] if sheet == "Data" else [])
+    expected = [(1, 1, ["a", "b", "c", "a"]), (1, 2, ["3", "1"]), (1, 3, [None, "5"]), (2, 1, ["a", "c"])]
+    assert_same_rows(rows.select("sheet_no", "row_no", "cells"), expected)
+
+
+def test_written_workbooks_keep_any_text_and_refuse_too_many_rows(spark, tmp_path, monkeypatch):
+    texts = [" a ", "007", "=1+1", "<&>", "a\r\nb\t", "\x00\uffff", "_x0041_", "\U0001f600"]
+    rows = [("a b/é.xlsx", 2, place, text, 0.1 + 0.2) for place, text in enumerate([*texts, None])]
+    rows = spark.createDataFrame(rows, "file string, sheet_no int, place int, text string, amount double")
+    sheets = {"Empty & bare": {"Text": "text"}, "Data": {"Text": "text", "Amount": "amount"}}
+    spreadsheets.write_workbooks(rows, rows.select("file").distinct(), f"{tmp_path}/o ut", sheets, ["place"])
+    cells = decode(spark, (tmp_path / "o ut/a b/é.xlsx").read_bytes()).sort("col_no", "row_no").collect()
+    assert [cell.cell_value for cell in cells] == texts + ["0.30000000000000004"] * 9
+    monkeypatch.setattr(spreadsheets, "SHEET_ROWS", 9)
+    with pytest.raises(Exception, match="more than 9 rows"):
+        spreadsheets.write_workbooks(rows, rows.select("file").distinct(), f"{tmp_path}/full", sheets, ["place"])

@@ -3,10 +3,12 @@
 from collections import defaultdict
 from fnmatch import fnmatchcase
 from itertools import groupby
+from pathlib import Path
 
 import duckdb
 import pytest
 
+from lotledger.plans.report_workbooks import HEADERS
 from lotledger.queries import files, stock, streams
 from lotledger.queries.definitions import definition
 from lotledger.storage.store import Store
@@ -191,3 +193,25 @@ def test_load_log(spark, data_dir, folders):
         loaded = [row["qty"] or 0 for row in rows if not row["rejected"]]
         expected.append((file["path"], file["records"] is not None, len(loaded), len(rows) - len(loaded), sum(loaded)))
     assert_same_rows(streams.stream_report_ingest(spark, data_dir), expected)
+
+
+def test_each_ready_folder_gets_a_workbook_with_its_report(spark, data_dir, folders, tmp_path):
+    read_back = files.export_report_workbooks(spark, data_dir, str(tmp_path))
+    version, expected = Store(spark, tmp_path).latest(), []
+    tabs = ["Today's FBA Shipments", "Maharashtra", "KARNATAKA", "GUJARAT", "HARYANA", "Errors"]
+    sections = ["DEMAND", *map(str.upper, tabs[1:])]
+
+    def place(row) -> tuple:
+        block = (sections.index(row.region), row.shortage) if row.section == "ERRORS" else ()
+        return row.folder, sections.index(row.section), block, row.order_id, row.sku, row.lot_seq or 0
+
+    report = sorted(version.read("report").collect(), key=place)
+    for (folder, sheet), rows in groupby(report, lambda row: place(row)[:2]):
+        values = ([row[name] for name in HEADERS.values()] for row in rows)
+        expected += [(folder, sheet + 1, row_no, tabs[sheet], *cells) for row_no, cells in enumerate(values, 2)]
+    assert_same_rows(read_back, expected)
+
+    written = [read_sheets(path.read_bytes()) for path in Path(version.path("workbooks")).glob("*/Output.xlsx")]
+    assert len(written) == sum(map(is_ready, folders.values()))
+    for sheets in written:
+        assert list(sheets) == tabs and [len(rows[1]) for rows in sheets.values()] == [10] + [15] * 5
