@@ -27,6 +27,8 @@ from lotledger.storage.scratch import materialize
 STEM_LETTERS = 5
 # The G statistic that a term needs; chance alone reaches it about once in 100,000 terms.
 MIN_ASSOCIATION = 18.0
+# How many times likelier it must be in toxic texts. Among many examples, everyday words pass the first test too.
+MIN_LIFT = 8
 TERMS_SCHEMA = "terms array<int>, counts array<int>"
 SCORE_SCHEMA = "score double, evidence array<struct<doc_id: long, toxic: int, similarity: double>>"
 
@@ -173,6 +175,6 @@ def _toxic_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     toxic, clean = F.col("toxic"), F.col("clean")
     apart = log_likelihood(toxic, n_toxic) + log_likelihood(clean, n_clean)
     association = 2 * (apart - log_likelihood(toxic + clean, n_toxic + n_clean))
-    telling = counts.where((toxic * n_clean > clean * n_toxic) & (association >= MIN_ASSOCIATION))
+    telling = counts.where((toxic * n_clean > MIN_LIFT * clean * n_toxic) & (association >= MIN_ASSOCIATION))
     terms = telling.orderBy(association.desc(), "term").limit(max_terms).select("term").toArrow()
     return np.sort(terms["term"].to_numpy().view(np.uint64))
