@@ -5,26 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.concurrency import concurrently
 from lotledger.functions.money import net_amount
 from lotledger.operators.orders import VERSION_ORDER, priced_lines
-from lotledger.operators.relational import union_all
+from lotledger.operators.relational import lookup, union_all
 from lotledger.operators.shipments import ITEM, has_item_key
 from lotledger.rules import DEFAULT_RULES, BillingRules
+from lotledger.storage.buckets import touched_by
 from lotledger.storage.store import Version
 from lotledger.streaming.runner import Sink
 
 
 def maintain_order_items(order_lines: DataFrame, sink: Sink) -> DataFrame:
     """Keep the newest version of each item in ``order_items``. Rows without a key go to ``quarantine``."""
-    # A row without a key is a group of its own, so both tables come from one query and are published together.
-    keyless = F.when(~has_item_key(), F.col("seq")).alias("keyless")
-    newest = F.max_by(F.struct("seq", "status", "qty", "net_amt"), F.struct(*VERSION_ORDER))
+    lines = order_lines.withColumn("net_amt", net_amount())
+    details = ("seq", "status", "qty", "net_amt")
     items = (
-        order_lines.withColumn("net_amt", net_amount())
-        .groupBy(*ITEM, keyless)
-        .agg(newest.alias("newest"), F.count("*").alias("versions"))
+        lines.where(has_item_key())
+        .groupBy(*ITEM)
+        .agg(F.max_by(F.struct(*details), F.struct(*VERSION_ORDER)).alias("newest"), F.count("*").alias("versions"))
         .select(*ITEM, "newest.*", "versions")
     )
+    # Rows without a key bypass the state, but stay in the query so that both tables are published together.
+    items = union_all([items, lines.where(~has_item_key()).select(*ITEM, *details)])
 
     def write(batch: DataFrame, version: Version) -> None:
         changed = sink.stage(batch)
@@ -44,28 +47,50 @@ def price_shipments(
 ) -> DataFrame:
     """Append to ``prices`` each match of a shipment with a priced line of its item from about the same time.
 
-    Either side may arrive at any time, so no shipment is ever declared unmatched. Instead every arrival
-    is logged without a price, and the result shows that entry for as long as the shipment has no match.
+    Either side may arrive at any time, so both are kept for good. They are kept in tables rather than in
+    streaming state: a batch reads only its own orders from them, and its joins can split a hot item.
+    ``unmatched`` holds the shipments that are still ``waiting``, which the result shows without a price.
     """
-    reach = F.make_dt_interval(hours=F.lit(within_hours))
-    shipped_at, updated_at = F.col("shipped_at"), F.col("updated_at")
-    arrivals = shipments.select(F.col("seq").alias("shipment_seq"), *ITEM, shipped_at)
+    store, reach = sink.store, F.make_dt_interval(hours=F.lit(within_hours))
+    shipment, line = ["order_id", "shipment_seq"], ["order_id", "line_seq"]
+    arrivals = shipments.select(F.col("seq").alias("shipment_seq"), *ITEM, "shipped_at")
+    offers = priced_lines(order_lines, rules).select(F.col("seq").alias("line_seq"), *ITEM, "updated_at", "net_amt")
+    offers = offers.dropna(subset=[*ITEM, "updated_at"])
 
-    # The period is part of the join key. It spreads a hot item over tasks and keeps distant rows apart.
+    # The period is part of the join key, which keeps an item's distant rows from being compared.
     def period(moment: Column) -> Column:
         hours = F.timestamp_diff("HOUR", F.lit("0001-01-01").cast("timestamp_ntz"), moment)
         return F.floor(hours / (2 * within_hours + 1))
 
-    periods = F.explode(F.sequence(period(shipped_at - reach), period(shipped_at + reach)))
-    waiting = arrivals.where(has_item_key() & shipped_at.isNotNull()).withColumn("period", periods)
-    offers = priced_lines(order_lines, rules).select(
-        F.col("seq").alias("line_seq"), *ITEM, updated_at, "net_amt", period(updated_at).alias("period")
-    )
-    matches = waiting.join(offers, [*ITEM, "period"]).where(updated_at.between(shipped_at - reach, shipped_at + reach))
-    entries = union_all([matches, arrivals]).select("shipment_seq", "line_seq", *ITEM, "net_amt")
-    sink.run(entries, lambda batch, version: version.write("prices", batch))
+    def match(shipped: DataFrame, offered: DataFrame) -> DataFrame:
+        earliest, latest = F.col("shipped_at") - reach, F.col("shipped_at") + reach
+        shipped = shipped.withColumn("period", F.explode(F.sequence(period(earliest), period(latest))))
+        pairs = shipped.join(offered.withColumn("period", period(F.col("updated_at"))), [*ITEM, "period"])
+        pairs = pairs.where(F.col("updated_at").between(earliest, latest))
+        return pairs.select("shipment_seq", "line_seq", *ITEM, "net_amt")
+
+    def write(batch: DataFrame, version: Version) -> None:
+        batch = sink.stage(batch)
+        arrived = batch.where(F.isnotnull("shipment_seq")).select(*arrivals.columns)
+        shipped, offered = arrived.dropna(), batch.where(F.isnotnull("line_seq")).select(*offers.columns)
+        matches, unmatched = [match(shipped, offered)], [arrived.withColumn("is_new", F.lit(True))]
+        if version.number:
+            orders = touched_by(batch, "order_id")
+            matches.append(match(shipped, store.read_upserted("offers", line, orders)))
+            matches.append(match(store.read_upserted("shipments", shipment, orders), offered))
+            unmatched.append(store.read_upserted("unmatched", shipment, orders).where("waiting"))
+        version.write("prices", union_all(matches))
+
+        priced = version.read("prices").groupBy("shipment_seq").agg(F.count("*").alias("prices"))
+        unmatched = lookup(union_all(unmatched), priced, ["shipment_seq"]).withColumn("waiting", F.isnull("prices"))
+        changed = unmatched.where(F.col("waiting") == F.isnotnull("is_new")).select("shipment_seq", *ITEM, "waiting")
+        concurrently(
+            store.spark,
+            lambda: version.upsert("unmatched", changed, shipment),
+            lambda: version.upsert("shipments", shipped, shipment),
+            lambda: version.upsert("offers", offered, line),
+        )
 
-    logged = sink.store.read_appended("prices")
-    matched = logged.where(F.col("line_seq").isNotNull())
-    priced = matched.select("shipment_seq").distinct()
-    return matched.unionByName(logged.where(F.col("line_seq").isNull()).join(priced, "shipment_seq", "left_anti"))
+    sink.run(union_all([arrivals, offers]), write)
+    waiting = store.read_upserted("unmatched", shipment).where("waiting").drop("waiting")
+    return union_all([store.read_appended("prices"), waiting])

@@ -12,6 +12,10 @@ from lotledger.sources.tables import SCHEMAS, read_table, table_path
 from lotledger.storage.scratch import materialize, scratch_step
 from lotledger.storage.store import Store, Version
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+# The streaming jobs never expire their state, so it must not live on the heap.
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -61,13 +65,15 @@ class Sink:
 
         def publish(batch: DataFrame, batch_id: int | str) -> None:
             label = f"batch-{batch_id}"
-            if self.store.find(label):
+            if self.store.count() and self.store.latest().label == label:
                 # Stateful operators only commit their state for a batch that is read to its end.
                 batch.write.format("noop").mode("append").save()
                 return
             with scratch_step(self.store.spark), self.store.publish(label) as version:
                 write(batch, version)
 
+        if STATE_STORE_SETTING not in self.store.spark.conf.getAll:
+            self.store.spark.conf.set(STATE_STORE_SETTING, ROCKS_DB)
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(publish).trigger(**trigger)
         query = writer.option("checkpointLocation", f"{self.store.root}/_checkpoint").start()
@@ -75,7 +81,7 @@ class Sink:
             query.awaitTermination()
         finally:
             query.stop()
-        if not self.store.versions():
+        if not self.store.count():
             # No file has arrived yet. The job's tables exist all the same.
             publish(self.store.spark.createDataFrame([], stream.schema), "none")
 

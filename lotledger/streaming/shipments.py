@@ -1,7 +1,7 @@
 """Tables that follow the shipment stream: what is new to billing, the demand, and warehouse totals.
 
 No job here has a watermark, because a row counts however late it arrives. State grows with the number of
-keys, so run them with the RocksDB state store.
+keys, and is kept in RocksDB.
 """
 
 from __future__ import annotations
@@ -16,11 +16,11 @@ from lotledger.operators.demand import build_demand, consolidate
 from lotledger.operators.orders import item_prices
 from lotledger.operators.products import listing_totals
 from lotledger.operators.relational import lookup
-from lotledger.operators.shipments import ITEM, PARCEL, drop_already_billed
+from lotledger.operators.shipments import ITEM, PARCEL, History
 from lotledger.plans.report import DEMAND_COLUMNS
 from lotledger.rules import DEFAULT_RULES, BillingRules
 from lotledger.sources.tables import Inputs
-from lotledger.storage.scratch import materialize
+from lotledger.storage.buckets import IndexedTable, touched_by
 from lotledger.storage.store import Version
 from lotledger.streaming.runner import Sink
 
@@ -31,10 +31,11 @@ def feed_unbilled(
     """Append the first report of each shipment to ``unbilled``, unless it is excluded or already billed."""
     # dropDuplicates would keep an arbitrary row of a batch. An aggregation keeps the lowest seq, and a
     # shipment is new if all its rows carry the same batch time. Spark restores that time on a replay.
-    unidentified = F.when(F.col("shipment_id").isNull(), F.col("seq")).alias("unidentified")
+    identified, history = F.col("shipment_id").isNotNull(), History(billed, rules)
     first_reports = (
-        shipments.withColumn("batch_time", F.current_timestamp())
-        .groupBy("shipment_id", unidentified)
+        shipments.where(identified)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("shipment_id")
         .agg(
             F.min_by(F.struct("seq", *PARCEL), "seq").alias("first"),
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
@@ -44,9 +45,9 @@ def feed_unbilled(
     )
 
     def write(batch: DataFrame, version: Version) -> None:
-        version.write("unbilled", drop_already_billed(sink.stage(batch), billed, rules))
+        version.write("unbilled", history.drop_from(sink.stage(batch)))
 
-    sink.run(first_reports, write, mode="update")
+    sink.run(first_reports.union(shipments.where(~identified).select(*first_reports.columns)), write, mode="update")
     return sink.store.read_appended("unbilled")
 
 
@@ -55,25 +56,24 @@ def maintain_demand(shipments: DataFrame, fixed: Inputs, sink: Sink, rules: Bill
 
     The table is the job's only state: each row remembers enough of its parcels to merge later ones into it.
     """
-    summaries = (
-        lambda: listing_totals(fixed.products),
-        lambda: item_prices(fixed.order_lines, rules),
-        lambda: resolve_state(fixed.tax_b2c, fixed.tax_b2b),
-    )
-    listings, prices, states = concurrently(
-        fixed.spark, *[lambda summary=summary: materialize(summary(), "fixed") for summary in summaries]
+    history, listings, prices, states = concurrently(
+        fixed.spark,
+        lambda: History(fixed.billed, rules),
+        lambda: IndexedTable(listing_totals(fixed.products), "sku"),
+        lambda: IndexedTable(item_prices(fixed.order_lines, rules), "order_id"),
+        lambda: IndexedTable(resolve_state(fixed.tax_b2c, fixed.tax_b2b), "order_id"),
     )
     seq = F.col("seq")
     origins = [F.min(seq).alias("booking_seq"), F.min(F.when(F.col("fc").isNotNull(), seq)).alias("fc_seq")]
 
     def write(batch: DataFrame, version: Version) -> None:
-        parcels = drop_already_billed(batch.select("seq", *PARCEL), fixed.billed, rules)
+        batch = sink.stage(batch.select("seq", *PARCEL))
+        parcels, orders = history.drop_from(batch), touched_by(batch, "order_id")
         if version.number:
-            parcels = sink.stage(parcels)
-            stored, touched = sink.store.read_upserted("demand", ITEM), parcels.select(*ITEM).distinct()
+            stored, touched = sink.store.read_upserted("demand", ITEM, orders), parcels.select(*ITEM).distinct()
             parcels = parcels.unionByName(_as_parcels(lookup(stored, touched, ITEM, "left_semi")))
-        demand = build_demand(consolidate(parcels, also=origins), listings, prices, rules)
-        version.upsert("demand", attach_accounts(demand, states, rules, fc="booking_fc"), ITEM)
+        demand = build_demand(consolidate(parcels, also=origins), listings.near(batch), prices.within(orders), rules)
+        version.upsert("demand", attach_accounts(demand, states.within(orders), rules, fc="booking_fc"), ITEM)
 
     sink.run(shipments, write)
     return sink.store.read_upserted("demand", ITEM).select(*DEMAND_COLUMNS)

@@ -7,6 +7,9 @@ in Python would put the best seller in one task; this way each batch gets the ba
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +20,12 @@ from lotledger.operators.lots import prepare_lots
 from lotledger.operators.products import first_listings, shipped_units
 from lotledger.operators.relational import lookup
 from lotledger.operators.running import running_sums
-from lotledger.operators.shipments import drop_already_billed
+from lotledger.operators.shipments import PARCEL, History
 from lotledger.plans.backfill import allocate_and_carry
 from lotledger.reports.stock import POOL, valuation
 from lotledger.rules import DEFAULT_RULES, BillingRules
 from lotledger.sources.tables import Inputs
-from lotledger.storage.scratch import materialize
+from lotledger.storage.buckets import IndexedTable, touched_by
 from lotledger.storage.store import Version
 from lotledger.streaming.runner import Sink
 
@@ -31,10 +34,18 @@ def allocate_on_arrival(
     shipments: DataFrame, fixed: Inputs, sink: Sink, rules: BillingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Serve each unbilled shipment as a demand of its own, and append its lines to ``lines``."""
-    lots = prepare_lots(fixed.stock)
+    demand_in, lots = concurrently(
+        fixed.spark,
+        lambda: _demand_reader(fixed, sink, rules),
+        lambda: prepare_lots(fixed.stock, unknown_is_empty=rules.null_stock_as_zero),
+    )
+    shelves = IndexedTable(lots.rows, "stock_sku")
 
     def write(batch: DataFrame, version: Version) -> None:
-        lines = allocate_and_carry(_demand(batch, fixed, sink, rules), lots, version, ["seq"], need="units")
+        demand = demand_in(batch, version)
+        pools = sink.stage(lots.competing_pools(demand))
+        open_lots = replace(lots, rows=lookup(shelves.near(pools), pools, POOL, "left_semi"))
+        lines = allocate_and_carry(demand, open_lots, version, ["seq"], need="units")
         version.write("lines", lines.select("seq", *POOL, "lot_seq", "shortage", "scancode", "allocated"))
 
     sink.run(shipments, write)
@@ -48,7 +59,8 @@ def alert_on_stockouts(
 
     A pool that has no stock at all raises both with its first shipment.
     """
-    stocked = materialize(valuation(fixed.stock).select(*POOL, "on_hand"), "on-hand")
+    demand_in, by_item = _demand_reader(fixed, sink, rules), ["stock_sku", "region"]
+    stocked = IndexedTable(valuation(fixed.stock).select(*POOL, "on_hand"), "stock_sku")
     on_hand, after = F.col("on_hand").cast(WIDE_INTEGER), F.col("demanded").cast(WIDE_INTEGER)
     before, low_mark = after - F.col("units"), on_hand * low_percent
     # Totals only grow, so exactly one shipment crosses each mark.
@@ -58,14 +70,15 @@ def alert_on_stockouts(
     }
 
     def write(batch: DataFrame, version: Version) -> None:
-        demand = _demand(batch, fixed, sink, rules).where(F.col("stock_sku").isNotNull())
+        demand = demand_in(batch, version).where(F.col("stock_sku").isNotNull())
+        items = touched_by(demand, "stock_sku")
         pools = demand.groupBy(*POOL).agg(F.sum("units").alias("batch_units"))
         if version.number:
-            earlier = sink.store.read_upserted("pool_totals", POOL).withColumnRenamed("demanded", "earlier")
+            earlier = sink.store.read_upserted("pool_totals", by_item, items).withColumnRenamed("demanded", "earlier")
             pools = lookup(pools, earlier, POOL)
         else:
             pools = pools.withColumn("earlier", F.lit(0))
-        pools = lookup(pools, stocked, POOL).fillna(0, ["earlier", "on_hand"])
+        pools = lookup(pools, stocked.within(items), POOL).fillna(0, ["earlier", "on_hand"])
 
         raised = (
             lookup(running_sums(demand, POOL, ["seq"], so_far=F.col("units")), pools, POOL)
@@ -74,13 +87,26 @@ def alert_on_stockouts(
         )
         totals = pools.select(*POOL, (F.col("earlier") + F.col("batch_units")).alias("demanded"))
         concurrently(
-            fixed.spark, lambda: version.write("alerts", raised), lambda: version.upsert("pool_totals", totals, POOL)
+            fixed.spark,
+            lambda: version.write("alerts", raised),
+            lambda: version.upsert("pool_totals", totals, by_item),
         )
 
     sink.run(shipments, write)
     return sink.store.read_appended("alerts")
 
 
-def _demand(batch: DataFrame, fixed: Inputs, sink: Sink, rules: BillingRules) -> DataFrame:
-    unbilled = drop_already_billed(batch, fixed.billed, rules)
-    return sink.stage(shipped_units(unbilled, first_listings(fixed.products), rules).select("seq", *POOL, "units"))
+def _demand_reader(fixed: Inputs, sink: Sink, rules: BillingRules) -> Callable[[DataFrame, Version], DataFrame]:
+    """What turns a batch into demand. Shipments of more units than 64 bits hold go to ``quarantine``."""
+    history, listings = concurrently(
+        fixed.spark, lambda: History(fixed.billed, rules), lambda: IndexedTable(first_listings(fixed.products), "sku")
+    )
+
+    def demand_in(batch: DataFrame, version: Version) -> DataFrame:
+        batch = sink.stage(batch.select("seq", *PARCEL))
+        rows = shipped_units(history.drop_from(batch), listings.near(batch), rules)
+        rows = sink.stage(rows.select("seq", *POOL, F.when(~F.col("overflow"), F.col("units")).alias("units")))
+        version.write("quarantine", rows.where(F.isnull("units")).drop("units"))
+        return rows.where(F.isnotnull("units"))
+
+    return demand_in

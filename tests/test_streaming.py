@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -10,13 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lotledger.operators.lots import Lots
 from lotledger.queries import streams
 from lotledger.storage import files, store
 from lotledger.streaming.runner import Pace, Sink, stream_table
 from lotledger.streaming.shipments import feed_unbilled
 from tests.awkward import awkward_tables
 from tests.raw_files import awkward_inbox
-from tests.support import arrow_table, assert_same_rows, defined_rows, write_tables
+from tests.support import arrow_table, assert_same_rows, defined_rows, read_rows, write_tables
 
 TABLES = awkward_tables(seed=2) | awkward_inbox(seed=2)
 
@@ -70,7 +72,7 @@ def stop_at_publishing(monkeypatch: pytest.MonkeyPatch, published: bool) -> None
 
 @pytest.mark.parametrize("name", JOBS)
 def test_batches_and_restarts_change_nothing(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(store, "SNAPSHOT_INTERVAL", 2)
+    monkeypatch.setattr(store, "MERGE_INTERVAL", 2)
     feed = Feed(tmp_path / "feed", *JOBS[name])
 
     def run():
@@ -125,10 +127,30 @@ def test_a_job_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
     assert_same_rows(job.result(), expected)
 
 
-def test_order_lines_without_a_key_are_quarantined(spark, tmp_path):
+@pytest.mark.parametrize("name, table", [("stream_demand_upsert", "demand"), ("stream_stock_allocation", "balances")])
+def test_a_small_batch_rewrites_nothing_that_it_leaves_untouched(spark, small_dir, tmp_path, monkeypatch, name, table):
+    monkeypatch.setattr(store, "MERGE_INTERVAL", 2)
+    data_dir = shutil.copytree(small_dir, tmp_path / "data", ignore=shutil.ignore_patterns("shipments.*"))
+    data_dir.chmod(0o755)
+    (data_dir / "shipments.parquet").mkdir()
+    rows = sorted(read_rows(small_dir, "shipments"), key=lambda row: row["seq"])
+    for number, part in enumerate([rows[:-20], rows[-20:-10], rows[-10:]]):
+        pq.write_table(arrow_table("shipments", part), data_dir / f"shipments.parquet/{number}.parquet")
+        os.utime(data_dir / f"shipments.parquet/{number}.parquet", (1_700_000_000 + number,) * 2)
+    rewritten, after = [], Lots.after
+    monkeypatch.setattr(Lots, "after", lambda lots, *rest: rewritten.append(lots.rows.count()) or after(lots, *rest))
+    getattr(streams, name)(spark, str(data_dir), f"{tmp_path}/out", pace=Pace(files_per_batch=1))
+    first, *later = (version.read(table).count() for version in store.Store(spark, tmp_path / "out").versions())
+    assert 0 < max(later) < first / 3 and max(rewritten, default=0) < len(read_rows(small_dir, "stock")) / 3
+
+
+def test_order_lines_without_a_key_are_quarantined_and_stay_out_of_the_state(spark, tmp_path):
     streams.stream_order_status_upsert(spark, write_tables(tmp_path / "whole", **TABLES), str(tmp_path / "out"))
     keyless = [(row["seq"],) for row in TABLES["order_lines"] if None in (row["order_id"], row["sku"])]
     assert keyless
+    state = spark.read.format("statestore").load(f"{tmp_path}/out/_checkpoint")
+    assert state.count() == state.select("key.*").dropna().count() > 0
+    assert "RocksDB" in (tmp_path / "out/_checkpoint/offsets/0").read_text()
     assert_same_rows(store.Store(spark, tmp_path / "out").read_appended("quarantine").select("seq"), keyless)
 
 
