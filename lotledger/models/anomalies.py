@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.functions.labels import all_labels
 from lotledger.functions.numbers import finite_or_null
 from lotledger.functions.text import canonical_state
 from lotledger.operators.relational import lookup
@@ -19,8 +20,6 @@ from lotledger.storage.scratch import materialize
 
 TRAITS = ("quantity", "price", "discount", "route")
 
-# A trait is held within this distance of 0, and one that is undefined, like the log of a negative price, is put there.
-_TRAIT_LIMIT = 10.0
 # The least variance in any direction, so that a trait that never varied can still be scored.
 _VARIANCE_FLOOR = 1e-4
 _CUTOFF_ACCURACY = 10_000
@@ -31,6 +30,7 @@ def score_lines(lines: DataFrame, unusual_share: float = 0.01) -> DataFrame:
 
     ``unusual`` marks the highest scores, on at most ``unusual_share`` of the lines. The model is fitted twice,
     the second time without the lines that the first fit found unusual, so outliers can't hide each other.
+    ``undefined_traits`` names those that a line has no value for, as with a negative price; they add no score.
     """
     facts = lines.select(
         "region",
@@ -51,7 +51,8 @@ def score_lines(lines: DataFrame, unusual_share: float = 0.01) -> DataFrame:
         scored = scored.withColumn("unusual", F.col("score") > F.lit(cutoff))
         normal = scored.where(~F.col("unusual"))
     oddest = F.greatest(*[F.struct(part.alias("part"), F.lit(name).alias("name")) for part, name in zip(parts, TRAITS)])
-    return scored.withColumn("oddest_trait", oddest["name"]).drop(*TRAITS)
+    undefined = all_labels({name: F.isnull(name) for name in TRAITS})
+    return scored.withColumns({"oddest_trait": oddest["name"], "undefined_traits": undefined}).drop(*TRAITS)
 
 
 def _with_traits(facts: DataFrame) -> DataFrame:
@@ -64,21 +65,21 @@ def _with_traits(facts: DataFrame) -> DataFrame:
     measures = (
         F.log("packs"),
         F.log(F.try_divide("unit_price", "usual_price")),
-        F.col("discount_rate") - F.col("usual_discount_rate"),
+        F.asinh(F.col("discount_rate") - F.col("usual_discount_rate")),
         F.log10("route_share"),
     )
-    bounded = [F.least(F.greatest(measure, F.lit(-_TRAIT_LIMIT)), F.lit(_TRAIT_LIMIT)) for measure in measures]
-    return lookup(lookup(facts, usual, ["sku"]), routes, route).withColumns(dict(zip(TRAITS, bounded)))
+    traits = dict(zip(TRAITS, map(finite_or_null, measures)))
+    return lookup(lookup(facts, usual, ["sku"]), routes, route).withColumns(traits)
 
 
 def _fit(lines: DataFrame) -> list[Column]:
-    """Learn from ``lines``, and return each trait's part of the squared distance."""
+    """Learn from the lines that have all traits, and return each trait's part of the squared distance."""
     means = F.array(*[F.avg(name) for name in TRAITS])
     covariances = F.array(*[F.array(*[F.covar_pop(a, b) for b in TRAITS]) for a in TRAITS])
-    moments = lines.agg(means, covariances).first()
+    moments = lines.dropna(subset=list(TRAITS)).agg(means, covariances).first()
     mean, covariance = (np.nan_to_num(np.array(moment, dtype=float)) for moment in moments)
     precision = np.linalg.inv(covariance + _VARIANCE_FLOOR * np.eye(len(TRAITS)))
-    offsets = [F.col(name) - centre for name, centre in zip(TRAITS, mean.tolist())]
+    offsets = [F.zeroifnull(F.col(name) - centre) for name, centre in zip(TRAITS, mean.tolist())]
     return [
         own * sum(other * weight for other, weight in zip(offsets, weights))
         for own, weights in zip(offsets, precision.tolist())

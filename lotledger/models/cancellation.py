@@ -15,8 +15,9 @@ from lotledger.storage.scratch import materialize
 
 CANCELLED = "Cancelled"
 
-_MIN_ROWS_PER_OUTCOME = 10
 _HOURS_PER_DAY_PART = 3
+# The precision of the normal prior on each standardised weight.
+_PRIOR_STRENGTH = 10
 
 
 def purchases(order_lines: DataFrame, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
@@ -34,19 +35,20 @@ def purchases(order_lines: DataFrame, rules: BillingRules = DEFAULT_RULES) -> Da
 def predict_cancellations(items: DataFrame, is_training: Column) -> DataFrame:
     """Add the ``risk`` of cancellation to :func:`purchases`, by logistic regression on the training rows.
 
-    With too few training rows of either outcome, every item gets their smoothed cancellation rate.
+    The fewer they are, the more the weights are held back. Only if an outcome never occurs is there no fit,
+    and every item gets the smoothed cancellation rate.
     """
     items = materialize(items, "purchases")
     training = items.where(is_training & F.col("cancelled").isNotNull())
     cancelled, decided = training.agg(F.count_if("cancelled"), F.count("*")).first()
-    if min(cancelled, decided - cancelled) < _MIN_ROWS_PER_OUTCOME:
+    if cancelled in (0, decided):
         return items.withColumn("risk", F.lit((cancelled + 1) / (decided + 2)))
 
     features = _features()
     examples = training.select(
         array_to_vector(F.array(*features)).alias("features"), F.col("cancelled").cast("double").alias("label")
     )
-    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(examples)
+    model = LogisticRegression(regParam=_PRIOR_STRENGTH / decided, tol=1e-4).fit(examples)
     weights = model.coefficients.toArray().tolist()
     log_odds = sum((feature * weight for feature, weight in zip(features, weights)), F.lit(model.intercept))
     return items.withColumn("risk", 1 / (1 + F.exp(-log_odds)))

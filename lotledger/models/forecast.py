@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.numbers import total
@@ -22,7 +21,8 @@ from lotledger.storage.scratch import materialize
 GUIDES = ("pool_last", "pool_rate", "item_last", "item_rate")
 
 _BACKTESTS = 3
-_MIN_TRAINING_ROWS = 50
+# How strongly the weights are drawn towards an even blend; about what ten small pools weigh.
+_PRIOR_STRENGTH = 10.0
 
 
 def forecast_units(daily: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -80,13 +80,12 @@ def _guides(daily: DataFrame, start: date, days: int) -> DataFrame:
 
 
 def _learn_weights(backtests: DataFrame) -> list[float]:
-    """Least squares, weighted as for counts so that best sellers don't decide alone. Even weights without history."""
-    rows = backtests.where(F.col("periods") >= 1).select(
-        array_to_vector(F.array(*[F.col(name).cast("double") for name in GUIDES])).alias("features"),
-        F.col("outcome").cast("double").alias("label"),
-        (1 / (1 + F.col("pool_rate"))).alias("weight"),
-    )
-    if rows.count() < _MIN_TRAINING_ROWS:
-        return [1 / len(GUIDES)] * len(GUIDES)
-    regression = LinearRegression(fitIntercept=False, weightCol="weight", solver="normal", regParam=0.01)
-    return regression.fit(rows).coefficients.toArray().tolist()
+    """Ridge regression towards even weights. Rows are weighted as for counts, so best sellers don't decide alone."""
+
+    def moment(a: str, b: str) -> Column:
+        return total(F.col(a).cast("double") * F.col(b) / (1 + F.col("pool_rate")))
+
+    sums = [F.array(*[moment(guide, other) for other in (*GUIDES, "outcome")]) for guide in GUIDES]
+    moments = np.array(backtests.where(F.col("periods") >= 1).agg(*sums).first())
+    among_guides = moments[:, :-1] + _PRIOR_STRENGTH * np.eye(len(GUIDES))
+    return np.linalg.solve(among_guides, moments[:, -1] + _PRIOR_STRENGTH / len(GUIDES)).tolist()

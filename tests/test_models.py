@@ -10,7 +10,7 @@ from lotledger.models.anomalies import score_lines
 from lotledger.queries import estimates
 from lotledger.queries.billing import bill_lines
 from lotledger.sources.tables import BILLING_TABLES
-from tests.support import assert_same_rows, defined_rows, read_rows, write_tables
+from tests.support import assert_same_rows, defined_rows, numbered, read_rows, write_tables
 
 PREDICTIONS = {
     "forecast_pool_demand": "forecast_units",
@@ -140,3 +140,29 @@ def test_every_postal_code_gets_a_state_unless_nothing_was_learned(spark, awkwar
     assert estimates.infer_buyer_state(spark, awkward_dir).where("predicted_state IS NULL").isEmpty()
     untrained = estimates.infer_buyer_state(spark, awkward_dir, as_of=date(2000, 1, 1))
     assert {row.predicted_state for row in untrained.collect()} == {None}
+
+
+def test_a_handful_of_rows_is_enough_to_learn_from(spark, tmp_path):
+    bought = datetime(2025, 1, 1)
+    orders = [(f"O{n}", "K", "Cancelled" if n < 2 else "Shipped", "900" if n < 2 else "9", bought) for n in range(6)]
+    shipments = [("K", 2**month, "BOM5", datetime(2025, month, 15)) for month in range(1, 6)]
+    data_dir = write_tables(
+        tmp_path,
+        order_lines=numbered("order_id sku status item_price purchased_at", orders),
+        shipments=numbered("sku qty fc shipped_at", shipments),
+        products=numbered("sku moq stock_sku", [("K", 1, "M")]),
+    )
+    risks = dict(estimates.cancellation_risk(spark, data_dir).select("cancelled", "risk").collect())
+    assert risks[True] > risks[False]
+    pool = estimates.forecast_pool_demand(spark, data_dir).first()
+    assert pool.forecast_units > pool.last_units
+
+
+def test_a_line_without_a_trait_is_flagged_and_extreme_ones_stay_apart(spark, small_dir):
+    # The amounts of one line's copies are altered for the test.
+    lines = bill_lines(spark, small_dir)
+    line = lines.where(F.col("sku") == lines.agg(F.mode("sku")).first()[0]).first().asDict()
+    odd = [line | {"order_id": f"odd{n}", "net_amt": amount} for n, amount in enumerate([-5.0, 1e-9, 1e-30])]
+    scored = score_lines(lines.union(spark.createDataFrame(odd, lines.schema)))
+    negative, small, tiny = scored.where("order_id LIKE 'odd%'").sort("order_id").collect()
+    assert (negative.undefined_traits, small.undefined_traits) == (["price"], []) and tiny.score > 2 * small.score
