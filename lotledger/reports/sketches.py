@@ -25,6 +25,10 @@ _QUANTILE_ACCURACY = 2_000
 _FREQUENCY_COUNTERS = 10_000
 # Three parcels per 64-bit word, at seven bits each, give about 0.2% false positives.
 _PARCELS_PER_WORD, _BITS_PER_PARCEL = 3, 7
+_WORDS_PER_SHARD = 1 << 16
+
+FILTER_SETTING = "spark.lotledger.filterBytes"
+DEFAULT_FILTER_BYTES = 64 << 20
 
 
 def order_sketches(shipments: DataFrame, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
@@ -101,25 +105,43 @@ def frequent_listings(shipments: DataFrame, rules: BillingRules = DEFAULT_RULES,
 def publish_history_filter(billed: DataFrame, store: Store) -> None:
     """Store a Bloom filter of the billing history.
 
-    All bits of a parcel lie in one 64-bit word, and the words are rows of a table. So the filter is built
-    by an aggregation and probed by a join, and no machine ever has to hold all of it.
+    All bits of a parcel lie in one 64-bit word, so the filter is built by an aggregation. It is stored as
+    shards of consecutive words, at under three bytes per history row.
     """
     words = 1 + billed.count() // _PARCELS_PER_WORD
-    bits = _with_filter_bits(billed, words).groupBy("word").agg(F.bit_or("mask").alias("bits"))
+    every_word = store.spark.range(words).select(F.col("id").alias("word"), F.lit(0).cast("bigint").alias("mask"))
+    masks = _with_filter_bits(billed, words).select("word", "mask").union(every_word)
+    bits = masks.groupBy("word").agg(F.bit_or("mask").alias("bits"))
+    shards = bits.groupBy(F.floor(F.col("word") / _WORDS_PER_SHARD).alias("shard")).agg(_in_order("word").alias("bits"))
     size = store.spark.range(1, numPartitions=1).select(F.lit(words).alias("words"))
     with store.publish() as version:
-        version.write_all(filter_words=bits, filter_size=size)
+        version.write_all(filter_shards=shards, filter_size=size)
 
 
 def screen_shipments(shipments: DataFrame, store: Store) -> DataFrame:
-    """Add ``maybe_billed``. Where it is false, the shipment is certainly not in the stored filter's history."""
+    """Add ``maybe_billed``. Where it is false, the shipment is certainly not in the stored filter's history.
+
+    A filter of up to ``spark.lotledger.filterBytes`` is sent to every executor, and no shipment is shuffled.
+    A larger one is joined word by word.
+    """
     version = store.latest()
-    probes = _with_filter_bits(shipments, version.read("filter_size").first().words)
+    words, shards = version.read("filter_size").first().words, version.read("filter_shards")
+    probes = _with_filter_bits(shipments, words)
+    if 8 * words <= int(store.spark.conf.get(FILTER_SETTING, str(DEFAULT_FILTER_BYTES))):
+        whole = shards.agg(F.flatten(_in_order("shard"))).scalar()
+        probed = probes.withColumn("bits", F.get(whole, F.col("word").cast("int")))
+    else:
+        word = (F.col("shard") * _WORDS_PER_SHARD + F.col("pos")).alias("word")
+        by_word = shards.select("shard", F.posexplode("bits").alias("pos", "bits")).select(word, "bits")
+        probed = lookup(probes, by_word, ["word"])
     all_set = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
-    probed = lookup(probes, version.read("filter_words"), ["word"])
     return probed.select(*shipments.columns, all_set.alias("maybe_billed"))
 
 
+def _in_order(place: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(place, "bits")))["bits"]
+
+
 def _with_filter_bits(parcels: DataFrame, words: int) -> DataFrame:
     # Spark's hashes skip nulls, so which columns are null is hashed as well.
     parcels = parcels.withColumn("hash", F.xxhash64(*PARCEL, *[F.col(name).isNull() for name in PARCEL]))

@@ -16,6 +16,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # Tests read task metrics right after a job, so they must be recorded without delay.
+        "spark.ui.liveUpdate.period": "0",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -101,3 +101,35 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Yield a list that ends up with the final physical plan of every query that ran inside the block."""
+    history, events, plans = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus(), []
+
+    def last_id() -> int:
+        spark.range(0).collect()
+        events.waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    first = last_id() + 1
+    yield plans
+    for number in range(first, last_id()):
+        tree = history.execution(number).get().physicalPlanDescription().partition("\n\n")[0]
+        plans.append(tree.partition("== Initial Plan ==")[0])
+
+
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """Yield a dict that ends up with the number of ``jobs`` and the ``shuffled_bytes`` of the block."""
+    context, work = spark._jsc.sc(), {}
+
+    def totals() -> dict[str, int]:
+        context.listenerBus().waitUntilEmpty()
+        shuffled = context.statusStore().executorSummary("driver").totalShuffleWrite()
+        return {"jobs": context.dagScheduler().numTotalJobs(), "shuffled_bytes": shuffled}
+
+    before = totals()
+    yield work
+    work |= {name: value - before[name] for name, value in totals().items()}

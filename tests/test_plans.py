@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotledger.operators.relational import lookup
-from lotledger.queries import billing, finance
-from tests.support import settings
+from lotledger.queries import billing, estimates, finance
+from lotledger.reports.sketches import FILTER_SETTING
+from lotledger.storage.buckets import IndexedTable
+from tests.support import assert_same_rows, executed_plans, measured_work, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -27,13 +29,38 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir, plan_of):
     assert not re.search(r"ReadSchema:.*(title|shipped_at|updated_at|invoice_amt)", plan)
 
 
-def test_nothing_is_broadcast_unless_spark_finds_it_small(spark, small_dir, plan_of):
-    with settings(spark, NO_BROADCAST):
-        assert not re.search("Broadcast|Cartesian|Python|Arrow", plan_of(billing.bill_lines(spark, small_dir)))
+def test_every_step_of_an_allocation(spark, small_dir):
+    with settings(spark, NO_BROADCAST), executed_plans(spark) as plans:
+        billing.allocate_stock(spark, small_dir).collect()
+    assert not any(re.search("Broadcast|Cartesian", plan) for plan in plans)
+    # Python only links the pools that share lots and divides those lots. All demand is served in one shuffle.
+    assert re.findall(r"\w*(?:Python|Pandas|Arrow)\w*", "".join(plans)) == ["FlatMapGroupsInPandas", "MapInArrow"]
+    assert sum("Window" in plan for plan in plans) == 1
+
 
+def test_allocation_shuffles_demand_once_and_takes_few_jobs(spark, small_dir, plan_of):
+    with measured_work(spark) as work:
+        lines = billing.allocate_stock(spark, small_dir)
+        assert plan_of(lines).count("Exchange hashpartitioning") == 1
+        lines.collect()
+    assert work["jobs"] <= 30
 
-def test_allocation_shuffles_demand_once(spark, small_dir, plan_of):
-    assert plan_of(billing.allocate_stock(spark, small_dir)).count("Exchange hashpartitioning") == 1
+
+def test_the_screen_shuffles_less_than_the_exact_check(spark, sample_dir):
+    with settings(spark, NO_BROADCAST):
+        with measured_work(spark) as exact:
+            billing.drop_already_billed(spark, sample_dir).collect()
+        with measured_work(spark) as screen:
+            rows = estimates.approx_billed_screen(spark, sample_dir).collect()
+    assert screen["shuffled_bytes"] < exact["shuffled_bytes"] / 4
+    with settings(spark, {FILTER_SETTING: 0}):
+        assert_same_rows(estimates.approx_billed_screen(spark, sample_dir), rows)
+
+
+def test_a_few_keys_reach_the_scan_of_an_indexed_table(spark, plan_of):
+    part = IndexedTable(spark.range(50_000), "id").near(spark.range(3))
+    assert "PushedFilters: [In(key_bucket" in plan_of(part, "formatted")
+    assert {0, 1, 2} <= {row.id for row in part.collect()} and part.count() < 100
 
 
 def test_rankings_are_cut_before_the_shuffle(spark, small_dir, plan_of):
