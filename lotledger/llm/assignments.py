@@ -13,13 +13,14 @@ import regex
 
 # An operator, an opening tag, or a command whose first two words are a name and a value.
 SITE = r"""[=:]|<(?=[A-Za-z])|--(?=[A-Za-z])|\#define\b|ENV\b|setx\b"""
+# A text without any of these has no such site.
 SITE_HINTS = ("=", ":", "<", "--", "#define", "ENV", "setx")
 NAME = r"[A-Za-z_$@][\w.$-]{0,100}"
 OPERATOR = regex.compile(r"(?<![=!<>:])(?::=|=>|=(?!=)|:(?!:|//))[ \t]*+")
 # These two are matched backwards from the operator. A declared type may stand between name and equals sign.
 TYPED_TARGET = regex.compile(rf"(?r)({NAME})[ \t]*:[ \t]*(?:&?str|[Ss]tring|bytes|Final|[A-Z]\w*\[\w+\])[ \t]*")
 TARGET = regex.compile(rf"""(?r)({NAME})["']?\]?[ \t]*""")
-ELEMENT = regex.compile(rf"<({NAME})>\s*+([^<\s][^<\n]*?)\s*+</\1>")
+ELEMENT = regex.compile(rf"<({NAME})>\s*+([^<\s]++(?: ++[^<\s]++)*+)\s*+</\1>")
 COMMAND = regex.compile(rf"(?<!\S)(?:--|(?:#define|ENV|setx)[ \t]++)({NAME})[ \t]++(?![-=:])")
 URL_PASSWORD = regex.compile(r"://[^\s/:@]*+:([^\s/@]{1,256}+)@")
 

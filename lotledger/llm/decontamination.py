@@ -22,7 +22,7 @@ from lotledger.llm.arrays import list_array, mix
 from lotledger.llm.simhash import HammingIndex, bit_totals, window_fingerprints
 from lotledger.llm.tasks import Columns, annotate, share, text_of, unused_name
 from lotledger.llm.words import CHAIN_FACTOR, Words, hash_strings
-from lotledger.operators.relational import lookup
+from lotledger.operators.relational import lookup, union_all
 from lotledger.storage.scratch import materialize
 
 LEAKS_TYPE = "array<struct<item_id: long, similarity: double, first_word: int, n_words: int>>"
@@ -36,7 +36,8 @@ class Matching(NamedTuple):
     Their similarity is the share of the item's shingle weight that the window has too. A shingle is a run of
     ``shingle_words`` words, or the whole of a shorter item, and weighs the less the more items contain it,
     so that a shared template counts for little. ``radius`` is the most fingerprint bits that may differ.
-    A benchmark whose index would exceed ``index_bytes`` is searched in parts, with the same result.
+    A benchmark whose index would exceed ``index_bytes`` is searched in parts, with the same result. By
+    default a part has about 500 items; it has 3,000 at radius 8 and 12,000 at radius 5.
     """
 
     shingle_words: int = 5
@@ -59,15 +60,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     total_bytes = items.agg(F.sum(fixed_bytes + 100 * F.size("words").cast("long"))).first()[0] or 0
     parts = 1 + total_bytes // matching.index_bytes
 
-    found = unused_name()
-    docs = docs.withColumn("leaks", F.array().cast(LEAKS_TYPE))
-    for part in range(parts):
-        if part:
-            docs = materialize(docs, "searched")
+    def search(rows: DataFrame, part: int) -> DataFrame:
         index = ItemIndex(items.where(F.pmod("entry", F.lit(parts)) == part).collect(), matching)
-        docs = annotate(docs, text_of(), partial(_search, share(spark, index)), f"{found} {LEAKS_TYPE}")
-        docs = docs.withColumn("leaks", F.sort_array(F.concat("leaks", found))).drop(found)
-    return docs.withColumn("contaminated", F.size("leaks") > 0)
+        return annotate(rows, text_of(), partial(_search, share(spark, index)), f"leaks {LEAKS_TYPE}")
+
+    searched = search(docs, 0)
+    if parts > 1:
+        # Each further part scans the texts again, but stores only its finds, by the digest of their text.
+        digest, further = unused_name(), unused_name()
+        by_text = F.sha2(text_of(), 256).alias(digest)
+        finds = (search(docs.select("text"), part).select(by_text, F.explode("leaks")) for part in range(1, parts))
+        finds = union_all(materialize(rows, "leaks") for rows in finds).groupBy(digest).agg(F.collect_set("col"))
+        searched = lookup(searched.select("*", by_text), finds.toDF(digest, further), [digest])
+        searched = searched.withColumn("leaks", F.concat("leaks", F.coalesce(further, F.array()))).drop(digest, further)
+    return searched.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})
 
 
 def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:

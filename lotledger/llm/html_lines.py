@@ -74,14 +74,17 @@ class LineParser(HTMLParser):
         elif tag == "br":
             self._text.append(" ")
         self._tags += 1
-        if tag in VOID or tag in ("html", "head", "body"):
+        values = {name: value or "" for name, value in attrs}
+        is_bookmark = tag == "a" and "name" in values and "href" not in values
+        if tag in VOID or tag in ("html", "head", "body") or is_bookmark:
             return
 
-        values = {name: value or "" for name, value in attrs}
         element = Element(tag, values.get("class", ""), self._open[-1], len(self.lines))
         names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
         words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)}
-        element.furniture = tag in FURNITURE or not words.isdisjoint(FURNITURE_WORDS)
+        # In a listing, a class such as "comment" is syntax colouring.
+        in_listing = self._open_tags["pre"] or self._open_tags["code"]
+        element.furniture = tag in FURNITURE or not (in_listing or words.isdisjoint(FURNITURE_WORDS))
         element.has_headline = tag in ("h1", "main")
         hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
         element.invisible |= hidden or tag in INVISIBLE or (element.furniture and tag not in BLOCKS)

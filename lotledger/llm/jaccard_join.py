@@ -2,7 +2,7 @@
 
 Equal sets are reduced to one. The others get PartEnum signatures, and the sets with a rare signature in
 common form a *bucket*; every similar pair meets in one. Listing a bucket's pairs would be quadratic in a
-group of near copies, so groups are found in two rounds. First each set is compared with two central members
+group of near copies, so groups are found in two passes. First each set is compared with two central members
 of its buckets, which joins up nearly all near copies in linear work. Then whatever a bucket still holds
 apart is compared in bounded tiles. Every link is confirmed on the words themselves.
 """

@@ -16,7 +16,7 @@ from lotledger.llm.arrays import offsets_of
 from lotledger.llm.html_lines import CONTAINERS, HEADINGS, Element, Line, LineParser
 from lotledger.llm.tasks import Columns, annotate, text_of
 
-# How much more dense text counts inside an element that is marked as the article, or has the headline.
+# How much more dense text counts inside an element that is marked as the article, and again with the headline.
 MARKED_BONUS = 8
 
 
@@ -101,11 +101,11 @@ def _region(page: LineParser, dense_text: np.ndarray, dense_alone: np.ndarray) -
     def kind(home: Element) -> object:
         return (home.parent, home.tag, home.style) if home.style else home
 
-    weights = Counter()
+    weights, headed = Counter(), {homes[line.block] for line in lines if line.block.tag == "h1"} - {root}
     for number in np.flatnonzero(dense_text).tolist():
         home = homes[lines[number].block]
-        marked = home.tag == "article" or (home.has_headline and home is not root)
-        weights[kind(home)] += dense_text[number] * (MARKED_BONUS if marked else 1)
+        marks = (home.tag == "article") + (home.tag == "main" or home in headed)
+        weights[kind(home)] += dense_text[number] * MARKED_BONUS**marks
     best = max(weights, key=weights.get)
 
     if best is root:

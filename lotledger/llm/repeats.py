@@ -9,7 +9,7 @@ one anchor, and all pieces of an anchor can be searched apart from the rest of t
 3. The pieces of each anchor go into a suffix array, where equal windows are neighbours.
 
 An anchor with too many pieces for one task, such as one inside a licence text, has them cut again with
-longer anchors. In the last round the anchor is the whole window, where step 2 leaves a single piece.
+longer anchors. At the last level the anchor is the whole window, where step 2 leaves a single piece.
 """
 
 from collections.abc import Iterator

@@ -29,6 +29,7 @@ LAYOUTS = {
     "split by an advert": f"<h1>Title</h1><div class='t'><p>{FIRST}<p>Short.</div><div class='promo'>{OTHER}</div>"
     f"<div class='t'><p>{SECOND}<p>End.</div>{MENU}",
     "wrapped paragraphs": f"{MENU}<div><h1>Title</h1><div>{FIRST}</div><div>Short.</div><div>{SECOND}</div>End.</div>",
+    "many teasers": f"<a name='top'><article>{STORY}</article>" + f"<article class='t'>{OTHER}</article>" * 9,
     "hidden parts": f"<title>{OTHER}</title><article><script>a='</p>'</script><style>p{{}}</style><!-- {OTHER} -->"
     f"{STORY}<p hidden>{OTHER}</p>{MENU}</article>",
 }
@@ -43,6 +44,7 @@ def test_references_white_space_and_broken_markup():
     cases = {
         "": "",
         f"<nav>{MENU}</nav><footer>{OTHER}</footer>": "",
+        "<pre>x = 1 <span class='comment'># one</span></pre>": "x = 1 # one",
         "just  text": "just text",
         "<p>a&amp;b&nbsp;&#233;&#x1F600; un<b>bro</b>ken<br>line\n\t1 < 2": "a&b é\U0001f600 unbroken line 1 < 2",
         "</div></p><![broken[ x ]]><p><b><i>text</p></b>": "text",
