@@ -136,4 +136,5 @@ def _link_pools(shared: DataFrame, site: Sequence[str], listings: int | None = N
     """Linking each pool to the hub alone takes one edge per listing instead of one per pair of pools."""
     edges = shared.select(*site, _pool_node().alias("a"), F.col("hub").alias("b")).where(F.col("a") != F.col("b"))
     stock_sku = F.when(F.col("node") != "", F.substr("node", F.lit(2)))
-    return connected_components(edges, site, max_edges=listings).select(*site, stock_sku.alias("stock_sku"), "component")
+    components = connected_components(edges, site, max_edges=listings)
+    return components.select(*site, stock_sku.alias("stock_sku"), "component")

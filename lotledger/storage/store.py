@@ -96,7 +96,10 @@ class Store:
 
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
-        return [self._version(number) for number in range(self.count())]
+        if not self._version(0):
+            return []
+        markers = self.spark.read.text(files.literal(f"{self.root}/_published"), recursiveFileLookup=True)
+        return [Version(self, uri.rpartition("/")[2]) for (uri,) in sorted(files.input_files(markers).collect())]
 
     def count(self) -> int:
         """How many versions are published. Their numbers have no gaps, so a few probes tell."""

@@ -11,6 +11,7 @@ from lotledger.operators.relational import keep_first, lookup
 from lotledger.sources.inbox import Inbox, rejected_rows
 from lotledger.sources.layouts import SHIPMENTS
 from lotledger.sources.tables import Inputs
+from lotledger.storage.buckets import touched_by
 from lotledger.storage.store import Version
 from lotledger.streaming.runner import Sink
 
@@ -22,9 +23,10 @@ def ingest_shipment_reports(report_files: DataFrame, sink: Sink) -> DataFrame:
     """
 
     def write(files: DataFrame, version: Version) -> None:
-        if version.number:
-            files = lookup(files, sink.store.read_appended("load_log").select("path"), ["path"], "left_anti")
         files = sink.stage(keep_first(files, ["path"], ["modified_at"]))
+        if version.number:
+            loaded = sink.store.read_upserted("load_log", ["path"], touched_by(files, "path"))
+            files = lookup(files, loaded.select("path"), ["path"], "left_anti")
         inbox = Inbox(Inputs(files.sparkSession, report_files=files), [SHIPMENTS]).stored()
         records, rejected = inbox.records(SHIPMENTS), F.col("rejected")
         counts = records.groupBy("path").agg(
@@ -36,8 +38,8 @@ def ingest_shipment_reports(report_files: DataFrame, sink: Sink) -> DataFrame:
         version.write_all(
             shipments=records.where(~rejected).select("path", "row_no", *SHIPMENTS.columns),
             quarantine=rejected_rows(records),
-            load_log=lookup(outcomes, counts, ["path"]).fillna(0),
         )
+        version.upsert("load_log", lookup(outcomes, counts, ["path"]).fillna(0), ["path"])
 
     sink.run(report_files.where(SHIPMENTS.matches(file_name(F.col("path")))), write)
-    return sink.store.read_appended("load_log")
+    return sink.store.read_upserted("load_log", ["path"])

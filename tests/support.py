@@ -127,7 +127,7 @@ def measured_work(spark: SparkSession) -> Iterator[dict[str, int]]:
 
     def totals() -> dict[str, int]:
         context.listenerBus().waitUntilEmpty()
-        shuffled = context.statusStore().executorSummary("driver").totalShuffleWrite()
+        shuffled = context.statusStore().executorList(True).head().totalShuffleWrite()
         return {"jobs": context.dagScheduler().numTotalJobs(), "shuffled_bytes": shuffled}
 
     before = totals()
