@@ -57,7 +57,7 @@ def write_workbooks(
             yield pa.record_batch({"file": [file]})
 
     headings = files.select("file", F.explode(F.sequence(F.lit(1), F.lit(len(sheets)))).alias("sheet_no"))
-    entries = spread(union_all([rows.withColumn("is_data", F.lit(True)), headings]), ["file"])
+    entries = spread(union_all([rows.withColumn("is_data", F.isnotnull("sheet_no")), headings]), ["file"])
     ordered = entries.sortWithinPartitions("file", "sheet_no", "is_data", *order).select("file", "sheet_no", *names)
     ordered.mapInArrow(write, "file string").write.format("noop").mode("append").save()
 

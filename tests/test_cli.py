@@ -1,16 +1,20 @@
 import random
+import shutil
 from pathlib import Path
 
 import pytest
 
 from lotledger.cli import main
+from lotledger.plans.folders import bill_folder
 from lotledger.plans.report import read_export
 from lotledger.queries import all_queries
+from lotledger.sources.csv_files import BrokenQuoting
 from lotledger.sources.database import URL_SETTING, StockDatabase
+from lotledger.sources.layouts import PRODUCTS
 from lotledger.sources.tables import SchemaError
 from lotledger.storage.store import Store
 from tests import worked_example as example
-from tests.raw_files import folder_files
+from tests.raw_files import folder_files, workbook
 from tests.support import assert_same_rows, defined_rows, settings
 
 
@@ -65,3 +69,21 @@ def test_every_command_has_help(command, capsys):
     with pytest.raises(SystemExit) as stopped:
         main([*command, "--help"])
     assert stopped.value.code == 0 and "usage" in capsys.readouterr().out
+
+
+def test_a_folder_of_parts_is_billed_and_a_broken_one_leaves_its_report(spark, folder, tmp_path):
+    store, products = Store(spark, tmp_path / "out"), example.TABLES["products"]
+    parted = tmp_path / "parted"
+    shutil.copytree(folder, parted, ignore=shutil.ignore_patterns(PRODUCTS.file_pattern))
+    (parted / PRODUCTS.file_pattern).mkdir()
+    for name, rows in {"a.xlsx": products[::-1], "b.xlsx": [products[0] | {"moq": 0, "stock_sku": "later"}]}.items():
+        grid = [list(PRODUCTS.headers), *([row[column] for column in PRODUCTS.columns] for row in rows)]
+        (parted / PRODUCTS.file_pattern / name).write_bytes(workbook({"Listings": grid}))
+    bill_folder(str(parted), None, store)
+
+    # The report is damaged on purpose.
+    with (parted / "FBA Shipments.csv").open("a") as report:
+        report.write('"never closed')
+    with pytest.raises(BrokenQuoting, match="FBA Shipments.csv"):
+        bill_folder(str(parted), None, store)
+    assert_is_worked_example(store.read("report"))
