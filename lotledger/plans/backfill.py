@@ -31,7 +31,8 @@ def backfill(run: Billing, store: Store, until: date | None = None, rows_per_ste
 
     Each step takes as many whole days as fit in ``rows_per_step`` demand rows, and at least one. It publishes
     their lines together with the balances after them, so a restart continues from there. A finished day is
-    final: use ``until`` to leave out a day that is still receiving shipments.
+    final: use ``until`` to leave out a day that is still receiving shipments. Items of more units than 64 bits
+    hold go to ``quarantine``.
     """
     pending = F.lit(True)
     if store.count():
@@ -52,6 +53,7 @@ def backfill(run: Billing, store: Store, until: date | None = None, rows_per_ste
             due = demand.where(F.col("run_day").between(days[0].isoformat(), days[-1].isoformat()))
             lines = price_lines(allocate_and_carry(due, lots, version, ["run_day", *ITEM]))
             version.write("lines", lines.hint("rebalance", "run_day"), partition_by=["run_day"])
+            version.write("quarantine", due.where("overflow"))
 
 
 def _steps(day_sizes: Sequence[tuple[date, int]], rows_per_step: int) -> list[list[date]]:
