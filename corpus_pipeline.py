@@ -53,10 +53,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``round_trip``: whether the ids decode to the text, or to '' for null."""
-    vocabulary = bpe.Vocabulary.load()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
-    round_trip = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": round_trip}).drop("decoded")
+    encoded = bpe.encode_checked(docs, bpe.Vocabulary.load())
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [

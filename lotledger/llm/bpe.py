@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.llm.arrays import changes, flat_bytes, flat_lists, list_array, offsets_of, positions_in, ranges, runs
-from lotledger.llm.tasks import CHUNK_SIZE, annotate, share, text_of
+from lotledger.llm.tasks import BATCH_BYTES, CHUNK_SIZE, annotate, chunks, share, text_of
 
 # How byte-level tokenizers split text into words before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # One pair index covers this much text, which bounds a task's memory whatever the size of its partition.
-INDEX_BYTES = 8 * CHUNK_SIZE
+INDEX_BYTES = BATCH_BYTES
+DECODED_TOKENS = CHUNK_SIZE // 4
 NONE = -1
 
 
@@ -152,6 +153,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return annotate(docs, text_of(), lambda texts: [shared().encode(texts)], "token_ids array<int>", INDEX_BYTES)
 
 
+def encode_checked(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """As ``encode``, and add ``round_trip``: whether the ids decode to the text. One Python worker does both."""
+    shared = share(docs.sparkSession, vocabulary)
+
+    def both_ways(texts: pa.Array) -> tuple[pa.Array, list[bool]]:
+        ids = shared().encode(texts)
+        decoded = (text for chunk in chunks(ids, DECODED_TOKENS) for text in shared().decode(ids.slice(*chunk)))
+        return ids, [again == text.as_py() for again, text in zip(decoded, texts)]
+
+    return annotate(docs, text_of(), both_ways, "token_ids array<int>, round_trip boolean", INDEX_BYTES)
+
+
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``: the text of ``token_ids``, special tokens included.
 
@@ -159,7 +172,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Other columns stay unless they are named ``decoded``.
     """
     shared = share(rows.sparkSession, vocabulary)
-    return annotate(rows, F.col("token_ids"), lambda ids: [shared().decode(ids)], "decoded string", CHUNK_SIZE // 4)
+    return annotate(rows, F.col("token_ids"), lambda ids: [shared().decode(ids)], "decoded string", DECODED_TOKENS)
 
 
 def _byte_letters() -> list[str]:

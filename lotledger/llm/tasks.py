@@ -23,6 +23,9 @@ CHUNK_SIZE = 1 << 20
 # What a row adds to its chunk beyond its length, which also bounds the number of rows in a chunk.
 ROW_SIZE = 256
 MAX_MODEL_BYTES = 256 << 20
+# A batch on its way to Python is buffered several times over, outside the heap. Spark's default allows 64 MB.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6 << 20
 
 
 def text_of(name: str = "text") -> Column:
@@ -41,6 +44,7 @@ def annotate(
     rows: DataFrame, source: Column, compute: Callable[[pa.Array], Columns], schema: str, size: int = CHUNK_SIZE
 ) -> DataFrame:
     """Add the columns of ``schema``, computed from chunks of ``source``. They replace columns of the same names."""
+    _bound_batches(rows.sparkSession)
     added = StructType.fromDDL(schema)
     layout = to_arrow_schema(added)
 
@@ -48,6 +52,7 @@ def annotate(
         for values in batches:
             for chunk in chunks(values, size):
                 yield pa.record_batch(list(compute(values.slice(*chunk))), schema=layout).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     # Spark would otherwise copy the call into any later filter, and compute everything twice.
     once = F.arrow_udf(apply, added).asNondeterministic()
@@ -60,16 +65,24 @@ def map_chunks(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str, size: int = CHUNK_SIZE
 ) -> DataFrame:
     """Turn each chunk of rows, sized by their column ``text``, into any number of rows of ``schema``."""
+    _bound_batches(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch["text"], size):
                 yield pa.record_batch(list(compute(batch.slice(*chunk))), schema=layout)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Keep batches small for the rest of the session, unless its owner has chosen their size."""
+    if BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def share(spark: SparkSession, model: Model) -> Callable[[], Model]:
     """Broadcast a model after checking its size. Tasks call the result to get it, and unpack it once each."""
     packed = cloudpickle.dumps(model)
