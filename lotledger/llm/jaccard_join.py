@@ -30,6 +30,8 @@ from lotledger.storage.scratch import materialize
 # A set's sketch has one bit per hash class of shingles, set if the class has an odd number of them. Two sets
 # differ in at least as many shingles as their sketches differ in bits.
 SKETCH_WORDS = 32
+# Up to this many keys of dropped rows are sent to every executor. Beyond that, the documents are shuffled to them.
+MAX_BROADCAST_KEYS = 4_000_000
 
 
 class Similarity(NamedTuple):
@@ -61,6 +63,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The rows that ``near_duplicate_groups`` marks as kept, with all their columns."""
     docs, key = with_row_key(docs)
     dropped = _groups(docs, key, similarity).where(~F.col("kept")).select(F.col("row").alias(key))
+    if dropped.count() <= MAX_BROADCAST_KEYS:
+        dropped = F.broadcast(dropped)
     return docs.join(dropped, key, "left_anti").drop(key)
 
 
