@@ -15,15 +15,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.llm.arrays import changes, flat_bytes, flat_lists, list_array, offsets_of, positions_in, ranges, runs
+from lotledger.llm.bpe_words import find_stand_ins, split_words
 from lotledger.llm.tasks import BATCH_BYTES, CHUNK_SIZE, annotate, chunks, share, text_of
 
-# How byte-level tokenizers split text into words before merging.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # One pair index covers this much text, which bounds a task's memory whatever the size of its partition.
 INDEX_BYTES = BATCH_BYTES
 DECODED_TOKENS = CHUNK_SIZE // 4
@@ -40,6 +38,7 @@ class Vocabulary(NamedTuple):
     ranks: np.ndarray
     merges: np.ndarray
     special: dict[str, int]
+    stand_ins: dict[int, str]
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
@@ -60,20 +59,16 @@ class Vocabulary(NamedTuple):
         if (made_by[merges[:, :2]] >= np.arange(len(merges))[:, None]).any():
             raise ValueError("every merge must rank after the merges that make its parts")
         pairs, ranks = np.unique(merges[:, 0] << 32 | merges[:, 1], return_index=True)
-        return cls(*flat_bytes(tokens), np.array([ids[letter] for letter in letters]), pairs, ranks, merges, special)
+        byte_tokens = np.array([ids[letter] for letter in letters])
+        return cls(*flat_bytes(tokens), byte_tokens, pairs, ranks, merges, special, find_stand_ins())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         # Special tokens take the first word numbers. No other word can equal one, as texts are cut at them first.
         numbers = defaultdict(count(len(self.special)).__next__, zip(self.special, count()))
-        longest_first = sorted(self.special, key=len, reverse=True)
-        cut_at_special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})").split
-        find_words = regex.compile(WORD_PATTERN).findall
-        numbered = []
-        for text in texts:
-            words = []
-            for place, part in enumerate(cut_at_special(text.as_py())):
-                words += [part] if place % 2 else find_words(part, concurrent=False)
-            numbered.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+        numbered = [
+            np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
+            for words in split_words(texts, self.special, self.stand_ins)
+        ]
 
         data, offsets = flat_bytes(pa.array(list(numbers)[len(self.special) :], pa.large_string()))
         special = pa.array([[number] for number in self.special.values()], pa.list_(pa.int32()))

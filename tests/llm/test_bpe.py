@@ -35,6 +35,15 @@ def test_random_texts_equal_the_tokenizers_library(vocabulary, library):
         assert vocabulary.encode(pa.array([text])).to_pylist() == library_ids(library, [text])
 
 
+def test_every_character_is_split_as_in_the_tokenizers_library(vocabulary, library):
+    # A contraction is a word of its own after a letter or a number, but not after any other character.
+    points = [*range(0xD800), *range(0xE000, 0x40000), *range(0x40000, 0x110000, 97)]
+    pieces = [f"{chr(point)}'s " for point in points]
+    texts = ["".join(pieces[first : first + 200]) + "<|endoftext|>" for first in range(0, len(pieces), 200)]
+    found = vocabulary.encode(pa.array(texts)).to_pylist()
+    assert [hex(ord(text[0])) for text, a, b in zip(texts, found, library_ids(library, texts)) if a != b] == []
+
+
 def test_odd_and_very_long_texts_survive_the_round_trip(spark, vocabulary, library):
     texts = [*ODD_TEXTS, "a" * 100_001, " " * 50_000, prose(random.Random(2), 100_000)]
     result = bpe.decode(bpe.encode(documents(spark, texts), vocabulary), vocabulary)
