@@ -1,8 +1,9 @@
 """Quality scores from the nearest labelled examples in a latent semantic space.
 
 A text is a TF-IDF vector over its words and over the shapes of neighbouring words, since junk often has the
-words of good prose in the wrong form. A truncated SVD of the examples' vectors gives the latent space. The
-examples are broadcast in it, and every document is compared with all of them, block by block.
+words of good prose in the wrong form. Document frequencies are counted over the whole corpus, and a truncated
+SVD of the examples' vectors gives the latent space. The examples are broadcast in it, and every document is
+compared with all of them, block by block.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lotledger.llm.arrays import changes, flat_lists, list_array, mix, offsets_of, rows_of
 from lotledger.llm.examples import labelled_examples
-from lotledger.llm.tasks import Columns, annotate, share, text_of
+from lotledger.llm.tasks import Columns, annotate, map_chunks, share, text_of
 from lotledger.llm.words import CHAIN_FACTOR, Words, hash_strings
 from lotledger.operators.relational import spread
 
@@ -55,7 +56,11 @@ class QualityModel(NamedTuple):
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, dimensions: int = 48, max_examples: int = 6_000) -> QualityModel:
-    """Learn from at most ``max_examples`` documents that ``labels`` marks with a ``label`` of 1 (good) or 0."""
+    """Learn from at most ``max_examples`` documents that ``labels`` marks with a ``label`` of 1 (good) or 0.
+
+    All rows of ``docs``, labelled or not, count towards the term weights. Other labels, null ones included,
+    and examples without words are ignored.
+    """
     examples, _ = labelled_examples(docs, labels.where(F.col("label").isin(0, 1)), max_examples)
     counted = annotate(spread(examples, ["doc_id"]), F.col("text"), _sparse_counts, "terms array<int>, n array<int>")
     counted = counted.drop("text").where(F.size("terms") > 0).toArrow().sort_by("doc_id")
@@ -63,7 +68,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, dimensions: int = 48, max_ex
     counts = np.zeros((len(counted), 2 * BUCKETS), np.int32)
     counts[rows_of(np.diff(offsets)), terms.to_numpy()] = counted["n"].combine_chunks().flatten()
 
-    idf = 1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))
+    idf = _inverse_frequencies(docs)
     gram = np.zeros((2 * BUCKETS, 2 * BUCKETS))
     for block in _blocks(counts, 8 * BLOCK_ROWS):
         weighted = _tf_idf(block, idf)
@@ -107,6 +112,20 @@ def term_counts(texts: pa.Array) -> np.ndarray:
     return np.hstack([np.bincount(cell, minlength=len(texts) * BUCKETS).reshape(-1, BUCKETS) for cell in cells])
 
 
+def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
+    """Each term's smoothed IDF over all documents. A task shuffles one count per term, however much it has read."""
+
+    def count_documents(batch: pa.RecordBatch) -> Columns:
+        # One further term, which every text has, counts the texts.
+        return np.arange(2 * BUCKETS + 1), np.append(np.count_nonzero(term_counts(batch["text"]), axis=0), len(batch))
+
+    counted = map_chunks(docs.select(text_of().alias("text")), count_documents, "term long, documents long")
+    frequency = np.zeros(2 * BUCKETS + 1)
+    for term, documents in counted.groupBy("term").sum("documents").collect():
+        frequency[term] = documents
+    return 1 + np.log((1 + frequency[-1]) / (1 + frequency[:-1]))
+
+
 def _sparse_counts(texts: pa.Array) -> Columns:
     counts = term_counts(texts)
     rows, terms = np.nonzero(counts)

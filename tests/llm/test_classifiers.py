@@ -110,6 +110,14 @@ def test_quality_equals_a_vote_over_all_cosines(spark):
     assert tied.vote(term_counts(pa.array(texts[:1])), neighbours=1) == pytest.approx([0.75])
 
 
+def test_quality_weights_come_from_all_documents_not_only_the_examples(spark):
+    rng = random.Random(4)
+    texts = [prose(rng, rng.randint(1, 80)) for _ in range(200)] + ["Same text."] * 100 + [None]
+    model = fit_quality(documents(spark, texts), spark.createDataFrame([(0, 0), (1, 1)], LABELS))
+    frequency = (term_counts(pa.array([text or "" for text in texts])) > 0).sum(axis=0)
+    assert model.idf == pytest.approx(1 + np.log((1 + len(texts)) / (1 + frequency)))
+
+
 def test_language_follows_the_whole_text(spark):
     rng = random.Random(3)
     letters = {"aa": "abcde", "bb": "äöüxyz", None: "abcde"}
