@@ -11,15 +11,23 @@ from typing import NamedTuple
 
 import regex
 
-# An operator, an opening tag, or a command whose first two words are a name and a value.
-SITE = r"""[=:]|<(?=[A-Za-z])|--(?=[A-Za-z])|\#define\b|ENV\b|setx\b"""
-# A text without any of these has no such site.
-SITE_HINTS = ("=", ":", "<", "--", "#define", "ENV", "setx")
+# An operator, an opening tag, a call with a string, or a command whose first two words are a name and a value.
+SITE = r"""[=:]|<(?=[A-Za-z])|\((?=["'])|--(?=[A-Za-z])|\#define\b|ENV\b|setx\b"""
+# A text that matches none of these simpler patterns has no such site.
+SITE_HINTS = ("=", ":", "<", r"""\(["']""", "--", "#define", "ENV", "setx")
 NAME = r"[A-Za-z_$@][\w.$-]{0,100}"
 OPERATOR = regex.compile(r"(?<![=!<>:])(?::=|=>|=(?!=)|:(?!:|//))[ \t]*+")
 # These two are matched backwards from the operator. A declared type may stand between name and equals sign.
-TYPED_TARGET = regex.compile(rf"(?r)({NAME})[ \t]*:[ \t]*(?:&?str|[Ss]tring|bytes|Final|[A-Z]\w*\[\w+\])[ \t]*")
-TARGET = regex.compile(rf"""(?r)({NAME})["']?\]?[ \t]*""")
+TYPED_TARGET = regex.compile(
+    rf"(?r)(?|({NAME})[ \t]*:[ \t]*(?:&?str|[Ss]tring|bytes|Final|[A-Z]\w*\[\w+\])"
+    rf"|(?:var|const)[ \t]+({NAME})[ \t]+string)[ \t]*"
+)
+TARGET = regex.compile(rf"""(?r)({NAME})(?:\[\d*\]|["']?\]?)[ \t]*""")
+# Calls that store a value, or give its default, under the name in their first argument or in their own name.
+KEYED_CALL = regex.compile(
+    rf"""(?<=\b(?i:set|put|add|get|fetch|define|env)\w{{0,30}})\(["']({NAME})["'],\s*+(?=["'`]|{NAME}\))"""
+)
+SETTER = regex.compile(r"(?<=\b(?:[Ss]et|[Ww]ith)(?:_|(?=[A-Z]))(\w{1,100}))\(")
 ELEMENT = regex.compile(rf"<({NAME})>\s*+([^<\s]++(?: ++[^<\s]++)*+)\s*+</\1>")
 COMMAND = regex.compile(rf"(?<!\S)(?:--|(?:#define|ENV|setx)[ \t]++)({NAME})[ \t]++(?![-=:])")
 URL_PASSWORD = regex.compile(r"://[^\s/:@]*+:([^\s/@]{1,256}+)@")
@@ -30,7 +38,16 @@ QUOTED = regex.compile(
 )
 BARE = regex.compile(r"""\$\{\w++\}|[^\s"'`,;&(){}\[\]<>]++""")
 REFERENCE = regex.compile(r"\$?\{(\w++)\}|\$(\w++)|%(\w++)%")
-CONCATENATION = regex.compile(r"[ \t]*+(?:\+|\.\.?|\|\|)[ \t]*+")
+CONCATENATION = regex.compile(r"""\s*+\+\s*+(?=["'])|[ \t]*+(?:\+|\.\.?|\|\|)[ \t]*+""")
+# Within parentheses, strings that follow each other are joined without an operator.
+OPENING = regex.compile(r"""\(\s*+(?=[bfru]{0,2}["'])""")
+ADJACENCY = regex.compile(r"""\s*+\+?\s*+(?=[bfru]{0,2}["'])""")
+# The word before the credentials of an HTTP header, and the indented lines of a YAML block scalar.
+SCHEME = regex.compile(r"(?:Bearer|Basic) ++")
+BLOCK = regex.compile(r"[|>][+-]?[ \t]*+\r?\n([ \t]++)(\S[^\r\n]*+(?:(?:\r?\n)++\1[^\r\n]++)*+)")
+# What stands between the two halves of an entry such as ``name: X`` and ``value: Y``.
+ENTRY_NAMES = ("name", "key")
+ENTRY_GAP = regex.compile(r"""["']?,?\s*+["']?(?i:value)["']?[ \t]*+[=:]""")
 
 
 class Literal(NamedTuple):
@@ -50,16 +67,24 @@ class Assignment(NamedTuple):
 
 
 def assignments(text: str) -> list[Assignment]:
-    """All assignments in text order. A reference is resolved to the latest assignment of that name."""
-    found, latest = [], {}
+    """All assignments in text order. A reference is resolved to the latest assignment of that name.
+
+    An entry with a ``name`` or ``key`` and then a ``value``, as manifests and XML settings have, is one assignment.
+    """
+    found, latest, entry = [], {}, None
     for name, literals, references in _bindings(text, latest):
+        if name.lower() in ENTRY_NAMES and len(literals) == 1 and ENTRY_GAP.match(text, literals[0].end):
+            if named := regex.fullmatch(NAME, text[literals[0].start : literals[0].end]):
+                entry = named[0]
+                continue
+        name, entry = entry or name, None
         found.append(Assignment(name, literals, [latest[other] for other in references if other in latest]))
         latest[name.lstrip("$@")] = len(found) - 1
     return found
 
 
 def _bindings(text: str, defined: dict[str, int]) -> Iterator[tuple[str, list[Literal], list[str]]]:
-    read_to = 0
+    read_to = block_end = 0
     for site in regex.finditer(SITE, text):
         at = site.start()
         if element := ELEMENT.match(text, at):
@@ -68,6 +93,8 @@ def _bindings(text: str, defined: dict[str, int]) -> Iterator[tuple[str, list[Li
             yield "password", [Literal(*url.span(1), True)], []
         elif at >= read_to and (head := _head(text, at)):
             literals, references = _value(text, head[1], defined)
+            if at >= block_end and (block := BLOCK.match(text, head[1])):
+                literals, block_end = [Literal(*block.span(2), True)], block.end()
             # A quoted value can hold assignments of its own, as a connection string does. A bare one is read once.
             read_to = max((literal.end for literal in literals if not literal.quoted), default=read_to)
             yield head[0], literals, references
@@ -75,6 +102,9 @@ def _bindings(text: str, defined: dict[str, int]) -> Iterator[tuple[str, list[Li
 
 def _head(text: str, at: int) -> tuple[str, int] | None:
     """The name that is assigned at this site, and where its value begins."""
+    if text[at] == "(":
+        call = KEYED_CALL.match(text, at) or SETTER.match(text, at)
+        return call and (call[1], call.end())
     if command := COMMAND.match(text, at):
         return command[1], command.end()
     if operator := OPERATOR.match(text, at):
@@ -85,7 +115,11 @@ def _head(text: str, at: int) -> tuple[str, int] | None:
 
 def _value(text: str, at: int, defined: dict[str, int]) -> tuple[list[Literal], list[str]]:
     """The literals and the names in a chain of concatenated operands. A call or subscript ends the chain."""
-    literals, references = [], []
+    literals, references, joining = [], [], CONCATENATION
+    if opening := OPENING.match(text, at):
+        at, joining = opening.end(), ADJACENCY
+    elif scheme := SCHEME.match(text, at):
+        at = scheme.end()
     while operand := QUOTED.match(text, at) or BARE.match(text, at):
         quoted = operand.lastindex is not None
         content = operand[int(quoted)]
@@ -96,7 +130,7 @@ def _value(text: str, at: int, defined: dict[str, int]) -> tuple[list[Literal],
             references.append(content)
         elif not REFERENCE.fullmatch(content):
             literals.append(Literal(*operand.span(int(quoted)), quoted))
-        if not (joint := CONCATENATION.match(text, operand.end())):
+        if not (joint := joining.match(text, operand.end())):
             break
         at = joint.end()
     return literals, references

@@ -54,6 +54,21 @@ def test_literals_are_judged_by_the_names_they_reach(spark):
         'a = "fir5t-part"\nb = a + "sec0nd-part"\nc := b\npassphrase = c': ["fir5t-part", "sec0nd-part"],
         'X=k9k8k7k6\nTOKEN="${X}"': ["k9k8k7k6"],
         'x = "old-value1"\nx = "new-value2"\nsecret = x\nx = "later-value3"': ["new-value2"],
+        'char password[32] = "c0ffee!x";\nvar apiToken string = "g0pher!y"': ["c0ffee!x", "g0pher!y"],
+        'ds.setPassword("j4va!pw"); ds.setUser("alice01")': ["j4va!pw"],
+        "define('DB_PASSWORD', 'w0rd!press');": ["w0rd!press"],
+        'x = "sh4red!v"\nprops.put("db.password", x)': ["sh4red!v"],
+        'os.getenv("API_TOKEN", "f4llback!")': ["f4llback!"],
+        '<add key="SmtpPassword" value="m4il!pw"/><add key="Host" value="mail01.local"/>': ["m4il!pw"],
+        "- name: DB_PASSWORD\n  value: k8s!pw12\n- name: DB_HOST\n  value: db01.local": ["k8s!pw12"],
+        '{"name": "token", "value": "js0n!val"}': ["js0n!val"],
+        "private_key: |\n  bWFkZSB1cA\n  Zm9yIHRlc3Q\nhost: db01.local": ["bWFkZSB1cA\n  Zm9yIHRlc3Q"],
+        "run: |\n  make all\n  export PWD_DB=c1!step2": ["c1!step2"],
+        'SECRET = (\n    "fir5t-half"\n    "sec0nd-half"\n)': ["fir5t-half", "sec0nd-half"],
+        'secret = "fir5t-half" +\n    "sec0nd-half";': ["fir5t-half", "sec0nd-half"],
+        "Authorization: Bearer m4de.up.t0ken": ["m4de.up.t0ken"],
+        'fields = ("password", "username")\nprint("password", "is wrong")': [],
+        'parser.add_argument("password", default=None)': [],
         'password = os.environ["DB_PASS"]\ntoken = fetch_it()': [],
         'password = "changeme"\nsecret = "<your secret>"\npwd = "xxxxxxxx"': [],
         'password_file = "/etc/app/pw1"\nmax_tokens = 1000000\ntitle = "a8f!k2#m"': [],
@@ -73,5 +88,6 @@ def test_redaction_covers_overlapping_spans_once_and_leaves_the_rest(spark):
         f"{long} pwd='x9!k2#m'": f"{long} pwd='[REDACTED]'",
         f"v0 = 'x9!k2#m'\n{chain}": f"v0 = '[REDACTED]'\n{chain}",
         **{text: text for text in [*ODD_TEXTS, "a=" * 50_000, 'a="' * 30_000, "<a>" * 30_000]},
+        **{text: text for text in [" a: |\n" * 30_000, 'setA("' * 30_000, "name: a value: " * 10_000]},
     }
     assert by_id(redact_secrets(documents(spark, list(cases))), "text") == list(cases.values())
