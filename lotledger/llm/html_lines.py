@@ -25,6 +25,8 @@ FURNITURE_WORDS = set(
     cookie cookies consent gdpr notice alert popup modal dialog newsletter subscribe signup login search
     ad ads advert adverts advertisement advertising promo sponsor sponsored comment comments replies disqus""".split()
 )
+# A class such as "has-sidebar" or "category-social" tells what an element has or is about, and not what it is.
+DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|tag|topic)[-_]\S*|(?<![^\s_-])(?:has|with|without|no)[-_]\S*")
 
 
 class Element:
@@ -80,11 +82,9 @@ class LineParser(HTMLParser):
             return
 
         element = Element(tag, values.get("class", ""), self._open[-1], len(self.lines))
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-        words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)}
         # In a listing, a class such as "comment" is syntax colouring.
         in_listing = self._open_tags["pre"] or self._open_tags["code"]
-        element.furniture = tag in FURNITURE or not (in_listing or words.isdisjoint(FURNITURE_WORDS))
+        element.furniture = tag in FURNITURE or bool(values and not in_listing and _is_named_as_furniture(tag, values))
         element.has_headline = tag in ("h1", "main")
         hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
         element.invisible |= hidden or tag in INVISIBLE or (element.furniture and tag not in BLOCKS)
@@ -121,3 +121,15 @@ class LineParser(HTMLParser):
             self.lines.append(Line(text, self._linked, self._tags, self._open[-1].block))
             self._tags = 0
         self._text, self._linked = [], 0
+
+
+def _is_named_as_furniture(tag: str, attributes: dict[str, str]) -> bool:
+    def words(names: str) -> set[str]:
+        return {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)}
+
+    named = words(DESCRIBING_CLASS.sub("", attributes.get("class", "")) + " " + attributes.get("role", ""))
+    identity = words(attributes.get("id", ""))
+    # A heading's id usually repeats its text, as in "related-work".
+    if tag not in HEADINGS or identity <= FURNITURE_WORDS:
+        named |= identity
+    return not named.isdisjoint(FURNITURE_WORDS)

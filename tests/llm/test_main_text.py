@@ -30,6 +30,10 @@ LAYOUTS = {
     f"<div class='t'><p>{SECOND}<p>End.</div>{MENU}",
     "wrapped paragraphs": f"{MENU}<div><h1>Title</h1><div>{FIRST}</div><div>Short.</div><div>{SECOND}</div>End.</div>",
     "many teasers": f"<a name='top'><article>{STORY}</article>" + f"<article class='t'>{OTHER}</article>" * 9,
+    "describing classes": f"{MENU}<div class='layout-with-sidebar'><article class='post category-social has-comments'>"
+    f"{STORY.replace('h1', 'h2')}</article><div class='no-print sidebar'><p>{OTHER}</p></div></div>",
+    "headings with anchors": f"<article><h1>Title</h1><p>{FIRST}<h2 id='related-work'>Short.</h2><p>{SECOND}<p>End."
+    f"<h2 id='comments'>Comments</h2><ol class='comment-list'><li>{OTHER}</ol></article>",
     "hidden parts": f"<title>{OTHER}</title><article><script>a='</p>'</script><style>p{{}}</style><!-- {OTHER} -->"
     f"{STORY}<p hidden>{OTHER}</p>{MENU}</article>",
 }
