@@ -21,7 +21,7 @@ from lotledger.llm.queries import GOOD_FROM, quality_model, read_table
 from lotledger.llm.secret_scan import redact_secrets
 from lotledger.llm.tasks import keep_where, unused_name
 from lotledger.session import build_session
-from lotledger.storage.scratch import materialize
+from lotledger.storage.scratch import materialize, scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,10 +67,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data directory. Each writes Parquet to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the ``documents`` of a data directory.
+
+    Each writes Parquet to a new folder inside the shared one. That is removed once the next stage has been
+    written, so the run never holds the output of more than two stages.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with scratch_folder(spark) as folder:
+            docs = materialize(stage(spark, docs, sf_dir), name)
+        if previous:
+            previous.remove()
+        previous = folder
     return docs
 
 
