@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lotledger.llm.queries import read_table
+from lotledger.storage import scratch
 from tests.llm.corpus import by_id
 from tests.support import read_rows
 
@@ -45,8 +46,10 @@ def test_each_stage_on_blank_texts_and_an_empty_table(spark, small_dir, planted,
     assert stage(spark, spark.createDataFrame([], planted.schema), small_dir).collect() == []
 
 
-def test_run_on_sample_data(spark, sample_dir):
+def test_run_on_sample_data(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     rows = corpus_pipeline.run(spark, sample_dir).collect()
+    assert [table.name.partition("-")[0] for table in tmp_path.glob("*/*")] == ["bpe"]
     items = [row["text"] for row in read_rows(sample_dir, "benchmark")]
     assert 700 < len(rows) == len({row.text for row in rows}) < 850
     assert all(row.round_trip and 'token = "' not in row.text for row in rows)
