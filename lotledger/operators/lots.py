@@ -9,14 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from lotledger.concurrency import concurrently
 from lotledger.functions.numbers import WIDE_INTEGER, nan_to_null
 from lotledger.operators.components import connected_components
 from lotledger.operators.matching import UNLIMITED
 from lotledger.operators.relational import Order, lookup, sort_key
+from lotledger.storage.buckets import IndexedTable
 from lotledger.storage.scratch import materialize
 
 
@@ -46,13 +49,6 @@ class Lots:
     def balance(self) -> list[str]:
         return ["balance_id", *self.site]
 
-    def competing_pools(self, rows: DataFrame) -> DataFrame:
-        """The pools of ``rows``, and every pool in the same component as one of them."""
-        pools = rows.select(*self.pool).distinct()
-        component = ["component", *self.site]
-        components = lookup(self.links, pools, self.pool, "left_semi").select(*component).distinct()
-        return pools.unionByName(lookup(self.links, components, component, "left_semi").select(*self.pool)).distinct()
-
     def without_unknown_stock(self) -> Lots:
         return replace(self, rows=self.rows.fillna(0, ["stock"]), unknown_is_empty=True)
 
@@ -64,6 +60,26 @@ class Lots:
         return replace(self, rows=materialize(rows.withColumn("stock", stock).select(*self.rows.columns), "lots"))
 
 
+class IndexedLots:
+    """Lots laid out by key, so that a small demand is served without reading all lots or all links."""
+
+    def __init__(self, lots: Lots) -> None:
+        self.lots = lots
+        layouts = (lots.rows, "stock_sku"), (lots.links, "stock_sku"), (lots.links, "component")
+        self.rows, self.links_by_pool, self.links_by_component = concurrently(
+            lots.rows.sparkSession, *[partial(IndexedTable, *layout) for layout in layouts]
+        )
+
+    def open_to(self, demand: DataFrame) -> Lots:
+        """The lots and links of the pools of ``demand``, and of all pools that compete with those."""
+        pool, component = self.lots.pool, ["component", *self.lots.site]
+        reached = lookup(self.links_by_pool.near(demand), demand.select(*pool).distinct(), pool, "left_semi")
+        reached = reached.select(*component).distinct()
+        links = materialize(lookup(self.links_by_component.near(reached), reached, component, "left_semi"), "links")
+        pools = demand.select(*pool).unionByName(links.select(*pool))
+        return replace(self.lots, rows=lookup(self.rows.near(pools), pools.distinct(), pool, "left_semi"), links=links)
+
+
 def prepare_lots(
     stock: DataFrame, lot_order: Order = (), scope: Sequence[str] = (), unknown_is_empty: bool = False
 ) -> Lots:

@@ -8,7 +8,6 @@ in Python would put the best seller in one task; this way each batch gets the ba
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from lotledger.concurrency import concurrently
 from lotledger.functions.labels import all_labels
 from lotledger.functions.numbers import WIDE_INTEGER
-from lotledger.operators.lots import prepare_lots
+from lotledger.operators.lots import IndexedLots, prepare_lots
 from lotledger.operators.products import first_listings, shipped_units
 from lotledger.operators.relational import lookup
 from lotledger.operators.running import running_sums
@@ -37,15 +36,12 @@ def allocate_on_arrival(
     demand_in, lots = concurrently(
         fixed.spark,
         lambda: _demand_reader(fixed, sink, rules),
-        lambda: prepare_lots(fixed.stock, unknown_is_empty=rules.null_stock_as_zero),
+        lambda: IndexedLots(prepare_lots(fixed.stock, unknown_is_empty=rules.null_stock_as_zero)),
     )
-    shelves = IndexedTable(lots.rows, "stock_sku")
 
     def write(batch: DataFrame, version: Version) -> None:
         demand = demand_in(batch, version)
-        pools = sink.stage(lots.competing_pools(demand))
-        open_lots = replace(lots, rows=lookup(shelves.near(pools), pools, POOL, "left_semi"))
-        lines = allocate_and_carry(demand, open_lots, version, ["seq"], need="units")
+        lines = allocate_and_carry(demand, lots.open_to(demand), version, ["seq"], need="units")
         version.write("lines", lines.select("seq", *POOL, "lot_seq", "shortage", "scancode", "allocated"))
 
     sink.run(shipments, write)

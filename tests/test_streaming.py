@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lotledger.operators.lots import Lots
+from lotledger.operators.lots import IndexedLots, Lots, prepare_lots
 from lotledger.queries import streams
 from lotledger.storage import files, store
 from lotledger.streaming.runner import Pace, Sink, stream_table
@@ -144,6 +144,16 @@ def test_a_small_batch_rewrites_nothing_that_it_leaves_untouched(spark, small_di
     assert 0 < max(later) < first / 3 and max(rewritten, default=0) < len(read_rows(small_dir, "stock")) / 3
 
 
+def test_a_batch_opens_only_the_lots_and_links_that_compete_for_its_demand(spark):
+    # Every three pools share a lot, but for the last pool, which is alone.
+    rows = [(n, region, f"S{n}", f"code{n // 3}", 1.0, 5) for n in range(301) for region in "AB"]
+    stock = spark.createDataFrame(rows, ["seq", "region", "stock_sku", "scancode", "mrp", "stock"])
+    demand = spark.createDataFrame([("A", "S4"), ("B", "S300"), ("A", None)], "region string, stock_sku string")
+    opened, linked = IndexedLots(prepare_lots(stock)).open_to(demand), [("A", "S3"), ("A", "S4"), ("A", "S5")]
+    assert_same_rows(opened.links.select(*demand.columns), linked)
+    assert_same_rows(opened.rows.select(*demand.columns), [*linked, ("B", "S300")])
+
+
 def test_order_lines_without_a_key_are_quarantined_and_stay_out_of_the_state(spark, tmp_path):
     streams.stream_order_status_upsert(spark, write_tables(tmp_path / "whole", **TABLES), str(tmp_path / "out"))
     keyless = [(row["seq"],) for row in TABLES["order_lines"] if None in (row["order_id"], row["sku"])]
