@@ -26,7 +26,7 @@ from lotledger.plans.refunds import credit_refunds
 from lotledger.plans.report import write_report
 from lotledger.rules import DEFAULT_RULES, BillingRules
 from lotledger.sources.tables import Inputs
-from lotledger.storage.scratch import materialize
+from lotledger.storage.scratch import materialize, scratch_step
 from lotledger.storage.store import Store, Version
 
 _LOT = ("scancode", "stock_sku", "region", "occurrence")
@@ -57,31 +57,19 @@ def post_run(
 ) -> Version:
     """Bill ``inputs`` against the books and post the outcome, unless ``run_id`` has been posted before.
 
-    Returns the version that holds the run.
+    Returns the version that holds the run. Its scratch tables are freed, so one session can close many days.
     """
     if posted := books.find(run_id):
         if with_report and not posted.has("report"):
             raise ValueError(f"run {run_id} has already been posted, without a report")
         return posted
 
-    billed = inputs.billed.withColumn("is_new", F.lit(True))
-    listed = inputs.stock.withColumnRenamed("stock", "opening")
-    lots = number_rows(listed, _LOT[:-1], ["seq"], "occurrence").withColumn("is_changed", F.lit(True))
-    if not books.count():
-        unopened = {"stock": F.col("opening"), **dict.fromkeys(_MOVEMENTS[1:], F.lit(0).cast("bigint"))}
-        stock, released = lots.withColumns({"balance": _balance(), "is_released": F.lit(False), **unopened}), []
-    else:
-        history = booked_history(books)
-        billed = union_all([history, lookup(billed, history.select(*PARCEL), PARCEL, "left_anti")])
-        items = Billing(inputs.replacing(billed=billed), rules).unbilled.select(*ITEM).distinct()
-        holds = materialize(lookup(books.read_upserted("holds", _HOLD), items, ITEM, "left_semi"), "holds")
-        stock = _with_balances(_completed(books.read_upserted("lots", _LOT), lots), _given_back(books, holds))
-        released = [holds.drop("units")]
-
-    run = Billing(inputs.replacing(stock=materialize(stock, "booked-stock"), billed=billed), rules).stored()
-    with books.publish(run_id) as version:
+    with scratch_step(inputs.spark):
+        booked, released = _open_books(inputs, books, rules)
+        run = Billing(booked, rules).stored()
         postings = [_post_stock, _post_history, partial(_post_lines, released=released)] + [write_report] * with_report
-        concurrently(inputs.spark, *[partial(posting, run, version) for posting in postings])
+        with books.publish(run_id) as version:
+            concurrently(inputs.spark, *[partial(posting, run, version) for posting in postings])
     return version
 
 
@@ -110,6 +98,24 @@ def post_returns(run: Version, tax_items: DataFrame) -> None:
         )
 
 
+def _open_books(inputs: Inputs, books: Store, rules: BillingRules) -> tuple[Inputs, list[DataFrame]]:
+    """The inputs with the stock and history of the books, and the holds that were given back to that stock."""
+    billed = inputs.billed.withColumn("is_new", F.lit(True))
+    listed = inputs.stock.withColumnRenamed("stock", "opening")
+    lots = number_rows(listed, _LOT[:-1], ["seq"], "occurrence").withColumn("is_changed", F.lit(True))
+    if not books.count():
+        unopened = {"stock": F.col("opening"), **dict.fromkeys(_MOVEMENTS[1:], F.lit(0).cast("bigint"))}
+        stock, released = lots.withColumns({"balance": _balance(), "is_released": F.lit(False), **unopened}), []
+    else:
+        history = booked_history(books)
+        billed = union_all([history, lookup(billed, history.select(*PARCEL), PARCEL, "left_anti")])
+        items = Billing(inputs.replacing(billed=billed), rules).unbilled.select(*ITEM).distinct()
+        holds = materialize(lookup(books.read_upserted("holds", _HOLD), items, ITEM, "left_semi"), "holds")
+        stock = _with_balances(_completed(books.read_upserted("lots", _LOT), lots), _given_back(books, holds))
+        released = [holds.drop("units")]
+    return inputs.replacing(stock=materialize(stock, "booked-stock"), billed=billed), released
+
+
 def _post_stock(run: Billing, version: Version) -> None:
     """Enter the new and renumbered lots, and what is left of each balance that changed."""
     stock = run.inputs.stock

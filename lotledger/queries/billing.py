@@ -17,6 +17,7 @@ from lotledger.plans.backfill import backfill
 from lotledger.plans.billing import Billing
 from lotledger.rules import DEFAULT_RULES, BillingRules
 from lotledger.sources.tables import Inputs
+from lotledger.storage.scratch import scratch_step
 from lotledger.storage.store import Store
 
 _PRICED_COLUMNS = ("qty", "lot_seq", "shortage", "allocated", "net_amt", "discount")
@@ -27,7 +28,8 @@ def billing_run(
 ) -> DataFrame:
     """The daily job: publish a report of the demand, each region's billable lines and the errors."""
     store = Store(spark, output_dir)
-    report.publish_report(Billing(Inputs(spark, data_dir), rules), store)
+    with scratch_step(spark):
+        report.publish_report(Billing(Inputs(spark, data_dir), rules), store)
     return store.read("report").select(*report.REPORT_COLUMNS)
 
 
@@ -36,7 +38,8 @@ def export_ordered_report(
 ) -> DataFrame:
     """Publish the report's sections as CSV files in report order, for accounting."""
     store = Store(spark, output_dir)
-    report.publish_report(Billing(Inputs(spark, data_dir), rules), store, report.export_report)
+    with scratch_step(spark):
+        report.publish_report(Billing(Inputs(spark, data_dir), rules), store, report.export_report)
     details = ("ship_state", "account_code", "lot_seq", "scancode", "allocated", "net_amt", "discount")
     return report.read_export(store).select("section", "sort_no", *ITEM, *details)
 

@@ -1,8 +1,11 @@
-"""The intermediate steps of a billing run, for tracing how an item came to be billed as it was."""
+"""The intermediate steps of a billing run, for tracing how an item came to be billed as it was.
+
+A quantity beyond 64 bits is shown as null, with ``overflow`` set.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.money import pack_to_units
@@ -21,22 +24,23 @@ from lotledger.sources.tables import Inputs
 def attach_product(spark: SparkSession, data_dir: str, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """Each unbilled shipment with its pack size, its stock item and the units it adds to demand."""
     run = Billing(Inputs(spark, data_dir), rules)
-    units = pack_to_units(F.col("qty"), F.col("moq_total")).cast("bigint").alias("units")
+    units = pack_to_units(F.col("qty"), F.col("moq_total"))
+    units = _narrowed(units, "units", known=F.isnotnull("qty") & F.isnotnull("moq_total"))
     parcels = demand.attach_product(run.unbilled, listing_totals(run.inputs.products))
-    return parcels.select("seq", *PARCEL, "moq", "stock_sku", "product_rows", units)
+    return parcels.select("seq", *PARCEL, "moq", "stock_sku", "product_rows", *units)
 
 
 def consolidate(spark: SparkSession, data_dir: str, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """Each unbilled item with its packs, the warehouse it draws stock at, and the one that decides its account."""
     items = demand.consolidate(Billing(Inputs(spark, data_dir), rules).unbilled)
-    return items.withColumn("packs", F.col("packs").cast("bigint"))
+    return items.select(*ITEM, *_packs(), "fc", "booking_fc")
 
 
 def attach_net_amount(spark: SparkSession, data_dir: str, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """Each unbilled item with its net amount and the number of order lines that could have priced it."""
     run = Billing(Inputs(spark, data_dir), rules)
     items = demand.attach_net_amount(demand.consolidate(run.unbilled), item_prices(run.inputs.order_lines, rules))
-    return items.select(*ITEM, F.col("packs").cast("bigint"), "net_amt", "price_rows")
+    return items.select(*ITEM, *_packs(), "net_amt", "price_rows")
 
 
 def stock_candidates(spark: SparkSession, data_dir: str, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
@@ -54,3 +58,12 @@ def allocate_shared_lots(spark: SparkSession, data_dir: str, rules: BillingRules
 def shortage_rows(spark: SparkSession, data_dir: str, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """One line for each demand row that stock could not fill, with the shortfall as a negative quantity."""
     return Billing(Inputs(spark, data_dir), rules).allocation.lines.where("shortage").select(*ALLOCATION_COLUMNS)
+
+
+def _packs() -> tuple[Column, Column]:
+    return _narrowed(F.col("packs"), "packs", known=F.isnotnull("packs"))
+
+
+def _narrowed(quantity: Column, name: str, known: Column) -> tuple[Column, Column]:
+    narrow = quantity.try_cast("bigint")
+    return narrow.alias(name), (known & narrow.isNull()).alias("overflow")

@@ -13,10 +13,11 @@ from lotledger.plans import books, catalogue, variants
 from lotledger.plans.backfill import backfill
 from lotledger.plans.billing import Billing, DuplicateKeys
 from lotledger.plans.report import REPORT_COLUMNS, report_rows
-from lotledger.queries import billing, refunds
+from lotledger.queries import billing, refunds, steps
 from lotledger.reports import finance, outcomes
 from lotledger.rules import BillingRules
 from lotledger.sources.tables import BILLING_TABLES, Inputs, SchemaError, read_table
+from lotledger.storage import scratch
 from lotledger.storage.store import Store, Version
 from tests import worked_example as example
 from tests.awkward import awkward_tables
@@ -217,6 +218,25 @@ def test_a_quantity_beyond_64_bits_is_an_error_but_a_sum_that_fits_is_exact(spar
     assert_same_rows(run.billable.select("order_id", "allocated"), [("O02", 4), ("O02", 1)])
 
 
+@pytest.mark.parametrize("name", ["attach_product", "consolidate", "attach_net_amount"])
+def test_the_steps_of_a_run_show_a_quantity_beyond_64_bits(spark, tmp_path, name):
+    parcels = [("O01", "FBA-A", 2**63 - 1)] * 2 + [("O02", "FBA-B", 5), ("O03", "FBA-B", None)]
+    shipments = numbered("order_id sku qty fc", [(*parcel, "BOM5") for parcel in parcels])
+    data_dir = write_tables(tmp_path, **example.TABLES | {"shipments": shipments})
+    rows = getattr(steps, name)(spark, data_dir).collect()
+    assert {row.order_id for row in rows if row.overflow} == {"O01"}
+    assert_same_rows(rows, defined_rows(name, data_dir))
+
+
+@pytest.mark.parametrize("job", [billing.billing_run, billing.export_ordered_report, billing.daily_close])
+def test_a_published_run_keeps_only_the_tables_of_its_result(spark, example_dir, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: f"{tmp_path}/shared")
+    assert len(job(spark, example_dir).collect()) == 22
+    # Reading the exported CSV files back in order takes a table of its own.
+    expected = ["file", "output"] if job is billing.export_ordered_report else ["output"]
+    assert sorted(table.name.partition("-")[0] for table in tmp_path.glob("shared/*/*")) == expected
+
+
 def test_discounts_beyond_64_bits_are_ranked_by_their_full_size(spark):
     lines = [("R", sku, 1, 1.0, discount) for sku, discount in zip("ABCDE", [0.125, 1e18, 3e18, 1e60, float("inf")])]
     lines = spark.createDataFrame(lines, "region string, sku string, allocated long, gross double, discount double")
