@@ -102,9 +102,10 @@ def strict_billing_run(
 
     The table ``lines`` has a folder for invoicing and one for the quarantine, which is divided by status.
     """
-    store, lines = Store(spark, output_dir), variants.strict_lines(Billing(Inputs(spark, data_dir), rules))
+    store = Store(spark, output_dir)
     destination = F.when(F.col("status") == "billable", "invoicing").otherwise("quarantine")
-    with store.publish() as version:
+    with scratch_step(spark), store.publish() as version:
+        lines = variants.strict_lines(Billing(Inputs(spark, data_dir), rules))
         version.write("lines", lines.withColumn("destination", destination), partition_by=["destination", "status"])
     return store.read("lines").select(*ITEM, *_PRICED_COLUMNS, "status")
 
@@ -123,7 +124,8 @@ def daily_billing_backfill(
 ) -> DataFrame:
     """Replay the daily runs up to ``until``, carrying stock from day to day and resuming after a stop."""
     store = Store(spark, output_dir)
-    backfill(Billing(Inputs(spark, data_dir), rules), store, until)
+    with scratch_step(spark):
+        backfill(Billing(Inputs(spark, data_dir), rules), store, until)
     return store.read_appended("lines").select("run_day", *ITEM, "region", *_PRICED_COLUMNS, "billable")
 
 

@@ -10,6 +10,7 @@ from lotledger.queries.billing import bill_lines
 from lotledger.reports import finance
 from lotledger.rules import DEFAULT_RULES, BillingRules
 from lotledger.sources.tables import Inputs
+from lotledger.storage.scratch import scratch_step
 from lotledger.storage.store import Store
 
 
@@ -18,7 +19,7 @@ def order_invoices(
 ) -> DataFrame:
     """Publish numbered invoices, one per region, order and account."""
     store = Store(spark, output_dir)
-    with store.publish() as version:
+    with scratch_step(spark), store.publish() as version:
         version.write("invoices", assemble_invoices(bill_lines(spark, data_dir, rules)), partition_by=["region"])
     return store.read("invoices")
 
@@ -27,8 +28,9 @@ def invoice_line_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: BillingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Publish the invoices' lines as numbered rows, so that an invoice of any size can be stored and printed."""
-    store, lines = Store(spark, output_dir), number_invoice_lines(bill_lines(spark, data_dir, rules))
-    with store.publish() as version:
+    store = Store(spark, output_dir)
+    with scratch_step(spark), store.publish() as version:
+        lines = number_invoice_lines(bill_lines(spark, data_dir, rules))
         version.write("invoice_lines", lines, partition_by=["region"])
     return store.read("invoice_lines")
 

@@ -11,6 +11,7 @@ from lotledger.plans.billing import Billing
 from lotledger.plans.invoices import with_invoice_numbers
 from lotledger.rules import DEFAULT_RULES, BillingRules
 from lotledger.sources.tables import Inputs
+from lotledger.storage.scratch import scratch_step
 from lotledger.storage.store import Store
 
 
@@ -19,10 +20,10 @@ def refund_credit_notes(
 ) -> DataFrame:
     """Publish numbered credit notes against the invoice lines that refunds reverse, and quarantine the rest."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    run = Billing(inputs, rules)
-    lines = with_invoice_numbers(run.booked(run.billable))
-    credits = refunds.credit_refunds(inputs.tax_items, lines)
-    with store.publish() as version:
+    with scratch_step(spark), store.publish() as version:
+        run = Billing(inputs, rules)
+        lines = with_invoice_numbers(run.booked(run.billable))
+        credits = refunds.credit_refunds(inputs.tax_items, lines)
         concurrently(
             spark,
             lambda: version.write("credit_notes", refunds.credit_notes(credits), partition_by=["region"]),
@@ -47,7 +48,8 @@ def restock_returns(
 ) -> DataFrame:
     """Put the units refunded from the run ``run_id`` back into the lots they were drawn from, each refund once."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    books.post_returns(books.post_run(inputs, store, books.name_run(run_id, output_dir), rules), inputs.tax_items)
+    with scratch_step(spark):
+        books.post_returns(books.post_run(inputs, store, books.name_run(run_id, output_dir), rules), inputs.tax_items)
     returned = F.col("returned_to_date")
     return books.booked_stock(store).select(
         *("seq", "region", "stock_sku", "scancode"),

@@ -2,18 +2,21 @@
 
 import json
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lotledger.concurrency import concurrently
 from lotledger.operators.relational import union_all
 from lotledger.plans import books, catalogue, variants
 from lotledger.plans.backfill import backfill
 from lotledger.plans.billing import Billing, DuplicateKeys
 from lotledger.plans.report import REPORT_COLUMNS, report_rows
-from lotledger.queries import billing, refunds, steps
+from lotledger.queries import all_queries, billing, refunds, steps
+from lotledger.queries.definitions import has_definition
 from lotledger.reports import finance, outcomes
 from lotledger.rules import BillingRules
 from lotledger.sources.tables import BILLING_TABLES, Inputs, SchemaError, read_table
@@ -237,6 +240,21 @@ def test_a_published_run_keeps_only_the_tables_of_its_result(spark, example_dir,
     assert sorted(table.name.partition("-")[0] for table in tmp_path.glob("shared/*/*")) == expected
 
 
+def test_jobs_that_publish_free_their_scratch_tables(spark, small_dir, tmp_path, monkeypatch):
+    names = """strict_billing_run daily_billing_backfill order_invoices invoice_line_rows refund_credit_notes
+        restock_returns billing_run_from_files export_report_workbooks scan_shipment_reports scan_order_reports
+        scan_tax_reports scan_workbooks load_stock_workbooks product_sheet_upsert""".split()
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: f"{tmp_path}/shared")
+    jobs = {name: partial(all_queries()[name], spark, small_dir, f"{tmp_path}/{name}") for name in names}
+    jobs["restock_returns"] = partial(jobs["restock_returns"], run_id="monday")
+    for name, result in zip(jobs, concurrently(spark, *jobs.values())):
+        rows = result.collect()
+        assert rows, name
+        if has_definition(name):
+            assert_same_rows(rows, defined_rows(name, small_dir))
+    assert list(tmp_path.glob("shared/*/*")) == []
+
+
 def test_discounts_beyond_64_bits_are_ranked_by_their_full_size(spark):
     lines = [("R", sku, 1, 1.0, discount) for sku, discount in zip("ABCDE", [0.125, 1e18, 3e18, 1e60, float("inf")])]
     lines = spark.createDataFrame(lines, "region string, sku string, allocated long, gross double, discount double")
