@@ -27,7 +27,7 @@ BLOCK_ROWS = 128
 # Cosines this close count as equal, so that rounding errors don't decide who is a neighbour.
 TIE = 1e-9
 # A word's shape is what is left when runs of capitals, other letters and digits become one character each.
-SHAPES = ((r"\p{Lu}+", "A"), (r"[\p{Ll}\p{Lo}\p{Lm}\pM]+", "a"), (r"\pN+", "0"))
+SHAPES = {"A": r"\p{Lu}", "a": r"[\p{Ll}\p{Lo}\p{Lm}\pM]", "0": r"\pN"}
 
 
 class QualityModel(NamedTuple):
@@ -98,10 +98,7 @@ def term_counts(texts: pa.Array) -> np.ndarray:
     words = Words.split(texts)
     rows = rows_of(words.lengths)
     spellings = hash_strings(pc.utf8_lower(words.vocabulary)) % np.uint64(BUCKETS)
-    shapes = words.vocabulary
-    for pattern, symbol in SHAPES:
-        shapes = pc.replace_substring_regex(shapes, pattern, symbol)
-    shapes = shapes.dictionary_encode()
+    shapes = word_shapes(words.vocabulary).dictionary_encode()
     shapes = hash_strings(shapes.dictionary)[shapes.indices.to_numpy()][words.codes]
 
     # A word that repeats the one before it has a shape of its own.
@@ -112,6 +109,25 @@ def term_counts(texts: pa.Array) -> np.ndarray:
     return np.hstack([np.bincount(cell, minlength=len(texts) * BUCKETS).reshape(-1, BUCKETS) for cell in cells])
 
 
+def word_shapes(words: pa.Array) -> pa.Array:
+    """The shape of each word, such as ``Aa-0`` for ``Route-66``. Only the distinct characters are classified."""
+    joined = pc.binary_join(list_array([0, len(words)], words.cast(pa.string())), " ")[0].as_py()
+    points = _code_points(joined)
+    table = np.bincount(points).astype(np.uint32)
+    used = np.flatnonzero(table)
+    symbols = pa.scalar("".join(map(chr, used)))
+    for symbol, pattern in SHAPES.items():
+        symbols = pc.replace_substring_regex(symbols, pattern, symbol)
+    table[used] = _code_points(symbols.as_py())
+    points = table[points]
+    points = points[changes(points) | ~np.isin(points, _code_points("".join(SHAPES)), kind="sort")]
+    return pc.split_pattern(points.tobytes().decode("utf-32-le"), " ").values[: len(words)]
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
 def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
     """Each term's smoothed IDF over all documents. A task shuffles one count per term, however much it has read."""
 

@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from lotledger.llm.block_max import BlockMaxIndex, SparseRows
 from lotledger.llm.byte_cnn import ByteCnn
 from lotledger.llm.examples import labelled_examples
 from lotledger.llm.language import fit_languages, identify_language
-from lotledger.llm.quality import fit_quality, score_quality, term_counts
+from lotledger.llm.quality import SHAPES, fit_quality, score_quality, term_counts, word_shapes
 from lotledger.llm.toxicity import score_toxicity
 from tests.llm.corpus import DOCUMENTS, by_id, documents, prose
 from tests.support import assert_same_rows, read_rows
@@ -95,6 +96,18 @@ def test_toxicity_names_its_evidence_and_defines_odd_rows(spark):
     assert {(row.score < 0.05, len(row.evidence)) for row in scored[3:]} == {(True, 0)}
 
 
+def test_word_shapes_equal_replacing_runs_word_by_word():
+    rng = random.Random(1)
+    characters = [chr(point) for point in range(0x20000) if point != ord(" ") and not 0xD800 <= point < 0xE000]
+    words = ["".join(rng.choices(pool, k=rng.randint(1, 9))) for pool in [characters, "AÉaß0٣-.\x00"] * 5_000]
+    words = expected = pa.array(["Route-66", *characters, *words])
+    for symbol, pattern in SHAPES.items():
+        expected = pc.replace_substring_regex(expected, f"{pattern}+", symbol)
+    assert expected[0].as_py() == "Aa-0"
+    assert word_shapes(words) == word_shapes(words.cast(pa.large_string())) == expected
+    assert len(word_shapes(words[:0])) == 0
+
+
 def test_quality_equals_a_vote_over_all_cosines(spark):
     rng = random.Random(2)
     texts = [prose(rng, 50).replace(" ", " | " if n % 3 == 0 else " ") for n in range(120)]
