@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import pairwise
 from uuid import uuid4
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotledger.functions.delimited import ends_inside_quotes, field_value, is_soundly_quoted, split_fields
+from lotledger.functions.delimited import field_value, is_soundly_quoted, split_fields
 from lotledger.functions.text import decoded_uri
 from lotledger.operators.relational import lookup
 from lotledger.sources.layouts import Layout
@@ -29,6 +34,8 @@ _LOSSLESS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Where a block of a file may begin, and whether a quote is open there.
+_CASES = {"outside": False, "inside": True}
 
 
 class BrokenQuoting(ValueError):
@@ -89,9 +96,13 @@ def scan_reports(spark: SparkSession, paths: Sequence[str], layout: Layout) -> D
 
     places = [F.array_position("header", name).cast("int").alias(column) for name, column in layout.headers.items()]
     rows = lookup(records.where(~F.col("is_header")), headers.select("path", *places), ["path"])
-    rows = rows.withColumn("fields", split_fields(F.col("record"), separator))
-    values = [field_value(F.try_element_at("fields", column)).alias(column) for column in layout.columns]
-    return layout.parse_numbers(rows.select(*values, "path", "row_no"))
+    # Unquoting column by column would generate more code than the JVM compiles, and few records still have quotes.
+    fields, has_quotes = split_fields(F.col("record"), separator), F.col("record").contains('"')
+    rows = rows.withColumn("fields", F.when(has_quotes, F.transform(fields, field_value)).otherwise(fields))
+    picked = {column: F.try_element_at("fields", column) for column in layout.columns}
+    values = [F.when(value != "", value).alias(column) for column, value in picked.items()]
+    # Spark moves filters below a plain projection, where every mention of a field would split the record anew.
+    return layout.parse_numbers(rows.select(F.inline_outer(F.array(F.struct(*values))), "path", "row_no"))
 
 
 def _records(scan: DataFrame, separator: str) -> DataFrame:
@@ -102,21 +113,25 @@ def _records(scan: DataFrame, separator: str) -> DataFrame:
     """
     lines = materialize(_in_both_cases(scan, separator), "lines")
     state = ["open_from_outside", "open_from_inside", "begun_from_outside", "begun_from_inside"]
-    blocks = lines.groupBy("path", "block").agg(*[F.max_by(name, "place").alias(name) for name in state])
+    blocks = lines.where("ends_batch").groupBy("uri", "block")
+    blocks = blocks.agg(*[F.max_by(name, "place").alias(name) for name in state])
+    blocks = blocks.withColumn("path", decoded_uri(F.col("uri")))
     in_file, in_all = Window.partitionBy("path").orderBy("block"), Window.orderBy("path", "block")
     blocks = _chain_quote_states(blocks, in_file)
     blocks = blocks.withColumn("inside", F.lag("open_from_outside", 1, False).over(in_file))
     blocks = blocks.withColumn("before_in_file", F.sum(_case("begun")).over(in_file) - _case("begun"))
     headers_so_far = F.dense_rank().over(Window.orderBy("path"))
     blocks = blocks.withColumn("before", F.sum(_case("begun")).over(in_all) - _case("begun") - headers_so_far)
-    blocks = materialize(blocks.select("path", "block", "inside", "before_in_file", "before", state[0]), "blocks")
+    blocks = materialize(blocks.drop(*state[1:]), "blocks")
     ends = blocks.groupBy("path").agg(F.max_by("open_from_outside", "block").alias("open"))
     if unclosed := ends.where("open").orderBy("path").first():
         raise BrokenQuoting(f"{unclosed.path} has a quote that never closes")
 
-    lines = lookup(lines, blocks.drop("open_from_outside"), ["path", "block"]).withColumns(
-        {"row_no": F.col("before") + _case("begun"), "is_header": F.col("before_in_file") + _case("begun") == 1}
-    )
+    # A header is the first record of its block. Saying so lets a search for headers skip the other lines.
+    early = (F.col("begun_from_outside") <= 1) | (F.col("begun_from_inside") <= 1)
+    is_header = early & (F.col("before_in_file") + _case("begun") == 1)
+    lines = lookup(lines, blocks.drop("open_from_outside"), ["uri", "block"])
+    lines = lines.withColumns({"row_no": F.col("before") + _case("begun"), "is_header": is_header})
     record = ["path", "row_no", "is_header"]
     in_order = F.sort_array(F.collect_list(F.struct("block", "place", "line")))
     joined = lines.where(_case("open") | _case("continues")).groupBy(*record)
@@ -131,21 +146,62 @@ def _in_both_cases(scan: DataFrame, separator: str) -> DataFrame:
     """For a block that begins outside quotes, and one that begins inside: whether each line leaves a quote ``open``,
     whether it ``continues`` a record, and how many records have ``begun`` up to it.
     """
-    line, in_block = F.make_valid_utf8("value"), Window.partitionBy("path", "block").orderBy("place")
     lines = scan.select(
-        decoded_uri(F.col("_metadata.file_path")).alias("path"),
+        F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
-        line.alias("line"),
-        ends_inside_quotes(line, separator).alias("open_from_outside"),
-        (~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line), separator)).alias("open_from_inside"),
+        F.make_valid_utf8("value").alias("line"),
     )
-    cases = {"outside": False, "inside": True}
-    lines = _chain_quote_states(lines, in_block).withColumns(
-        {f"continues_from_{case}": F.lag(f"open_from_{case}", 1, cases[case]).over(in_block) for case in cases}
+    added = [f"open_from_{case} boolean, continues_from_{case} boolean, begun_from_{case} bigint" for case in _CASES]
+    schema = ", ".join([lines.schema.toDDL(), *added, "ends_batch boolean"])
+    return lines.withColumn("blank", _is_blank()).mapInArrow(partial(_chain_lines, separator), schema)
+
+
+def _chain_lines(separator: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """As :func:`_chain_quote_states`, within each block. A task reads its lines in order, so they need no shuffle.
+
+    A whole record whose quotes protect nothing loses them, which makes it much cheaper to split.
+    """
+    previous, patterns = None, _line_patterns(separator)
+    for block, lines in _by_block(batches):
+        if block != previous:
+            previous, carried = block, {case: (is_open, 0) for case, is_open in _CASES.items()}
+        columns, places = dict(zip(lines.schema.names, lines.columns)), np.arange(len(lines))
+        line, blank = columns["line"], np.asarray(columns.pop("blank"))
+        outside, inside, plain = (np.asarray(pc.match_substring_regex(line, pattern)) for pattern in patterns)
+        flipped = np.logical_xor.accumulate(outside & ~inside)
+        last_set = np.maximum.accumulate(np.where(outside == inside, places, -1))
+        for case, (was_open, count) in carried.items():
+            is_open = np.where(last_set < 0, was_open, (outside != flipped)[last_set]) != flipped
+            continues = np.append(was_open, is_open[:-1])
+            begun = count + np.cumsum(~continues & ~blank, dtype=np.int64)
+            columns |= {f"open_from_{case}": is_open, f"continues_from_{case}": continues, f"begun_from_{case}": begun}
+            carried[case] = is_open[-1], begun[-1]
+            plain = plain & ~continues
+        line = pc.if_else(plain, pc.replace_substring(line, '"', ""), line)
+        yield pa.record_batch(columns | {"line": line, "ends_batch": places == places[-1]})
+
+
+def _line_patterns(separator: str) -> tuple[str, str, str]:
+    """For Arrow, which matches in linear time: a line that ends inside quotes if it begins outside them, one that
+    does if it begins inside, and one of several fields that need no quotes.
+    """
+    quoted, field_end = '(?:[^"]|"")*', f'(?:[^"{separator}][^{separator}]*)?[{separator}]'
+    opening = f'(?:(?:"{quoted}")?{field_end})*"'
+    plain = rf'(?:"[^"{separator}\r]*"|[^"{separator}\r]*)'
+    return (
+        rf"\A{opening}{quoted}\z",
+        rf'\A(?:{quoted}"{field_end}{opening})?{quoted}\z',
+        rf"\A{plain}(?:[{separator}]{plain})+\r?\z",
     )
-    begins = {case: ~F.col(f"continues_from_{case}") & ~_is_blank() for case in cases}
-    return lines.withColumns({f"begun_from_{case}": F.count_if(begins[case]).over(in_block) for case in cases})
+
+
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut batches where one block of a file ends and another begins."""
+    for batch in batches:
+        ends = np.union1d(*[pc.run_end_encode(batch[name]).run_ends for name in ("uri", "block")]).tolist()
+        for start, end in pairwise([0, *ends]):
+            yield (batch["uri"][start].as_py(), batch["block"][start].as_py()), batch[start:end]
 
 
 def _chain_quote_states(rows: DataFrame, window: WindowSpec) -> DataFrame:

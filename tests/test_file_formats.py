@@ -24,7 +24,7 @@ from lotledger.sources.workbooks import sheet_cells, sheet_rows
 from lotledger.storage import spreadsheets
 from tests.awkward import awkward_tables
 from tests.raw_files import delimited, folder_files, package, read_records, workbook
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, measured_work, settings
 
 NOON = datetime(2025, 1, 1, 12)
 
@@ -147,6 +147,29 @@ def test_a_report_split_over_tasks_keeps_its_order(spark, tmp_path):
     assert_same_rows(records.select("row_no", "qty"), [(row[0], row[0]) for row in rows])
 
 
+def test_filters_on_a_report_do_not_split_its_records_again(spark, tmp_path, capsys):
+    def splits(rows) -> int:
+        rows.explain()
+        return capsys.readouterr().out.count("regexp_extract_all")
+
+    rows = [["O1", "K", 1, "BOM5"], ["O2", "K", "many", "BOM5"], ["O3", "K", 1, "DEL4"]]
+    (tmp_path / SHIPMENTS.file_pattern).write_text(delimited([list(SHIPMENTS.headers), *rows]))
+    records = scan_matching(spark, str(tmp_path), SHIPMENTS)
+    kept = records.where("NOT rejected AND fc = 'BOM5' AND sku IS NOT NULL")
+    assert 0 < splits(kept) == splits(records)
+    assert_same_rows(kept.select("order_id"), [("O1",)])
+
+
+def test_the_lines_of_a_report_are_numbered_without_shuffling_them(spark, tmp_path):
+    path = tmp_path / SHIPMENTS.file_pattern
+    rows = [[f"O{number}", "K" if number % 500 else "a\n\nb", number, "BOM5"] for number in range(1, 20_001)]
+    path.write_text(delimited([list(SHIPMENTS.headers), *rows]))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 501}), measured_work(spark) as work:
+        records = scan_reports(spark, [str(path)], SHIPMENTS).select("row_no", *SHIPMENTS.columns).collect()
+    assert_same_rows(records, [(row[2], *row) for row in rows])
+    assert work["shuffled_bytes"] < path.stat().st_size / 20
+
+
 @pytest.mark.parametrize("seed", range(3))
 @pytest.mark.parametrize("line_breaks", [True, False])
 @pytest.mark.parametrize("layout", [SHIPMENTS, ORDER_LINES], ids=["commas", "tabs"])
