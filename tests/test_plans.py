@@ -5,11 +5,23 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lotledger.operators import lots
 from lotledger.operators.relational import lookup
+from lotledger.plans.billing import Billing
+from lotledger.plans.variants import release_rejected_stock
 from lotledger.queries import billing, estimates, finance
 from lotledger.reports.sketches import FILTER_SETTING
+from lotledger.sources.tables import Inputs
 from lotledger.storage.buckets import IndexedTable
-from tests.support import assert_same_rows, executed_plans, measured_work, settings
+from tests.support import (
+    assert_same_rows,
+    defined_rows,
+    executed_plans,
+    measured_work,
+    numbered,
+    settings,
+    write_tables,
+)
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -23,6 +35,23 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture(scope="module")
+def busy_dir(tmp_path_factory) -> str:
+    """Made-up orders that one lot each fills. Only the first order has no price."""
+    items = [(f"O{number * 7919:09d}", f"FBA-{number % 2_000}") for number in range(10_000)]
+    prices = [(*item, "Shipped", str(100 + place % 97)) for place, item in enumerate(items)]
+    stock = [("GUJARAT", f"M{number % 2_000}", f"L{number}", 500.0, 9) for number in range(4_000)]
+    return write_tables(
+        tmp_path_factory.mktemp("busy"),
+        shipments=numbered("order_id sku qty fc", [(*item, 1, "AMD2") for item in items]),
+        billed=numbered("order_id sku qty fc", [(*item, 1, "AMD2") for item in items[-500:]]),
+        products=numbered("sku moq stock_sku", [(f"FBA-{number}", 1, f"M{number}") for number in range(2_000)]),
+        order_lines=numbered("order_id sku status item_price", prices[1:]),
+        tax_b2c=numbered("order_id ship_state", [(order_id, "Gujarat") for order_id, _ in items]),
+        stock=numbered("region stock_sku scancode mrp stock", stock),
+    )
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_dir, plan_of):
     plan = plan_of(billing.build_demand(spark, small_dir), "formatted")
     assert "StringContains(sku,FBA)" in plan and "In(status" in plan
@@ -46,6 +75,29 @@ def test_allocation_shuffles_demand_once_and_takes_few_jobs(spark, small_dir, pl
     assert work["jobs"] <= 30
 
 
+def test_releasing_one_item_shuffles_less_than_a_second_allocation(spark, busy_dir):
+    run = Billing(Inputs(spark, busy_dir))
+    lines = run.allocation.lines
+    with settings(spark, NO_BROADCAST):
+        with measured_work(spark) as once:
+            lines.collect()
+        with measured_work(spark) as release:
+            outcomes = release_rejected_stock(run).drop("stock_sku", "region", "net_amt").collect()
+    assert_same_rows(outcomes, defined_rows("reallocate_rejected_stock", busy_dir))
+    assert release["shuffled_bytes"] < 2 * once["shuffled_bytes"]
+
+
+def test_pools_that_share_nothing_are_not_shuffled_to_the_links(spark, monkeypatch):
+    listed = [(seq, "R", pool, "L1", 1.0, 5) for seq, pool in enumerate(["1", "2", None])]
+    schema = "seq long, region string, stock_sku string, scancode string, mrp double, stock long"
+    monkeypatch.setattr(lots, "FEW_SHARED_LOTS", 2)
+    shelves = lots.prepare_lots(spark.createDataFrame(listed, schema))
+    rows = spark.range(100_000).selectExpr("id", "'R' AS region", "string(nullif(id, 0)) AS stock_sku")
+    with settings(spark, NO_BROADCAST), measured_work(spark) as work:
+        assert_same_rows(shelves.linked(rows).select("id"), [(0,), (1,), (2,)])
+    assert work["shuffled_bytes"] < 10_000
+
+
 def test_the_screen_shuffles_less_than_the_exact_check(spark, sample_dir):
     with settings(spark, NO_BROADCAST):
         with measured_work(spark) as exact:
