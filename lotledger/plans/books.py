@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lotledger.concurrency import concurrently
 from lotledger.functions.numbers import total
+from lotledger.operators.allocation import is_only_line
 from lotledger.operators.relational import lookup, union_all
 from lotledger.operators.running import number_rows
 from lotledger.operators.shipments import ITEM, PARCEL
@@ -66,7 +67,8 @@ def post_run(
 
     with scratch_step(inputs.spark):
         booked, released = _open_books(inputs, books, rules)
-        run = Billing(booked, rules).stored()
+        run = Billing(booked, rules)
+        run = (run.with_states() if with_report else run).stored()
         postings = [_post_stock, _post_history, partial(_post_lines, released=released)] + [write_report] * with_report
         with books.publish(run_id) as version:
             concurrently(inputs.spark, *[partial(posting, run, version) for posting in postings])
@@ -113,7 +115,7 @@ def _open_books(inputs: Inputs, books: Store, rules: BillingRules) -> tuple[Inpu
         holds = materialize(lookup(books.read_upserted("holds", _HOLD), items, ITEM, "left_semi"), "holds")
         stock = _with_balances(_completed(books.read_upserted("lots", _LOT), lots), _given_back(books, holds))
         released = [holds.drop("units")]
-    return inputs.replacing(stock=materialize(stock, "booked-stock"), billed=billed), released
+    return inputs.replacing(stock=materialize(stock, "booked-stock", compact=True), billed=billed), released
 
 
 def _post_stock(run: Billing, version: Version) -> None:
@@ -127,25 +129,37 @@ def _post_stock(run: Billing, version: Version) -> None:
 
 def _post_history(run: Billing, version: Version) -> None:
     """Enter the new history rows, and the parcels of every item that got a billable line."""
-    parcels = lookup(run.unbilled, run.billable.select(*ITEM).distinct(), ITEM, "left_semi")
-    added = parcels.select(*PARCEL, F.lit(version.label).alias("run_id"))
-    version.write("billed", union_all([added, run.inputs.billed.where("is_new").select(*PARCEL)]).distinct())
+    parcels = run.item_parcels.join(run.billable.select(*ITEM).distinct(), list(ITEM), "left_semi")
+    added = parcels.select(*PARCEL).distinct().withColumn("run_id", F.lit(version.label))
+    version.write("billed", union_all([added, run.inputs.billed.where("is_new").select(*PARCEL).distinct()]))
 
 
 def _post_lines(run: Billing, version: Version, released: list[DataFrame]) -> None:
     """Keep the billable lines for refunds to reverse, and the takes of the other items as holds."""
-    balances = run.inputs.stock.select(F.col("seq").alias("lot_seq"), *_BALANCE)
-    takes = lookup(run.lines.where(~F.col("shortage")), balances, ["lot_seq", "region"], "inner")
-    billable = takes.where("billable")
-    version.write("billable_lines", billable.select(*_HOLD, "lot_seq", "moq", "allocated"))
-    held = lookup(takes, billable.select(*ITEM).distinct(), ITEM, "left_anti").select(*_HOLD, "allocated")
+    takes = _with_balance_names(run.lines.where(~F.col("shortage")), run.inputs.stock)
+    version.write("billable_lines", takes.where("billable").select(*_HOLD, "lot_seq", "moq", "allocated"))
+    # Only an item with several lines can have both a billable and a rejected one.
+    partly_billed = run.billable.where(~is_only_line()).select(*ITEM).distinct()
+    held = lookup(takes.where(~F.col("billable")), partly_billed, ITEM, "left_anti").select(*_HOLD, "allocated")
     version.upsert("holds", union_all([held, *released]).groupBy(*_HOLD).agg(total("allocated").alias("units")), _HOLD)
 
 
+def _with_balance_names(takes: DataFrame, stock: DataFrame) -> DataFrame:
+    """The takes from lots, each with its ``balance``. Only lots without a scancode have to be looked up."""
+    uncoded = F.isnull("scancode")
+    names = stock.where(uncoded).select(F.col("seq").alias("lot_seq"), *_BALANCE)
+    looked_up = lookup(takes.where(uncoded), names, ["lot_seq", "region"], "inner")
+    return takes.where(~uncoded).withColumn("balance", _coded_balance()).unionByName(looked_up)
+
+
 def _balance() -> Column:
     """Names a lot's balance within its region, by what stays the same from run to run."""
     own = F.concat_ws(":", F.lit("lot"), "occurrence", "stock_sku")
-    return F.coalesce(F.concat(F.lit("code:"), "scancode"), own)
+    return F.coalesce(_coded_balance(), own)
+
+
+def _coded_balance() -> Column:
+    return F.concat(F.lit("code:"), "scancode")
 
 
 def _with_balances(lots: DataFrame, balances: DataFrame) -> DataFrame:

@@ -50,11 +50,11 @@ REPORT_COLUMNS = tuple(_REPORT_TYPES)
 
 def report_rows(run: Billing) -> DataFrame:
     """All sections as one table: the report's columns, and the ``region`` and ``reasons`` of each line."""
-    return run.booked(section_rows(run)).select(*run.scope, *REPORT_COLUMNS, "region", "reasons")
+    return run.booked(section_rows(run.with_states())).select(*run.scope, *REPORT_COLUMNS, "region", "reasons")
 
 
 def section_rows(run: Billing) -> DataFrame:
-    """The demand, the lines and the errors with their ``section``, before states and accounts are added."""
+    """The demand, the lines and the errors with their ``section``, before accounts are added."""
     lines = run.lines.withColumns(
         {
             "section": F.when(F.col("billable"), F.col("region")).otherwise(ERROR_SECTION),

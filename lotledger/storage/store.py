@@ -28,7 +28,7 @@ from lotledger.concurrency import concurrently
 from lotledger.operators.relational import keep_last
 from lotledger.storage import files
 from lotledger.storage.buckets import BUCKET, clustered
-from lotledger.storage.scratch import scratch_path
+from lotledger.storage.scratch import COMPACT_CODEC, scratch_path
 
 # A version holds only the changes to an upserted table. Every 16th merges the changes of the last 16 versions,
 # every 256th those of the last 256, and so on, so readers open few folders and no batch rewrites the table.
@@ -72,7 +72,7 @@ class Version:
         return _read_versions([self], table)
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        rows.write.parquet(self.path(table), partitionBy=list(partition_by))
+        rows.write.parquet(self.path(table), partitionBy=list(partition_by), compression=COMPACT_CODEC)
         files.write_text(self.store.spark, f"{self.path(table)}/_schema.json", rows.schema.json())
 
     def write_all(self, **tables: DataFrame) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotledger.operators import lots
 from lotledger.operators.relational import lookup
 from lotledger.plans.billing import Billing
+from lotledger.plans.report import report_rows
 from lotledger.plans.variants import release_rejected_stock
 from lotledger.queries import billing, estimates, finance
 from lotledger.reports.sketches import FILTER_SETTING
@@ -98,6 +99,23 @@ def test_pools_that_share_nothing_are_not_shuffled_to_the_links(spark, monkeypat
     assert work["shuffled_bytes"] < 10_000
 
 
+def test_closing_a_day_shuffles_no_shipment_twice_and_no_line_for_its_state(spark, busy_dir):
+    with settings(spark, NO_BROADCAST), executed_plans(spark) as plans:
+        report = billing.daily_close(spark, busy_dir)
+    assert_same_rows(report, defined_rows("billing_run", busy_dir))
+    # The demand is the one step that joins five inputs. Each is shuffled once, and the items for state and product.
+    # The listings take one more shuffle, which lets Spark split a best seller.
+    assert [plan.count("Exchange") for plan in plans if plan.count("Join LeftOuter") == 4] == [8]
+
+
+def test_the_report_of_a_stored_run_needs_no_shuffle(spark, busy_dir):
+    with settings(spark, NO_BROADCAST):
+        run = Billing(Inputs(spark, busy_dir)).with_states().stored()
+        with measured_work(spark) as work:
+            report_rows(run).collect()
+    assert work["shuffled_bytes"] == 0
+
+
 def test_the_screen_shuffles_less_than_the_exact_check(spark, sample_dir):
     with settings(spark, NO_BROADCAST):
         with measured_work(spark) as exact:
