@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from lotledger.plans.billing import Billing, DuplicateKeys
 from lotledger.rules import BillingRules
 from lotledger.sources.csv_files import number_in_file_order, read_lossless_csv, write_lossless_csv
 from lotledger.storage.files import exists, write_text
-from lotledger.storage.scratch import materialize
 from lotledger.storage.store import Store, Version
 
 DEMAND_SECTION, ERROR_SECTION = "DEMAND", "ERRORS"
@@ -106,16 +105,17 @@ def export_report(run: Billing, version: Version) -> None:
         raise ValueError("an export holds a single run; use write_report for runs with a scope")
     spark, path = run.inputs.spark, version.path("export")
     # A sort samples its input before it reads it, and the allocation should run only once.
-    rows = materialize(report_rows(run).drop("reasons"), "report").withColumn("sheet", F.col("section"))
-    ordered = rows.orderBy("sheet", *report_order(run.rules)).select("sheet", *REPORT_COLUMNS)
+    rows = run.booked(section_rows(run.with_states().stored())).withColumn("sheet", F.col("section"))
+    # Accounts follow from the state. Working them out after the sort keeps them out of its shuffle.
+    ordered = run.booked(rows.orderBy("sheet", *report_order(run.rules))).select("sheet", *REPORT_COLUMNS)
     write_lossless_csv(ordered, path, partition_by=["sheet"])
     for section in sections(run.rules):
         if not exists(spark, f"{path}/sheet={section}"):
             write_text(spark, f"{path}/sheet={section}/part-00000.csv", ",".join(REPORT_COLUMNS) + "\n")
 
 
-def read_export(store: Store) -> DataFrame:
-    """The latest export, with each row's place in its section's files as ``sort_no``."""
+def read_export(store: Store, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
+    """The latest export's ``section`` and ``columns``, with each row's place in its section's files as ``sort_no``."""
     schema = ", ".join(f"{name} {kind}" for name, kind in _REPORT_TYPES.items())
     scan = read_lossless_csv(store.spark, store.latest().path("export"), schema)
-    return number_in_file_order(scan, "sort_no", per=["section"])
+    return number_in_file_order(scan.select("section", *columns), "sort_no", per=["section"])

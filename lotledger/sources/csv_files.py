@@ -67,14 +67,16 @@ def number_in_file_order(scan: DataFrame, name: str, per: Sequence[str] = ()) ->
             "_place": F.monotonically_increasing_id(),
         }
     )
-    placed = materialize(placed, "file-rows")
+    placed = materialize(placed, "file-rows", compact=True)
     earlier = Window.partitionBy(*per).orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
     shifts = (
         placed.groupBy(*per, *block)
         .agg(F.count("*").alias("rows"), F.min("_place").alias("first_place"))
         .select(*block, (F.coalesce(F.sum("rows").over(earlier), F.lit(0)) + 1 - F.col("first_place")).alias("_shift"))
     )
-    return lookup(placed, shifts, block).select(*scan.columns, (F.col("_place") + F.col("_shift")).alias(name))
+    # Spark can't foresee that there is only one shift per block, and would shuffle all rows to find out.
+    shifted = lookup(placed, F.broadcast(shifts), block)
+    return shifted.select(*scan.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
 def scan_reports(spark: SparkSession, paths: Sequence[str], layout: Layout) -> DataFrame:

@@ -116,6 +116,15 @@ def test_the_report_of_a_stored_run_needs_no_shuffle(spark, busy_dir):
     assert work["shuffled_bytes"] == 0
 
 
+def test_an_export_is_numbered_without_shuffling_its_rows(spark, busy_dir):
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        export = billing.export_ordered_report(spark, busy_dir)
+        with measured_work(spark) as work:
+            rows = export.collect()
+    assert_same_rows(rows, defined_rows("export_ordered_report", busy_dir))
+    assert work["shuffled_bytes"] < len(rows)
+
+
 def test_the_screen_shuffles_less_than_the_exact_check(spark, sample_dir):
     with settings(spark, NO_BROADCAST):
         with measured_work(spark) as exact:
