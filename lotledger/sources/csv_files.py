@@ -5,14 +5,15 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import chain, pairwise
+from operator import or_
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,6 +37,7 @@ _LOSSLESS = {
 }
 # Where a block of a file may begin, and whether a quote is open there.
 _CASES = {"outside": False, "inside": True}
+_RECORD = ("path", "row_no", "is_header")
 
 
 class BrokenQuoting(ValueError):
@@ -113,11 +115,12 @@ def _records(scan: DataFrame, separator: str) -> DataFrame:
     A task can't know whether its block of a file begins inside quotes, so it works out both cases. One row
     per block is then enough to tell which case holds.
     """
-    lines = materialize(_in_both_cases(scan, separator), "lines")
+    counted = Observation()
+    lines = _in_both_cases(scan, separator).observe(counted, F.count_if("open_from_outside").alias("open"))
+    lines = materialize(lines, "lines")
     state = ["open_from_outside", "open_from_inside", "begun_from_outside", "begun_from_inside"]
-    blocks = lines.where("ends_batch").groupBy("uri", "block")
-    blocks = blocks.agg(*[F.max_by(name, "place").alias(name) for name in state])
-    blocks = blocks.withColumn("path", decoded_uri(F.col("uri")))
+    blocks = lines.where(F.isnotnull("uri")).withColumn("path", decoded_uri(F.col("uri")))
+    blocks = blocks.select("block_id", "path", "block", *state)
     in_file, in_all = Window.partitionBy("path").orderBy("block"), Window.orderBy("path", "block")
     blocks = _chain_quote_states(blocks, in_file)
     blocks = blocks.withColumn("inside", F.lag("open_from_outside", 1, False).over(in_file))
@@ -125,28 +128,39 @@ def _records(scan: DataFrame, separator: str) -> DataFrame:
     headers_so_far = F.dense_rank().over(Window.orderBy("path"))
     blocks = blocks.withColumn("before", F.sum(_case("begun")).over(in_all) - _case("begun") - headers_so_far)
     blocks = materialize(blocks.drop(*state[1:]), "blocks")
-    ends = blocks.groupBy("path").agg(F.max_by("open_from_outside", "block").alias("open"))
-    if unclosed := ends.where("open").orderBy("path").first():
-        raise BrokenQuoting(f"{unclosed.path} has a quote that never closes")
 
     # A header is the first record of its block. Saying so lets a search for headers skip the other lines.
     early = (F.col("begun_from_outside") <= 1) | (F.col("begun_from_inside") <= 1)
     is_header = early & (F.col("before_in_file") + _case("begun") == 1)
-    lines = lookup(lines, blocks.drop("open_from_outside"), ["uri", "block"])
+    lines = lookup(lines, blocks.drop("block", "open_from_outside"), ["block_id"])
     lines = lines.withColumns({"row_no": F.col("before") + _case("begun"), "is_header": is_header})
-    record = ["path", "row_no", "is_header"]
+    whole = lines.where(~_case("open") & ~_case("continues") & ~_is_blank())
+    whole = whole.select(*_RECORD, _without_cr(F.col("line")))
+    # A file begins outside quotes, so unless some line leaves one open from there, no record has a second line.
+    return whole.unionByName(_long_records(lines, blocks, separator)) if counted.get["open"] else whole
+
+
+def _long_records(lines: DataFrame, blocks: DataFrame, separator: str) -> DataFrame:
+    """The records of several lines. A quote that runs on into later rows, or never closes, is an error."""
+    ends = blocks.groupBy("path").agg(F.max_by("open_from_outside", "block").alias("open"))
+    if unclosed := ends.where("open").orderBy("path").first():
+        raise BrokenQuoting(f"{unclosed.path} has a quote that never closes")
+
+    # This much needs no join to the blocks, so the scan can skip the other lines.
+    in_either_case = reduce(or_, [F.col(f"open_from_{case}") | F.col(f"continues_from_{case}") for case in _CASES])
     in_order = F.sort_array(F.collect_list(F.struct("block", "place", "line")))
-    joined = lines.where(_case("open") | _case("continues")).groupBy(*record)
+    joined = lines.where(in_either_case & (_case("open") | _case("continues"))).groupBy(*_RECORD)
     joined = materialize(joined.agg(_without_cr(F.array_join(in_order["line"], "\n"))), "long-records")
-    if stray := joined.where(~is_soundly_quoted(F.col("record"), separator)).select(*record).orderBy(*record).first():
+    if stray := joined.where(~is_soundly_quoted(F.col("record"), separator)).select(*_RECORD).orderBy(*_RECORD).first():
         raise BrokenQuoting(f"{stray.path} has a quote in record {stray.row_no} that runs on into later rows")
-    whole = lines.where(~_case("open") & ~_case("continues") & ~_is_blank())
-    return whole.select(*record, _without_cr(F.col("line"))).unionByName(joined)
+    return joined
 
 
 def _in_both_cases(scan: DataFrame, separator: str) -> DataFrame:
     """For a block that begins outside quotes, and one that begins inside: whether each line leaves a quote ``open``,
     whether it ``continues`` a record, and how many records have ``begun`` up to it.
+
+    A block's lines share a ``block_id``. Only the last keeps its ``uri``, so a search for it can skip the others.
     """
     lines = scan.select(
         F.col("_metadata.file_path").alias("uri"),
@@ -155,7 +169,7 @@ def _in_both_cases(scan: DataFrame, separator: str) -> DataFrame:
         F.make_valid_utf8("value").alias("line"),
     )
     added = [f"open_from_{case} boolean, continues_from_{case} boolean, begun_from_{case} bigint" for case in _CASES]
-    schema = ", ".join([lines.schema.toDDL(), *added, "ends_batch boolean"])
+    schema = ", ".join(["uri string, block bigint, place bigint, line string", *added, "block_id bigint"])
     return lines.withColumn("blank", _is_blank()).mapInArrow(partial(_chain_lines, separator), schema)
 
 
@@ -165,9 +179,10 @@ def _chain_lines(separator: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
     A whole record whose quotes protect nothing loses them, which makes it much cheaper to split.
     """
     previous, patterns = None, _line_patterns(separator)
-    for block, lines in _by_block(batches):
+    for (block, lines), (following, _) in pairwise(chain(_by_block(batches), [(None, None)])):
         if block != previous:
-            previous, carried = block, {case: (is_open, 0) for case, is_open in _CASES.items()}
+            previous, block_id = block, lines["place"][0]
+            carried = {case: (is_open, 0) for case, is_open in _CASES.items()}
         columns, places = dict(zip(lines.schema.names, lines.columns)), np.arange(len(lines))
         line, blank = columns["line"], np.asarray(columns.pop("blank"))
         outside, inside, plain = (np.asarray(pc.match_substring_regex(line, pattern)) for pattern in patterns)
@@ -181,7 +196,8 @@ def _chain_lines(separator: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
             carried[case] = is_open[-1], begun[-1]
             plain = plain & ~continues
         line = pc.if_else(plain, pc.replace_substring(line, '"', ""), line)
-        yield pa.record_batch(columns | {"line": line, "ends_batch": places == places[-1]})
+        uri = pc.if_else((places == places[-1]) & (following != block), lines["uri"][0], None)
+        yield pa.record_batch(columns | {"uri": uri, "line": line, "block_id": pa.repeat(block_id, len(lines))})
 
 
 def _line_patterns(separator: str) -> tuple[str, str, str]:

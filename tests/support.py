@@ -1,6 +1,8 @@
 """Building input tables and comparing results."""
 
 import math
+import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -104,9 +106,9 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 
 
 @contextmanager
-def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
-    """Yield a list that ends up with the final physical plan of every query that ran inside the block."""
-    history, events, plans = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus(), []
+def _executions(spark: SparkSession) -> Iterator[list[int]]:
+    """Yield a list that ends up with the id of every query that ran inside the block."""
+    history, events, numbers = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus(), []
 
     def last_id() -> int:
         spark.range(0).collect()
@@ -114,8 +116,17 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
         return history.executionsList().last().executionId()
 
     first = last_id() + 1
-    yield plans
-    for number in range(first, last_id()):
+    yield numbers
+    numbers += range(first, last_id())
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Yield a list that ends up with the final physical plan of every query that ran inside the block."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+    with _executions(spark) as numbers:
+        yield plans
+    for number in numbers:
         tree = history.execution(number).get().physicalPlanDescription().partition("\n\n")[0]
         plans.append(tree.partition("== Initial Plan ==")[0])
 
@@ -133,3 +144,19 @@ def measured_work(spark: SparkSession) -> Iterator[dict[str, int]]:
     before = totals()
     yield work
     work |= {name: value - before[name] for name, value in totals().items()}
+
+
+@contextmanager
+def scanned_rows(spark: SparkSession) -> Iterator[Counter[str]]:
+    """Yield a counter that ends up with the rows read inside the block from each Parquet input or scratch table."""
+    history, rows = spark._jsparkSession.sharedState().statusStore(), Counter()
+    as_java = getattr(spark._jvm, "scala.jdk.javaapi.CollectionConverters").asJava
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}), _executions(spark) as numbers:
+        yield rows
+    for number in numbers:
+        values = {entry._1(): entry._2() for entry in as_java(history.executionMetrics(number).toSeq())}
+        for node in as_java(history.planGraph(number).allNodes()):
+            if node.name().startswith("Scan parquet"):
+                table = re.search(r"/([\w-]+?)(?:\.parquet|-[0-9a-f]{32})?\], PartitionFilters", node.desc())[1]
+                metrics = {metric.name(): metric.accumulatorId() for metric in as_java(node.metrics())}
+                rows[table] += int(values.get(metrics["number of output rows"], "0").replace(",", ""))

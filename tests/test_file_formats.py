@@ -24,7 +24,7 @@ from lotledger.sources.workbooks import sheet_cells, sheet_rows
 from lotledger.storage import spreadsheets
 from tests.awkward import awkward_tables
 from tests.raw_files import delimited, folder_files, package, read_records, workbook
-from tests.support import assert_same_rows, measured_work, settings
+from tests.support import assert_same_rows, measured_work, scanned_rows, settings
 
 NOON = datetime(2025, 1, 1, 12)
 
@@ -170,6 +170,34 @@ def test_the_lines_of_a_report_are_numbered_without_shuffling_them(spark, tmp_pa
     assert work["shuffled_bytes"] < path.stat().st_size / 20
 
 
+@pytest.mark.parametrize("odd_sku", ["a,b", "a\nb"], ids=["whole lines", "a line break"])
+def test_the_stored_lines_of_a_report_are_read_through_once(spark, tmp_path, odd_sku):
+    path, count = tmp_path / SHIPMENTS.file_pattern, 150_000
+    lines = [f'O{number},"{odd_sku if number == 70_000 else "K"}",{number},BOM5' for number in range(1, count + 1)]
+    path.write_text("\n".join([",".join(SHIPMENTS.headers), *lines]))
+    with settings(spark, {"spark.sql.files.minPartitionNum": 1}), scanned_rows(spark) as read:
+        records = scan_reports(spark, [str(path)], SHIPMENTS)
+        assert_same_rows(records.where("row_no = qty").groupBy("sku").count(), [("K", count - 1), (odd_sku, 1)])
+    assert count < read["lines"] < 1.6 * count
+    assert ("long-records" in read) == ("\n" in odd_sku)
+
+
+@pytest.mark.parametrize("block_bytes", [16, 10_000])
+def test_blank_repeated_and_empty_records_keep_their_places_in_any_block(spark, tmp_path, block_bytes):
+    parts = {
+        "a.csv": "\n" * 40 + "Order Id,Ship To State\nO1,Goa\nO1,Goa\n\r\n,\n" + "\n" * 40,
+        "b.csv": "Order Id,Ship To State",
+        "c.csv": 'Ship To State,Order Id\n"",O2\nAssam',
+    }
+    for name, content in parts.items():
+        (tmp_path / name).write_bytes(content.encode())
+    small = {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 3}
+    with settings(spark, small | {"spark.sql.files.openCostInBytes": 0, "spark.sql.files.minPartitionNum": 1}):
+        records = scan_reports(spark, [str(tmp_path)], TAX_B2C)
+    expected = [(1, "O1", "Goa"), (2, "O1", "Goa"), (3, None, None), (4, "O2", None), (5, None, "Assam")]
+    assert_same_rows(records.select("row_no", *TAX_B2C.columns), expected)
+
+
 @pytest.mark.parametrize("seed", range(3))
 @pytest.mark.parametrize("line_breaks", [True, False])
 @pytest.mark.parametrize("layout", [SHIPMENTS, ORDER_LINES], ids=["commas", "tabs"])
