@@ -201,6 +201,25 @@ def test_each_safety_option_changes_only_its_own_lines(spark, example_dir):
     }
 
 
+def test_options_count_unshipped_duplicates_but_no_null_keys_and_an_overflow_once(spark, tmp_path):
+    parcels = [("O1", "FBA-A", 2**63 - 1), ("O2", "FBA-X", 1), ("O3", "FBA-A", 1), (None, "FBA-A", 1), ("O4", None, 1)]
+    priced = [("O1", "FBA-A"), ("O2", "FBA-X"), ("O3", "FBA-A"), *[("O9", "FBA-A"), (None, "FBA-A")] * 2]
+    data_dir = write_tables(
+        tmp_path,
+        shipments=numbered("order_id sku qty fc", [(*parcel, "AMD2") for parcel in parcels]),
+        products=numbered("sku moq stock_sku", [("FBA-A", 2, None), *[("FBA-B", 1, "M"), (None, 1, "M")] * 2]),
+        order_lines=numbered("order_id sku status item_price", [(*item, "Shipped", "10") for item in priced]),
+    )
+    errors = billing.compare_billing_options(spark, data_dir).where("section = 'ERRORS'").drop("section")
+    expected = [
+        ("default", 2, 2, 20.0, 0),
+        ("null_stock_as_zero", 2, 2, 0.0, 0),
+        ("report_unserved", 3, 2, 30.0, 0),
+        ("fail_on_duplicates", None, None, None, 2),
+    ]
+    assert_same_rows(errors, expected)
+
+
 def test_a_refused_run_lists_its_duplicates_and_leaves_the_earlier_report(spark, example_dir, tmp_path):
     output, rules = f"{tmp_path}/out", BillingRules(fail_on_duplicates=True)
     unique = [line for line in example.TABLES["order_lines"] if line["item_price"] != "70"]

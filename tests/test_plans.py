@@ -20,6 +20,7 @@ from tests.support import (
     executed_plans,
     measured_work,
     numbered,
+    scanned_rows,
     settings,
     write_tables,
 )
@@ -88,6 +89,13 @@ def test_releasing_one_item_shuffles_less_than_a_second_allocation(spark, busy_d
     assert release["shuffled_bytes"] < 2 * once["shuffled_bytes"]
 
 
+def test_comparing_options_reads_prices_listings_and_lines_once(spark, busy_dir):
+    with settings(spark, NO_BROADCAST), scanned_rows(spark) as read:
+        totals = billing.compare_billing_options(spark, busy_dir).collect()
+    assert_same_rows(totals, defined_rows("compare_billing_options", busy_dir))
+    assert (read["order_lines"], read["products"], read["lines"]) == (9_999, 2_000, 9_500)
+
+
 def test_pools_that_share_nothing_are_not_shuffled_to_the_links(spark, monkeypatch):
     listed = [(seq, "R", pool, "L1", 1.0, 5) for seq, pool in enumerate(["1", "2", None])]
     schema = "seq long, region string, stock_sku string, scancode string, mrp double, stock long"
