@@ -220,6 +220,29 @@ def test_options_count_unshipped_duplicates_but_no_null_keys_and_an_overflow_onc
     assert_same_rows(errors, expected)
 
 
+def test_corrections_follow_shared_lots_and_items_that_change_their_pool(spark, tmp_path):
+    resent = [(1, "O1", "FBA-A", 2, "AMD2")] * 2
+    without_id = [(None, "O2", "FBA-B", 1, "AMD2")] * 2
+    rerouted = [(2, None, "FBA-C", 1, "DEL4"), (2, "O3", "FBA-C", 0, "DEL4"), (3, "O3", "FBA-C", 1, "BLR7")]
+    bystanders = [(4, "O4", "FBA-C", 1, "BLR7"), (5, "O5", "FBA-C", 1, "BOM5"), (6, "O6", None, 1, "BOM5")]
+    priced = [("O1", "FBA-A"), ("O2", "FBA-B"), ("O3", "FBA-C"), ("O4", "FBA-C"), ("O5", "FBA-C")]
+    lots = [("GUJARAT", "A", 4), ("GUJARAT", None, 4), ("KARNATAKA", "C", 1), ("MAHARASHTRA", "C", 1)]
+    data_dir = write_tables(
+        tmp_path,
+        shipments=numbered("shipment_id order_id sku qty fc", [*resent, *without_id, *rerouted, *bystanders]),
+        products=numbered("sku moq stock_sku", [("FBA-A", 1, "A"), ("FBA-B", 1, None), ("FBA-C", 1, "C")]),
+        order_lines=numbered("order_id sku status item_price", [(*item, "Shipped", "10") for item in priced]),
+        stock=numbered("region stock_sku stock scancode mrp", [(*lot, "L1", 50.0) for lot in lots]),
+    )
+    expected = [
+        ("O1", "FBA-A", 4, 2, 10.0, 10.0),
+        ("O2", "FBA-B", 0, 2, 0.0, 10.0),
+        ("O3", "FBA-C", 0, 1, 0.0, 10.0),
+        ("O4", "FBA-C", 1, 0, 10.0, 0.0),
+    ]
+    assert_same_rows(billing.rebill_corrections(spark, data_dir), expected)
+
+
 def test_a_refused_run_lists_its_duplicates_and_leaves_the_earlier_report(spark, example_dir, tmp_path):
     output, rules = f"{tmp_path}/out", BillingRules(fail_on_duplicates=True)
     unique = [line for line in example.TABLES["order_lines"] if line["item_price"] != "70"]

@@ -96,6 +96,15 @@ def test_comparing_options_reads_prices_listings_and_lines_once(spark, busy_dir)
     assert (read["order_lines"], read["products"], read["lines"]) == (9_999, 2_000, 9_500)
 
 
+def test_rebilling_with_nothing_to_clean_reads_the_history_once_and_serves_no_demand(spark, busy_dir):
+    with settings(spark, NO_BROADCAST), scanned_rows(spark) as read:
+        changes = billing.rebill_corrections(spark, busy_dir)
+        with measured_work(spark) as serving:
+            assert changes.collect() == []
+    assert (read["billed"], serving["shuffled_bytes"]) == (500, 0)
+    assert read["demand"] <= 2 * 9_500
+
+
 def test_pools_that_share_nothing_are_not_shuffled_to_the_links(spark, monkeypatch):
     listed = [(seq, "R", pool, "L1", 1.0, 5) for seq, pool in enumerate(["1", "2", None])]
     schema = "seq long, region string, stock_sku string, scancode string, mrp double, stock long"
