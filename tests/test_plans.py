@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotledger.operators import lots
 from lotledger.operators.relational import lookup
+from lotledger.plans import variants
 from lotledger.plans.billing import Billing
 from lotledger.plans.report import report_rows
 from lotledger.plans.variants import release_rejected_stock
@@ -105,6 +106,14 @@ def test_rebilling_with_nothing_to_clean_reads_the_history_once_and_serves_no_de
     assert read["demand"] <= 2 * 9_500
 
 
+def test_rebilling_joins_each_run_to_its_products_in_tasks_of_its_own(spark, busy_dir, plan_of):
+    run = Billing(Inputs(spark, busy_dir))
+    with settings(spark, NO_BROADCAST):
+        plan = plan_of(variants._merged_demand(run, variants.without_duplicates(run)))
+    above, _, below = plan.partition("Union")
+    assert "Exchange" not in above and below.count("REPARTITION_BY_COL") == 2
+
+
 def test_pools_that_share_nothing_are_not_shuffled_to_the_links(spark, monkeypatch):
     listed = [(seq, "R", pool, "L1", 1.0, 5) for seq, pool in enumerate(["1", "2", None])]
     schema = "seq long, region string, stock_sku string, scancode string, mrp double, stock long"
